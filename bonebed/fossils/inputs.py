@@ -1,8 +1,14 @@
-"""The input tables of a data folder. Each is ``<name>.parquet``; a raw download may be ``<name>.csv`` instead."""
+"""The input tables of a data folder. Each is ``<name>.parquet``, with these alternatives:
+
+* A raw download may be ``dinos.csv`` or ``plants.csv``.
+* The export records may be CSV files in ``exports/dinos`` and ``exports/plants``.
+* For the stored star, the data folder may be a warehouse that a load wrote.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bonebed.fossils.columns import CSV_NAMES, DATASETS, RAW_TYPES, REVISION_TYPES, with_csv_names
 from bonebed.fossils.rules import TIME_BINS, cleaning_recipe
@@ -11,6 +17,8 @@ from bonebed.operators.cleaning import clean, stack
 from bonebed.schema import ddl
 from bonebed.sources import files
 from bonebed.sources.csv_files import read_csv
+from bonebed.sources.csv_records import read_records
+from bonebed.sources.warehouse import Warehouse
 
 # The tables of a star that earlier loads left in the data folder.
 STORED_NAMES = {
@@ -49,6 +57,15 @@ def read_download(spark: SparkSession, data_dir: str, name: str, own_columns: bo
     return spark.read.parquet(path) if own_columns else read_table(spark, data_dir, name)
 
 
+def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV downloads that are yet to be parsed, with one row per record."""
+    if files.exists(spark, table_path(data_dir, "export_records")):
+        return read_table(spark, data_dir, "export_records")
+    records = read_records(spark, [f"{data_dir}/exports/{{{','.join(DATASETS)}}}/*.csv"])
+    folder_name = F.element_at(F.split("path", "/"), -2)
+    return records.withColumn("dataset", folder_name).select(*INPUT_TYPES["export_records"])
+
+
 def downloads(spark: SparkSession, data_dir: str, own_columns: bool = False) -> dict[str, DataFrame]:
     """Both raw downloads, by dataset_type."""
     return {label: read_download(spark, data_dir, name, own_columns) for name, label in DATASETS.items()}
@@ -71,4 +88,7 @@ def in_time_bins(rows: DataFrame) -> DataFrame:
 
 def stored_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The data folder's star, by warehouse table name."""
+    warehouse = Warehouse(spark, data_dir, STAR.tables)
+    if warehouse.last_receipt().number:
+        return warehouse.read_all()
     return {name: read_table(spark, data_dir, stored) for name, stored in STORED_NAMES.items()}

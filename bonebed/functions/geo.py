@@ -6,6 +6,7 @@ Distances are worked out between unit vectors, which have no seam at the date li
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,11 +29,14 @@ def unit_vector(lat: ColumnOrName = "lat", lng: ColumnOrName = "lng") -> Column:
     return F.struct((F.cos(lat) * F.cos(lng)).alias("x"), (F.cos(lat) * F.sin(lng)).alias("y"), F.sin(lat).alias("z"))
 
 
-def chord_between(one: ColumnOrName, other: ColumnOrName) -> Column:
-    """The straight-line distance between two vectors."""
-    one, other = as_column(one), as_column(other)
-    dx, dy, dz = (one[axis] - other[axis] for axis in AXES)
-    return F.sqrt(dx * dx + dy * dy + dz * dz)
+def vector_length(components: Iterable[str]) -> Column:
+    """The length of a vector whose components are SQL expressions."""
+    return F.expr(f"sqrt({' + '.join(f'({part}) * ({part})' for part in components)})")
+
+
+def chord_between(one: str, other: str) -> Column:
+    """The straight-line distance between the vectors in two columns or fields."""
+    return vector_length(f"{one}.{axis} - {other}.{axis}" for axis in AXES)
 
 
 def chord_for(metres: float) -> float:
@@ -40,6 +44,6 @@ def chord_for(metres: float) -> float:
     return 2 * math.sin(min(metres / EARTH_RADIUS_M, math.pi) / 2)
 
 
-def metres_between(one: ColumnOrName, other: ColumnOrName) -> Column:
+def metres_between(one: str, other: str) -> Column:
     """The great-circle distance between two unit vectors."""
     return F.asin(F.least(chord_between(one, other) / 2, F.lit(1.0))) * (2 * EARTH_RADIUS_M)

@@ -13,7 +13,9 @@ from bonebed.functions.labels import is_placeholder, without_placeholder
 from bonebed.functions.predicates import all_of, how_many
 from bonebed.operators.joins import lookup
 from bonebed.operators.measures import measure
+from bonebed.operators.sizes import fits_broadcast
 from bonebed.schema import quoted
+from bonebed.sources.scratch import materialize
 
 
 class MissingColumnsError(ValueError):
@@ -65,7 +67,7 @@ def require_columns(df: DataFrame, columns: Sequence[str], what: str = "the inpu
 def clean(df: DataFrame, recipe: Recipe) -> DataFrame:
     """Apply a recipe, row by row and without a shuffle. It works on streams too."""
     require_columns(df, [*recipe.columns, recipe.source_column])
-    kept = df.select(*recipe.columns, recipe.source_column).where(recipe.keeps())
+    kept = df.where(recipe.keeps())
     filled = kept.fillna(dict(recipe.fills)) if recipe.fills else kept
     derived = [value.alias(name) for name, value in recipe.derived.items()]
     return filled.select(*recipe.columns, *derived, recipe.source_column)
@@ -104,6 +106,22 @@ def replace_labels(df: DataFrame, replacements: DataFrame, columns: Sequence[str
     return result
 
 
-def distinct_rows(df: DataFrame, count_as: str = "copies") -> DataFrame:
-    """Each different row once, with the number of its copies. Null equals null."""
-    return df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias(count_as))
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """A stored table of the key's values that more than one row has."""
+    return materialize(df.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key))
+
+
+def distinct_rows(df: DataFrame, count_as: str = "copies", near_key: str | None = None) -> DataFrame:
+    """Each different row once, with the number of its copies. Null equals null.
+
+    ``near_key`` names a column that is almost unique. Only rows that share its value can be copies, so if its
+    repeated values are few enough to broadcast, all other rows pass without being shuffled.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias(count_as))
+
+    if near_key is None or not fits_broadcast(repeated := repeated_keys(df, near_key)):
+        return counted(df)
+    single, suspect = (lookup(df, repeated, [near_key], how, null_safe=True) for how in ("anti", "semi"))
+    return counted(suspect).union(single.withColumn(count_as, F.lit(1)))

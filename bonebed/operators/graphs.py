@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bonebed.operators.joins import lookup, sized
+from bonebed.operators.joins import lookup
+from bonebed.operators.sizes import sized
 from bonebed.sources.scratch import materialize
 
 

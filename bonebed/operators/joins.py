@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bonebed.operators.sizes import fits_broadcast
 from bonebed.schema import quoted
 from bonebed.session import shuffle_width
 from bonebed.sources.scratch import materialize
@@ -19,20 +20,6 @@ HOT_SAMPLE_FRACTION = 0.1
 BLOCK_ROWS = 2_000
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Tell whether Spark's size for ``df`` is within the session's broadcast limit.
-
-    The size is measured for stored tables, and a cautious estimate for anything computed from them.
-    """
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def sized(df: DataFrame) -> DataFrame:
-    """``df`` itself if it is known to fit a broadcast; otherwise stored, so that its true size decides."""
-    return df if fits_broadcast(df) else materialize(df)
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -15,8 +15,8 @@ def measure(
 
     The table is scanned once however many lines there are. Without ``by``, an empty table gives all lines too.
     """
-    structs = [F.struct(*[F.lit(cell).alias(name) for name, cell in zip(names, line, strict=True)]) for line in lines]
-    return df.groupBy(*by).agg(F.array(*structs).alias("_lines")).select(*by, F.inline("_lines"))
+    table = F.array(*[F.struct(*map(F.lit, line)) for line in lines])
+    return df.groupBy(*by).agg(table.alias("_lines")).select(*by, F.inline("_lines").alias(*names))
 
 
 def count_where(df: DataFrame, *conditions: Column) -> list[int]:

@@ -1,4 +1,10 @@
-"""Counting the different things that lie near a site and overlap it in time."""
+"""Counting the different things that lie near a site and overlap it in time.
+
+A spot is a position ``at`` with a closed span of time from ``low`` to ``high``. Where spots are sparse, each
+lists what it reaches. Where they crowd into a small patch they nearly all reach the same things, and listing
+those for each would be quadratic. So a patch counts its core, which is in reach of all its spots, just once.
+Its sites then list only what they reach beyond the core.
+"""
 
 from __future__ import annotations
 
@@ -7,23 +13,90 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bonebed.functions.geo import unit_vector
+from bonebed.functions.aggregates import total
+from bonebed.functions.geo import chord_between, chord_for
+from bonebed.operators.cubes import SLACK, cells, cube_of, greatest_distance, least_distance
+from bonebed.operators.frequencies import melt
+from bonebed.operators.joins import join_in_blocks, lookup
+from bonebed.operators.ordering import first_per_key, with_preceding
 from bonebed.operators.spatial import pairs_within
 from bonebed.session import side_by_side
 from bonebed.sources.scratch import materialize
 
+# A cube whose edge is this share of the radius is a patch when it holds more than this many spots.
+_PATCH_SHARE = 0.25
+PATCH_SPOTS = 200
+
+_OVERLAP = "low <= other_high AND other_low <= high"
+
+
+def count_nearby(
+    sites: DataFrame, key: str, targets: DataFrame, kinds: Sequence[str], metres: float, patch_spots: int = PATCH_SPOTS
+) -> DataFrame:
+    """For each site, count the different non-null values in each of the targets' ``kinds`` columns.
+
+    A site has the spots of all rows with its ``key``. It reaches the targets that lie within ``metres`` of one
+    of those spots and overlap that spot's span.
+    """
+    side = chord_for(metres) * _PATCH_SHARE
+    targets = targets.withColumnsRenamed({name: f"other_{name}" for name in ("at", "low", "high")})
+    items = melt(targets, kinds, ["other_at", "other_low", "other_high"], "kind", "item").dropna(subset="item")
+    spots = sites.select(key, "at", "low", "high").distinct().withColumn("patch", cube_of("at", side))
+    spots, items = side_by_side(sites.sparkSession, materialize, [spots, items.distinct()])
+
+    patches = cells(spots, [], side).where(F.col("cell.points") > patch_spots).withColumnRenamed("cube", "patch")
+    if patches.isEmpty():
+        found = _listed(spots, key, items, metres).distinct().withColumn("n", F.lit(1))
+    else:
+        found = _found_with_patches(spots, key, items, materialize(patches), metres)
+    every_site = found.select(key, "kind", "n").unionByName(spots.select(key), allowMissingColumns=True)
+    return every_site.groupBy(key).agg(*[total("n", F.col("kind") == kind).alias(kind) for kind in kinds])
+
 
-def count_nearby(seekers: DataFrame, key: str, targets: DataFrame, items: Sequence[str], metres: float) -> DataFrame:
-    """For each ``key``, the number of different non-null values of each item column among nearby targets."""
-    spot = ["lat", "lng", "low", "high"]
-    seekers, targets = side_by_side(
-        seekers.sparkSession, materialize, [seekers.select(key, *spot).distinct(), targets.select(*items, *spot).distinct()]
+def _listed(spots: DataFrame, key: str, items: DataFrame, metres: float) -> DataFrame:
+    return pairs_within(spots, items, metres, condition=F.expr(_OVERLAP)).select(key, "kind", "item")
+
+
+def _found_with_patches(spots: DataFrame, key: str, items: DataFrame, patches: DataFrame, metres: float) -> DataFrame:
+    """Rows of key, kind and n that add up to each site's counts."""
+    radius = chord_for(metres)
+    around = pairs_within(
+        patches.withColumn("at", F.col("cell.sample")),
+        items,
+        metres * (1 + 2 * _PATCH_SHARE),
+        condition=least_distance("other_at", "cell") <= radius + SLACK,
     )
-    pairs = pairs_within(
-        seekers.select(key, "low", "high", unit_vector().alias("at")),
-        targets.select(*items, F.col("low").alias("other_low"), F.col("high").alias("other_high"), unit_vector().alias("other_at")),
-        metres,
-        condition=F.expr("low <= other_high AND other_low <= high"),
+    in_core = greatest_distance("other_at", "cell") <= radius - SLACK
+    around = materialize(around.select("patch", *items.columns, in_core.alias("in_core")))
+    core = materialize(around.where("in_core").select("patch", "kind", "item", "other_low", "other_high").distinct())
+
+    # A site can take over one count: that of its longest span in its most crowded patch.
+    crowded = lookup(spots, patches.select("patch", "cell.points"), ["patch"], "inner")
+    bases = first_per_key(crowded, [key], [-F.col("points"), F.col("low") - F.col("high")])
+    bases = materialize(bases.select(key, F.struct("patch", "low", "high").alias("base")))
+    covered = F.expr("coalesce(patch = base.patch AND base.low <= low AND high <= base.high, false)")
+    spots = materialize(lookup(spots, bases, [key]))
+
+    in_reach = F.expr(_OVERLAP) & (chord_between("at", "other_at") <= radius)
+    fringe = join_in_blocks(spots.where(covered), around.where("NOT in_core"), ["patch"], in_reach)
+    listed = fringe.select(key, "kind", "item").union(_listed(spots.where(~covered), key, items, metres)).distinct()
+    in_base = F.expr(
+        "core.patch = base.patch AND core.kind = listed.kind AND core.item = listed.item"
+        " AND base.low <= other_high AND other_low <= base.high"
     )
-    found = pairs.select(key, *items).unionByName(seekers.select(key), allowMissingColumns=True)
-    return found.groupBy(key).agg(*[F.count_distinct(name).alias(name) for name in items])
+    beyond = lookup(listed, bases, [key], keys_like=spots).alias("listed").join(core.alias("core"), in_base, "anti")
+    taken_over = lookup(bases, materialize(_core_counts(bases, core)), ["base"], "inner")
+    return beyond.select(key, "kind", F.lit(1).alias("n")).unionByName(taken_over.drop("base"))
+
+
+def _core_counts(bases: DataFrame, core: DataFrame) -> DataFrame:
+    """For each base and kind, the number n of different core items that overlap the base's span.
+
+    Of an item's spans, in order, only the first that lasts into the base's span is asked whether it overlaps.
+    So no item counts twice, and items with the same history can be added up beforehand.
+    """
+    history = with_preceding(core, ["patch", "kind", "item"], ["other_low", "other_high"], maxima={"until": "other_high"})
+    alike = materialize(history.groupBy("patch", "kind", "other_low", "other_high", "until").count())
+    questions = materialize(bases.select("base", "base.*").distinct())
+    answers = join_in_blocks(questions, alike, ["patch"], F.expr(f"{_OVERLAP} AND coalesce(until < low, true)"))
+    return answers.groupBy("base", "kind").agg(F.sum("count").alias("n"))

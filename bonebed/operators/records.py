@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bonebed.functions.csv_text import VALUE_KINDS, kind_index, parsed, split_record, unquoted, without_null_words
 from bonebed.functions.predicates import how_many
 from bonebed.operators.joins import lookup
+from bonebed.operators.sizes import spread_if_small
 from bonebed.sources.scratch import materialize
 
 
@@ -88,7 +89,7 @@ def _has_all_fields() -> Column:
 
 def _with_fields(records: DataFrame, per_file: DataFrame) -> DataFrame:
     """The data records with their file's facts and their array of fields."""
-    joined = lookup(records.where("record_no <> 0"), per_file, ["file_no"])
+    joined = lookup(spread_if_small(records, "file_no", "record_no").where("record_no <> 0"), per_file, ["file_no"])
     # Behind a generator the split runs once. As a plain column, Spark would copy it into every later filter.
     return joined.withColumn("_fields", F.explode(F.array(split_record("csv_text"))))
 

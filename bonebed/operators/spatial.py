@@ -1,8 +1,4 @@
-"""Finding what lies near what on the globe, exactly, with equi-joins on a grid of cubes.
-
-Positions are unit vectors (see ``functions.geo``) in a column named ``at``. The grid is three-dimensional,
-so the poles and the date line need no special case.
-"""
+"""Finding what lies near what on the globe, exactly, with equi-joins on the grid of ``cubes``."""
 
 from __future__ import annotations
 
@@ -13,7 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bonebed.functions.geo import AXES, chord_between, chord_for, metres_between
+from bonebed.functions.geo import chord_between, chord_for, metres_between
+from bonebed.operators.cubes import SLACK, cells, cube_of, gap_between, least_distance, with_cubes_in_reach
 from bonebed.operators.joins import join_in_blocks, lookup
 from bonebed.operators.measures import count_where
 from bonebed.sources.scratch import materialize
@@ -24,9 +21,6 @@ LEAF_POINTS = 1_000
 # The number of parts that each edge of a cube is split into. A power of two, so that the grids nest exactly.
 _SPLIT = 8
 
-# About 0.1 mm: more than any rounding error in a distance, and the size below which no cube is split.
-_SLACK = 1e-11
-
 
 def pairs_within(
     left: DataFrame, right: DataFrame, metres: float, on: Sequence[str] = (), condition: Column | None = None
@@ -35,40 +29,41 @@ def pairs_within(
     radius = chord_for(metres)
     close = chord_between("at", "other_at") <= radius
     return join_in_blocks(
-        _with_cubes_in_reach(left, radius, side=2 * radius),
-        right.withColumn("cube", _cube("other_at", side=2 * radius)),
+        with_cubes_in_reach(left, radius, side=2 * radius),
+        right.withColumn("cube", cube_of("other_at", side=2 * radius)),
         [*on, "cube"],
         close if condition is None else condition & close,
     ).drop("cube")
 
 
-def nearest(seekers: DataFrame, targets: DataFrame, label: str, metres: int, leaf_points: int = LEAF_POINTS) -> DataFrame:
+def nearest(
+    seekers: DataFrame, targets: DataFrame, label: str, metres: int, leaf_points: int = LEAF_POINTS
+) -> DataFrame:
     """For each seeker with a target in range, the nearest target's label and distance_m.
 
     Distances are rounded to whole metres before they are compared, and ties go to the smallest label. Both
-    frames should be stored, with one row per position.
+    frames should be stored, without repeated rows.
 
     While some cube of targets is crowded, the search moves to a finer grid. There each seeker keeps only the
-    cubes that could hold something nearer than the best target it has seen.
+    cubes that could hold something as near as the best target it has seen.
     """
     radius = chord_for(metres + 1)
     side = 2 * radius
-    candidates = _with_cubes_in_reach(seekers, radius, side)
-    while side > _SLACK and _fullest_cube(targets, side) > leaf_points:
-        parts = _cells(targets.withColumn("parent", _cube("at", side)), ["parent"], side / _SPLIT)
-        parts = parts.withColumnsRenamed({"cube": "part"}).withColumnsRenamed({"parent": "cube"})
-        least = _gap("at", "at", "cell.low", "cell.high")
-        best_seen = F.min(chord_between("at", F.col("cell.sample"))).over(Window.partitionBy(seekers.columns))
+    candidates = with_cubes_in_reach(seekers, radius, side)
+    while side > SLACK and not targets.groupBy(cube_of("at", side)).count().where(f"count > {leaf_points}").isEmpty():
+        least = least_distance("at", "cell")
+        best_seen = F.min(chord_between("at", "cell.sample")).over(Window.partitionBy(seekers.columns))
+        parents = candidates.withColumnRenamed("cube", "parent")
         candidates = materialize(
-            join_in_blocks(candidates, materialize(parts), ["cube"], least <= radius)
+            join_in_blocks(parents, _parts(targets, [], side), ["parent"], least <= radius)
             .withColumn("best_seen", best_seen)
-            .where(least <= F.col("best_seen") + chord_for(1) + _SLACK)
-            .select(*seekers.columns, F.col("part").alias("cube"))
+            .where(least <= F.col("best_seen") + chord_for(1) + SLACK)
+            .select(*seekers.columns, "cube")
         )
         side /= _SPLIT
 
-    others = targets.select(_cube("at", side).alias("cube"), F.col("at").alias("other_at"), label)
-    pairs = join_in_blocks(candidates, others, ["cube"], chord_between("at", "other_at") <= radius)
+    others = targets.select(cube_of("at", side).alias("cube"), F.col("at").alias("other_at"), label)
+    pairs = lookup(candidates, others, ["cube"], "inner").where(chord_between("at", "other_at") <= radius)
     distance = F.floor(metres_between("at", "other_at") + 0.5)
     per_label = pairs.groupBy(*seekers.columns, label).agg(F.min(distance).alias("distance_m"))
     best = per_label.groupBy(seekers.columns).agg(F.min(F.struct("distance_m", label)).alias("best"))
@@ -82,77 +77,52 @@ def proximity_links(
 
     Close pairs are not listed, as a crowd of n points has n² of them. Instead the points fall into cubes so
     small that all points of one are linked, through the cube's smallest node. Two cubes then need one edge
-    if any of their points are close. ``points`` is read several times and should be stored.
+    if any of their points are close. Their samples or their boxes usually settle that; crowded cubes for which
+    they do not are split and tried again. ``points`` is read several times and should be stored.
     """
-    radius = chord_for(metres)
-    side = radius / math.sqrt(3) - _SLACK
-    cells = materialize(_cells(points, by, side, F.min(node).alias("src")))
-    members = points.select(*by, _cube("at", side).alias("cube"), F.col(node).alias("dst"))
-    edges = [lookup(members, cells.select(*by, "cube", "src"), [*by, "cube"])]
-
-    # The samples of two cubes lie at most a diagonal each from the points that link them.
-    pairs = pairs_within(
-        cells.selectExpr(*by, "src", "cell.sample AS at", "cube AS own_cube", "cell AS own"),
-        cells.selectExpr(*by, "src AS dst", "cell.sample AS other_at", "cube AS other_cube", "cell AS other"),
-        3 * metres,
-        by,
-        F.col("src") < F.col("dst"),
-    )
-    link = [*by, "src", "dst"]
-    possible = _gap("own.low", "own.high", "other.low", "other.high") <= radius + _SLACK
-    proven = chord_between(F.col("own.sample"), F.col("other.sample")) <= radius
+    radius, link = chord_for(metres), [*by, "src", "dst"]
+    side = radius / math.sqrt(3) - SLACK
+    occupied = materialize(cells(points, by, side, F.min(node).alias("src")))
+    members = points.select(*by, cube_of("at", side).alias("cube"), F.col(node).alias("dst"))
+    edges = [lookup(members, occupied.select(*by, "cube", "src"), [*by, "cube"])]
+
+    possible = gap_between("own", "other") <= radius + SLACK
+    proven = chord_between("own.sample", "other.sample") <= radius
     large = F.col("own.points") * F.col("other.points") > leaf_points**2
+    pairs = _neighbouring_cells(occupied, by, radius)
     while True:
         pairs = materialize(pairs.where(possible))
-        undecided, crowded = count_where(pairs, ~proven, ~proven & large)
         edges.append(pairs.where(proven))
-        if not crowded or side <= _SLACK:
+        undecided, crowded = count_where(pairs, ~proven, ~proven & large)
+        if not crowded or side <= SLACK:
             break
-        parts = materialize(_cells(points.withColumn("parent", _cube("at", side)), [*by, "parent"], side / _SPLIT))
-        pairs = pairs.join(edges[-1].select(link).distinct(), link, "anti")
+        parts = _parts(points, by, side)
+        pairs = lookup(pairs, edges[-1].select(link).distinct(), link, "anti")
         for end in ("own", "other"):
-            table = parts.selectExpr(*by, "parent", f"cube AS {end}_cube", f"cell AS {end}")
-            parents = pairs.drop(end).withColumnRenamed(f"{end}_cube", "parent")
-            pairs = join_in_blocks(materialize(parents), table, [*by, "parent"], possible)
+            parents = materialize(pairs.drop(end).withColumnRenamed(f"{end}_cube", "parent"))
+            children = parts.withColumnsRenamed({"cube": f"{end}_cube", "cell": end})
+            pairs = join_in_blocks(parents, children, [*by, "parent"], possible)
         side /= _SPLIT
 
     if undecided:
-        own = points.select(*by, _cube("at", side).alias("own_cube"), "at").distinct()
+        own = points.select(*by, cube_of("at", side).alias("own_cube"), "at")
         other = own.withColumnsRenamed({"own_cube": "other_cube", "at": "other_at"})
-        reaches = _gap("at", "at", "other.low", "other.high") <= radius + _SLACK
-        open_pairs = pairs.where(~proven).select(*link, "own_cube", "other_cube", "other")
-        askers = materialize(lookup(own, open_pairs, [*by, "own_cube"], "inner").where(reaches))
-        edges.append(join_in_blocks(askers, other, [*by, "other_cube"], chord_between("at", "other_at") <= radius))
+        askers = lookup(pairs, edges[-1].select(link).distinct(), link, "anti").join(own, [*by, "own_cube"])
+        askers = askers.where(least_distance("at", "other") <= radius + SLACK)
+        edges.append(askers.join(other, [*by, "other_cube"]).where(chord_between("at", "other_at") <= radius))
     return reduce(DataFrame.union, [frame.select(link) for frame in edges])
 
 
-def _cube(at: str, side: float) -> Column:
-    return F.struct(*[F.floor(F.col(at)[axis] / side).alias(axis) for axis in AXES])
-
-
-def _with_cubes_in_reach(df: DataFrame, radius: float, side: float) -> DataFrame:
-    """Each row once for every cube that a ball around it can touch."""
-    spread = df
-    for axis in AXES:
-        first, last = (F.floor((F.col("at")[axis] + reach) / side) for reach in (-radius - _SLACK, radius + _SLACK))
-        spread = spread.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
-    return spread.select(*df.columns, F.struct(*[F.col(f"_{axis}").alias(axis) for axis in AXES]).alias("cube"))
-
-
-def _cells(points: DataFrame, by: Sequence[str], side: float, *extras: Column) -> DataFrame:
-    """Summarise each cube as a cell: its number of points, one of them, and the box around them all."""
-    low, high = (F.struct(*[end(f"at.{axis}").alias(axis) for axis in AXES]) for end in (F.min, F.max))
-    cell = F.struct(F.count("*").alias("points"), F.min("at").alias("sample"), low.alias("low"), high.alias("high"))
-    return points.groupBy(*by, _cube("at", side).alias("cube")).agg(cell.alias("cell"), *extras)
-
-
-def _fullest_cube(points: DataFrame, side: float) -> int:
-    return points.groupBy(_cube("at", side)).count().agg(F.max("count")).first()[0] or 0
+def _neighbouring_cells(occupied: DataFrame, by: Sequence[str], radius: float) -> DataFrame:
+    """The pairs of cells that might be linked. Only so many cubes fit near each other, so no key can be hot."""
+    # The samples of two cells lie at most a diagonal, which is the radius, from the points that link them.
+    reach = 3 * radius
+    own = occupied.selectExpr(*by, "src", "cube AS own_cube", "cell AS own", "cell.sample AS at")
+    other = occupied.selectExpr(*by, "src AS dst", "cube AS other_cube", "cell AS other")
+    other = other.withColumn("cube", cube_of("other.sample", 2 * reach))
+    return with_cubes_in_reach(own, reach, 2 * reach).join(other, [*by, "cube"]).where("src < dst").drop("at", "cube")
 
 
-def _gap(low: str, high: str, other_low: str, other_high: str) -> Column:
-    """The least distance between two boxes, given by the columns of their corners."""
-    dx, dy, dz = (
-        F.expr(f"greatest({low}.{axis} - {other_high}.{axis}, {other_low}.{axis} - {high}.{axis}, 0D)") for axis in AXES
-    )
-    return F.sqrt(dx * dx + dy * dy + dz * dz)
+def _parts(points: DataFrame, by: Sequence[str], side: float) -> DataFrame:
+    """The cells of the next finer grid, each with its parent cube."""
+    return materialize(cells(points.withColumn("parent", cube_of("at", side)), [*by, "parent"], side / _SPLIT))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from bonebed.fossils.columns import PERIODS, PLANTS
 from bonebed.fossils.inputs import clean_rows, in_time_bins, read_download
 from bonebed.fossils.rules import BY_PERIOD, cleaning_recipe, period_no
-from bonebed.functions.geo import on_map
-from bonebed.functions.labels import is_known, known
+from bonebed.functions.labels import UNKNOWN, is_known, known
 from bonebed.operators.cleaning import clean, stack
 from bonebed.operators.diversity import abundance, richness
-from bonebed.operators.frequencies import composition, top_values
+from bonebed.operators.frequencies import composition, keep_top_values, top_values
 from bonebed.plans.cleaning import cleaned_downloads, read_clean_files
+from bonebed.plans.maps import map_layer
 from bonebed.session import side_by_side
 from bonebed.sources.outputs import write_table
 from bonebed.sources.scratch import materialize, output_folder, temporary_tables
@@ -26,18 +26,14 @@ def _timeline(rows: DataFrame) -> DataFrame:
     return in_time_bins(rows).groupBy("dataset_type", "bin_ma").agg(F.count("*").alias("occurrences"))
 
 
-def _flora(rows: DataFrame) -> DataFrame:
-    plants = rows.where((F.col("dataset_type") == PLANTS) & is_known("phylum"))
-    return composition(plants, "phylum", CHARTED_PHYLA, across="period_group", values=PERIODS)
-
-
 def chart_tables(rows: DataFrame) -> dict[str, DataFrame]:
     """The data of each chart, by its name, as dataset_type, label and n."""
 
     def chart(table: DataFrame, label: Column, n: str = "n") -> DataFrame:
         return table.select("dataset_type", label.alias("label"), F.col(n).alias("n"))
 
-    flora = _flora(rows).where("n > 0").withColumn("dataset_type", F.lit(PLANTS))
+    flora = keep_top_values(rows.where(F.col("dataset_type") == PLANTS), "phylum", CHARTED_PHYLA, exclude=[UNKNOWN])
+    flora = flora.groupBy(*BY_PERIOD, "phylum").agg(F.count("*").alias("n"))
     return {
         "period": chart(abundance(rows, BY_PERIOD, "n"), F.col("period_group")),
         "genera": chart(richness(rows, known("genus"), BY_PERIOD, "n"), F.col("period_group")),
@@ -53,7 +49,7 @@ def run_chart_export(spark: SparkSession, clean_dir: str, chart_dir: str) -> Dat
     with temporary_tables():
         rows = materialize(read_clean_files(spark, clean_dir).select(charted))
         charts = chart_tables(rows)
-        tables = {**charts, "map": rows.where(on_map()).select("lng", "lat", "dataset_type")}
+        tables = {**charts, "map": map_layer(rows)}
         written = side_by_side(spark, lambda name: write_table(tables[name], f"{chart_dir}/{name}"), tables)
     return stack(dict(zip(charts, written)), "chart")
 
@@ -83,4 +79,5 @@ def occurrence_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def plant_phylum_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the five plant phyla that are commonest overall make up each period's flora."""
     plants = clean(stack({PLANTS: read_download(spark, data_dir, "plants")}, "dataset_type"), cleaning_recipe())
-    return _flora(plants).selectExpr("period_group", "phylum", "rank_no AS phylum_rank", "n AS occurrences")
+    flora = composition(plants.where(is_known("phylum")), "phylum", CHARTED_PHYLA, "period_group", PERIODS)
+    return flora.selectExpr("period_group", "phylum", "rank_no AS phylum_rank", "n AS occurrences")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bonebed.fossils.columns import CLEAN, CLEAN_TYPES, CSV_NAMES, DATASETS, KEPT, KEPT_TYPES, RANKS, with_csv_names
-from bonebed.fossils.inputs import downloads, raw_rows, read_table
+from bonebed.fossils.inputs import clean_rows, downloads, raw_rows, read_table
 from bonebed.fossils.rules import PLACEHOLDER_RANKS, cleaning_recipe
 from bonebed.functions.labels import capitalized, trimmed, without_placeholder
 from bonebed.functions.predicates import differs_from, how_many
@@ -24,6 +24,9 @@ from bonebed.operators.cleaning import (
     stack,
 )
 from bonebed.operators.ordering import first_per_key
+from bonebed.operators.profiling import null_profile
+from bonebed.operators.sizes import spread_if_small
+from bonebed.schema import casts
 from bonebed.session import side_by_side
 from bonebed.sources.csv_files import read_written_csv, write_csv
 from bonebed.sources.scratch import output_folder
@@ -64,7 +67,7 @@ def run_cleaning(raw: Mapping[str, DataFrame], clean_dir: str) -> dict[str, Clea
 
     def write(label: str) -> CleaningReport:
         before, after = Observation(), Observation()
-        kept = raw[label].selectExpr(*[f"CAST({name} AS {kind})" for name, kind in KEPT_TYPES.items()])
+        kept = spread_if_small(raw[label], "occurrence_no").selectExpr(*casts(KEPT_TYPES))
         cleaned = clean(stack({label: kept.observe(before, rows)}, "dataset_type"), recipe)
         write_csv(cleaned.observe(after, rows, *present).withColumnsRenamed(CSV_NAMES), paths[label])
         counts = after.get
@@ -94,6 +97,12 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack({label: funnel(raw, recipe, label) for label, raw in downloads(spark, data_dir).items()}, "dataset_type")
 
 
+def nulls_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns that cleaning leaves with nulls, worst first. These are what the load will reject or not map."""
+    profile = null_profile(clean_rows(spark, data_dir), ["dataset_type"]).dropna(subset="null_rank")
+    return profile.select("dataset_type", "null_rank", "column_name", "null_rows", "null_pct")
+
+
 def null_taxon_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn placeholders such as NO_ORDER_SPECIFIED into nulls, so that missing classification shows as missing."""
     nulled = {
@@ -105,7 +114,7 @@ def null_taxon_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each download's identical rows once, with their number of copies."""
-    return distinct_rows(raw_rows(spark, data_dir))
+    return distinct_rows(raw_rows(spark, data_dir), near_key="occurrence_no")
 
 
 def one_row_per_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def formation_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def coeval_plants_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the vegetation around each dinosaur site: plant sites and genera of overlapping age within 10 km."""
     rows = clean_rows(spark, data_dir).where(F.isnotnull("collection_no") & has_age_span() & on_map())
-    rows = rows.withColumnsRenamed({"min_ma": "low", "max_ma": "high"})
+    rows = rows.withColumnsRenamed({"min_ma": "low", "max_ma": "high"}).withColumn("at", unit_vector())
     counted = {"plant_collections": F.col("collection_no"), "plant_genera": known("genus")}
     plants = rows.where(GROUPS.holds("plant")).withColumns(counted)
     return count_nearby(rows.where(GROUPS.holds("dino")), "collection_no", plants, list(counted), VEGETATION_METRES)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from bonebed.fossils.columns import RANKS
 from bonebed.fossils.inputs import clean_rows, raw_rows
+from bonebed.fossils.rules import MESOZOIC, PERIOD_ENDS, has_age_span
 from bonebed.functions.aggregates import heaviest
 from bonebed.functions.geo import on_map, unit_vector
 from bonebed.functions.labels import known, without_placeholder
+from bonebed.functions.predicates import in_range
 from bonebed.operators.frequencies import disagreements, melt
 from bonebed.operators.graphs import follow_chains
 from bonebed.operators.joins import lookup
@@ -19,6 +21,23 @@ from bonebed.sources.scratch import materialize
 
 COUNTRY_DONOR_METRES = 100_000
 
+# The length of the Cretaceous, the longest of the three periods. A wider span dates a find to none of them.
+LONGEST_PERIOD_MA = PERIOD_ENDS["Jurassic"] - MESOZOIC[0]
+
+
+def implausible_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ages and positions that pass cleaning but cannot be right, with one row per record and problem."""
+    problems = {
+        "swapped_ages": ~has_age_span(),
+        "vague_age": F.abs(F.col("max_ma") - F.col("min_ma")) > LONGEST_PERIOD_MA,
+        "outside_mesozoic": ~in_range("mid_ma", *MESOZOIC),
+        "half_a_position": F.isnull("lat") != F.isnull("lng"),
+        "off_the_map": ~on_map(),
+    }
+    problem = F.explode(F.array(*[F.when(found, name) for name, found in problems.items()])).alias("problem")
+    tested = clean_rows(spark, data_dir).select("dataset_type", "occurrence_no", problem, "max_ma", "min_ma", "lat", "lng")
+    return tested.dropna(subset="problem")
+
 
 def collection_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find dig sites whose records disagree on rock units or country, which one row per site would hide."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +15,19 @@ from bonebed.fossils.star import STAR
 from bonebed.functions.aggregates import heaviest, total
 from bonebed.functions.labels import UNKNOWN, known
 from bonebed.functions.numbers import percent
+from bonebed.operators.cleaning import stack
 from bonebed.operators.comparison import count_sides
 from bonebed.operators.dimensions import Tables, flatten
 from bonebed.operators.frequencies import melt, top_values
 from bonebed.operators.rollups import all_slices, drill_down, match_selections, slice_by
+from bonebed.schema import Table
+from bonebed.session import side_by_side
+from bonebed.sources.catalog import create_tables, refresh_table
 from bonebed.sources.outputs import write_table
 from bonebed.sources.scratch import output_folder
 
+log = logging.getLogger(__name__)
+
 # The columns that the dashboard is sliced by, and the list that a saved selection keeps for each.
 SLICERS = {"period_group": "periods", "dataset_type": "datasets", "cc": "countries"}
 
@@ -55,6 +64,25 @@ def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(stored_star(spark, data_dir), STAR, CLEAN)
 
 
+def publish_star_to_catalog(
+    spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Copy the stored star into catalog tables that SQL and BI tools can query, and count their rows.
+
+    ``target`` is where a new database keeps its files. Without a name, the database gets an unused one.
+    """
+    database = database or f"bonebed_{uuid.uuid4().hex}"
+    create_tables(spark, database, STAR.tables, f"{target or output_folder(spark, 'catalog')}/{database}")
+
+    def publish(table: Table) -> tuple[str, DataFrame]:
+        return table.name, refresh_table(star[table.name], database, table).agg(F.count("*").alias("n_rows"))
+
+    star = stored_star(spark, data_dir)
+    counts = [*side_by_side(spark, publish, STAR.dimensions), publish(STAR.fact)]
+    log.info("published the star as database %s", database)
+    return stack(dict(counts), "table_name")
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The dashboard job: write the stored star's headline figures in place of the previous refresh."""
     figures = headline_figures(stored_star(spark, data_dir))

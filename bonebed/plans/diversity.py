@@ -1,4 +1,4 @@
-"""Did diversity rise or fall on the way to the extinction 66 million years ago, and when did it peak?"""
+"""Did diversity rise or fall on the way to the extinction 66 million years ago, and when and where did it peak?"""
 
 from __future__ import annotations
 
@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from bonebed.fossils.columns import PERIODS
 from bonebed.fossils.inputs import clean_rows, in_time_bins
 from bonebed.fossils.rules import BY_TIME_BIN, GROUPS, has_age_span
-from bonebed.functions.labels import is_known
-from bonebed.functions.numbers import percent
+from bonebed.functions.geo import on_map
+from bonebed.functions.labels import is_known, known
+from bonebed.functions.numbers import floor_to, percent
 from bonebed.operators.diversity import rarefy, richness, turnover
 from bonebed.operators.domains import aggregate_over_domain
 from bonebed.operators.intervals import coverage
 
 RAREFIED_TO_ROWS = 50
+BAND_DEGREES = 10
 
 
 def _named_genera(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +71,14 @@ def rarefied_richness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare time bins at equal collecting effort, since raw genus counts mostly show how much was dug."""
     bins = rarefy(in_time_bins(_named_genera(spark, data_dir)), "genus", list(BY_TIME_BIN), RAREFIED_TO_ROWS)
     return bins.toDF(*BY_TIME_BIN, "occurrences", "genera", "expected_genera", "effective_genera")
+
+
+def latitude_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each group's genera per period in ten-degree bands of today's latitude, beside the effort behind them."""
+    band = F.least(floor_to("lat", BAND_DEGREES), F.lit(90 - BAND_DEGREES)).alias("lat_band")
+    bands = clean_rows(spark, data_dir).where(on_map()).groupBy("dataset_type", "period_group", band)
+    return bands.agg(
+        F.count("*").alias("occurrences"),
+        F.count_distinct("collection_no").alias("collections"),
+        F.count_distinct(known("genus")).alias("genera"),
+    )

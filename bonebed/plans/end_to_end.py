@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonebed.fossils.columns import DATASETS
-from bonebed.fossils.inputs import read_table
+from bonebed.fossils.inputs import export_records
 from bonebed.fossils.rules import GROUPS, genus_label
 from bonebed.fossils.star import STAR
 from bonebed.operators.dimensions import Tables, flatten
@@ -34,7 +34,7 @@ def csv_to_dashboard(spark: SparkSession, data_dir: str, target: str | None = No
     quarantines of unreadable records and of unloadable rows.
     """
     target = target or output_folder(spark, "end-to-end")
-    ingestion = run_ingestion(read_table(spark, data_dir, "export_records"), f"{target}/raw")
+    ingestion = run_ingestion(export_records(spark, data_dir), f"{target}/raw")
     run_cleaning({DATASETS[name]: rows for name, rows in ingestion.raw.items()}, f"{target}/clean")
     run_star_load(spark, f"{target}/clean", f"{target}/warehouse")
     star = open_warehouse(spark, f"{target}/warehouse").read_all()

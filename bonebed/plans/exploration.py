@@ -30,7 +30,8 @@ IMPLAUSIBLY_YOUNG_MA = 10
 
 def _per_download(raw: Mapping[str, DataFrame], profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Profile each download on its own, so that an empty one is reported too."""
-    return stack({label: profile(frame) for label, frame in raw.items()}, "dataset_type")
+    profiles = side_by_side(raw[DINOSAURS].sparkSession, profile, raw.values())
+    return stack(dict(zip(raw, profiles)), "dataset_type")
 
 
 def _most_frequent_values(rows: DataFrame) -> DataFrame:
@@ -51,11 +52,9 @@ def exploration_summary(spark: SparkSession, data_dir: str, target: str | None =
     """
     raw = downloads(spark, data_dir, own_columns=True)
     shares = {"coord": all_present("lat", "lng"), "aves": F.col("class") == BIRDS}
-    distinct = {"distinct_ids": "occurrence_no", "countries": "cc", "intervals": "early_interval"}
-    summary = _per_download(raw, lambda frame: profiling.overview(frame, shares, distinct))
-    sizes = ["dataset_type", "n_rows", "n_columns", "repeated_rows", "distinct_ids"]
+    distinct = {"countries": "cc", "intervals": "early_interval"}
     reports = {
-        "summary": summary.select(*sizes, "coord_rows", "coord_pct", "aves_rows", "aves_pct", "countries", "intervals"),
+        "summary": _per_download(raw, lambda frame: profiling.overview(frame, "occurrence_no", shares, distinct)),
         "columns": profiling.compare_columns(raw),
         "most_frequent": _most_frequent_values(stack(raw, "dataset_type")),
     }

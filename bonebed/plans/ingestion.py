@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonebed.fossils.columns import CSV_NAMES, DATASETS, KEPT, KEPT_TYPES
-from bonebed.fossils.inputs import read_table
+from bonebed.fossils.inputs import export_records
 from bonebed.fossils.rules import ONLY_ONE_GROUP
 from bonebed.fossils.star import STAR
 from bonebed.operators import records
@@ -33,13 +33,13 @@ class Ingestion:
     counts: dict[str, int]
 
 
-def run_ingestion(export_records: DataFrame, target: str) -> Ingestion:
+def run_ingestion(csv_records: DataFrame, target: str) -> Ingestion:
     """Parse every record once, into its download's raw table or into the quarantine with its text and a reason.
 
     ``target`` becomes a data folder that the cleaning job and the reports can read.
     """
     with temporary_tables():
-        read = records.read_typed(export_records, KEPT_TYPES, CSV_NAMES)
+        read = records.read_typed(csv_records, KEPT_TYPES, CSV_NAMES)
         read = materialize(read.withColumn("csv_text", F.when(F.isnotnull("reason"), F.col("csv_text"))))
         accepted, rejected = split_by_reason(read)
         tables = {name: accepted.where(F.col("dataset") == name).select("file_no", "record_no", *KEPT) for name in DATASETS}
@@ -54,14 +54,14 @@ def run_ingestion(export_records: DataFrame, target: str) -> Ingestion:
 
 def ingest_csv_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Read the CSV downloads by header name, quarantine what cannot be read, and return the raw tables' rows."""
-    ingestion = run_ingestion(read_table(spark, data_dir, "export_records"), target or output_folder(spark, "raw"))
+    ingestion = run_ingestion(export_records(spark, data_dir), target or output_folder(spark, "raw"))
     return stack(ingestion.raw, "dataset").select("file_no", "record_no", "dataset", *KEPT)
 
 
 def compare_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the dinosaur and plant files that have each column name, to see whether they can be stacked."""
     downloads = Sides("dataset", {"dino": "dinos", "plant": "plants"})
-    headers = records.headers(read_table(spark, data_dir, "export_records"))
+    headers = records.headers(export_records(spark, data_dir))
     files = headers.count()
     columns = headers.select("dataset", F.explode(F.array_distinct("names")).alias("column_name"))
     counts = columns.groupBy("column_name").agg(*downloads.counts("files"), (F.count("*") == files).alias("in_every_file"))
@@ -71,11 +71,11 @@ def compare_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile unfamiliar downloads: the type and null count of every column of every file."""
-    return records.infer_types(read_table(spark, data_dir, "export_records"))
+    return records.infer_types(export_records(spark, data_dir))
 
 
 def apply_column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in the warehouse's defaults as a database would: for omitted columns, but not for explicit nulls."""
     declared = {field.name: field.default for field in STAR.input_fields}
     defaults = {name: declared[name] for name in KEPT if declared[name] is not None}
-    return records.read_with_defaults(read_table(spark, data_dir, "export_records"), defaults, CSV_NAMES)
+    return records.read_with_defaults(export_records(spark, data_dir), defaults, CSV_NAMES)

@@ -13,7 +13,8 @@ from bonebed.operators.changes import latest_per_key, replace_by_key
 from bonebed.operators.cleaning import stack
 from bonebed.operators.constraints import audit
 from bonebed.operators.dimensions import Tables, flatten, key_by_attributes, star_additions, with_keys
-from bonebed.operators.joins import lookup, sized
+from bonebed.operators.joins import lookup
+from bonebed.operators.sizes import sized
 from bonebed.plans.loading import loadable_and_rejected, open_warehouse
 from bonebed.session import side_by_side
 from bonebed.sources.outputs import write_table

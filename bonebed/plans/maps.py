@@ -1,4 +1,4 @@
-"""The world map of finds, reduced to something that can be drawn however many finds there are."""
+"""The world map of finds: whole, and reduced to something that can be drawn however many finds there are."""
 
 from __future__ import annotations
 
@@ -44,3 +44,13 @@ def map_point_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     points = clean_rows(spark, data_dir).where(on_map()).withColumns(map_cell()).select(*cell, *point)
     sample = sample_per_group(points, cell, POINTS_PER_CELL)
     return sample.select(*cell, "draw_no", *point, F.col("group_rows").alias("cell_points"), "weight")
+
+
+def map_layer(rows: DataFrame) -> DataFrame:
+    """One point for each clean row that can be drawn."""
+    return rows.where(on_map()).select("lng", "lat", "dataset_type")
+
+
+def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every point of the map, on which the two groups are overlaid."""
+    return map_layer(clean_rows(spark, data_dir))

@@ -94,3 +94,8 @@ def quoted(name: str) -> str:
 def ddl(types: dict[str, str]) -> str:
     """Spell column names and types as a Spark schema string."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
+
+
+def casts(types: dict[str, str]) -> list[str]:
+    """SQL expressions that select the named columns in their types."""
+    return [f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types.items()]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bonebed.schema import Table, quoted
+from bonebed.schema import Field, Table, quoted
 from bonebed.sources.database import sql_literal
 
 
@@ -16,23 +17,23 @@ def register_views(frames: Mapping[str, DataFrame]) -> None:
         frame.createOrReplaceTempView(name)
 
 
-def create_tables(spark: SparkSession, database: str, tables: Iterable[Table]) -> None:
-    """Create the database and those of its Parquet tables that are absent, with their column defaults."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+def create_tables(spark: SparkSession, database: str, tables: Iterable[Table], location: str | None = None) -> None:
+    """Create the database, at ``location`` if given, and its Parquet tables with their defaults, where absent."""
+    placement = f"LOCATION {json.dumps(location)}" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {placement}")
     for table in tables:
-        columns = [
-            f"{quoted(field.name)} {field.type}" + ("" if field.default is None else f" DEFAULT {sql_literal(field.default)}")
-            for field in table.fields
-        ]
+        name, columns = f"{quoted(database)}.{quoted(table.name)}", ", ".join(map(_column_ddl, table.fields))
         layout = f"PARTITIONED BY ({', '.join(map(quoted, table.partition_by))})" if table.partition_by else ""
-        name = f"{quoted(database)}.{quoted(table.name)}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)}) USING parquet {layout}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout}")
 
 
-def publish(frames: Mapping[str, DataFrame], database: str, tables: Iterable[Table]) -> None:
-    """Replace the contents of the catalog's tables by the frames, in the given order, creating any that are absent."""
-    for table in tables:
-        frame, name = frames[table.name], f"{quoted(database)}.{quoted(table.name)}"
-        create_tables(frame.sparkSession, database, [table])
-        in_catalog_order = frame.select(frame.sparkSession.table(name).columns)
-        in_catalog_order.write.option("partitionOverwriteMode", "static").insertInto(name, overwrite=True)
+def refresh_table(rows: DataFrame, database: str, table: Table) -> DataFrame:
+    """Replace the contents of a catalog table, and return it."""
+    spark, name = rows.sparkSession, f"{quoted(database)}.{quoted(table.name)}"
+    rows.select(spark.table(name).columns).write.insertInto(name, overwrite=True)
+    return spark.table(name).select(table.columns)
+
+
+def _column_ddl(field: Field) -> str:
+    default = "" if field.default is None else f" DEFAULT {sql_literal(field.default)}"
+    return f"{quoted(field.name)} {field.type}{default}"

@@ -8,30 +8,36 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonebed.schema import Field, Table
 from bonebed.session import is_single_process
 from bonebed.sources import files
-from bonebed.sources.scratch import output_folder
+from bonebed.sources.scratch import materialize, output_folder
 
 URL_SETTING = "spark.bonebed.jdbc.url"
 BATCH_ROWS = 1_000
 
 
 class Database:
-    """Tables behind a JDBC URL. ``connections`` caps how many tasks talk to the server at once."""
+    """Tables behind a JDBC URL, by default the session's. ``connections`` caps the tasks that use a table at once."""
 
     def __init__(
-        self, spark: SparkSession, url: str | None, properties: Mapping[str, str] | None = None, connections: int = 8
+        self,
+        spark: SparkSession,
+        url: str | None = None,
+        properties: Mapping[str, str] | None = None,
+        connections: int = 8,
     ):
-        if not url:
-            raise ValueError(f"no connection URL was given: pass one, or set {URL_SETTING}")
         self.spark = spark
-        self.url = url
+        self.url = url or spark.conf.get(URL_SETTING, None)
         self.properties = dict(properties or {})
         self.connections = connections
+        if not self.url:
+            raise ValueError(f"no connection URL was given: pass one, or set {URL_SETTING}")
 
     def recreate_tables(self, tables: Sequence[Table]) -> None:
         """Drop the tables, if they exist, and create them empty, with their constraints and defaults."""
@@ -52,10 +58,22 @@ class Database:
                 if statement.executeQuery(f"SELECT 1 FROM {table.name}").next():
                     raise RuntimeError(f"table {table.name} already holds rows: run the setup step first")
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Insert rows in batches. Each task commits on its own, so a failure can leave a part of them behind."""
-        writer = rows.write.options(batchsize=BATCH_ROWS, numPartitions=self.connections)
-        writer.jdbc(self.url, name, mode="append", properties=self.properties)
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Insert rows in batches. Each task commits on its own, so an error can leave a part of them behind.
+
+        A task that is lost just after its commit is run again, and then trips over its own keys. So a failed
+        insert goes on with the rows that the table still lacks, for as long as they become fewer.
+        """
+        missing, still_missing = rows, None
+        while True:
+            writer = missing.write.options(batchsize=BATCH_ROWS, numPartitions=self.connections)
+            try:
+                return writer.jdbc(self.url, table.name, mode="append", properties=self.properties)
+            except (Py4JJavaError, PySparkException):
+                missing = materialize(rows.join(self.read(table).select(table.key), table.key, "anti"))
+                before, still_missing = still_missing, missing.count()
+                if still_missing == before:
+                    raise
 
     def even_cuts(self, rows: DataFrame, key: str) -> list[int]:
         """Values of the key that divide the rows about evenly among the connections."""
@@ -88,16 +106,13 @@ class Database:
                 yield statement
 
 
-def configured_url(spark: SparkSession) -> str | None:
-    """The session's database URL. Without one, a single-process session gets a new embedded Derby database.
+def embedded_url(spark: SparkSession) -> str | None:
+    """The URL of a new embedded Derby database, which comes with Spark and opens no port.
 
-    An embedded database opens no port, and only its own process sees it. So a cluster has no such fallback.
+    Only its own process sees it, so there is none for a session with executors of their own.
     """
-    url = spark.conf.get(URL_SETTING, None)
-    if url or not is_single_process(spark):
-        return url
     scheme, _, folder = files.absolute(spark, output_folder(spark, "database")).partition(":")
-    return f"jdbc:derby:{folder};create=true" if scheme == "file" else None
+    return f"jdbc:derby:{folder};create=true" if scheme == "file" and is_single_process(spark) else None
 
 
 def create_table_sql(table: Table, utf16_lengths: bool = False) -> str:

@@ -21,7 +21,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bonebed.schema import Table, ddl, quoted
+from bonebed.schema import Table, casts, ddl, quoted
 from bonebed.sources import files
 
 # A table that consists of this many folders is rewritten as one when more rows are added.
@@ -157,7 +157,7 @@ class Load:
         if completed:
             return completed
         table = self.warehouse.tables[name]
-        rows = rows.selectExpr(*[f"CAST({quoted(column)} AS {kind})" for column, kind in table.types.items()])
+        rows = rows.selectExpr(*casts(table.types))
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         rows.write.parquet(f"{self.warehouse.root}/{folder}", partitionBy=list(table.partition_by))
