@@ -79,7 +79,7 @@ def _deal_into_blocks(df: DataFrame, grids: DataFrame, on: Sequence[str], own: s
 
 def _hot_key_test(rows: DataFrame, on: Sequence[str]) -> Column:
     """A condition that holds for the frequent keys of ``rows``, of which there are at most 1 / HOT_SHARE."""
-    digest = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
+    digest = F.xxhash64(*[F.col(name).cast(kind) for name, kind in rows.select(*on).dtypes])
     sample = rows.select(digest.alias("digest")).sample(HOT_SAMPLE_FRACTION, seed=0)
     return digest.isin(sample.freqItems(["digest"], HOT_SHARE).first()[0])
 

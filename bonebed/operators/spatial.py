@@ -101,7 +101,7 @@ def proximity_links(
         for end in ("own", "other"):
             parents = materialize(pairs.drop(end).withColumnRenamed(f"{end}_cube", "parent"))
             children = parts.withColumnsRenamed({"cube": f"{end}_cube", "cell": end})
-            pairs = join_in_blocks(parents, children, [*by, "parent"], possible)
+            pairs = join_in_blocks(parents, children, [*by, "parent"], possible).drop("parent")
         side /= _SPLIT
 
     if undecided:

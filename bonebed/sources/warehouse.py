@@ -62,7 +62,7 @@ class Warehouse:
         paths = [folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders]
         if not paths:
             nulls = [f"CAST(NULL AS {kind}) AS {quoted(column)}" for column, kind in table.types.items()]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(ddl(table.types))
         if not table.partition_by:
             return reader.parquet(*paths)

@@ -54,3 +54,8 @@ def _close(got: tuple, wanted: tuple, tolerance: float) -> bool:
         else one == other
         for one, other in zip(got, wanted)
     )
+
+
+def groups_of(labels: dict) -> set[frozenset]:
+    """The grouping that labels describe, whatever the labels themselves are."""
+    return {frozenset(key for key in labels if labels[key] == label) for label in set(labels.values())}
