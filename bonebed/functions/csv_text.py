@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bonebed.functions import ColumnOrName, as_column
-from bonebed.functions.labels import matches_whole
 
 # The spellings of a missing value in CSV downloads.
 NULL_WORDS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A")
@@ -53,9 +52,9 @@ def parsed(text: ColumnOrName, data_type: str) -> Column:
     text = as_column(text)
     value = text.try_cast(data_type)
     if data_type == "bigint":
-        return F.when(matches_whole(text, _INTEGER), value)
+        return F.when(_matches_whole(text, _INTEGER), value)
     if data_type == "double":
-        return F.when(matches_whole(text, _ANY_DECIMAL) & (F.abs(value) < float("inf")), value)
+        return F.when(_matches_whole(text, _ANY_DECIMAL) & (F.abs(value) < float("inf")), value)
     return value
 
 
@@ -64,7 +63,11 @@ def kind_index(text: ColumnOrName) -> Column:
     text = as_column(text)
     return (
         F.when(text.isNull(), VALUE_KINDS.index("empty"))
-        .when(matches_whole(text, _INTEGER), VALUE_KINDS.index("integer"))
-        .when(matches_whole(text, _PLAIN_DECIMAL), VALUE_KINDS.index("decimal"))
+        .when(_matches_whole(text, _INTEGER), VALUE_KINDS.index("integer"))
+        .when(_matches_whole(text, _PLAIN_DECIMAL), VALUE_KINDS.index("decimal"))
         .otherwise(VALUE_KINDS.index("text"))
     )
+
+
+def _matches_whole(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A(?:{pattern})\z")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from bonebed.functions import ColumnOrName, as_column
 
-# What cleaning writes for a missing label, and the form of what the source writes for a missing rank.
+# What cleaning writes for a missing label, and how the source's mark for a missing rank starts and ends.
 UNKNOWN = "Unknown"
-PLACEHOLDER = "NO_.*_SPECIFIED"
+PLACEHOLDER_START, PLACEHOLDER_END = "NO_", "_SPECIFIED"
 
 
 def is_known(label: ColumnOrName) -> Column:
@@ -22,14 +22,13 @@ def known(label: ColumnOrName) -> Column:
     return F.nullif(as_column(label), F.lit(UNKNOWN))
 
 
-def matches_whole(text: ColumnOrName, pattern: str) -> Column:
-    """True when the whole text, line breaks included, matches the regular expression."""
-    return as_column(text).rlike(rf"(?s)\A(?:{pattern})\z")
-
-
 def is_placeholder(label: ColumnOrName, any_case: bool = False) -> Column:
     """True for values such as NO_ORDER_SPECIFIED."""
-    return matches_whole(label, f"(?i){PLACEHOLDER}" if any_case else PLACEHOLDER)
+    label = as_column(label)
+    if any_case:
+        return label.contains("_") & is_placeholder(F.upper(label))
+    long_enough = F.length(label) >= len(PLACEHOLDER_START + PLACEHOLDER_END)
+    return label.startswith(PLACEHOLDER_START) & label.endswith(PLACEHOLDER_END) & long_enough
 
 
 def without_placeholder(label: ColumnOrName, any_case: bool = False) -> Column:

@@ -11,8 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bonebed.operators.joins import lookup
+from bonebed.operators.joins import lookup, narrowed_to, not_in
 from bonebed.operators.ordering import ascending, first_per_key, number_rows
+from bonebed.operators.sizes import size_in_bytes
 from bonebed.schema import Star, Table
 from bonebed.session import side_by_side
 from bonebed.sources.scratch import materialize
@@ -32,14 +33,11 @@ def build_dimension(
     if not table.numbered:
         candidates = rows.select(*table.columns, position.alias("_position")).dropna(subset=table.key)
         members = first_per_key(candidates, [table.key], ["_position", *table.attributes])
-        if stored is not None:
-            members = members.join(stored, table.key, "anti")
-        return members.select(table.columns)
+        return (members if stored is None else not_in(members, stored, [table.key])).select(table.columns)
 
     members = rows.groupBy(*table.attributes).agg(F.min(position).alias("_position"))
     if stored is not None:
-        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in table.attributes]
-        members = members.alias("new").join(stored.alias("old"), same, "anti")
+        members = not_in(members, stored, table.attributes)
     order = ascending("_position", *table.attributes)
     return number_rows(members, order, table.key, after=after_key).select(table.columns)
 
@@ -55,7 +53,8 @@ def with_keys(rows: DataFrame, star: Star, dimensions: Tables) -> DataFrame:
     Null matches null, so a row without coordinates finds its location too. No tuple may occur twice.
     """
     keyed = rows
-    for table in star.numbered_dimensions:
+    # Small dimensions go first, so that the rows have shed most of their text if a large one needs a shuffle.
+    for table in sorted(star.numbered_dimensions, key=lambda table: size_in_bytes(dimensions[table.name])):
         keyed = lookup(keyed, dimensions[table.name], table.attributes, null_safe=True, keys_like=rows)
     return keyed
 
@@ -97,10 +96,10 @@ def star_additions(
         return table.name, build_dimension(rows, table, position, stored[table.name], highest)
 
     added = dict(side_by_side(rows.sparkSession, build, star.dimensions))
-    grown = {
-        table.name: key_by_attributes(stored[table.name], table).unionByName(added[table.name])
-        for table in star.numbered_dimensions
-    }
+    grown = {}
+    for table in star.numbered_dimensions:
+        known = key_by_attributes(narrowed_to(stored[table.name], rows, table.attributes), table)
+        grown[table.name] = known.unionByName(added[table.name])
     return {**added, star.fact.name: with_keys(rows, star, grown)}
 
 
@@ -111,7 +110,8 @@ def flatten(tables: Tables, star: Star, columns: list[str], how: str = "inner")
     the fact's own. Dimensions are cut down to the named columns before their size is checked.
     """
     facts = view = tables[star.fact.name]
-    for table in star.dimensions:
+    # Large dimensions go first, so that any shuffles move the facts before they have gained the others' text.
+    for table in sorted(star.dimensions, key=lambda table: -size_in_bytes(tables[table.name])):
         wanted = [name for name in table.attributes if name in columns and name not in facts.columns]
         if wanted or how == "inner":
             view = lookup(view, tables[table.name].select(table.key, *wanted), [table.key], how, keys_like=facts)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bonebed.operators.joins import lookup
 from bonebed.operators.ordering import with_preceding
+from bonebed.operators.sizes import sized
 from bonebed.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -20,33 +21,37 @@ def describe(
     """Count, mean, sample deviation, extremes and exact, interpolated quantiles of each column that has values.
 
     Spark's exact ``percentile`` gathers all of a column's different values in one task. Here they are ranked
-    in parallel, and only the few at the wanted ranks reach the final aggregate.
+    in parallel, after which a quantile is an ordinary aggregate: the largest value up to a rank.
     """
     series = [*by, "column_name"]
     numbers = [F.col(name).cast("double").alias(name) for name in columns]
     values = df.unpivot(list(by), numbers, "column_name", "value").where("value IS NOT NULL")
-    moments = values.groupBy(*series).agg(
-        F.count("*").alias("n"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
     counts = values.groupBy(*series, "value").agg(F.count("*").alias("copies"))
-    ranked = lookup(
-        with_preceding(counts, series, ["value"], sums={"below": "copies"}), materialize(moments), series, null_safe=True
+    ranked = with_preceding(counts, series, ["value"], sums={"below": "copies"})
+    value, copies, below, n = map(F.col, ["value", "copies", "below", "n"])
+    totals = ranked.groupBy(*series).agg(
+        F.sum(copies).alias("n"), (F.sum(value * copies) / F.sum(copies)).alias("mean_value")
     )
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when((F.col("below") <= rank) & (rank < F.col("below") + F.col("copies")), F.col("value")))
+        return F.max(F.when(below <= rank, value))
 
     def quantile(fraction: float) -> Column:
-        position = (F.col("n") - 1) * fraction
+        position = (n - 1) * fraction
         lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
         return lower + (upper - lower) * (position - F.floor(position))
 
-    described = ranked.groupBy(moments.columns).agg(*[quantile(p).alias(name) for name, p in quantiles.items()])
-    return described.select(*series, "n", "mean_value", "std_value", "min_value", *quantiles, "max_value")
+    squares = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.sum(copies * (value - F.col("mean_value")) ** 2))
+    return (
+        lookup(ranked, sized(totals), series, null_safe=True)
+        .groupBy(totals.columns)
+        .agg(
+            F.sqrt(F.try_divide(squares, n - 1)).alias("std_value"),
+            F.min(value).alias("min_value"),
+            *[quantile(fraction).alias(name) for name, fraction in quantiles.items()],
+            F.max(value).alias("max_value"),
+        )
+    )
 
 
 def histogram(df: DataFrame, column: str, bins: int, by: Sequence[str] = ()) -> DataFrame:

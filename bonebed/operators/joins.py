@@ -46,6 +46,22 @@ def lookup(
     return _join(rows, table, [*on, "_salt"], how, null_safe).drop("_salt")
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Ahead of a join of few ``rows`` with a large ``table``, drop the table rows that cannot match.
+
+    This takes a scan of the table where the join would take a shuffle. For other sizes it does nothing.
+    """
+    keys = rows.select(*on).distinct()
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return _join(table, F.broadcast(keys), on, "semi", null_safe=True)
+
+
+def not_in(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Those of the rows, one per key, whose key is absent from the table. Null matches null."""
+    return _join(rows, narrowed_to(table.select(*on), rows, on).distinct(), on, "anti", null_safe=True)
+
+
 def join_in_blocks(
     left: DataFrame, right: DataFrame, on: Sequence[str], condition: Column, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:

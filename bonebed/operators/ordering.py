@@ -80,33 +80,40 @@ def with_preceding(
 
     A group's first row gets zero sums and null maxima. The order must have no ties.
 
-    A plain window would hand each group to one task. Here the sorted rows are cut into slices of equal size,
-    whatever their groups. A window runs within each slice, and a group that began in an earlier slice is
-    handed what it had reached there. At most one group per slice did, which bounds the broadcast.
+    A plain window hands each group to one task, so it is used only for a frame small enough to broadcast. Any
+    other is sorted and cut into slices of equal size, whatever its groups. A window runs within each slice, and
+    a group that began in an earlier slice is handed what it had reached there.
     """
     sums, maxima = sums or {}, maxima or {}
     measures = {name: (F.sum, value) for name, value in sums.items()}
     measures |= {name: (F.max, value) for name, value in maxima.items()}
-    sliced = materialize(df.repartitionByRange(*by, *order_by).withColumn("_slice", F.spark_partition_id()))
+    if fits_broadcast(df):
+        rows, groups, carried = df, by, dict.fromkeys(measures, F.lit(None))
+    else:
+        sliced = materialize(df.repartitionByRange(*by, *order_by).withColumn("_slice", F.spark_partition_id()))
+        rows, groups, carried = _with_carried(sliced, by, measures), ["_slice", *by], F.col("_carried")
 
+    earlier_rows = Window.partitionBy(*groups).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    results = {}
+    for name, (combine, value) in measures.items():
+        own = combine(value).over(earlier_rows)
+        results[name] = F.zeroifnull(own) + F.zeroifnull(carried[name]) if name in sums else F.greatest(own, carried[name])
+    return rows.withColumns(results).drop("_slice", "_carried")
+
+
+def _with_carried(sliced: DataFrame, by: Sequence[str], measures: Mapping[str, tuple]) -> DataFrame:
+    """Add what each row's group had reached before the row's slice.
+
+    At most one group per slice comes from an earlier one, which bounds the broadcast.
+    """
     slices = Window.partitionBy(*by).orderBy("_slice")
     earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
+    reached = [combine(name).over(earlier_slices).alias(name) for name, (combine, _) in measures.items()]
     carried = (
         sliced.groupBy("_slice", *by)
         .agg(*[combine(value).alias(name) for name, (combine, value) in measures.items()])
-        .select(
-            F.struct("_slice", *by).alias("_group"),
-            F.row_number().over(slices).alias("_slices_so_far"),
-            *[combine(name).over(earlier_slices).alias(name) for name, (combine, _) in measures.items()],
-        )
+        .select(F.struct("_slice", *by).alias("_group"), F.row_number().over(slices).alias("_slices_so_far"), *reached)
         .where("_slices_so_far > 1")
         .select("_group", F.struct(*measures).alias("_carried"))
     )
-
-    earlier_rows = Window.partitionBy("_slice", *by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    results = {}
-    for name, (combine, value) in measures.items():
-        own, handed = combine(value).over(earlier_rows), F.col("_carried")[name]
-        results[name] = F.zeroifnull(own) + F.zeroifnull(handed) if name in sums else F.greatest(own, handed)
-    joined = sliced.join(F.broadcast(carried), F.struct("_slice", *by) == F.col("_group"), "left")
-    return joined.withColumns(results).drop("_slice", "_group", "_carried")
+    return sliced.join(F.broadcast(carried), F.struct("_slice", *by) == F.col("_group"), "left").drop("_group")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from bonebed.sources.scratch import materialize
 
 # Spark gives a scan task at least 4 MB of files, although far less keeps a task busy with text.
-_IDLE_BELOW_BYTES_PER_CORE = 2 * 2**20
+_IDLE_BELOW_BYTES_PER_CORE = 2**20
 _LEAST_BYTES_PER_TASK = 2**19
 
 

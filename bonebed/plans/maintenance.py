@@ -13,7 +13,7 @@ from bonebed.operators.changes import latest_per_key, replace_by_key
 from bonebed.operators.cleaning import stack
 from bonebed.operators.constraints import audit
 from bonebed.operators.dimensions import Tables, flatten, key_by_attributes, star_additions, with_keys
-from bonebed.operators.joins import lookup
+from bonebed.operators.joins import lookup, not_in
 from bonebed.operators.sizes import sized
 from bonebed.plans.loading import loadable_and_rejected, open_warehouse
 from bonebed.session import side_by_side
@@ -42,7 +42,7 @@ def run_append(clean: DataFrame, warehouse: Warehouse) -> DataFrame:
     load, stored = warehouse.start_load(), warehouse.read_all()
     with temporary_tables():
         loadable, rejected = loadable_and_rejected(clean)
-        new_rows = materialize(loadable.join(stored[FACT.name].select(FACT.key).distinct(), FACT.key, "anti"))
+        new_rows = materialize(not_in(loadable, stored[FACT.name], [FACT.key]))
         added = star_additions(new_rows, STAR, load_position(), stored)
         _add_members_and_rejects(load, added, rejected)
         load.append(FACT.name, added[FACT.name])

@@ -12,6 +12,7 @@ from bonebed.fossils.rules import GROUPS
 from bonebed.functions.labels import known
 from bonebed.operators.comparison import co_presence
 from bonebed.operators.frequencies import melt
+from bonebed.operators.joins import not_in
 from bonebed.schema import Table, ddl
 from bonebed.sources.warehouse import Load, Warehouse
 from bonebed.streaming.inbox import clean_stream, replay_downloads
@@ -55,7 +56,7 @@ def start_co_presence(spark: SparkSession, inbox: str, target: str, trigger: Tri
     """
 
     def apply(updated: DataFrame, load: Load) -> None:
-        unannounced = updated.join(load.before(ANNOUNCEMENTS.name), list(_SITE), "anti")
+        unannounced = not_in(updated, load.before(ANNOUNCEMENTS.name), list(_SITE))
         load.append(ANNOUNCEMENTS.name, unannounced.withColumn("load_no", F.lit(load.number)))
         SHARED_SITES.upsert(load, updated)
 

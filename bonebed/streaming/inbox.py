@@ -56,13 +56,18 @@ def replay_revisions(spark: SparkSession, data_dir: str, job: Job, target: str |
 def _replay(spark: SparkSession, tables: Mapping[str, DataFrame], delivery: Column, job: Job, target: str | None) -> str:
     """After each delivery the job is started, catches up and stops, so every batch resumes from the checkpoint."""
     target = target or output_folder(spark, "stream")
+    staged = files.TemporaryFolder(spark, target)
 
-    def deliver(name: str, number: int) -> None:
-        folder = f"{target}/inbox/{name}/delivery-{number}"
-        if not files.exists(spark, f"{folder}/_SUCCESS"):
-            tables[name].where(delivery == number).write.parquet(folder)
+    def stage(name: str) -> None:
+        tables[name].withColumn("delivery", delivery).write.parquet(f"{staged.path}/{name}", partitionBy="delivery")
+        files.make_folder(spark, f"{target}/inbox/{name}")
 
+    side_by_side(spark, stage, tables)
     for number in range(DELIVERIES):
-        side_by_side(spark, lambda name: deliver(name, number), tables)
+        for name in tables:
+            waiting, arrived = f"{staged.path}/{name}/delivery={number}", f"{target}/inbox/{name}/delivery-{number}"
+            if files.exists(spark, waiting) and not files.exists(spark, arrived):
+                files.move(spark, waiting, arrived)
         job(spark, f"{target}/inbox", target).awaitTermination()
+    staged.remove()
     return target
