@@ -88,4 +88,5 @@ def map_cell(degrees: int = REGION_CELL_DEGREES) -> dict[str, Column]:
 
 def places() -> dict[str, Column]:
     """The kinds of place that the two datasets can share, with a record's place of each kind, if known."""
-    return {"country": known("cc"), "formation": known("formation"), "collection": F.col("collection_no").cast("string")}
+    dig_site = F.col("collection_no").cast("string")
+    return {"country": known("cc"), "formation": known("formation"), "collection": dig_site}

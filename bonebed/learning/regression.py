@@ -1,16 +1,22 @@
-"""Straight-line and logistic regression."""
+"""Straight-line and logistic regression.
+
+MLlib fits the logistic models. They are applied as plain column expressions, which need no vectors and no model
+object in the tasks.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bonebed.functions.aggregates import total
+from bonebed.operators.measures import count_where
 from bonebed.sources.scratch import materialize
 
 
@@ -22,32 +28,53 @@ def fit_lines(df: DataFrame, x: Column, y: Column, by: Sequence[str]) -> DataFra
     )
 
 
-@dataclass(frozen=True)
-class LogisticModel:
-    intercept: float
-    slopes: list[float]
-
-    def probability(self, features: Sequence[Column]) -> Column:
-        """The probability of a true outcome, as a plain expression."""
-        log_odds = sum((feature * slope for feature, slope in zip(features, self.slopes)), F.lit(self.intercept))
-        return 1 / (1 + F.exp(-log_odds))
-
-
 def fit_logistic(
-    df: DataFrame, features: Sequence[Column], outcome: Column, penalty: float = 1.0, tolerance: float = 1e-14
-) -> LogisticModel | None:
-    """Minimise the summed log loss plus ``penalty / 2`` times the squared slopes, with features unscaled.
+    df: DataFrame,
+    features: Sequence[Column],
+    outcome: Column,
+    penalty: float = 1.0,
+    tolerance: float = 1e-14,
+    tags: str | None = None,
+    tag_count: int = 0,
+) -> Column:
+    """Learn an expression for the probability of a true outcome. It is null unless both outcomes occur.
 
-    Rows with a null outcome are left out. There is no model unless both outcomes occur.
+    The fit minimises the summed log loss plus ``penalty / 2`` times the squared slopes, with features unscaled.
+    Rows with a null outcome are left out. ``tags`` names an array of different integers below ``tag_count``,
+    each of which is one more feature, present or absent.
     """
-    inputs = F.array(*[feature.cast("double") for feature in features]).alias("inputs")
-    cases = df.where(outcome.isNotNull()).groupBy(inputs, outcome.cast("double").alias("label")).count()
-    cases = materialize(cases)
+    numbers = F.array(*[feature.cast("double") for feature in features]).alias("numbers")
+    alike = [numbers, outcome.cast("double").alias("label"), *([tags] if tags else [])]
+    cases = materialize(df.where(outcome.isNotNull()).groupBy(alike).count())
     rows, true_rows = cases.agg(total("count"), total("count", where=F.col("label") == 1)).first()
     if true_rows in (0, rows):
-        return None
+        return F.lit(None).cast("double")
+
+    cases = cases.withColumn("features", array_to_vector("numbers"))
     learner = LogisticRegression(
         weightCol="count", regParam=penalty / rows, standardization=False, tol=tolerance, maxIter=500
     )
-    model = learner.fit(cases.withColumn("features", array_to_vector("inputs")))
-    return LogisticModel(model.intercept, model.coefficients.toArray().tolist())
+    model = learner.fit(_with_tag_features(cases, tags, tag_count) if tags else cases)
+
+    slopes = model.coefficients.toArray().tolist()
+    log_odds = sum((feature * slope for feature, slope in zip(features, slopes)), F.lit(model.intercept))
+    if tags:
+        tag_slopes = F.expr(f"array({', '.join(f'{slope!r}D' for slope in slopes[len(features) :])})")
+        log_odds = F.aggregate(tags, log_odds, lambda so_far, tag: so_far + tag_slopes[tag])
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def area_under_roc(df: DataFrame, score: str, outcome: Column) -> float | None:
+    """The chance that a row with a true outcome outscores one with a false outcome; None without both."""
+    scored = df.dropna(subset=score)
+    if not all(count_where(scored, outcome, ~outcome)):
+        return None
+    labelled = scored.select(score, outcome.cast("double").alias("label"))
+    return BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(labelled)
+
+
+def _with_tag_features(cases: DataFrame, tags: str, tag_count: int) -> DataFrame:
+    flags = CountVectorizerModel.from_vocabulary([str(tag) for tag in range(tag_count)], tags, "flags")
+    flagged = flags.transform(cases.withColumn(tags, F.col(tags).cast("array<string>")))
+    assembler = VectorAssembler(inputCols=["measures", "flags"], outputCol="features")
+    return assembler.transform(flagged.withColumnRenamed("features", "measures"))

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from bonebed.sources.scratch import materialize
 
 # Members are hashed into this many slots, which bounds the size of a set's vector and of a centre.
-_SLOTS = 2**16
-_SETS_PER_TASK = 100_000
+_SLOTS = 2**14
 
 
 def cluster_sets(memberships: DataFrame, group: str, member: str, most_clusters: int, seed: int = 0) -> DataFrame:
@@ -29,7 +28,8 @@ def cluster_sets(memberships: DataFrame, group: str, member: str, most_clusters:
     k = min(math.ceil(math.sqrt(sets / 2)), most_clusters)
     if k < 2:
         return vectors.select(group, F.lit(0).alias("cluster"))
-    # The first centres are drawn per partition, so the layout must follow from the data alone.
-    in_fixed_order = vectors.repartition(math.ceil(sets / _SETS_PER_TASK), group).sortWithinPartitions(group)
+    # The first centres are drawn per partition, so the layout must follow from the data alone. Every task
+    # reports all centres in every step, so the tasks grow more slowly than the sets.
+    in_fixed_order = vectors.repartition(math.ceil(math.sqrt(sets) / 8), group).sortWithinPartitions(group)
     model = KMeans(k=k, distanceMeasure="cosine", seed=seed, predictionCol="cluster").fit(in_fixed_order)
     return model.transform(vectors).select(group, "cluster")

@@ -39,16 +39,21 @@ def cells(points: DataFrame, by: Sequence[str], side: float, *extras: Column) ->
 
 def least_distance(at: str, cell: str) -> Column:
     """No point of the cell is nearer to the position than this."""
-    return vector_length(f"greatest({cell}.low.{axis} - {at}.{axis}, {at}.{axis} - {cell}.high.{axis}, 0D)" for axis in AXES)
+    return _box_gap(at, at, f"{cell}.low", f"{cell}.high")
 
 
 def greatest_distance(at: str, cell: str) -> Column:
     """No point of the cell is further from the position than this."""
-    return vector_length(f"greatest({at}.{axis} - {cell}.low.{axis}, {cell}.high.{axis} - {at}.{axis})" for axis in AXES)
+    low, high = f"{cell}.low", f"{cell}.high"
+    return vector_length(f"greatest({at}.{axis} - {low}.{axis}, {high}.{axis} - {at}.{axis})" for axis in AXES)
 
 
 def gap_between(cell: str, other: str) -> Column:
     """No two points of the cells are nearer to each other than this."""
+    return _box_gap(f"{cell}.low", f"{cell}.high", f"{other}.low", f"{other}.high")
+
+
+def _box_gap(low: str, high: str, other_low: str, other_high: str) -> Column:
     return vector_length(
-        f"greatest({cell}.low.{axis} - {other}.high.{axis}, {other}.low.{axis} - {cell}.high.{axis}, 0D)" for axis in AXES
+        f"greatest({low}.{axis} - {other_high}.{axis}, {other_low}.{axis} - {high}.{axis}, 0D)" for axis in AXES
     )

@@ -49,7 +49,7 @@ def pairs_across_sides(memberships: DataFrame, min_support: int) -> DataFrame:
     encoded = _encode(memberships, min_support, cost)
     one = encoded.rows.where("side").selectExpr("group", "id AS a", "mask AS a_mask")
     other = encoded.rows.where("NOT side").selectExpr("group", "id AS b", "mask AS b_mask")
-    together = join_in_blocks(one, other, ["group"], F.lit(True)).selectExpr("a", "b", "a_mask & b_mask AS mask")
+    together = join_in_blocks(one, other, ["group"]).selectExpr("a", "b", "a_mask & b_mask AS mask")
     return encoded.decode(_frequent(together, ["a", "b"], min_support), ["a", "b"])
 
 
@@ -83,7 +83,8 @@ def _encode(memberships: DataFrame, min_support: int, cost: Column) -> _Encoded:
         bit = F.when(F.col("group") == group, 1 << index).otherwise(bit)
 
     members = memberships.groupBy("member", "side").agg(F.count("*").alias("support"), F.bit_or(bit).alias("mask"))
-    members = materialize(members.where(F.col("support") >= min_support).withColumn("id", F.monotonically_increasing_id()))
+    frequent = members.where(F.col("support") >= min_support)
+    members = materialize(frequent.withColumn("id", F.monotonically_increasing_id()))
     rows = lookup(memberships.where(~is_largest), members, ["member", "side"], "inner")
     return _Encoded(members, rows.select("group", "id", "mask", "side"))
 

@@ -63,7 +63,7 @@ def not_in(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def join_in_blocks(
-    left: DataFrame, right: DataFrame, on: Sequence[str], condition: Column, block_rows: int = BLOCK_ROWS
+    left: DataFrame, right: DataFrame, on: Sequence[str], condition: Column | None = None, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Inner-join two frames that may both have many rows per key, keeping the pairs that meet ``condition``.
 
@@ -83,7 +83,8 @@ def join_in_blocks(
         keys += ["_rows", "_columns"]
     # The work is in the pairs, so adaptive execution must not merge partitions for their few input bytes.
     left = left.repartition(shuffle_width(left.sparkSession), *keys)
-    return left.join(right, keys).where(condition).drop("_rows", "_columns")
+    pairs = left.join(right, keys).drop("_rows", "_columns")
+    return pairs if condition is None else pairs.where(condition)
 
 
 def _deal_into_blocks(df: DataFrame, grids: DataFrame, on: Sequence[str], own: str, every: str) -> DataFrame:

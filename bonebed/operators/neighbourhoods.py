@@ -95,8 +95,9 @@ def _core_counts(bases: DataFrame, core: DataFrame) -> DataFrame:
     Of an item's spans, in order, only the first that lasts into the base's span is asked whether it overlaps.
     So no item counts twice, and items with the same history can be added up beforehand.
     """
-    history = with_preceding(core, ["patch", "kind", "item"], ["other_low", "other_high"], maxima={"until": "other_high"})
-    alike = materialize(history.groupBy("patch", "kind", "other_low", "other_high", "until").count())
+    span = ["other_low", "other_high"]
+    history = with_preceding(core, ["patch", "kind", "item"], span, maxima={"until": "other_high"})
+    alike = materialize(history.groupBy("patch", "kind", *span, "until").count())
     questions = materialize(bases.select("base", "base.*").distinct())
     answers = join_in_blocks(questions, alike, ["patch"], F.expr(f"{_OVERLAP} AND coalesce(until < low, true)"))
     return answers.groupBy("base", "kind").agg(F.sum("count").alias("n"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bonebed.functions import ColumnOrName, as_column
+from bonebed.operators.sizes import fits_broadcast
 from bonebed.schema import quoted
 from bonebed.sources.scratch import materialize
 
@@ -96,8 +97,8 @@ def with_preceding(
     earlier_rows = Window.partitionBy(*groups).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     results = {}
     for name, (combine, value) in measures.items():
-        own = combine(value).over(earlier_rows)
-        results[name] = F.zeroifnull(own) + F.zeroifnull(carried[name]) if name in sums else F.greatest(own, carried[name])
+        own, handed = combine(value).over(earlier_rows), carried[name]
+        results[name] = F.zeroifnull(own) + F.zeroifnull(handed) if name in sums else F.greatest(own, handed)
     return rows.withColumns(results).drop("_slice", "_carried")
 
 

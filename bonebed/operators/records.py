@@ -104,6 +104,6 @@ def _bind(records: DataFrame, header_names: Mapping[str, str]) -> DataFrame:
     )
     omitted = F.filter(F.lit(list(header_names)), lambda _, slot: F.col("_indexes")[slot] < 0)
     bound = _with_fields(records, materialize(layouts.withColumn("_omitted", omitted)))
-    bound = bound.withColumns({name: F.get("_fields", F.get("_indexes", slot)) for slot, name in enumerate(header_names)})
-    bound = bound.withColumns({name: unquoted(name) for name in header_names})
+    fields = {name: F.get("_fields", F.get("_indexes", slot)) for slot, name in enumerate(header_names)}
+    bound = bound.withColumns(fields).withColumns({name: unquoted(name) for name in header_names})
     return bound.withColumns({name: without_null_words(name) for name in header_names})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bonebed.functions.numbers import percent
@@ -61,9 +61,10 @@ def drill_down(df: DataFrame, by: Sequence[str], levels: Sequence[str], distinct
     )
     nodes = materialize(nodes)
 
-    def path(length):
+    def path(length: Column) -> Column:
         return F.when(length >= 0, F.slice(F.array(*levels), 1, length)).alias("_parent")
 
     parents = nodes.where(F.col("depth") < len(levels)).select(*by, path(F.col("depth")), F.col("rows").alias("_whole"))
     children = lookup(nodes.select("*", path(F.col("depth") - 1)), parents, [*by, "_parent"])
-    return children.select(*by, "depth", *levels, "rows", "distinct_values", percent("rows", "_whole").alias("parent_pct"))
+    share = percent("rows", "_whole").alias("parent_pct")
+    return children.select(*by, "depth", *levels, "rows", "distinct_values", share)

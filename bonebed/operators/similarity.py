@@ -1,4 +1,10 @@
-"""Finding all pairs of sets that are alike, without comparing all pairs of sets."""
+"""Finding all pairs of sets that are alike, without comparing all pairs of sets.
+
+The result is exact. With members ordered rarest first, similar sets must share one of their first few (prefix
+and position filters, Xiao et al. 2008), so common members bring up no candidates. A 64-bit parity signature,
+which differs in at most one bit per unshared member, then rules out most candidates before their members are
+counted. No set is ever gathered into one row.
+"""
 
 from __future__ import annotations
 
@@ -16,11 +22,28 @@ from bonebed.sources.scratch import materialize
 def similar_groups(memberships: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """Every pair of groups whose Jaccard similarity reaches the threshold: a < b, shared and jaccard.
 
-    ``memberships`` is a stored table of different rows (group, member). The result is exact. With members
-    ordered rarest first, similar sets must share one of their first few (prefix and position filters, Xiao
-    et al. 2008), so common members bring up no candidates. A 64-bit parity signature, which differs in at
-    most one bit per unshared member, then rules out most candidates before their members are counted.
+    ``memberships`` is a stored table of different rows (group, member).
     """
+    prefixes = materialize(_prefixes(memberships, threshold, min_size))
+    candidates = materialize(_candidates(prefixes, threshold))
+    probes = join_in_blocks(candidates, memberships, ["group"])
+    hits = lookup(probes, memberships.withColumnRenamed("group", "other_group"), ["other_group", "member"], "semi")
+    overlaps = hits.groupBy("group", "other_group", "sizes").agg(F.count("*").alias("shared"))
+    return overlaps.where(_reaches(threshold, F.col("shared"), F.col("sizes"))).selectExpr(
+        "least(group, other_group) AS a",
+        "greatest(group, other_group) AS b",
+        "shared",
+        "shared / (sizes - shared) AS jaccard",
+    )
+
+
+def _reaches(threshold: Fraction, shared: Column, sizes: Column) -> Column:
+    """Whether two sets with so many shared members, and this sum of sizes, are similar. Integers keep it exact."""
+    return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
+
+
+def _prefixes(memberships: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """Each group's rarest members, for as long as they and the remaining ones could still make it similar."""
     bit = F.expr("shiftleft(1L, CAST(pmod(xxhash64(member), 64) AS int))")
     groups = memberships.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(bit).alias("signature"))
     frequencies = memberships.groupBy("member").agg(F.count("*").alias("frequency"))
@@ -30,29 +53,19 @@ def similar_groups(memberships: DataFrame, threshold: Fraction, min_size: int =
     described = lookup(lookup(memberships, groups, ["group"], "inner"), frequencies, ["member"], keys_like=memberships)
     ranked = with_preceding(described, ["group"], ["frequency", "member"], sums={"rarer": F.lit(1)})
     ranked = ranked.selectExpr("member", "group", "size", "signature", "size - rarer AS remaining")
+    # At best, the other set consists of exactly the remaining members.
+    return ranked.where(_reaches(threshold, F.col("remaining"), F.col("size") + F.col("remaining")))
 
-    def suffices(shared: Column, sizes: Column) -> Column:
-        """Whether two sets with these many shared members, and this sum of sizes, reach the threshold."""
-        return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
 
-    # A set's best partner is a subset if it is the larger of the two, and of equal size if it is the smaller.
-    size, remaining = F.col("size"), F.col("remaining")
-    prefixes = materialize(ranked.where(suffices(remaining, size + remaining)))
-    smaller = prefixes.where(suffices(remaining, 2 * size))
+def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of groups, the smaller first, that share a prefix member and pass the filters."""
+    smaller = prefixes.where(_reaches(threshold, F.col("remaining"), 2 * F.col("size")))
     larger = prefixes.withColumnsRenamed({name: f"other_{name}" for name in prefixes.columns if name != "member"})
-    sizes = size + F.col("other_size")
-    unshared = F.bit_count(F.col("signature").bitwiseXOR(F.col("other_signature")))
+    sizes, unshared = F.expr("size + other_size"), F.expr("bit_count(signature ^ other_signature)")
     promising = (
-        suffices(sizes - unshared, 2 * sizes)
-        & suffices(F.least("remaining", "other_remaining"), sizes)
+        _reaches(threshold, sizes - unshared, 2 * sizes)
+        & _reaches(threshold, F.least("remaining", "other_remaining"), sizes)
         & F.expr("size < other_size OR (size = other_size AND group < other_group)")
     )
-    candidates = join_in_blocks(smaller, larger, ["member"], promising)
-    candidates = materialize(candidates.select("group", "other_group", sizes.alias("sizes")).distinct())
-
-    probes = join_in_blocks(candidates, memberships, ["group"], F.lit(True))
-    hits = lookup(probes, memberships.withColumnRenamed("group", "other_group"), ["other_group", "member"], "semi")
-    overlaps = hits.groupBy("group", "other_group", "sizes").agg(F.count("*").alias("shared"))
-    return overlaps.where(suffices(F.col("shared"), F.col("sizes"))).selectExpr(
-        "least(group, other_group) AS a", "greatest(group, other_group) AS b", "shared", "shared / (sizes - shared) AS jaccard"
-    )
+    pairs = join_in_blocks(smaller, larger, ["member"], promising)
+    return pairs.select("group", "other_group", sizes.alias("sizes")).distinct()

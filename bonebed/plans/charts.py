@@ -62,7 +62,8 @@ def chart_data_export(spark: SparkSession, data_dir: str, target: str | None = N
 
 def period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each group's occurrences in each of the three periods."""
-    return abundance(clean_rows(spark, data_dir), BY_PERIOD, "occurrences").select(*BY_PERIOD, period_no(), "occurrences")
+    counts = abundance(clean_rows(spark, data_dir), BY_PERIOD, "occurrences")
+    return counts.select(*BY_PERIOD, period_no(), "occurrences")
 
 
 def genus_richness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,8 @@ def clean_occurrences(spark: SparkSession, data_dir: str, target: str | None = N
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where rows are lost: what each cleaning filter receives, removes and passes on."""
     recipe = cleaning_recipe()
-    return stack({label: funnel(raw, recipe, label) for label, raw in downloads(spark, data_dir).items()}, "dataset_type")
+    funnels = {label: funnel(raw, recipe, label) for label, raw in downloads(spark, data_dir).items()}
+    return stack(funnels, "dataset_type")
 
 
 def nulls_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +137,8 @@ def with_normal_labels(rows: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise each raw row's country code and classification, and count the labels that changed."""
-    raw = raw_rows(spark, data_dir).select("dataset_type", "occurrence_no", *NORMALIZED, F.struct(*NORMALIZED).alias("was"))
+    as_they_were = F.struct(*NORMALIZED).alias("was")
+    raw = raw_rows(spark, data_dir).select("dataset_type", "occurrence_no", *NORMALIZED, as_they_were)
     normal = with_normal_labels(raw, read_table(spark, data_dir, "label_aliases"))
     changed = how_many(differs_from(name, F.col("was")[name]) for name in NORMALIZED)
     return normal.withColumn("changed_columns", changed).drop("was")

@@ -51,7 +51,8 @@ def co_presence_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     cell = ["lat_cell", "lng_cell", "bin_ma"]
     per_genus = rows.groupBy(*cell, "dataset_type", known("genus").alias("genus")).count()
     per_genus = per_genus.withColumn("named", F.isnotnull("genus").cast("int"))
-    return per_genus.groupBy(*cell).agg(*GROUPS.totals("count"), *GROUPS.totals("named", "genera")).where(GROUPS.both_present())
+    cells = per_genus.groupBy(*cell).agg(*GROUPS.totals("count"), *GROUPS.totals("named", "genera"))
+    return cells.where(GROUPS.both_present())
 
 
 def age_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ def formation_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = clean_rows(spark, data_dir).where(is_known("formation") & is_known("genus"))
     per_genus = rows.groupBy("period_group", "formation", "dataset_type", "genus").count()
     leaders = [
-        heaviest(F.when(GROUPS.holds(group), F.col("genus")), "count").alias(f"top_{group}_genus") for group in GROUPS.labels
+        heaviest(F.when(GROUPS.holds(group), F.col("genus")), "count").alias(f"top_{group}_genus")
+        for group in GROUPS.labels
     ]
     formations = per_genus.groupBy("period_group", "formation").agg(
         *GROUPS.counts("genera"), F.sum("count").alias("occurrences"), *leaders
@@ -98,6 +100,8 @@ def site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in GROUPS.names()]
     sites = points.groupBy(*site).agg(*sums).join(components, site, "left")
     sites = materialize(sites.withColumn("component", F.coalesce("component", "collection_no")))
-    fields = sites.groupBy(*field).agg(F.min("collection_no").alias("cluster_no"), F.count("*").alias("cluster_sites"), *sums)
+    fields = sites.groupBy(*field).agg(
+        F.min("collection_no").alias("cluster_no"), F.count("*").alias("cluster_sites"), *sums
+    )
     fields = fields.select(*field, "cluster_no", "cluster_sites", GROUPS.both_present().alias("has_both"))
     return lookup(sites.select(*site, "component"), fields, field).drop("component")

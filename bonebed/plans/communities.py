@@ -28,6 +28,7 @@ TYPICAL_AT_SITES = 5
 TYPICAL_ONE_IN = 1000
 
 MOST_PROVINCES = 24
+_PROVINCE = ["period_group", "cluster"]
 
 
 def _genera_by_site(spark: SparkSession, data_dir: str, *member: Column) -> DataFrame:
@@ -72,7 +73,8 @@ def similar_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     They are matching ecosystems, or one list that was entered twice.
     """
     genera = _genera_by_site(spark, data_dir, genus_label().alias("member"))
-    return similar_groups(genera, Fraction(1, 2), min_size=5).toDF("collection_a", "collection_b", "shared_genera", "jaccard")
+    pairs = similar_groups(genera, threshold=Fraction(1, 2), min_size=5)
+    return pairs.toDF("collection_a", "collection_b", "shared_genera", "jaccard")
 
 
 def biotic_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,26 +84,30 @@ def biotic_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     the share of the formation's genera that another formation of its province has too. signature_genus is
     the province's best indicator: frequent inside it and rare outside (Dufrêne and Legendre 1997).
     """
-    formation, province = ["period_group", "formation"], ["period_group", "cluster"]
+    formation = ["period_group", "formation"]
     rows = clean_rows(spark, data_dir).where(is_known("formation") & is_known("genus"))
     genera = materialize(rows.select(*formation, genus_label().alias("genus")).distinct())
 
-    def cluster(period: str) -> DataFrame:
-        return cluster_sets(genera.where(F.col("period_group") == period), "formation", "genus", MOST_PROVINCES)
+    def cluster(period: str) -> tuple[str, DataFrame]:
+        of_period = genera.where(F.col("period_group") == period)
+        return period, cluster_sets(of_period, "formation", "genus", MOST_PROVINCES)
 
-    members = materialize(stack(dict(zip(PERIODS, side_by_side(spark, cluster, PERIODS))), "period_group"))
+    members = materialize(stack(dict(side_by_side(spark, cluster, PERIODS)), "period_group"))
     placed = lookup(genera, members, formation)
-    spread = materialize(placed.groupBy(*province, "genus").agg(F.count("*").alias("formations")))
+    spread = materialize(placed.groupBy(*_PROVINCE, "genus").agg(F.count("*").alias("formations")))
 
-    sizes = members.groupBy(*province).agg(F.count("*").alias("province_formations"), F.min("formation").alias("first"))
-    numbered = top_rows(sizes, [F.desc("province_formations"), "first"], MOST_PROVINCES, ["period_group"], "province_no")
-    indicator_value = F.expr("formations * formations / sum(formations) OVER (PARTITION BY period_group, genus)")
-    signatures = spread.withColumn("value", indicator_value).groupBy(*province)
-    provinces = numbered.join(signatures.agg(heaviest("genus", "value").alias("signature_genus")), province)
-
-    overlap = lookup(placed, spread, [*province, "genus"]).groupBy(*formation, "cluster")
-    overlap = overlap.agg(
-        F.count("*").alias("genera"), percent(F.count_if(F.col("formations") > 1), F.count("*")).alias("shared_pct")
-    )
-    described = overlap.join(F.broadcast(provinces), province)
+    shared_pct = percent(F.count_if(F.col("formations") > 1), F.count("*"))
+    overlap = lookup(placed, spread, [*_PROVINCE, "genus"]).groupBy(*formation, "cluster")
+    overlap = overlap.agg(F.count("*").alias("genera"), shared_pct.alias("shared_pct"))
+    described = overlap.join(F.broadcast(_provinces(members, spread)), _PROVINCE)
     return described.select(*formation, "province_no", "province_formations", "signature_genus", "genera", "shared_pct")
+
+
+def _provinces(members: DataFrame, spread: DataFrame) -> DataFrame:
+    """Each province's number, size and signature genus. There are at most MOST_PROVINCES rows per period."""
+    sizes = members.groupBy(_PROVINCE).agg(F.count("*").alias("province_formations"), F.min("formation").alias("first"))
+    largest_first = [F.desc("province_formations"), "first"]
+    numbered = top_rows(sizes, largest_first, MOST_PROVINCES, ["period_group"], rank="province_no")
+    indicator_value = F.expr("formations * formations / sum(formations) OVER (PARTITION BY period_group, genus)")
+    indicators = spread.withColumn("value", indicator_value).groupBy(_PROVINCE)
+    return numbered.join(indicators.agg(heaviest("genus", "value").alias("signature_genus")), _PROVINCE)

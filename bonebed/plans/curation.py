@@ -35,8 +35,8 @@ def implausible_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "off_the_map": ~on_map(),
     }
     problem = F.explode(F.array(*[F.when(found, name) for name, found in problems.items()])).alias("problem")
-    tested = clean_rows(spark, data_dir).select("dataset_type", "occurrence_no", problem, "max_ma", "min_ma", "lat", "lng")
-    return tested.dropna(subset="problem")
+    shown = ["dataset_type", "occurrence_no", problem, "max_ma", "min_ma", "lat", "lng"]
+    return clean_rows(spark, data_dir).select(shown).dropna(subset="problem")
 
 
 def collection_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +48,10 @@ def collection_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxonomy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find taxa that are filed under more than one parent, and so appear twice in a drill-down."""
-    lineages = raw_rows(spark, data_dir).select("dataset_type", *[without_placeholder(known(r)).alias(r) for r in RANKS])
+    lineages = raw_rows(spark, data_dir).withColumns({rank: without_placeholder(known(rank)) for rank in RANKS})
     links = [part for parent, rank in zip(RANKS, RANKS[1:]) for part in (F.lit(rank), rank, parent)]
-    filings = lineages.select("dataset_type", F.stack(F.lit(len(RANKS) - 1), *links).alias("column_name", "label", "parent"))
+    each_link = F.stack(F.lit(len(RANKS) - 1), *links).alias("column_name", "label", "parent")
+    filings = lineages.select("dataset_type", each_link)
     conflicts = disagreements(filings.dropna(subset="label"), ["dataset_type", "column_name", "label"], "parent")
     names = {"distinct_values": "parents", "majority_value": "usual_parent"}
     return conflicts.withColumnsRenamed(names).drop("majority_rows")
@@ -62,7 +63,8 @@ def final_names(raw: DataFrame) -> DataFrame:
     replaced = raw.where("difference IS NOT NULL AND identified_name <> accepted_name")
     votes = replaced.groupBy(*name, "accepted_name").count()
     links = votes.groupBy(*name).agg(heaviest("accepted_name", "count").alias("successor"))
-    return follow_chains(links, "identified_name", "successor", ["dataset_type"]).withColumnRenamed("final", "final_name")
+    chains = follow_chains(links, "identified_name", "successor", ["dataset_type"])
+    return chains.withColumnRenamed("final", "final_name")
 
 
 def resolve_name_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ def _fact_counts(star: Tables, detail: str) -> DataFrame:
 
 def headline_figures(star: Tables) -> DataFrame:
     """Totals, countries, coordinate share and the leading stage and country, for every setting of the slicers."""
-    facets = melt(_fact_counts(star, "early_interval"), ["early_interval", "cc"], [*SLICERS, *_COUNTS, "located"], "facet")
+    counts = _fact_counts(star, "early_interval")
+    facets = melt(counts, ["early_interval", "cc"], keep=[*SLICERS, *_COUNTS, "located"], name="facet")
     per_label = all_slices(facets, list(SLICERS)).groupBy(*SLICERS, "facet", "label")
     per_label = per_label.agg(*[F.sum(name).alias(name) for name in (*_COUNTS, "located")])
     # Either facet covers all of a slice's facts once, so totals are taken from one of them.
@@ -92,7 +93,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = N
 def sliced_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every saved selection of periods, datasets and countries against the stored star."""
     selections = read_table(spark, data_dir, "slicers")
-    selected = match_selections(_fact_counts(stored_star(spark, data_dir), "collection_no"), selections, "slicer_no", SLICERS)
+    counts = _fact_counts(stored_star(spark, data_dir), "collection_no")
+    selected = match_selections(counts, selections, "slicer_no", SLICERS)
     with_empty_ones = selected.unionByName(selections.select("slicer_no"), allowMissingColumns=True)
     return with_empty_ones.groupBy("slicer_no").agg(
         *[total(name).alias(name) for name in _COUNTS],
@@ -115,11 +117,13 @@ def compare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Region names recur across countries, so a region is labelled with its country too.
     """
-    labels = {name: F.coalesce(name, F.lit(UNKNOWN)) for name in ("cc", "state", "early_interval", "formation", "class")}
+    compared = ["cc", "state", "early_interval", "formation", "class"]
+    labels = {name: F.coalesce(name, F.lit(UNKNOWN)) for name in compared}
     labels["state"] = F.concat_ws("/", "cc", labels["state"])
     labelled = melt(clean_rows(spark, data_dir), labels, ["dataset_type"], "compared_by")
     dinos, plants = map(F.col, GROUPS.names())
-    return count_sides(labelled, GROUPS, ["compared_by", "label"]).withColumn("dino_pct", percent(dinos, dinos + plants))
+    counts = count_sides(labelled, GROUPS, ["compared_by", "label"])
+    return counts.withColumn("dino_pct", percent(dinos, dinos + plants))
 
 
 def taxonomy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,8 @@ def taxonomy_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether missing regions and rock units cluster: the ten countries with most gaps, against their size."""
     gaps = profiling.missing_by_group(raw_rows(spark, data_dir), ["state", *ROCK_UNITS], "cc", ["dataset_type"])
-    worst = top_rows(gaps.where("missing_rows > 0"), [F.desc("missing_rows"), "cc"], 10, ["dataset_type", "column_name"])
+    most_gaps_first = [F.desc("missing_rows"), "cc"]
+    worst = top_rows(gaps.where("missing_rows > 0"), most_gaps_first, 10, ["dataset_type", "column_name"])
     counts = ["rank_no", "missing_rows", F.col("group_rows").alias("country_rows")]
     shares = ["missing_share_pct", "overall_share_pct", "missing_rate_pct"]
     return worst.select("dataset_type", "column_name", "cc", *counts, *shares)

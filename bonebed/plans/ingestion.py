@@ -42,7 +42,7 @@ def run_ingestion(csv_records: DataFrame, target: str) -> Ingestion:
         read = records.read_typed(csv_records, KEPT_TYPES, CSV_NAMES)
         read = materialize(read.withColumn("csv_text", F.when(F.isnotnull("reason"), F.col("csv_text"))))
         accepted, rejected = split_by_reason(read)
-        tables = {name: accepted.where(F.col("dataset") == name).select("file_no", "record_no", *KEPT) for name in DATASETS}
+        tables = {name: accepted.where(F.col("dataset") == name).drop("dataset", "csv_text") for name in DATASETS}
         tables["quarantine"] = rejected.select("file_no", "record_no", "dataset", "csv_text", "reason")
         *raw, quarantine = side_by_side(
             read.sparkSession, lambda name: write_table(tables[name], f"{target}/{name}.parquet"), tables
@@ -64,7 +64,8 @@ def compare_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     headers = records.headers(export_records(spark, data_dir))
     files = headers.count()
     columns = headers.select("dataset", F.explode(F.array_distinct("names")).alias("column_name"))
-    counts = columns.groupBy("column_name").agg(*downloads.counts("files"), (F.count("*") == files).alias("in_every_file"))
+    in_every_file = (F.count("*") == files).alias("in_every_file")
+    counts = columns.groupBy("column_name").agg(*downloads.counts("files"), in_every_file)
     presence = downloads.presence(ONLY_ONE_GROUP, "files").alias("presence")
     return counts.select("column_name", *downloads.names("files"), presence, "in_every_file")
 

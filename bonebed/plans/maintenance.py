@@ -34,7 +34,7 @@ def _add_members_and_rejects(load: Load, added: Tables, rejected: DataFrame) ->
     """Everything that precedes the facts: new dimension rows, and the rejects not yet in quarantine."""
     rows = {table.name: added[table.name] for table in STAR.dimensions}
     rows[QUARANTINE.name] = rejected.select(QUARANTINE.columns).subtract(load.before(QUARANTINE.name))
-    side_by_side(load.warehouse.spark, lambda name: load.append(name, rows[name]), rows)
+    side_by_side(load.spark, lambda name: load.append(name, rows[name]), rows)
 
 
 def run_append(clean: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -47,7 +47,7 @@ def run_append(clean: DataFrame, warehouse: Warehouse) -> DataFrame:
         _add_members_and_rejects(load, added, rejected)
         load.append(FACT.name, added[FACT.name])
         load.finish()
-    return load.already_written()[FACT.name]
+    return load.written()[FACT.name]
 
 
 def run_merge(revisions: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -94,8 +94,8 @@ def merge_revisions_into_star(spark: SparkSession, data_dir: str, target: str |
     """Merge the change feed into a copy of the stored star, and return all facts, marking the revised ones."""
     warehouse = copy_of_stored_star(spark, data_dir, target)
     revised = run_merge(read_table(spark, data_dir, "revisions"), warehouse).withColumn("revised", F.lit(True))
-    labels = ["dataset_type", "accepted_name", "cc", "period_group"]
-    facts = flatten(warehouse.read_all(), STAR, [FACT.key, "collection_no", *labels, "max_ma", "min_ma", "mid_ma"], "left")
+    shown = [FACT.key, "collection_no", "dataset_type", "accepted_name", "cc", "period_group"]
+    facts = flatten(warehouse.read_all(), STAR, [*shown, "max_ma", "min_ma", "mid_ma"], how="left")
     return lookup(facts, revised, [FACT.key], keys_like=warehouse.read(FACT.name)).fillna(False, ["revised"])
 
 

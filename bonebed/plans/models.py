@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +14,7 @@ from bonebed.functions.labels import is_known, known, without_placeholder
 from bonebed.functions.numbers import percent
 from bonebed.learning.kmeans import fit_centres, nearest_centre
 from bonebed.learning.naive_bayes import classify_sets
-from bonebed.learning.regression import LogisticModel, fit_lines
-from bonebed.operators.joins import lookup
-from bonebed.operators.measures import count_where
+from bonebed.learning.regression import area_under_roc, fit_lines, fit_logistic
 from bonebed.sources.outputs import write_report
 from bonebed.sources.scratch import materialize, output_folder
 
@@ -41,8 +36,8 @@ def richness_effort_model(spark: SparkSession, data_dir: str) -> DataFrame:
     effort = F.log("collections")
     line_per_dataset = fit_lines(samples, effort, F.log("genera"), ["dataset_type"])
     expected = F.exp(F.col("intercept") + F.col("slope") * effort)
-    fitted = samples.join(F.broadcast(line_per_dataset), "dataset_type")
-    return fitted.withColumns({"expected_genera": expected, "richness_ratio": F.col("genera") / expected}).drop("intercept")
+    fitted = samples.join(F.broadcast(line_per_dataset), "dataset_type").withColumn("expected_genera", expected)
+    return fitted.withColumn("richness_ratio", F.col("genera") / F.col("expected_genera")).drop("intercept")
 
 
 def date_collections_from_genera(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -61,20 +56,25 @@ def date_collections_from_genera(spark: SparkSession, data_dir: str, target: str
     sites = materialize(sites)
     training = sites.where("NOT held_out AND label IS NOT NULL").select("group", "label")
     dated = materialize(sites.join(classify_sets(finds.drop("age"), training, PERIODS), "group"))
+    write_report(_held_out_accuracy(dated), f"{target or output_folder(spark, 'models')}/dating_accuracy")
+    return dated.toDF("collection_no", "held_out", "period_group", "predicted_period")
+
 
-    periods = dated.dropna(subset="label").groupBy("label")
-    periods = periods.agg(
-        F.expr("count_if(NOT held_out) AS trained"),
-        F.expr("count_if(held_out) AS tested"),
-        F.expr("count_if(held_out AND prediction = label) AS hits"),
+def _held_out_accuracy(dated: DataFrame) -> DataFrame:
+    periods = (
+        dated.dropna(subset="label")
+        .groupBy("label")
+        .agg(
+            F.expr("count_if(NOT held_out) AS trained"),
+            F.expr("count_if(held_out) AS tested"),
+            F.expr("count_if(held_out AND prediction = label) AS hits"),
+        )
     )
-    accuracy = periods.agg(
+    return periods.agg(
         total("tested").alias("held_out_collections"),
         percent(total("hits"), total("tested")).alias("accuracy_pct"),
         percent(F.max_by("tested", F.struct("trained", "label")), total("tested")).alias("baseline_pct"),
     )
-    write_report(accuracy, f"{target or output_folder(spark, 'models')}/dating_accuracy")
-    return dated.toDF("collection_no", "held_out", "period_group", "predicted_period")
 
 
 def fossil_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,8 @@ def fossil_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     centres = fit_centres(positions, AXES, REGIONS, tolerance=0.002)
     placed = positions.withColumn("region_no", nearest_centre(AXES, centres) + 1)
     centre = F.try_element_at(F.lit(centres).cast("array<array<double>>"), "region_no")
-    return placed.select(*counts.columns, "region_no", *[centre[i].alias(f"centre_{axis}") for i, axis in enumerate(AXES)])
+    coordinates = [centre[index].alias(f"centre_{axis}") for index, axis in enumerate(AXES)]
+    return placed.select(*counts.columns, "region_no", *coordinates)
 
 
 def habitat_suitability(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -98,53 +99,38 @@ def habitat_suitability(spark: SparkSession, data_dir: str, target: str | None =
     Whole cells are held out, so that a place cannot vouch for itself from another bin. The area under the ROC
     curve on those cells is written as a report.
     """
-    unit = ["lat_cell", "lng_cell", "bin_ma"]
-    rows = in_time_bins(clean_rows(spark, data_dir)).where(on_map()).withColumns(map_cell())
-    is_plant, family = GROUPS.holds("plant"), without_placeholder(known("family"))
-    finds = rows.groupBy(
-        *unit,
+    habitats, inhabited = materialize(_habitats(clean_rows(spark, data_dir))), F.col("dino_occurrences") > 0
+    # Latitude and age are scaled to vary about as much as the logarithms, so that the penalty weighs all alike.
+    latitude = F.abs(F.col("lat_cell") + REGION_CELL_DEGREES / 2)
+    features = [F.log("plant_occurrences"), F.log1p("plant_genera"), latitude / 30, F.col("bin_ma") / 50]
+    training = habitats.where("NOT held_out")
+    suitability = fit_logistic(
+        training, features, inhabited, penalty=20, tolerance=1e-4, tags="families", tag_count=_FAMILY_SLOTS
+    )
+    scored = habitats.withColumn("suitability", suitability).drop("families")
+
+    tested = scored.where("held_out")
+    area = F.lit(area_under_roc(tested, "suitability", inhabited)).cast("double")
+    quality = tested.agg(F.count("*").alias("held_out_rows"), area.alias("area_under_roc"))
+    write_report(quality, f"{target or output_folder(spark, 'models')}/habitat_quality")
+    return scored
+
+
+def _habitats(rows: DataFrame) -> DataFrame:
+    """The cells and time bins that hold plants, with their finds, plant genera and hashed plant families."""
+    habitat, is_plant = ["lat_cell", "lng_cell", "bin_ma"], GROUPS.holds("plant")
+    family = without_placeholder(known("family"))
+    finds = in_time_bins(rows).where(on_map()).withColumns(map_cell())
+    finds = finds.groupBy(
+        *habitat,
         "dataset_type",
         F.when(is_plant, known("genus")).alias("genus"),
-        F.when(is_plant & F.isnotnull(family), F.pmod(F.xxhash64(family), _FAMILY_SLOTS)).alias("family"),
+        F.when(is_plant & F.isnotnull(family), F.pmod(F.hash(family), _FAMILY_SLOTS)).alias("family"),
     ).count()
-    units = finds.groupBy(*unit).agg(
-        *GROUPS.totals("count"), F.count_distinct("genus").alias("plant_genera"), F.collect_set("family").alias("families")
+    habitats = finds.groupBy(*habitat).agg(
+        *GROUPS.totals("count"),
+        F.count_distinct("genus").alias("plant_genera"),
+        F.sort_array(F.collect_set("family")).alias("families"),
     )
-    units = units.where("plant_occurrences > 0").withColumns(
-        {
-            "held_out": F.pmod(F.xxhash64("lat_cell", "lng_cell"), HELD_OUT_ONE_IN) == 0,
-            "label": (F.col("dino_occurrences") > 0).cast("double"),
-        }
-    )
-    outcomes = [F.expr(f"held_out = {held_out} AND label = {label}") for held_out in (False, True) for label in (0, 1)]
-    units = materialize(units)
-    counts = count_where(units, *outcomes)
-
-    area = None
-    if all(counts[:2]):
-        scored = materialize(_with_suitability(units))
-        if all(counts[2:]):
-            area = BinaryClassificationEvaluator(rawPredictionCol="suitability").evaluate(scored.where("held_out"))
-    else:
-        scored = units.withColumn("suitability", F.lit(None).cast("double"))
-    quality = scored.agg(F.count_if("held_out").alias("held_out_rows"), F.lit(area).cast("double").alias("area_under_roc"))
-    write_report(quality, f"{target or output_folder(spark, 'models')}/habitat_quality")
-    return scored.select(*unit, "plant_occurrences", "plant_genera", "dino_occurrences", "held_out", "suitability")
-
-
-def _with_suitability(units: DataFrame) -> DataFrame:
-    measures = {
-        "effort": F.log("plant_occurrences"),
-        "richness": F.log1p("plant_genera"),
-        "latitude": F.abs(F.col("lat_cell") + REGION_CELL_DEGREES / 2) / 30,
-        "age": F.col("bin_ma") / 50,
-    }
-    flora = CountVectorizerModel.from_vocabulary([str(slot) for slot in range(_FAMILY_SLOTS)], "slots", "flora")
-    assembler = VectorAssembler(inputCols=[*measures, "flora"], outputCol="features")
-    described = assembler.transform(flora.transform(units.withColumns({**measures, "slots": F.col("families").cast("array<string>")})))
-    model = LogisticRegression(regParam=0.02, standardization=False, tol=1e-4).fit(described.where("NOT held_out"))
-    slopes = model.coefficients.toArray().tolist()
-    weights = F.expr(f"array({', '.join(f'{slope!r}D' for slope in slopes[len(measures):])})")
-    flora_effect = F.aggregate("families", F.lit(0.0), lambda so_far, slot: so_far + weights[slot.cast("int")])
-    score = LogisticModel(model.intercept, [*slopes[: len(measures)], 1.0]).probability([*measures.values(), flora_effect])
-    return units.withColumn("suitability", score)
+    held_out = F.pmod(F.xxhash64("lat_cell", "lng_cell"), HELD_OUT_ONE_IN) == 0
+    return habitats.where("plant_occurrences > 0").withColumn("held_out", held_out)

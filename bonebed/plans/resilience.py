@@ -57,7 +57,10 @@ def local_extinction_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("cc") == F.col("first_home")).alias("counted_here"),
     )
     world_species = F.sum("counted_here").over(Window.partitionBy(*world))
-    shares = {"endemic_pct": percent("endemic_species", "species"), "world_loss_pct": percent("endemic_species", world_species)}
+    shares = {
+        "endemic_pct": percent("endemic_species", "species"),
+        "world_loss_pct": percent("endemic_species", world_species),
+    }
     return countries.withColumns(shares).drop("counted_here")
 
 
@@ -73,5 +76,4 @@ def extinction_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each genus and bin with the chance, given its range, abundance and group, that it is never seen again."""
     cases = materialize(_genus_fates(spark, data_dir))
     features = [F.log("countries"), F.log("occurrences"), GROUPS.holds("plant").cast("double")]
-    model = fit_logistic(cases, features, F.col("vanished"))
-    return cases.withColumn("risk", model.probability(features) if model else F.lit(None).cast("double"))
+    return cases.withColumn("risk", fit_logistic(cases, features, F.col("vanished")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonebed.functions import as_column
@@ -47,7 +47,7 @@ def read_csv(
         kinds = text.agg(*[F.max(kind_index(name)) for name in text.columns]).first()
         types = {name: _TYPE_OF_KIND[VALUE_KINDS[kind or 0]] for name, kind in zip(text.columns, kinds)}
 
-    def typed(name: str):
+    def typed(name: str) -> Column:
         column, data_type = as_column(name), types.get(name, "string")
         if data_type == "string":
             return column

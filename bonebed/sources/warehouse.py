@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bonebed.schema import Table, casts, ddl, quoted
 from bonebed.sources import files
 
-# A table that consists of this many folders is rewritten as one when more rows are added.
+# Once appends have left a table with this many folders, the small ones are merged.
 MOST_FOLDERS = 32
 
 
@@ -46,20 +47,33 @@ class Warehouse:
         self.tables = {table.name: table for table in tables}
 
     def last_receipt(self) -> Receipt:
-        names = files.names_matching(self.spark, f"{self.root}/_loads", "[0-9]*.json")
-        if not names:
-            return Receipt()
-        return Receipt(**json.loads(files.read_text(self.spark, f"{self.root}/_loads/{names[-1]}")))
+        """Loads are numbered without gaps, so bisection finds the last without listing them all."""
+
+        def is_absent(number: int) -> bool:
+            return not files.exists(self.spark, self.marker(number, "json"))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, key=is_absent)
+        return Receipt(**json.loads(files.read_text(self.spark, self.marker(last, "json")))) if last else Receipt()
 
     def has_unfinished_load(self) -> bool:
         """Tell whether a load has started and not ended, because it is running or has failed."""
         return files.exists(self.spark, self.marker(self.last_receipt().number + 1, "started"))
 
-    def read(self, name: str, receipt: Receipt | None = None) -> DataFrame:
-        """One table as of a receipt, by default the last."""
-        table = self.tables[name]
-        folders = (receipt or self.last_receipt()).folders.get(name, [])
-        paths = [folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders]
+    def read(self, name: str) -> DataFrame:
+        """One table as of the last finished load."""
+        return self.read_folders(name, self.last_receipt().folders.get(name, []))
+
+    def read_all(self) -> dict[str, DataFrame]:
+        """All tables as of the same load."""
+        folders = self.last_receipt().folders
+        return {name: self.read_folders(name, folders.get(name, [])) for name in self.tables}
+
+    def read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """The part of a table that lies in some of its folders."""
+        table, paths = self.tables[name], [self.path_of(folder) for folder in folders]
         if not paths:
             nulls = [f"CAST(NULL AS {kind}) AS {quoted(column)}" for column, kind in table.types.items()]
             return self.spark.range(1).selectExpr(*nulls).limit(0)
@@ -68,11 +82,6 @@ class Warehouse:
             return reader.parquet(*paths)
         return reduce(DataFrame.unionByName, map(reader.parquet, paths)).select(table.columns)
 
-    def read_all(self) -> dict[str, DataFrame]:
-        """All tables as of the same load."""
-        receipt = self.last_receipt()
-        return {name: self.read(name, receipt) for name in self.tables}
-
     def start_load(self, source: str | None = None) -> Load:
         """Start the next load.
 
@@ -90,6 +99,8 @@ class Warehouse:
 
         No row is copied, since loads only ever write new folders here. The originals must stay in place.
         """
+        if absent := [path for path in paths.values() if not files.exists(self.spark, path)]:
+            raise FileNotFoundError(", ".join(absent))
         load = self.start_load()
         load.folders.update({name: [files.absolute(self.spark, path)] for name, path in paths.items()})
         load.finish()
@@ -100,9 +111,13 @@ class Warehouse:
         written = [
             f"{name}/{folder}"
             for name in self.tables
-            for folder in files.names_matching(self.spark, f"{self.root}/{name}", "load-*")
+            for folder in files.names_matching(self.spark, self.path_of(name), "*-attempt-*")
         ]
-        return [f"{self.root}/{folder}" for folder in written if folder not in used]
+        return [self.path_of(folder) for folder in written if folder not in used]
+
+    def path_of(self, folder: str) -> str:
+        """Receipts name own folders relative to the root, so that a warehouse can be moved."""
+        return folder if ":/" in folder else f"{self.root}/{folder}"
 
     def marker(self, number: int, kind: str) -> str:
         return f"{self.root}/_loads/{number:08d}.{kind}"
@@ -113,6 +128,7 @@ class Load:
 
     def __init__(self, warehouse: Warehouse, previous: Receipt, source: str):
         self.warehouse = warehouse
+        self.spark = warehouse.spark
         self.previous = previous
         self.number = previous.number + 1
         self.source = source
@@ -120,45 +136,51 @@ class Load:
 
     def before(self, name: str) -> DataFrame:
         """A table as it was when this load started."""
-        return self.warehouse.read(name, self.previous)
-
-    def already_written(self) -> dict[str, DataFrame]:
-        """The rows that earlier attempts at this load wrote in full, by table. They are not written again."""
-        folders = {name: [folder] for name in self.warehouse.tables if (folder := self._attempts(name)[0])}
-        return {name: self.warehouse.read(name, Receipt(folders=folders)) for name in folders}
+        return self.warehouse.read_folders(name, self.previous.folders.get(name, []))
 
-    def is_fragmented(self, name: str) -> bool:
-        return len(self.previous.folders.get(name, [])) >= MOST_FOLDERS
+    def written(self) -> dict[str, DataFrame]:
+        """The new rows that this load has written in full, now or in an earlier attempt, by table."""
+        folders = {name: self._attempts(name, "load")[0] for name in self.warehouse.tables}
+        return {name: self.warehouse.read_folders(name, [folder]) for name, folder in folders.items() if folder}
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        self.folders[name] = [self._write(name, rows)]
+        self.folders[name] = [self._write(name, rows, "load")]
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        if self.is_fragmented(name):
-            stored = self.before(name)
-            self.replace(name, stored.unionByName(rows.select(stored.columns)))
-        else:
-            self.folders[name] = [*self.previous.folders.get(name, []), self._write(name, rows)]
+    def append(self, name: str, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add rows to a table. ``condense`` may drop outdated rows whenever folders are merged."""
+        folders = list(self.previous.folders.get(name, []))
+        if len(folders) >= MOST_FOLDERS:
+            folders, small = self._large_and_small(folders)
+            merged = self.warehouse.read_folders(name, small)
+            folders.append(self._write(name, condense(merged) if condense else merged, "merge"))
+        self.folders[name] = [*folders, self._write(name, rows, "load")]
 
     def finish(self) -> None:
         receipt = json.dumps(asdict(Receipt(self.number, self.source, self.folders)), indent=1, sort_keys=True)
-        files.write_text(self.warehouse.spark, self.warehouse.marker(self.number, "json"), receipt)
-
-    def _attempts(self, name: str) -> tuple[str | None, str]:
-        """The folder in which an earlier attempt at this load completed the table, if any, and an unused one."""
-        spark, root = self.warehouse.spark, self.warehouse.root
-        prefix = f"load-{self.number:08d}-{self.source}-attempt-"
-        attempts = [f"{name}/{folder}" for folder in files.names_matching(spark, f"{root}/{name}", f"{prefix}*")]
-        completed = next((folder for folder in attempts if files.exists(spark, f"{root}/{folder}/_SUCCESS")), None)
-        return completed, f"{name}/{prefix}{len(attempts) + 1}"
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        completed, folder = self._attempts(name)
+        files.write_text(self.spark, self.warehouse.marker(self.number, "json"), receipt)
+
+    def _large_and_small(self, folders: list[str]) -> tuple[list[str], list[str]]:
+        """An old folder is left alone while it outweighs all later ones, so that rows are seldom rewritten."""
+        sizes = [files.size_in_bytes(self.spark, self.warehouse.path_of(folder)) for folder in folders]
+        large = 0
+        while large < len(folders) - 2 and sizes[large] > sum(sizes[large + 1 :]):
+            large += 1
+        return folders[:large], folders[large:]
+
+    def _attempts(self, name: str, step: str) -> tuple[str | None, str]:
+        """The folder in which an attempt at this load completed the table, if any, and an unused one."""
+        parent, prefix = self.warehouse.path_of(name), f"{step}-{self.number:08d}-{self.source}-attempt-"
+        attempts = files.names_matching(self.spark, parent, f"{prefix}*")
+        completed = (f"{name}/{each}" for each in attempts if files.exists(self.spark, f"{parent}/{each}/_SUCCESS"))
+        return next(completed, None), f"{name}/{prefix}{len(attempts) + 1}"
+
+    def _write(self, name: str, rows: DataFrame, step: str) -> str:
+        completed, folder = self._attempts(name, step)
         if completed:
             return completed
         table = self.warehouse.tables[name]
         rows = rows.selectExpr(*casts(table.types))
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        rows.write.parquet(f"{self.warehouse.root}/{folder}", partitionBy=list(table.partition_by))
+        rows.write.parquet(self.warehouse.path_of(folder), partitionBy=list(table.partition_by))
         return folder

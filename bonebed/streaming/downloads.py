@@ -18,7 +18,9 @@ from bonebed.sources.warehouse import Load, Warehouse
 from bonebed.streaming.inbox import clean_stream, replay_downloads
 from bonebed.streaming.sinks import KeyedTable, Trigger, add_to_totals, checkpointed, first_sightings, load_each_batch
 
-TIMELINE = Table.of("timeline", {"dataset_type": "string", "bin_ma": "int", "occurrences": "bigint", "genera": "bigint"})
+TIMELINE = Table.of(
+    "timeline", {"dataset_type": "string", "bin_ma": "int", "occurrences": "bigint", "genera": "bigint"}
+)
 
 _SITE = {"collection_no": "bigint", "period_group": "string"}
 ANNOUNCEMENTS = Table.of("announcements", {**_SITE, "load_no": "bigint"})

@@ -53,7 +53,9 @@ def replay_revisions(spark: SparkSession, data_dir: str, job: Job, target: str |
     return _replay(spark, {"revisions": revisions}, delivery, job, target)
 
 
-def _replay(spark: SparkSession, tables: Mapping[str, DataFrame], delivery: Column, job: Job, target: str | None) -> str:
+def _replay(
+    spark: SparkSession, tables: Mapping[str, DataFrame], delivery: Column, job: Job, target: str | None
+) -> str:
     """After each delivery the job is started, catches up and stops, so every batch resumes from the checkpoint."""
     target = target or output_folder(spark, "stream")
     staged = files.TemporaryFolder(spark, target)

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from bonebed.fossils.columns import KEPT, REVISION_ORDER, REVISION_TYPES
 from bonebed.fossils.revisions import judge_revisions
 from bonebed.fossils.star import FACT, QUARANTINE, STAR, load_position
-from bonebed.operators.changes import latest_per_key
 from bonebed.operators.dimensions import flatten, star_additions
 from bonebed.schema import Table
 from bonebed.session import side_by_side
@@ -30,14 +29,16 @@ DAILY = Table.of(
 FACT_VERSIONS = KeyedTable(
     Table.of(FACT.name, {**FACT.types, **_VERSION_TYPES, "gives_fact": "boolean"}), [FACT.key], REVISION_ORDER
 )
-QUARANTINED = KeyedTable(Table.of(QUARANTINE.name, {**QUARANTINE.types, **_VERSION_TYPES}), ["revision_no"], ["modified_at"])
+QUARANTINED = KeyedTable(
+    Table.of(QUARANTINE.name, {**QUARANTINE.types, **_VERSION_TYPES}), ["revision_no"], ["modified_at"]
+)
 
 
 def start_latest_revisions(spark: SparkSession, inbox: str, target: str, trigger: Trigger = None) -> StreamingQuery:
     """Keep the table of each occurrence's latest revision, deletes included."""
 
     def apply(revisions: DataFrame, load: Load) -> None:
-        LATEST.upsert(load, latest_per_key(revisions, LATEST.key, LATEST.version))
+        LATEST.upsert(load, LATEST.latest(revisions))
 
     return load_each_batch(revision_stream(spark, inbox), Warehouse(spark, target, [LATEST.table]), apply, trigger)
 

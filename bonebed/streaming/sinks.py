@@ -67,19 +67,18 @@ class KeyedTable:
     """A table in which each key has one current row: that with the greatest ``version``.
 
     An upsert writes only its own rows, so its cost follows the batch and not the table. Readers pick the current
-    rows, and outdated ones are dropped whenever the table has become fragmented.
+    rows, and outdated ones are dropped whenever the table's small folders are merged.
     """
 
     table: Table
     key: Sequence[str]
     version: Sequence[str]
 
+    def latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, self.version)
+
     def upsert(self, load: Load, rows: DataFrame) -> None:
-        name, rows = self.table.name, rows.select(self.table.columns)
-        if load.is_fragmented(name):
-            load.replace(name, latest_per_key(load.before(name).union(rows), self.key, self.version))
-        else:
-            load.append(name, rows)
+        load.append(self.table.name, rows, condense=self.latest)
 
     def current(self, stored: Mapping[str, DataFrame]) -> DataFrame:
-        return latest_per_key(stored[self.table.name], self.key, self.version)
+        return self.latest(stored[self.table.name])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from bonebed.fossils.inputs import INPUT_TYPES
 
-_SPARK_TYPE = {"varchar": "string", "integer": "int", "timestamp with time zone": "timestamp"}
+_SPARK_TYPE = {"varchar": "string", "integer": "int"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -43,8 +42,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 def _in_order(rows) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
-    plain = [tuple(value.astimezone(UTC).isoformat() if isinstance(value, datetime) else value for value in row) for row in rows]
-    return sorted(plain, key=lambda row: [f"{value + 0.0:.7g}" if isinstance(value, float) else repr(value) for value in row])
+    return sorted(map(tuple, rows), key=lambda row: [_sort_text(value) for value in row])
+
+
+def _sort_text(value) -> str:
+    return f"{value + 0.0:.7g}" if isinstance(value, float) else repr(value)
 
 
 def _close(got: tuple, wanted: tuple, tolerance: float) -> bool:

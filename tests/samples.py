@@ -112,7 +112,8 @@ def odd_tables() -> dict[str, list[dict]]:
         "stored_fact": [
             dict(occurrence_no=1),
             dict(occurrence_no=800, collection_no=10, taxon_key=10**6, location_key=10**6, time_key=10**6),
-            *[dict(occurrence_no=no, collection_no=10, taxon_key=-1, location_key=-1, time_key=-1) for no in (2, 2, 3, 4)],
+            *[dict(occurrence_no=no, collection_no=10, taxon_key=-1, location_key=-1, time_key=-1) for no in (2, 3, 4)],
+            dict(occurrence_no=2, collection_no=10, taxon_key=-1, location_key=-1, time_key=-1),
             dict(occurrence_no=5, collection_no=10, taxon_key=-1, location_key=-2, time_key=-2, dataset_type="plantae"),
         ],
     }

@@ -57,7 +57,12 @@ def test_every_record_is_accepted_or_quarantined_with_its_text(spark, data_folde
     records += export_file(3, "plants", ["lost", "6"])[1:]
     ingestion = run_ingestion(export_records(spark, data_folder(export_records=records)), str(tmp_path))
     assert ingestion.counts == {"dinos": 1, "plants": 0, "quarantine": 4}
-    reasons = {good[2]: "unreadable_lat", "4,5": "field_count", lacking[1]: "missing_column_genus", "6": "missing_header"}
+    reasons = {
+        good[2]: "unreadable_lat",
+        "4,5": "field_count",
+        lacking[1]: "missing_column_genus",
+        "6": "missing_header",
+    }
     assert_same_rows(ingestion.quarantine.select("csv_text", "reason"), reasons.items())
 
 

@@ -47,7 +47,8 @@ def test_frequent_values_among_more_values_than_the_sketch_tracks(spark):
 def test_richness_rollup(spark, data):
     finest = ["dataset_type", "period_group", "cc"]
     rows = clean_rows(spark, data).withColumn("kingdom", F.lower("dataset_type"))
-    cube = rows.cube(finest).agg(F.count("*"), F.count_distinct("kingdom", "accepted_name"), F.count_distinct("collection_no"))
+    taxa = F.count_distinct("kingdom", "accepted_name")
+    cube = rows.cube(finest).agg(F.count("*"), taxa, F.count_distinct("collection_no"))
     exact = {row[:3]: row[3:] for row in cube.fillna("(all)", finest).collect()}
     found = {row[:3]: row[3:] for row in estimates.approx_richness_rollup(spark, data).collect()}
     assert found.keys() == exact.keys()

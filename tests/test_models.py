@@ -42,7 +42,8 @@ def test_dating_beats_the_commonest_period_and_says_so(spark, medium_data, tmp_p
     tested, commonest = sites[sites.held_out].dropna(), sites[~sites.held_out].period_group.mode()[0]
     accuracy, baseline = ((tested.period_group == guess).mean() * 100 for guess in (tested.predicted_period, commonest))
     assert len(tested) >= 100 and accuracy >= baseline + 20
-    assert tuple(spark.read.parquet(f"{tmp_path}/dating_accuracy").first()) == pytest.approx((len(tested), accuracy, baseline))
+    report = spark.read.parquet(f"{tmp_path}/dating_accuracy").first()
+    assert tuple(report) == pytest.approx((len(tested), accuracy, baseline))
 
 
 def test_held_out_and_undated_sites_teach_nothing(spark, data_folder):

@@ -39,7 +39,8 @@ def test_columns_are_compared_by_name(spark):
 def test_composition_tells_an_empty_cell_from_an_empty_line(spark):
     rows = spark.createDataFrame([("a", "p"), ("a", "q"), ("b", "p"), ("c", "r")], ["label", "era"])
     cells = composition(rows, "label", 2, "era", ["p", "q", "r"]).select("era", "label", "n")
-    assert_same_rows(cells, [("p", "a", 1), ("p", "b", 1), ("q", "a", 1), ("q", "b", 0), ("r", "a", None), ("r", "b", None)])
+    counted = [("p", "a", 1), ("p", "b", 1), ("q", "a", 1), ("q", "b", 0)]
+    assert_same_rows(cells, [*counted, ("r", "a", None), ("r", "b", None)])
 
 
 def test_slices_combine_values_with_or_and_columns_with_and(spark):

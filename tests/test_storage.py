@@ -44,7 +44,7 @@ def test_a_failed_write_is_tried_again(spark, store):
     with pytest.raises(Exception, match="made to fail"):
         store.start_load("monday").replace("numbers", spark.range(3).where("raise_error('made to fail') IS NULL"))
     load = store.start_load("monday")
-    assert not load.already_written()
+    assert not load.written()
     load.replace("numbers", spark.range(3))
     load.finish()
     assert store.read("numbers").count() == 3
@@ -69,6 +69,17 @@ def test_fragmented_tables_are_rewritten_without_loss(spark, store, monkeypatch)
     assert_same_rows(VERSIONS.current(store.read_all()), [(0, 4), (1, 4), (2, 3), (3, 3)])
 
 
+def test_a_large_folder_is_not_rewritten_for_small_appends(spark, store, monkeypatch):
+    monkeypatch.setattr(warehouse, "MOST_FOLDERS", 3)
+    for source, rows in {"bulk": 100_000, "a": 1, "b": 1, "c": 1, "d": 1}.items():
+        load = store.start_load(source)
+        load.append("numbers", spark.range(rows))
+        load.finish()
+    first, *later = store.last_receipt().folders["numbers"]
+    assert "bulk" in first and len(later) == 2
+    assert store.read("numbers").count() == 100_004 and load.written()["numbers"].count() == 1
+
+
 def test_only_earlier_output_is_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
