@@ -7,7 +7,7 @@ gathered, so one of them may hold most of the records.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from bonebed.functions.csv_text import VALUE_KINDS, kind_index, parsed, split_re
 from bonebed.functions.predicates import how_many
 from bonebed.operators.joins import lookup
 from bonebed.operators.sizes import spread_if_small
+from bonebed.schema import quoted
 from bonebed.sources.scratch import materialize
 
 
@@ -28,9 +29,9 @@ def headers(records: DataFrame) -> DataFrame:
 def read_typed(records: DataFrame, types: Mapping[str, str], header_names: Mapping[str, str]) -> DataFrame:
     """Every data record with the typed columns, and the reason why it cannot be read, or null if it can.
 
-    ``header_names`` lists the columns that go by another name in the headers.
+    ``header_names`` lists the columns that may go by another name in the headers.
     """
-    bound = _bind(records, {name: header_names.get(name, name) for name in types})
+    bound = _bind(records, list(types), header_names)
     values = {name: parsed(name, kind) for name, kind in types.items() if kind != "string"}
     reason = F.when(F.isnull("_width"), "missing_header")
     reason = reason.when(F.size("_omitted") > 0, F.concat(F.lit("missing_column_"), F.get("_omitted", 0)))
@@ -45,7 +46,7 @@ def read_with_defaults(records: DataFrame, defaults: Mapping[str, str], header_n
 
     defaulted_columns and null_columns count the two cases in each record.
     """
-    bound = _bind(records, {name: header_names.get(name, name) for name in defaults}).where(_has_all_fields())
+    bound = _bind(records, list(defaults), header_names).where(_has_all_fields())
     values = [
         F.when(F.array_contains("_omitted", name), default).otherwise(F.col(name)).alias(name)
         for name, default in defaults.items()
@@ -90,20 +91,26 @@ def _has_all_fields() -> Column:
 def _with_fields(records: DataFrame, per_file: DataFrame) -> DataFrame:
     """The data records with their file's facts and their array of fields."""
     joined = lookup(spread_if_small(records, "file_no", "record_no").where("record_no <> 0"), per_file, ["file_no"])
-    # Behind a generator the split runs once. As a plain column, Spark would copy it into every later filter.
-    return joined.withColumn("_fields", F.explode(F.array(split_record("csv_text"))))
+    return joined.withColumn("_fields", _computed_once(split_record("csv_text")))
 
 
-def _bind(records: DataFrame, header_names: Mapping[str, str]) -> DataFrame:
+def _bind(records: DataFrame, columns: Sequence[str], header_names: Mapping[str, str]) -> DataFrame:
     """The data records with the text of each wanted column; null for null words and omitted columns."""
-    wanted = F.lit(list(header_names.values()))
+
+    def index_of(name: Column, other_name: Column) -> Column:
+        return (F.greatest(F.array_position("names", name), F.array_position("names", other_name)) - 1).cast("int")
+
+    wanted, other_names = F.lit(list(columns)), F.lit([header_names.get(name, name) for name in columns])
     layouts = headers(records).select(
-        "file_no",
-        F.size("names").alias("_width"),
-        F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int")).alias("_indexes"),
+        "file_no", F.size("names").alias("_width"), F.zip_with(wanted, other_names, index_of).alias("_indexes")
     )
-    omitted = F.filter(F.lit(list(header_names)), lambda _, slot: F.col("_indexes")[slot] < 0)
+    omitted = F.filter(wanted, lambda _, slot: F.col("_indexes")[slot] < 0)
     bound = _with_fields(records, materialize(layouts.withColumn("_omitted", omitted)))
-    fields = {name: F.get("_fields", F.get("_indexes", slot)) for slot, name in enumerate(header_names)}
-    bound = bound.withColumns(fields).withColumns({name: unquoted(name) for name in header_names})
-    return bound.withColumns({name: without_null_words(name) for name in header_names})
+    texts = F.transform("_indexes", lambda index: unquoted(F.get("_fields", index)))
+    bound = bound.withColumn("_texts", _computed_once(F.transform(texts, lambda text: without_null_words(text))))
+    return bound.selectExpr("*", *[f"_texts[{slot}] AS {quoted(name)}" for slot, name in enumerate(columns)])
+
+
+def _computed_once(expression: Column) -> Column:
+    """Spark copies a plain column's expression into every later filter on it, but not a generator's."""
+    return F.explode(F.array(expression))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bonebed.functions import as_column
 from bonebed.functions.csv_text import NULL_WORDS, VALUE_KINDS, kind_index, parsed, without_null_words
 from bonebed.schema import ddl
-from bonebed.sources.outputs import replacing
+from bonebed.sources.outputs import replace_output
 
 # RFC 4180: quotes are escaped by doubling and may enclose line breaks. Every file's header is verified.
 _READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
@@ -30,6 +30,7 @@ def read_csv(
     path: str,
     types: Mapping[str, str] | None = None,
     null_words: Mapping[str, Sequence[str]] | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read downloaded CSV files that share one header, binding types to columns by name.
 
@@ -38,8 +39,11 @@ def read_csv(
 
     ``null_words`` replaces the usual words for a missing value in single columns: ``{"cc": [""]}`` keeps
     Namibia's country code NA.
+
+    While fields may hold ``line_breaks``, each file is read by one task. For very large files of that kind,
+    use ``csv_records``, which splits them.
     """
-    raw = spark.read.options(**_READ_OPTIONS).csv(path)
+    raw = spark.read.options(**_READ_OPTIONS).csv(path, multiLine=line_breaks)
     text = raw.select(
         [without_null_words(name, (null_words or {}).get(name, NULL_WORDS)).alias(name) for name in raw.columns]
     )
@@ -59,7 +63,8 @@ def read_csv(
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of header CSV files in place of earlier output. Null is an empty field."""
-    replacing(df, path).options(maxRecordsPerFile=_RECORDS_PER_FILE, **_WRITE_OPTIONS).csv(path)
+    writer = df.write.options(maxRecordsPerFile=_RECORDS_PER_FILE, **_WRITE_OPTIONS)
+    replace_output(df.sparkSession, path, writer.csv)
 
 
 def read_written_csv(spark: SparkSession, paths: Sequence[str], types: dict[str, str]) -> DataFrame:

@@ -111,8 +111,11 @@ def embedded_url(spark: SparkSession) -> str | None:
 
     Only its own process sees it, so there is none for a session with executors of their own.
     """
+    if not is_single_process(spark):
+        return None
     scheme, _, folder = files.absolute(spark, output_folder(spark, "database")).partition(":")
-    return f"jdbc:derby:{folder};create=true" if scheme == "file" and is_single_process(spark) else None
+    location = folder if scheme == "file" else f"memory:{folder.rpartition('/')[2]}"
+    return f"jdbc:derby:{location};create=true"
 
 
 def create_table_sql(table: Table, utf16_lengths: bool = False) -> str:

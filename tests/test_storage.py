@@ -80,15 +80,18 @@ def test_a_large_folder_is_not_rewritten_for_small_appends(spark, store, monkeyp
     assert store.read("numbers").count() == 100_004 and load.written()["numbers"].count() == 1
 
 
-def test_only_earlier_output_is_replaced(spark, tmp_path):
+def test_only_earlier_output_is_replaced_and_only_by_a_complete_one(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
         write_table(spark.range(1), str(tmp_path))
-    written = write_table(spark.range(2), f"{tmp_path}/my output")
-    with pytest.raises(ValueError, match="both input and output"):
-        write_table(written, f"{tmp_path}/my output")
-    assert written.count() == 2
-    assert write_table(spark.range(5), f"{tmp_path}/my output").count() == 5
+
+    path = f"{tmp_path}/my output"
+    earlier = write_table(spark.range(2), path)
+    with pytest.raises(Exception, match="made to fail"):
+        write_table(earlier.where("raise_error('made to fail') IS NULL"), path)
+    assert write_table(earlier.union(earlier), path).count() == 4
+    (superseded,) = (tmp_path / "_superseded").iterdir()
+    assert spark.read.parquet(str(superseded)).count() == 2
 
 
 def test_temporary_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
