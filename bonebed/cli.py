@@ -7,12 +7,15 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bonebed.fossils.inputs import stored_star
+from bonebed.fossils.inputs import read_clean_files, stored_star
 from bonebed.fossils.star import STAR
 from bonebed.jobs import batch_jobs, streaming_jobs
-from bonebed.plans.cleaning import read_clean_files
+from bonebed.operators.cleaning import MissingColumnsError
+from bonebed.operators.constraints import ConstraintError
 from bonebed.plans.loading import run_star_load
 from bonebed.plans.server import run_database_load, set_up_database
 from bonebed.session import build_session
@@ -26,7 +29,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("bonebed").setLevel(logging.INFO)
-    options.action(options)
+    try:
+        options.action(options)
+    except (AnalysisException, ConstraintError, FileExistsError, MissingColumnsError) as refusal:
+        raise SystemExit(f"bonebed: {refusal}") from refusal
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -83,6 +89,9 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.order_by:
+        keys = [key.partition(":") for key in options.order_by.split(",")]
+        result = result.orderBy([F.desc(name) if way == "desc" else F.asc_nulls_last(name) for name, _, way in keys])
     if not options.output:
         result.show(options.rows, truncate=False)
     elif options.output.endswith(".csv"):
@@ -98,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--data", required=True, help="the data folder or warehouse to read")
     result.add_argument("--output", help="write the result here: as CSV if the name ends in .csv, or else as Parquet")
+    result.add_argument("--order-by", metavar="COLUMNS", help="sort the result, for example by dataset_type,n:desc")
     result.add_argument("--rows", type=int, default=50, help="without --output, show this many rows")
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("--url", help=f"the JDBC URL; by default the setting {URL_SETTING}")

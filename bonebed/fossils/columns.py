@@ -97,6 +97,7 @@ REVISION_TYPES = {
 
 # Of two revisions of an occurrence, the greater in these columns is the later. Arrival does not matter.
 REVISION_ORDER = ["modified_at", "revision_no"]
+REVISION_ORDER_TYPES = {name: REVISION_TYPES[name] for name in REVISION_ORDER}
 
 
 def with_csv_names(types: dict[str, str]) -> dict[str, str]:

@@ -2,21 +2,34 @@
 
 * A raw download may be ``dinos.csv`` or ``plants.csv``.
 * The export records may be CSV files in ``exports/dinos`` and ``exports/plants``.
-* For the stored star, the data folder may be a warehouse that a load wrote.
+* For the stored star, the data folder may be a warehouse that a load or a stream wrote.
+* For clean rows, it may be such a warehouse too, or the output of the cleaning job.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bonebed.fossils.columns import CSV_NAMES, DATASETS, RAW_TYPES, REVISION_TYPES, with_csv_names
+from bonebed.fossils.columns import (
+    CLEAN,
+    CLEAN_TYPES,
+    CSV_NAMES,
+    DATASETS,
+    DINOSAURS,
+    RAW_TYPES,
+    REVISION_TYPES,
+    with_csv_names,
+)
 from bonebed.fossils.rules import TIME_BINS, cleaning_recipe
-from bonebed.fossils.star import COLLECTION, FACT, LOCATION, STAR, TAXON, TIME
+from bonebed.fossils.star import COLLECTION, FACT, FACT_VERSIONS, LOCATION, STAR, TAXON, TIME, current_facts
 from bonebed.operators.cleaning import clean, stack
-from bonebed.schema import ddl
+from bonebed.operators.dimensions import flatten
+from bonebed.schema import Table, ddl
 from bonebed.sources import files
-from bonebed.sources.csv_files import read_csv
+from bonebed.sources.csv_files import read_csv, read_written_csv
 from bonebed.sources.csv_records import read_records
 from bonebed.sources.warehouse import Warehouse
 
@@ -76,9 +89,31 @@ def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(downloads(spark, data_dir), "dataset_type")
 
 
-def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both downloads after the standard cleaning. Nothing is stored, so filters and columns reach the scan."""
-    return clean(raw_rows(spark, data_dir), cleaning_recipe())
+def clean_file_paths(clean_dir: str) -> dict[str, str]:
+    """Where each dataset_type's clean CSV output lies."""
+    return {label: f"{clean_dir}/{name}_clean.csv" for name, label in DATASETS.items()}
+
+
+def read_clean_files(spark: SparkSession, clean_dir: str) -> DataFrame:
+    """Both clean CSV outputs, with their declared schema."""
+    return read_written_csv(spark, list(clean_file_paths(clean_dir).values()), with_csv_names(CLEAN_TYPES)).toDF(*CLEAN)
+
+
+def clean_rows(spark: SparkSession, data_dir: str, only: str | None = None) -> DataFrame:
+    """The folder's clean occurrences, from the earliest stage that it holds: downloads, clean files or warehouse.
+
+    Downloads are cleaned on the fly. Nothing is stored, so a report's filters and columns reach the scan.
+    ``only`` names the one download that is wanted.
+    """
+    wanted = {name: label for name, label in DATASETS.items() if only in (None, name)}
+    if not any(files.exists(spark, f"{data_dir}/{name}.{kind}") for name in wanted for kind in ("parquet", "csv")):
+        is_wanted = F.col("dataset_type").isin(*wanted.values())
+        if files.exists(spark, clean_file_paths(data_dir)[DINOSAURS]):
+            return read_clean_files(spark, data_dir).where(is_wanted)
+        if Warehouse(spark, data_dir, STAR.tables).last_receipt().number:
+            return flatten(stored_star(spark, data_dir), STAR, CLEAN).where(is_wanted)
+    raw = {label: read_download(spark, data_dir, name) for name, label in wanted.items()}
+    return clean(stack(raw, "dataset_type"), cleaning_recipe())
 
 
 def in_time_bins(rows: DataFrame) -> DataFrame:
@@ -86,9 +121,13 @@ def in_time_bins(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bin_ma", TIME_BINS.of("mid_ma")).where("bin_ma IS NOT NULL")
 
 
-def stored_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The data folder's star, by warehouse table name."""
-    warehouse = Warehouse(spark, data_dir, STAR.tables)
-    if warehouse.last_receipt().number:
-        return warehouse.read_all()
-    return {name: read_table(spark, data_dir, stored) for name, stored in STORED_NAMES.items()}
+def stored_star(spark: SparkSession, data_dir: str, tables: Sequence[Table] = STAR.tables) -> dict[str, DataFrame]:
+    """The tables of the data folder's star, by their names in a warehouse."""
+    warehouse = Warehouse(spark, data_dir, [*STAR.tables, FACT_VERSIONS.table])
+    loaded = warehouse.last_receipt().folders
+    if not loaded:
+        return {table.name: read_table(spark, data_dir, STORED_NAMES[table.name]) for table in tables}
+    stored = warehouse.read_all()
+    if FACT_VERSIONS.table.name in loaded:
+        stored[FACT.name] = current_facts(stored)
+    return {table.name: stored[table.name] for table in tables}

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bonebed.fossils.columns import CLEAN_TYPES, DATASET_TYPES, PERIODS, RANKS
+from bonebed.fossils.columns import CLEAN_TYPES, DATASET_TYPES, PERIODS, RANKS, REVISION_ORDER, REVISION_ORDER_TYPES
 from bonebed.functions.labels import UNKNOWN
 from bonebed.schema import Field, Star, Table
+from bonebed.sources.keyed_table import KeyedTable
 
 _DATASET_TYPE = Field("dataset_type", "string", allowed=DATASET_TYPES)
 
@@ -67,6 +70,14 @@ FACT = Table(
 )
 STAR = Star(DIMENSIONS, FACT)
 
+# A star that is fed by a stream keeps this in place of the fact table. A revision that gives no fact stays as a
+# marker, so that an older one cannot bring the fact back.
+FACT_VERSIONS = KeyedTable(
+    Table.of("fact_versions", {**FACT.types, **REVISION_ORDER_TYPES, "gives_fact": "boolean"}),
+    key=[FACT.key],
+    version=REVISION_ORDER,
+)
+
 # Clean rows that a load set aside, each with the reason.
 QUARANTINE = Table.of("quarantine", {**CLEAN_TYPES, "reason": "string"})
 
@@ -81,3 +92,8 @@ def load_position() -> Column:
     """
     dataset_no = F.array_position(F.lit(list(DATASET_TYPES)), F.col("dataset_type")).cast("tinyint")
     return dataset_no * F.expr(f"{2**64}BD") + F.col("occurrence_no")
+
+
+def current_facts(stored: Mapping[str, DataFrame]) -> DataFrame:
+    """The fact table of a star that keeps versions."""
+    return FACT_VERSIONS.current(stored).where("gives_fact").select(FACT.columns)

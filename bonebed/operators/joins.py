@@ -72,8 +72,8 @@ def join_in_blocks(
     """
     sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
     grids = sides.groupBy(*on).agg(
-        F.ceil(F.count_if("_left") / block_rows).alias("_rows"),
-        F.ceil(F.count_if(~F.col("_left")) / block_rows).alias("_columns"),
+        (F.floor(F.count_if("_left") / block_rows) + 1).alias("_rows"),
+        (F.floor(F.count_if(~F.col("_left")) / block_rows) + 1).alias("_columns"),
     )
     grids = materialize(grids.where("_rows * _columns > 1"))
     keys = list(on)

@@ -105,14 +105,22 @@ def proximity_links(
         side /= _SPLIT
 
     if undecided:
-        own = points.select(*by, cube_of("at", side).alias("own_cube"), "at")
-        other = own.withColumnsRenamed({"own_cube": "other_cube", "at": "other_at"})
-        askers = lookup(pairs, edges[-1].select(link).distinct(), link, "anti").join(own, [*by, "own_cube"])
-        askers = askers.where(least_distance("at", "other") <= radius + SLACK)
-        edges.append(askers.join(other, [*by, "other_cube"]).where(chord_between("at", "other_at") <= radius))
+        open_pairs = lookup(pairs, edges[-1].select(link).distinct(), link, "anti")
+        edges.append(_with_close_points(open_pairs, points, by, side, radius))
     return reduce(DataFrame.union, [frame.select(link) for frame in edges])
 
 
+def _with_close_points(pairs: DataFrame, points: DataFrame, by: Sequence[str], side: float, radius: float) -> DataFrame:
+    """Those pairs of uncrowded cells that do have points within the radius of each other."""
+    cubes = pairs.select(*by, F.explode(F.array("own_cube", "other_cube")).alias("own_cube")).distinct()
+    placed = points.select(*by, cube_of("at", side).alias("own_cube"), "at")
+    # Leaving out the points of all other cells, which may be crowded, bounds the rows per key in both joins.
+    own = lookup(placed, cubes, [*by, "own_cube"], "semi")
+    other = own.withColumnsRenamed({"own_cube": "other_cube", "at": "other_at"})
+    askers = pairs.join(own, [*by, "own_cube"]).where(least_distance("at", "other") <= radius + SLACK)
+    return askers.join(other, [*by, "other_cube"]).where(chord_between("at", "other_at") <= radius)
+
+
 def _neighbouring_cells(occupied: DataFrame, by: Sequence[str], radius: float) -> DataFrame:
     """The pairs of cells that might be linked. Only so many cubes fit near each other, so no key can be hot."""
     # The samples of two cells lie at most a diagonal, which is the radius, from the points that link them.

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonebed.fossils.columns import PERIODS, PLANTS
-from bonebed.fossils.inputs import clean_rows, in_time_bins, read_download
-from bonebed.fossils.rules import BY_PERIOD, cleaning_recipe, period_no
+from bonebed.fossils.inputs import clean_rows, in_time_bins, read_clean_files
+from bonebed.fossils.rules import BY_PERIOD, period_no
 from bonebed.functions.labels import UNKNOWN, is_known, known
-from bonebed.operators.cleaning import clean, stack
+from bonebed.operators.cleaning import stack
 from bonebed.operators.diversity import abundance, richness
 from bonebed.operators.frequencies import composition, keep_top_values, top_values
-from bonebed.plans.cleaning import cleaned_downloads, read_clean_files
+from bonebed.plans.cleaning import cleaned_downloads
 from bonebed.plans.maps import map_layer
 from bonebed.session import side_by_side
 from bonebed.sources.outputs import write_table
@@ -79,6 +79,6 @@ def occurrence_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plant_phylum_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the five plant phyla that are commonest overall make up each period's flora."""
-    plants = clean(stack({PLANTS: read_download(spark, data_dir, "plants")}, "dataset_type"), cleaning_recipe())
+    plants = clean_rows(spark, data_dir, only="plants")
     flora = composition(plants.where(is_known("phylum")), "phylum", CHARTED_PHYLA, "period_group", PERIODS)
     return flora.selectExpr("period_group", "phylum", "rank_no AS phylum_rank", "n AS occurrences")

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from bonebed.fossils.columns import CLEAN, CLEAN_TYPES, CSV_NAMES, DATASETS, KEPT, KEPT_TYPES, RANKS, with_csv_names
-from bonebed.fossils.inputs import clean_rows, downloads, raw_rows, read_table
+from bonebed.fossils.columns import CLEAN, CSV_NAMES, KEPT, KEPT_TYPES, RANKS
+from bonebed.fossils.inputs import clean_file_paths, clean_rows, downloads, raw_rows, read_clean_files, read_table
 from bonebed.fossils.rules import PLACEHOLDER_RANKS, cleaning_recipe
 from bonebed.functions.labels import capitalized, trimmed, without_placeholder
 from bonebed.functions.predicates import differs_from, how_many
@@ -28,7 +28,7 @@ from bonebed.operators.profiling import null_profile
 from bonebed.operators.sizes import spread_if_small
 from bonebed.schema import casts
 from bonebed.session import side_by_side
-from bonebed.sources.csv_files import read_written_csv, write_csv
+from bonebed.sources.csv_files import write_csv
 from bonebed.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
@@ -45,16 +45,6 @@ class CleaningReport:
     remaining_nulls: dict[str, int]
 
 
-def clean_file_paths(clean_dir: str) -> dict[str, str]:
-    """Where each dataset_type's clean CSV output lies."""
-    return {label: f"{clean_dir}/{name}_clean.csv" for name, label in DATASETS.items()}
-
-
-def read_clean_files(spark: SparkSession, clean_dir: str) -> DataFrame:
-    """Both clean CSV outputs, with their declared schema."""
-    return read_written_csv(spark, list(clean_file_paths(clean_dir).values()), with_csv_names(CLEAN_TYPES)).toDF(*CLEAN)
-
-
 def run_cleaning(raw: Mapping[str, DataFrame], clean_dir: str) -> dict[str, CleaningReport]:
     """Clean each dataset_type's raw rows into its CSV output, replacing earlier output.
 

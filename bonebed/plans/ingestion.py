@@ -17,6 +17,7 @@ from bonebed.operators.cleaning import stack
 from bonebed.operators.comparison import Sides
 from bonebed.operators.constraints import split_by_reason
 from bonebed.operators.profiling import row_counts
+from bonebed.operators.sizes import sized
 from bonebed.session import side_by_side
 from bonebed.sources.outputs import write_table
 from bonebed.sources.scratch import materialize, output_folder, temporary_tables
@@ -61,7 +62,7 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str, target: str | None =
 def compare_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the dinosaur and plant files that have each column name, to see whether they can be stacked."""
     downloads = Sides("dataset", {"dino": "dinos", "plant": "plants"})
-    headers = records.headers(export_records(spark, data_dir))
+    headers = sized(records.headers(export_records(spark, data_dir)))
     files = headers.count()
     columns = headers.select("dataset", F.explode(F.array_distinct("names")).alias("column_name"))
     in_every_file = (F.count("*") == files).alias("in_every_file")

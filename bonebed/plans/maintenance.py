@@ -79,7 +79,7 @@ def apply_raw_revisions(raw: DataFrame, revisions: DataFrame) -> DataFrame:
 
 def lookup_stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the taxon, location and time key that each clean row has in the stored star, if any."""
-    stored = stored_star(spark, data_dir)
+    stored = stored_star(spark, data_dir, STAR.numbered_dimensions)
     dimensions = {table.name: key_by_attributes(stored[table.name], table) for table in STAR.numbered_dimensions}
     keyed = with_keys(clean_rows(spark, data_dir), STAR, dimensions)
     return keyed.select("dataset_type", FACT.key, *[table.key for table in STAR.numbered_dimensions])

@@ -2,7 +2,8 @@
 
 An inbox has a folder of Parquet files for each of dinos, plants and revisions. Each ``start_*`` function returns
 a running query that keeps its tables and its checkpoint under ``target``. It stops once it has caught up,
-unless it is given another trigger, and goes on from there when it is started again.
+unless it is given another trigger, and goes on from there when it is started again. The ``read_*`` functions
+return its tables as of the last batch.
 
 No watermark is set, because a record counts however late it comes. State therefore grows with the number of
 keys; on a cluster, keep it in RocksDB (``spark.sql.streaming.stateStore.providerClass``).

@@ -14,9 +14,10 @@ from bonebed.operators.comparison import co_presence
 from bonebed.operators.frequencies import melt
 from bonebed.operators.joins import not_in
 from bonebed.schema import Table, ddl
+from bonebed.sources.keyed_table import KeyedTable
 from bonebed.sources.warehouse import Load, Warehouse
 from bonebed.streaming.inbox import clean_stream, replay_downloads
-from bonebed.streaming.sinks import KeyedTable, Trigger, add_to_totals, checkpointed, first_sightings, load_each_batch
+from bonebed.streaming.sinks import Trigger, add_to_totals, checkpointed, first_sightings, load_each_batch
 
 TIMELINE = Table.of(
     "timeline", {"dataset_type": "string", "bin_ma": "int", "occurrences": "bigint", "genera": "bigint"}
@@ -35,6 +36,10 @@ def start_cleaning(spark: SparkSession, inbox: str, target: str, trigger: Trigge
     return checkpointed(clean_stream(spark, inbox), target, trigger).format("parquet").start(f"{target}/clean")
 
 
+def read_clean_table(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(ddl(CLEAN_TYPES)).parquet(f"{target}/clean")
+
+
 def start_timeline(spark: SparkSession, inbox: str, target: str, trigger: Trigger = None) -> StreamingQuery:
     """Keep the table of different occurrences and genera per time bin. State is kept per id and genus, not per bin."""
     time_bin, counted = ["dataset_type", "bin_ma"], {"occurrences": F.col("occurrence_no"), "genera": known("genus")}
@@ -47,7 +52,11 @@ def start_timeline(spark: SparkSession, inbox: str, target: str, trigger: Trigge
     return load_each_batch(first_sightings(sightings), Warehouse(spark, target, [TIMELINE]), apply, trigger)
 
 
-def co_presence_tables(spark: SparkSession, target: str) -> Warehouse:
+def read_timeline(spark: SparkSession, target: str) -> DataFrame:
+    return Warehouse(spark, target, [TIMELINE]).read(TIMELINE.name)
+
+
+def _co_presence_tables(spark: SparkSession, target: str) -> Warehouse:
     return Warehouse(spark, target, [ANNOUNCEMENTS, SHARED_SITES.table])
 
 
@@ -63,21 +72,27 @@ def start_co_presence(spark: SparkSession, inbox: str, target: str, trigger: Tri
         SHARED_SITES.upsert(load, updated)
 
     shared = co_presence(clean_stream(spark, inbox), GROUPS, list(_SITE))
-    return load_each_batch(shared, co_presence_tables(spark, target), apply, trigger)
+    return load_each_batch(shared, _co_presence_tables(spark, target), apply, trigger)
+
+
+def read_shared_sites(spark: SparkSession, target: str) -> DataFrame:
+    return SHARED_SITES.current(_co_presence_tables(spark, target).read_all())
+
+
+def read_announcements(spark: SparkSession, target: str) -> DataFrame:
+    return _co_presence_tables(spark, target).read(ANNOUNCEMENTS.name)
 
 
 def stream_clean_occurrences(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean the downloads as a stream, and return the clean table."""
-    target = replay_downloads(spark, data_dir, start_cleaning, target)
-    return spark.read.schema(ddl(CLEAN_TYPES)).parquet(f"{target}/clean")
+    return read_clean_table(spark, replay_downloads(spark, data_dir, start_cleaning, target))
 
 
 def stream_timeline_richness(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the timeline of different occurrences and genera as the downloads arrive, and return it."""
-    return Warehouse(spark, replay_downloads(spark, data_dir, start_timeline, target), [TIMELINE]).read(TIMELINE.name)
+    return read_timeline(spark, replay_downloads(spark, data_dir, start_timeline, target))
 
 
 def stream_co_presence(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Watch the arriving downloads for dig sites with both groups in one period, and return their final counts."""
-    target = replay_downloads(spark, data_dir, start_co_presence, target)
-    return SHARED_SITES.current(co_presence_tables(spark, target).read_all())
+    return read_shared_sites(spark, replay_downloads(spark, data_dir, start_co_presence, target))

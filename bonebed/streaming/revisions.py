@@ -6,31 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bonebed.fossils.columns import KEPT, REVISION_ORDER, REVISION_TYPES
+from bonebed.fossils.columns import KEPT, REVISION_ORDER, REVISION_ORDER_TYPES, REVISION_TYPES
 from bonebed.fossils.revisions import judge_revisions
-from bonebed.fossils.star import FACT, QUARANTINE, STAR, load_position
+from bonebed.fossils.star import FACT, FACT_VERSIONS, QUARANTINE, STAR, current_facts, load_position
 from bonebed.operators.dimensions import flatten, star_additions
 from bonebed.schema import Table
 from bonebed.session import side_by_side
+from bonebed.sources.keyed_table import KeyedTable
 from bonebed.sources.warehouse import Load, Warehouse
 from bonebed.streaming.inbox import replay_revisions, revision_stream
-from bonebed.streaming.sinks import KeyedTable, Trigger, add_to_totals, first_sightings, load_each_batch
+from bonebed.streaming.sinks import Trigger, add_to_totals, first_sightings, load_each_batch
 
 _MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
-_VERSION_TYPES = {name: REVISION_TYPES[name] for name in REVISION_ORDER}
 
 LATEST = KeyedTable(Table.of("latest_revisions", REVISION_TYPES), ["dataset", "occurrence_no"], REVISION_ORDER)
 DAILY = Table.of(
     "daily_revisions",
     {"change_day": "date", "dataset": "string", "upserts": "bigint", "deletes": "bigint", "late_revisions": "bigint"},
 )
-
-# A revision that gives no fact is kept as a marker, so that an older one cannot bring the fact back.
-FACT_VERSIONS = KeyedTable(
-    Table.of(FACT.name, {**FACT.types, **_VERSION_TYPES, "gives_fact": "boolean"}), [FACT.key], REVISION_ORDER
-)
 QUARANTINED = KeyedTable(
-    Table.of(QUARANTINE.name, {**QUARANTINE.types, **_VERSION_TYPES}), ["revision_no"], ["modified_at"]
+    Table.of(QUARANTINE.name, {**QUARANTINE.types, **REVISION_ORDER_TYPES}), ["revision_no"], ["modified_at"]
 )
 
 
@@ -43,6 +38,12 @@ def start_latest_revisions(spark: SparkSession, inbox: str, target: str, trigger
     return load_each_batch(revision_stream(spark, inbox), Warehouse(spark, target, [LATEST.table]), apply, trigger)
 
 
+def read_latest_revisions(spark: SparkSession, target: str) -> DataFrame:
+    latest = LATEST.current(Warehouse(spark, target, [LATEST.table]).read_all())
+    values = [name for name in KEPT if name not in LATEST.key]
+    return latest.selectExpr(*LATEST.key, "revision_no", "modified_at", "change_type = 'delete' AS deleted", *values)
+
+
 def start_daily_counts(spark: SparkSession, inbox: str, target: str, trigger: Trigger = None) -> StreamingQuery:
     """Keep the table of revisions per UTC day of change. A late revision corrects the day that it belongs to."""
     modified, received = F.unix_micros("modified_at"), F.unix_micros("received_at")
@@ -61,6 +62,10 @@ def start_daily_counts(spark: SparkSession, inbox: str, target: str, trigger: Tr
     return load_each_batch(first_sightings(tallies), Warehouse(spark, target, [DAILY]), apply, trigger)
 
 
+def read_daily_counts(spark: SparkSession, target: str) -> DataFrame:
+    return Warehouse(spark, target, [DAILY]).read(DAILY.name)
+
+
 def _star_tables(spark: SparkSession, target: str) -> Warehouse:
     return Warehouse(spark, target, [*STAR.dimensions, FACT_VERSIONS.table, QUARANTINED.table])
 
@@ -68,8 +73,7 @@ def _star_tables(spark: SparkSession, target: str) -> Warehouse:
 def read_streamed_star(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The five star tables and the quarantine that ``start_star_load`` keeps, as of its last batch."""
     stored = _star_tables(spark, target).read_all()
-    facts = FACT_VERSIONS.current(stored).where("gives_fact").select(FACT.columns)
-    return {**stored, FACT.name: facts, QUARANTINE.name: QUARANTINED.current(stored)}
+    return {**stored, FACT.name: current_facts(stored), QUARANTINE.name: QUARANTINED.current(stored)}
 
 
 def start_star_load(spark: SparkSession, inbox: str, target: str, trigger: Trigger = None) -> StreamingQuery:
@@ -88,15 +92,12 @@ def start_star_load(spark: SparkSession, inbox: str, target: str, trigger: Trigg
 
 def stream_latest_revisions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Follow the change feed, and return the latest state of every occurrence that it names."""
-    target = replay_revisions(spark, data_dir, start_latest_revisions, target)
-    latest = LATEST.current(Warehouse(spark, target, [LATEST.table]).read_all())
-    values = [name for name in KEPT if name not in LATEST.key]
-    return latest.selectExpr(*LATEST.key, "revision_no", "modified_at", "change_type = 'delete' AS deleted", *values)
+    return read_latest_revisions(spark, replay_revisions(spark, data_dir, start_latest_revisions, target))
 
 
 def stream_daily_revisions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Follow the change feed, and return its upserts, deletes and arrivals over a day late, per day of change."""
-    return Warehouse(spark, replay_revisions(spark, data_dir, start_daily_counts, target), [DAILY]).read(DAILY.name)
+    return read_daily_counts(spark, replay_revisions(spark, data_dir, start_daily_counts, target))
 
 
 def stream_star_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

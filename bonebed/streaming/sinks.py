@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from bonebed.operators.changes import latest_per_key
 from bonebed.schema import Table
 from bonebed.sources.scratch import materialize, temporary_tables
 from bonebed.sources.warehouse import Load, Warehouse
@@ -60,25 +58,3 @@ def add_to_totals(load: Load, table: Table, key: Sequence[str], increments: Data
     """Add a batch's counts to a small table of running totals."""
     sums = [F.sum(name).alias(name) for name in table.columns if name not in key]
     load.replace(table.name, load.before(table.name).unionByName(increments).groupBy(*key).agg(*sums))
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table in which each key has one current row: that with the greatest ``version``.
-
-    An upsert writes only its own rows, so its cost follows the batch and not the table. Readers pick the current
-    rows, and outdated ones are dropped whenever the table's small folders are merged.
-    """
-
-    table: Table
-    key: Sequence[str]
-    version: Sequence[str]
-
-    def latest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, self.version)
-
-    def upsert(self, load: Load, rows: DataFrame) -> None:
-        load.append(self.table.name, rows, condense=self.latest)
-
-    def current(self, stored: Mapping[str, DataFrame]) -> DataFrame:
-        return self.latest(stored[self.table.name])

@@ -31,3 +31,13 @@ def test_clean_then_load_then_query(spark, data_folder, tmp_path):
     query = "SELECT cc FROM fact_occurrence JOIN dim_location USING (location_key) WHERE occurrence_no = 2"
     main(["sql", query, "--data", f"{tmp_path}/warehouse", "--output", f"{tmp_path}/answer.csv"])
     assert spark.read.csv(f"{tmp_path}/answer.csv", header=True).first().cc == "CN"
+
+
+def test_a_report_can_be_sorted(spark, small_data, capsys):
+    main(["run", "period_counts", "--data", small_data, "--order-by", "dataset_type:desc,period_no", "--rows", "1"])
+    assert capsys.readouterr().out.splitlines()[3].replace(" ", "").startswith("|Plantae|Triassic|1|")
+
+
+def test_a_missing_input_ends_with_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="bonebed: .*dinos.parquet"):
+        main(["run", "period_counts", "--data", str(tmp_path)])

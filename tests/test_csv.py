@@ -5,9 +5,9 @@ import csv
 import pytest
 from pyspark.errors import PySparkException
 
-from bonebed.fossils.inputs import downloads, export_records
+from bonebed.fossils.inputs import downloads, export_records, read_clean_files
 from bonebed.operators.cleaning import MissingColumnsError
-from bonebed.plans.cleaning import CleaningReport, read_clean_files, run_cleaning
+from bonebed.plans.cleaning import CleaningReport, run_cleaning
 from bonebed.plans.end_to_end import csv_to_dashboard
 from bonebed.plans.ingestion import run_ingestion
 from bonebed.sources.csv_files import read_csv, read_written_csv, write_csv

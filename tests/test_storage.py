@@ -9,9 +9,9 @@ from bonebed.fossils.star import COLLECTION
 from bonebed.schema import Table
 from bonebed.session import side_by_side
 from bonebed.sources import catalog, files, warehouse
+from bonebed.sources.keyed_table import KeyedTable
 from bonebed.sources.outputs import write_table
 from bonebed.sources.scratch import materialize, shared_folder, temporary_tables
-from bonebed.streaming.sinks import KeyedTable
 from tests.comparing import assert_same_rows
 
 NUMBERS = Table.of("numbers", {"id": "bigint"})

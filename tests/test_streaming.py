@@ -5,9 +5,10 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
+from bonebed.fossils.inputs import stored_star
 from bonebed.fossils.star import FACT, STAR
 from bonebed.operators.constraints import enforce
-from bonebed.sources.warehouse import Load, Warehouse
+from bonebed.sources.warehouse import Load
 from bonebed.sql_definitions import definition_of
 from bonebed.streaming import downloads, revisions
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -63,23 +64,22 @@ def test_the_timeline_survives_crashes_before_and_after_a_load(spark, deliver, f
         patch.setattr(Load, "finish", crash)
         deliver(downloads.start_timeline, dinos=[find(1), find(2)])
     deliver(downloads.start_timeline, dinos=[find(2), find(3, genus="Beta")])
-    assert_same_rows(Warehouse(spark, target, [downloads.TIMELINE]).read("timeline"), [("Dinosauria", 66, 3, 2)])
+    assert_same_rows(downloads.read_timeline(spark, target), [("Dinosauria", 66, 3, 2)])
 
 
 def test_a_site_is_announced_once_when_the_second_group_arrives(spark, deliver, target):
     deliver(downloads.start_co_presence, dinos=[find(1)], plants=[find(2, max_ma=150.0)])
     deliver(downloads.start_co_presence, plants=[find(3)])
     deliver(downloads.start_co_presence, dinos=[find(4)])
-    stored = downloads.co_presence_tables(spark, target).read_all()
-    assert_same_rows(stored["announcements"], [(10, "Cretaceous", 2)])
-    assert_same_rows(downloads.SHARED_SITES.current(stored), [(10, "Cretaceous", 2, 1)])
+    assert_same_rows(downloads.read_announcements(spark, target), [(10, "Cretaceous", 2)])
+    assert_same_rows(downloads.read_shared_sites(spark, target), [(10, "Cretaceous", 2, 1)])
 
 
 def test_a_late_revision_corrects_its_day_and_a_repeat_does_not(spark, deliver, target):
     first = revision(1, 1, hour=23)
     deliver(revisions.start_daily_counts, revisions=[first, revision(2, 1, hour=2000)])
     deliver(revisions.start_daily_counts, revisions=[first, deletion(3, 1, hour=1, delay=5000)])
-    days = Warehouse(spark, target, [revisions.DAILY]).read("daily_revisions")
+    days = revisions.read_daily_counts(spark, target)
     assert_same_rows(days.where("change_day = '2024-01-01'").drop("change_day"), [("dinos", 1, 1, 1)])
 
 
@@ -92,6 +92,7 @@ def test_older_revisions_neither_overwrite_nor_revive_and_keys_stay(spark, deliv
 
     star = revisions.read_streamed_star(spark, target)
     assert_same_rows(star[FACT.name].select("occurrence_no", "taxon_key"), [(1, 1), (4, 2)])
+    assert_same_rows(stored_star(spark, target)[FACT.name], star[FACT.name])
     assert taxa < set(star["dim_taxon"].collect())
     assert_same_rows(star["quarantine"].select("revision_no", "reason"), [(6, "null_accepted_name")])
 

@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from bonebed.fossils.inputs import read_clean_files
 from bonebed.fossils.star import STAR
 from bonebed.operators.profiling import row_counts
 from bonebed.plans import charts, cleaning, coexistence, dashboard, loading
@@ -58,15 +59,17 @@ def test_keys_follow_first_appearance(warehouse):
 
 
 def test_star_gives_back_the_clean_rows_with_each_sites_first_formation(spark, data, warehouse):
-    view, clean = dashboard.star_view(spark, warehouse.root), cleaning.read_clean_files(spark, f"{data}/out/clean")
+    view, clean = dashboard.star_view(spark, warehouse.root), read_clean_files(spark, f"{data}/out/clean")
     assert_same_rows(view.drop("formation"), clean.drop("formation"))
     assert {row.formation for row in view.where("collection_no = 10").collect()} == {"F2"}
 
 
-def test_charts(spark, data):
+@pytest.mark.parametrize("stage", ["", "/out/clean", "/out/warehouse"])
+def test_charts_are_the_same_from_every_stage(spark, data, warehouse, stage):
     def in_order(report):
         return [row[-1] for row in report.orderBy("dataset_type", "period_no").collect()]
 
+    data += stage
     assert in_order(charts.period_counts(spark, data)) == [1, 1, 3, 2, 0, 1]
     assert in_order(charts.genus_richness(spark, data)) == [1, 0, 1, 2, 0, 1]
     timeline = [("Dinosauria", 66, 2), ("Dinosauria", 141, 1), ("Plantae", 66, 1), ("Plantae", 196, 1)]
