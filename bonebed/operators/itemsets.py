@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bonebed.operators.joins import join_in_blocks, lookup
+from bonebed.operators.joins import join_in_blocks, lookup, reusable_lookup
 from bonebed.sources.scratch import materialize
 
 _MASK_BITS = 63
@@ -85,7 +85,7 @@ def _encode(memberships: DataFrame, min_support: int, cost: Column) -> _Encoded:
     members = memberships.groupBy("member", "side").agg(F.count("*").alias("support"), F.bit_or(bit).alias("mask"))
     frequent = members.where(F.col("support") >= min_support)
     members = materialize(frequent.withColumn("id", F.monotonically_increasing_id()))
-    rows = lookup(memberships.where(~is_largest), members, ["member", "side"], "inner")
+    rows = reusable_lookup(memberships.where(~is_largest), members, ["member", "side"], "inner")
     return _Encoded(members, rows.select("group", "id", "mask", "side"))
 
 

@@ -46,6 +46,12 @@ def lookup(
     return _join(rows, table, [*on, "_salt"], how, null_safe).drop("_salt")
 
 
+def reusable_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``lookup`` whose result will be read several times. It is stored, unless repeating it takes no shuffle."""
+    joined = lookup(rows, table, on, how)
+    return joined if fits_broadcast(table) else materialize(joined)
+
+
 def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Ahead of a join of few ``rows`` with a large ``table``, drop the table rows that cannot match.
 

@@ -17,7 +17,7 @@ from bonebed.functions.numbers import percent
 from bonebed.learning.set_clusters import cluster_sets
 from bonebed.operators.cleaning import stack
 from bonebed.operators.itemsets import frequent_pairs_and_trios, pairs_across_sides
-from bonebed.operators.joins import lookup
+from bonebed.operators.joins import lookup, reusable_lookup
 from bonebed.operators.ordering import top_rows
 from bonebed.operators.similarity import similar_groups
 from bonebed.session import side_by_side
@@ -93,7 +93,7 @@ def biotic_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
         return period, cluster_sets(of_period, "formation", "genus", MOST_PROVINCES)
 
     members = materialize(stack(dict(side_by_side(spark, cluster, PERIODS)), "period_group"))
-    placed = lookup(genera, members, formation)
+    placed = reusable_lookup(genera, members, formation)
     spread = materialize(placed.groupBy(*_PROVINCE, "genus").agg(F.count("*").alias("formations")))
 
     shared_pct = percent(F.count_if(F.col("formations") > 1), F.count("*"))

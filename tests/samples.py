@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -11,7 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from bonebed.fossils.columns import KEPT, KEPT_TYPES, with_csv_names
+from bonebed.fossils.columns import KEPT, KEPT_TYPES, RANKS, with_csv_names
 from bonebed.fossils.inputs import INPUT_TYPES
 
 HEADER = list(with_csv_names(KEPT_TYPES))
@@ -90,9 +91,10 @@ def write_data_folder(folder: Path, on_top_of: str | None = None, **tables: list
 
 def odd_tables() -> dict[str, list[dict]]:
     """Rows at every boundary that the jobs have: nulls, repeats, limits, ties, poles, rings and broken CSV."""
+    in_both = [find(900), find(901, accepted_name=None)]
     return {
-        "dinos": [*_odd_finds(count(1)), find(-(2**63)), find(900), find(901, accepted_name=None)],
-        "plants": [*_odd_finds(count(1001)), find(2**63 - 1), find(900), find(901)],
+        "dinos": [*_odd_finds(count(1)), *_colliding_finds(seed=1), find(-(2**63)), *in_both],
+        "plants": [*_odd_finds(count(1001)), *_colliding_finds(seed=2), find(2**63 - 1), find(900), find(901)],
         "export_records": _odd_exports(),
         "revisions": _odd_revisions(),
         "label_aliases": [
@@ -141,6 +143,24 @@ def _odd_finds(numbers) -> list[dict]:
     return [*[find(next(numbers), **change) for change in changes], copied, copied, copied, *rivals]
 
 
+def _colliding_finds(seed: int) -> list[dict]:
+    """Random records from so few values that ties, conflicts and repeated ids are everywhere."""
+    chance = random.Random(seed)
+    values = {
+        "collection_no": range(-3, 15),
+        "lat": [0.0, -0.0, 0.01, 0.02, 0.08, 0.85, 89.99],
+        "lng": [0.0, 0.015, -0.05, 180.0, -180.0, 179.99],
+        "cc": ["US", "us", "NA", "Unknown", "A/B", "A"],
+        "state": ["B/C", "C"],
+        **dict.fromkeys(["max_ma", "min_ma"], [66.0, 71.0, 76.0, 145.0, 201.3, 251.0, 10.0]),
+        **dict.fromkeys(["accepted_name", "formation", *RANKS], ["A", "a", "B", "É", "𠁌", "～", "Unknown"]),
+    }
+    return [
+        find(chance.randrange(2000, 2600), **{name: chance.choice([*some, None]) for name, some in values.items()})
+        for _ in range(250)
+    ]
+
+
 def _odd_exports() -> list[dict]:
     numbers = ["1e2", "+7", " 7", "7\n", "7.", ".5", "1d", "1e999", "Infinity", "0x10", "٣", str(2**63), "n/a"]
     finds = [find(no, state=text) for no, text in enumerate([*AWKWARD_TEXT, 'long, "quoted" ' * 2000])]
