@@ -1,11 +1,12 @@
 """Finding the members that recur together in groups, with exact counts.
 
-Pairing up all members of every group would be quadratic in its size. Three things prevent that:
+Pairing up all members of every group would be quadratic in its size. Four things prevent that:
 
 * Only frequent members are paired, and only frequent pairs are extended (Agrawal and Srikant 1994).
 * A set found in ``min_support`` groups is also found outside any ``min_support - 1`` of them. So that many
   of the largest groups are never paired up. Each member carries one bit per such group instead, and their
   share of a set's count is the number of bits that all its members have.
+* Groups with the same members are paired up once, with a weight. They are recognised by 128 bits of hashes.
 * What is still large is joined in blocks, across tasks.
 """
 
@@ -17,7 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bonebed.operators.joins import join_in_blocks, lookup, reusable_lookup
+from bonebed.operators.joins import join_in_blocks, lookup
+from bonebed.session import side_by_side
 from bonebed.sources.scratch import materialize
 
 _MASK_BITS = 63
@@ -25,7 +27,7 @@ _MASK_BITS = 63
 
 @dataclass(frozen=True)
 class _Encoded:
-    """The frequent members (id, member, support), and their rows (group, id, mask, side) outside the largest groups."""
+    """The frequent members (id, member, support), and their rows (group, weight, id, mask, side) to be paired."""
 
     members: DataFrame
     rows: DataFrame
@@ -47,9 +49,9 @@ def pairs_across_sides(memberships: DataFrame, min_support: int) -> DataFrame:
     """
     cost = F.count_if("side") * F.count_if(~F.col("side"))
     encoded = _encode(memberships, min_support, cost)
-    one = encoded.rows.where("side").selectExpr("group", "id AS a", "mask AS a_mask")
+    one = encoded.rows.where("side").selectExpr("group", "weight", "id AS a", "mask AS a_mask")
     other = encoded.rows.where("NOT side").selectExpr("group", "id AS b", "mask AS b_mask")
-    together = join_in_blocks(one, other, ["group"]).selectExpr("a", "b", "a_mask & b_mask AS mask")
+    together = join_in_blocks(one, other, ["group"]).withColumn("mask", F.expr("a_mask & b_mask"))
     return encoded.decode(_frequent(together, ["a", "b"], min_support), ["a", "b"])
 
 
@@ -59,36 +61,38 @@ def frequent_pairs_and_trios(memberships: DataFrame, min_support: int) -> DataFr
     ``memberships`` is a stored table of different rows (group, member). Returns the set's support, and the
     member and support of its slots a, b and c, in no particular order. Slot c is null for a pair.
     """
-    encoded = _encode(memberships.withColumn("side", F.lit(True)), min_support, F.count("*"))
-    one = encoded.rows.selectExpr("group", "id AS a", "mask AS a_mask")
+    encoded = _encode(memberships.withColumn("side", F.lit(True)), min_support, F.count("*") - 1)
+    one = encoded.rows.selectExpr("group", "weight", "id AS a", "mask AS a_mask")
     other = encoded.rows.selectExpr("group", "id AS b", "mask AS b_mask")
     in_twos = join_in_blocks(one, other, ["group"], F.expr("a < b"))
-    in_twos = in_twos.selectExpr("group", "a", "b", "a_mask & b_mask AS mask")
+    in_twos = in_twos.selectExpr("group", "weight", "a", "b", "a_mask & b_mask AS mask")
     pairs = materialize(_frequent(in_twos, ["a", "b"], min_support))
 
     stems = materialize(lookup(in_twos, pairs, ["a", "b"], "semi"))
     branches = stems.selectExpr("group", "a", "b AS c", "mask AS c_mask")
     in_threes = join_in_blocks(stems, branches, ["group", "a"], F.expr("b < c"))
-    trios = _frequent(in_threes.selectExpr("a", "b", "c", "mask & c_mask AS mask"), ["a", "b", "c"], min_support)
+    trios = _frequent(in_threes.withColumn("mask", F.expr("mask & c_mask")), ["a", "b", "c"], min_support)
     return encoded.decode(pairs.unionByName(trios, allowMissingColumns=True), ["a", "b", "c"])
 
 
 def _encode(memberships: DataFrame, min_support: int, cost: Column) -> _Encoded:
-    """Drop rare members, number the others, and fold the groups of the highest ``cost`` into bit masks."""
-    costs = memberships.groupBy("group").agg(cost.alias("cost"))
-    largest = [row.group for row in costs.orderBy(F.desc("cost"), "group").take(min(min_support - 1, _MASK_BITS))]
-    is_largest = F.col("group").isin(largest)
-    bit = F.lit(0).cast("bigint")
-    for index, group in enumerate(largest):
-        bit = F.when(F.col("group") == group, 1 << index).otherwise(bit)
+    """Number the frequent members, and choose the groups to pair up. ``cost`` is zero for one without pairs."""
+    content = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "member", "side")) for seed in (1, 2)])
+    groups = memberships.groupBy("group").agg(cost.alias("cost"), content.alias("content"))
+    groups = materialize(groups.where("cost > 0"))
 
+    largest = [row.group for row in groups.orderBy(F.desc("cost"), "group").take(min(min_support - 1, _MASK_BITS))]
+    bit = F.coalesce(*[F.when(F.col("group") == group, 1 << index) for index, group in enumerate(largest)], F.lit(0))
     members = memberships.groupBy("member", "side").agg(F.count("*").alias("support"), F.bit_or(bit).alias("mask"))
-    frequent = members.where(F.col("support") >= min_support)
-    members = materialize(frequent.withColumn("id", F.monotonically_increasing_id()))
-    rows = reusable_lookup(memberships.where(~is_largest), members, ["member", "side"], "inner")
-    return _Encoded(members, rows.select("group", "id", "mask", "side"))
+    members = members.where(F.col("support") >= min_support).withColumn("id", F.monotonically_increasing_id())
+
+    copies = groups.where(~F.col("group").isin(largest)).groupBy("content")
+    paired = copies.agg(F.min("group").alias("group"), F.count("*").alias("weight")).drop("content")
+    members, paired = side_by_side(memberships.sparkSession, materialize, [members, paired])
+    rows = lookup(lookup(memberships, members, ["member", "side"], "inner"), paired, ["group"], "inner")
+    return _Encoded(members, materialize(rows.select("group", "weight", "id", "mask", "side")))
 
 
 def _frequent(sightings: DataFrame, slots: Sequence[str], min_support: int) -> DataFrame:
-    counts = sightings.groupBy(*slots).agg((F.count("*") + F.bit_count(F.max("mask"))).alias("support"))
+    counts = sightings.groupBy(*slots).agg((F.sum("weight") + F.bit_count(F.max("mask"))).alias("support"))
     return counts.where(F.col("support") >= min_support)

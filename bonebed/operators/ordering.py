@@ -27,7 +27,8 @@ def top_rows(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
-    Spark cuts every input partition down to its own first ``k`` per group before it shuffles.
+    Spark cuts every input partition down to its own first ``k`` per group before it shuffles. Without groups,
+    the window sees only the ``k`` rows that are left.
     """
     if not by:
         df = df.orderBy(*order_by).limit(k)

@@ -182,5 +182,6 @@ class Load:
         rows = rows.selectExpr(*casts(table.types))
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        rows.write.parquet(self.warehouse.path_of(folder), partitionBy=list(table.partition_by))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self.warehouse.path_of(folder), partitionBy=list(table.partition_by))
         return folder

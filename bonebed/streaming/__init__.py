@@ -6,7 +6,7 @@ unless it is given another trigger, and goes on from there when it is started ag
 return its tables as of the last batch.
 
 No watermark is set, because a record counts however late it comes. State therefore grows with the number of
-keys; on a cluster, keep it in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+keys, and should be kept in RocksDB, as it is in a session from ``build_session``.
 
 Each ``stream_*`` function replays a data folder through such a job and returns the final table.
 """

@@ -20,13 +20,14 @@ from bonebed.sources.scratch import output_folder
 
 Job = Callable[[SparkSession, str, str], StreamingQuery]
 
-FILES_PER_BATCH = 10_000
 DELIVERIES = 3
 
+# By default Spark would ignore a file that is dated more than a week before the newest one.
+_SOURCE_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": 10_000, "recursiveFileLookup": True}
+
 
 def _stream(spark: SparkSession, folder: str, types: dict[str, str]) -> DataFrame:
-    reader = spark.readStream.schema(ddl(types)).options(maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True)
-    return reader.parquet(folder)
+    return spark.readStream.schema(ddl(types)).options(**_SOURCE_OPTIONS).parquet(folder)
 
 
 def clean_stream(spark: SparkSession, inbox: str) -> DataFrame:

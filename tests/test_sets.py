@@ -42,6 +42,12 @@ def test_a_giant_group_is_counted_without_being_paired_up(spark):
     assert_same_rows(pairs.groupBy(pairs.b_member - pairs.a_member, "support").count(), [(1, 2, 100_000)])
 
 
+def test_copies_of_a_large_group_are_paired_up_once(spark):
+    copies = spark.range(1000 * 2000).selectExpr("id DIV 2000 AS group", "id % 2000 AS member", "id % 2 = 0 AS side")
+    pairs = pairs_across_sides(materialize(copies), min_support=2)
+    assert_same_rows(pairs.groupBy("support").count(), [(1000, 1000 * 1000)])
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
 def test_similar_sets(memberships, sets, threshold):
     large = [(group, members) for group, members in enumerate(sets) if len(members) >= 3]

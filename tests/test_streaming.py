@@ -1,5 +1,6 @@
 """The streaming jobs under late, repeated and replayed input."""
 
+import os
 import uuid
 
 import pyarrow.parquet as pq
@@ -24,11 +25,14 @@ def target(tmp_path):
 def deliver(spark, tmp_path, target):
     """Put rows into the inbox, and let a job catch up."""
 
-    def run(job, **tables):
+    def run(job, file_time=None, **tables):
         for name in ("dinos", "plants", "revisions"):
             (tmp_path / "inbox" / name).mkdir(parents=True, exist_ok=True)
         for name, rows in tables.items():
-            pq.write_table(arrow_table(name, rows), tmp_path / "inbox" / name / f"{uuid.uuid4()}.parquet")
+            path = tmp_path / "inbox" / name / f"{uuid.uuid4()}.parquet"
+            pq.write_table(arrow_table(name, rows), path)
+            if file_time:
+                os.utime(path, (file_time, file_time))
         job(spark, f"{tmp_path}/inbox", target).awaitTermination()
 
     return run
@@ -78,7 +82,7 @@ def test_a_site_is_announced_once_when_the_second_group_arrives(spark, deliver,
 def test_a_late_revision_corrects_its_day_and_a_repeat_does_not(spark, deliver, target):
     first = revision(1, 1, hour=23)
     deliver(revisions.start_daily_counts, revisions=[first, revision(2, 1, hour=2000)])
-    deliver(revisions.start_daily_counts, revisions=[first, deletion(3, 1, hour=1, delay=5000)])
+    deliver(revisions.start_daily_counts, revisions=[first, deletion(3, 1, hour=1, delay=5000)], file_time=10**9)
     days = revisions.read_daily_counts(spark, target)
     assert_same_rows(days.where("change_day = '2024-01-01'").drop("change_day"), [("dinos", 1, 1, 1)])
 
