@@ -75,7 +75,7 @@ def _database_setup(options: argparse.Namespace) -> None:
 def _database_load(options: argparse.Namespace) -> None:
     """Load clean files into a database's empty star tables."""
     database = Database(_session(options), options.url, connections=options.connections)
-    run_database_load(read_clean_files(database.spark, options.clean), database, options.quarantine)
+    run_database_load(read_clean_files(database.spark, options.clean), database, options.target)
 
 
 def _database_ddl(options: argparse.Namespace) -> None:
@@ -135,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or the like")
     command("database-setup", _database_setup, session, database)
     database_load = command("database-load", _database_load, session, database, clean)
-    database_load.add_argument("--quarantine", required=True, help="the folder for rejected rows")
+    database_load.add_argument("--target", required=True, help="the folder for rejected rows and the report")
     database_load.add_argument("--connections", type=int, default=8, help="the most connections per table")
     command("database-ddl", _database_ddl)
     return parser

@@ -52,11 +52,10 @@ def drill_down(df: DataFrame, by: Sequence[str], levels: Sequence[str], distinct
     Each node has its depth, its rows, the number of different values of ``distinct``, and parent_pct, its
     share of its parent's rows.
     """
-    leaves = df.groupBy(*by, *levels, distinct).agg(F.count("*").alias("rows"))
     paths = [[*by, *levels[:depth]] for depth in range(len(levels) + 1)]
-    nodes = leaves.groupingSets(paths, *by, *levels).agg(
+    nodes = df.groupingSets(paths, *by, *levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.sum("rows").alias("rows"),
+        F.count("*").alias("rows"),
         F.count_distinct(distinct).alias("distinct_values"),
     )
     nodes = materialize(nodes)

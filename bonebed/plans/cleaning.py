@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +28,9 @@ from bonebed.operators.sizes import spread_if_small
 from bonebed.schema import casts
 from bonebed.session import side_by_side
 from bonebed.sources.csv_files import write_csv
+from bonebed.sources.outputs import report_figures
 from bonebed.sources.scratch import output_folder
 
-log = logging.getLogger(__name__)
-
 NORMALIZED = ["cc", *RANKS]
 
 
@@ -64,9 +62,9 @@ def run_cleaning(raw: Mapping[str, DataFrame], clean_dir: str) -> dict[str, Clea
         nulls = {name: counts["rows"] - counts[name] for name in CLEAN if counts[name] < counts["rows"]}
         return CleaningReport(before.get["rows"], counts["rows"], nulls)
 
-    reports = dict(zip(raw, side_by_side(next(iter(raw.values())).sparkSession, write, raw)))
-    for label, report in reports.items():
-        log.info("cleaned %s into %s: %s", label, paths[label], report)
+    spark = next(iter(raw.values())).sparkSession
+    reports = dict(zip(raw, side_by_side(spark, write, raw)))
+    report_figures(spark, clean_dir, "row counts", {label: asdict(report) for label, report in reports.items()})
     return reports
 
 

@@ -28,7 +28,7 @@ def country_comparison(star: Tables) -> DataFrame:
 
 
 def csv_to_dashboard(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Ingest, clean, load and compare, in that order. Each stage logs its row counts, and a rerun replaces them all.
+    """Ingest, clean, load and compare, in that order. Stages report their row counts, and a rerun replaces all output.
 
     ``target`` gets the folders raw, clean, warehouse and country_comparison. The first and third hold the
     quarantines of unreadable records and of unloadable rows.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +18,9 @@ from bonebed.operators.constraints import split_by_reason
 from bonebed.operators.profiling import row_counts
 from bonebed.operators.sizes import sized
 from bonebed.session import side_by_side
-from bonebed.sources.outputs import write_table
+from bonebed.sources.outputs import report_figures, write_table
 from bonebed.sources.scratch import materialize, output_folder, temporary_tables
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Ingestion:
@@ -49,7 +46,7 @@ def run_ingestion(csv_records: DataFrame, target: str) -> Ingestion:
             read.sparkSession, lambda name: write_table(tables[name], f"{target}/{name}.parquet"), tables
         )
     result = Ingestion(dict(zip(DATASETS, raw)), quarantine, row_counts(dict(zip(tables, [*raw, quarantine]))))
-    log.info("ingested into %s: %s", target, result.counts)
+    report_figures(read.sparkSession, target, "row counts", result.counts)
     return result
 
 

@@ -6,12 +6,17 @@ WITH new_rows AS (
     SELECT *,
         (
             SELECT min(taxon_key) FROM stored_taxon
-            WHERE (accepted_name, accepted_rank, phylum, class, taxon_order, family, genus, dataset_type) IS NOT DISTINCT FROM taxon
+            WHERE (accepted_name, accepted_rank, phylum, class, taxon_order, family, genus, dataset_type)
+                IS NOT DISTINCT FROM taxon
         ) AS old_taxon,
-        (SELECT min(location_key) FROM stored_location WHERE (lat, lng, cc, state, has_valid_coords) IS NOT DISTINCT FROM place)
-            AS old_place,
-        (SELECT min(time_key) FROM stored_time WHERE (early_interval, late_interval, period_group) IS NOT DISTINCT FROM age)
-            AS old_age,
+        (
+            SELECT min(location_key) FROM stored_location
+            WHERE (lat, lng, cc, state, has_valid_coords) IS NOT DISTINCT FROM place
+        ) AS old_place,
+        (
+            SELECT min(time_key) FROM stored_time
+            WHERE (early_interval, late_interval, period_group) IS NOT DISTINCT FROM age
+        ) AS old_age,
         min(row_no) OVER (PARTITION BY taxon) AS taxon_first,
         min(row_no) OVER (PARTITION BY place) AS place_first,
         min(row_no) OVER (PARTITION BY age) AS age_first

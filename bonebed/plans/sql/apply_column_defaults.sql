@@ -1,5 +1,6 @@
 WITH names AS (
-    SELECT ['late_interval', 'state', 'formation', 'geological_group', 'phylum', 'class', 'order', 'family', 'genus'] AS wanted
+    SELECT ['late_interval', 'state', 'formation', 'geological_group', 'phylum', 'class', 'order', 'family', 'genus']
+        AS wanted
 ), filled AS (
     SELECT file_no, record_no,
         [CASE WHEN map_contains(cells, c) THEN cells[c] ELSE 'Unknown' END FOR c IN wanted] AS v,

@@ -2,7 +2,8 @@ WITH located AS (
     SELECT DISTINCT lat, lng, cc FROM raw_rows WHERE lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180
 ), distances AS (
     SELECT a.lat, a.lng, b.cc AS proposed_cc, round(2 * 6371000 * asin(least(1, sqrt(
-        sin(radians(a.lat - b.lat) / 2) ^ 2 + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(a.lng - b.lng) / 2) ^ 2
+        sin(radians(a.lat - b.lat) / 2) ^ 2
+        + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(a.lng - b.lng) / 2) ^ 2
     ))))::BIGINT AS distance_m
     FROM located a, located b WHERE a.cc IS NULL AND b.cc IS NOT NULL
 ), best AS (

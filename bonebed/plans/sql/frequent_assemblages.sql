@@ -4,7 +4,8 @@ twos AS (
     SELECT collection_no, a.label AS genus_a, b.label AS genus_b, '' AS genus_c, a.share * b.share AS chance
     FROM shares a JOIN shares b USING (collection_no) WHERE a.label < b.label
 ), threes AS (
-    SELECT collection_no, genus_a, genus_b, label, chance * share FROM twos JOIN shares USING (collection_no) WHERE genus_b < label
+    SELECT collection_no, genus_a, genus_b, label, chance * share
+    FROM twos JOIN shares USING (collection_no) WHERE genus_b < label
 )
 SELECT genus_a, genus_b, genus_c, count(*) AS collections, count(*) / n / chance AS lift
 FROM (SELECT * FROM twos UNION ALL SELECT * FROM threes), sites

@@ -7,7 +7,8 @@ SELECT dataset_type, occurrence_no,
     ) AS taxon_key,
     (
         SELECT min(location_key) FROM stored_location d
-        WHERE (d.lat, d.lng, d.cc, d.state, d.has_valid_coords) IS NOT DISTINCT FROM (c.lat, c.lng, c.cc, c.state, c.has_valid_coords)
+        WHERE (d.lat, d.lng, d.cc, d.state, d.has_valid_coords)
+            IS NOT DISTINCT FROM (c.lat, c.lng, c.cc, c.state, c.has_valid_coords)
     ) AS location_key,
     (
         SELECT min(time_key) FROM stored_time d

@@ -5,4 +5,5 @@ leaders AS (
 )
 SELECT period_group, phylum, phylum_rank,
     CASE WHEN sum(count(cc)) OVER (PARTITION BY period_group) > 0 THEN count(cc) END AS occurrences
-FROM leaders CROSS JOIN all_periods LEFT JOIN flora USING (period_group, phylum) GROUP BY period_group, phylum, phylum_rank
+FROM leaders CROSS JOIN all_periods LEFT JOIN flora USING (period_group, phylum)
+GROUP BY period_group, phylum, phylum_rank

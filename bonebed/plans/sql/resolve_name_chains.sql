@@ -13,5 +13,6 @@ WITH RECURSIVE links AS (
     SELECT *, list_contains(passed, reached) AS circular FROM walks
     QUALIFY len(passed) = max(len(passed)) OVER (PARTITION BY dataset_type, identified_name)
 )
-SELECT dataset_type, identified_name, if(circular, NULL, reached) AS final_name, if(circular, NULL, len(passed)) AS hops, circular
+SELECT dataset_type, identified_name, if(circular, NULL, reached) AS final_name,
+    if(circular, NULL, len(passed)) AS hops, circular
 FROM longest

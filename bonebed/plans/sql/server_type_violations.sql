@@ -3,7 +3,9 @@ WITH counts AS (
         count_if(length(accepted_rank) > 50) AS accepted_rank,
         count_if(length(cc) > 10) AS cc,
         count_if(length(COLUMNS(['state', 'formation', 'geological_group'])) > 150),
-        count_if(length(COLUMNS(['early_interval', 'late_interval', 'phylum', 'class', 'taxon_order', 'family', 'genus'])) > 100),
+        count_if(length(COLUMNS(
+            ['early_interval', 'late_interval', 'phylum', 'class', 'taxon_order', 'family', 'genus']
+        )) > 100),
         count_if(abs(COLUMNS(['lat', 'lng'])) >= 999.9999995),
         count_if(abs(COLUMNS(['max_ma', 'min_ma', 'mid_ma'])) >= 99999.995),
         count_if(COLUMNS(['occurrence_no', 'collection_no']) NOT BETWEEN -2147483648 AND 2147483647)

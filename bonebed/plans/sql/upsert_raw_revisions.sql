@@ -4,8 +4,9 @@ WITH latest AS (
 ), downloaded AS (
     SELECT 'dinos' AS dataset, * FROM dinos UNION ALL SELECT 'plants', * FROM plants
 )
-SELECT dataset, occurrence_no, collection_no, accepted_name, accepted_rank, early_interval, late_interval, max_ma, min_ma,
-    lat, lng, cc, state, formation, geological_group, phylum, class, taxon_order, family, genus, revision_no
+SELECT dataset, occurrence_no, collection_no, accepted_name, accepted_rank, early_interval, late_interval,
+    max_ma, min_ma, lat, lng, cc, state, formation, geological_group, phylum, class, taxon_order, family, genus,
+    revision_no
 FROM (
     SELECT * FROM downloaded ANTI JOIN latest USING (dataset, occurrence_no)
     UNION ALL BY NAME

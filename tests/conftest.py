@@ -8,9 +8,6 @@ import pytest
 from bonebed.session import build_session
 from tests import samples
 
-# These make small data take the paths of large data: nothing is broadcast, and partitions are not merged.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -44,7 +41,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    for setting in AS_IF_LARGE.items():
+    for setting in samples.AS_IF_LARGE.items():
         configure(*setting)
 
 

@@ -18,6 +18,9 @@ from bonebed.fossils.inputs import INPUT_TYPES
 HEADER = list(with_csv_names(KEPT_TYPES))
 AWKWARD_TEXT = ["a,b", ' say "hi" ', "two\nlines", "dos\r\nline", "back\\", '\\"', "NA", " ", "#1", "é", "é", "𠁌"]
 
+# These settings make small tables take the paths of large ones: nothing is broadcast, and no partitions are merged.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),

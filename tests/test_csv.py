@@ -1,6 +1,7 @@
 """CSV in and out. All file contents are made up, some broken on purpose."""
 
 import csv
+import json
 
 import pytest
 from pyspark.errors import PySparkException
@@ -93,3 +94,12 @@ def test_the_whole_process_runs_from_files_and_can_be_rerun(spark, tmp_path):
         (tmp_path / "exports" / name / "monday.csv").write_text("\n".join(lines))
     for _ in range(2):
         assert_same_rows(csv_to_dashboard(spark, str(tmp_path), f"{tmp_path}/out"), [("US", "Cretaceous", 1, 2, 2, 2)])
+
+    def reported(stage: str) -> dict:
+        first, second = (json.loads(path.read_text()) for path in tmp_path.glob(f"out/{stage}/_reports/*.json"))
+        assert first == second
+        return first
+
+    assert reported("raw") == {"dinos": 4, "plants": 2, "quarantine": 0}
+    assert reported("clean")["Dinosauria"] == {"raw_rows": 4, "clean_rows": 3, "remaining_nulls": {"occurrence_no": 1}}
+    assert [reported("warehouse")[name] for name in ("fact_occurrence", "quarantine")] == [3, 1]
