@@ -1,4 +1,4 @@
-"""Graph jobs that need a number of passes logarithmic in the longest path. Each pass is stored."""
+"""Graph jobs that need a number of passes logarithmic in the longest path. Each pass is stored until the next."""
 
 from __future__ import annotations
 
@@ -8,32 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bonebed.operators.joins import lookup
-from bonebed.operators.sizes import sized
-from bonebed.sources.scratch import materialize
+from bonebed.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Label each node of the edges (src, dst) with its component. Every group ``by`` is a graph of its own.
 
-    A label is some node of the component. This is randomised contraction (Bögeholz, Brand and Todor 2020):
-    every node merges into whichever of its neighbours and itself draws the lowest lot. Each pass shrinks any
-    graph, long chains included, by a constant factor on average, and never adds an edge.
+    The label is the component's lowest node. Passes alternate between large and small stars (Kiveris and others
+    2014): each node hands first its higher neighbours, then its lower ones, to the lowest node it knows. No pass
+    adds an edge, and a graph that is nearly made of stars needs only one or two.
     """
-    merges = []
     edges = _simplified(edges, by)
-    while not edges.isEmpty():
-        ends = F.explode(F.array("src", "dst"))
-        options = edges.withColumn("node", ends).withColumn("option", ends)
-        lot = F.xxhash64(F.lit(len(merges)), "option")
-        merges.append(materialize(options.groupBy(*by, "node").agg(F.min_by("option", lot).alias("component"))))
-        edges = _simplified(_relabelled(edges, ["src", "dst"], merges[-1], by), by)
-
-    if not merges:
-        return edges.select(*by, F.col("src").alias("node"), F.col("dst").alias("component"))
-    labels = merges.pop()
-    while merges:
-        labels = sized(_relabelled(merges.pop(), ["component"], labels, by))
-    return labels
+    while not _are_stars(edges, by):
+        large = _simplified(_with_lowest(edges, "src", by).withColumn("src", F.coalesce("lowest", "src")), by)
+        release(edges)
+        handed = {"src": F.col("lowest"), "dst": F.expr("if(src = lowest, dst, src)")}
+        edges = _simplified(_with_lowest(large, "dst", by).withColumns(handed), by)
+        release(large)
+    centres = edges.select(*by, F.col("src").alias("node"), F.col("src").alias("component")).distinct()
+    return centres.union(edges.select(*by, "dst", "src"))
 
 
 def follow_chains(links: DataFrame, name: str, successor: str, by: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +46,9 @@ def follow_chains(links: DataFrame, name: str, successor: str, by: Sequence[str]
             (F.col("hops") + F.zeroifnull("next.hops")).alias("hops"),
             F.coalesce("next.ended", F.lit(True)).alias("ended"),
         )
-        chains, before = materialize(chains.where("ended").unionByName(advanced).hint("rebalance")), unfinished
+        longer = materialize(chains.where("ended").unionByName(advanced).hint("rebalance"))
+        release(chains)
+        chains, before = longer, unfinished
     results = {column: F.when(F.col("ended"), F.col(column)) for column in ("final", "hops")}
     return chains.withColumns({**results, "circular": ~F.col("ended")}).drop("ended")
 
@@ -64,11 +59,14 @@ def _simplified(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     return materialize(edges.where("src <> dst").select(*by, *ends).distinct())
 
 
-def _relabelled(df: DataFrame, columns: Sequence[str], labels: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Replace the nodes in the columns by their components, where ``labels`` gives one."""
-    result = df
-    for name in columns:
-        table = labels.select(*by, F.col("node").alias(name), F.col("component").alias("_label"))
-        result = lookup(result, table, [*by, name], keys_like=df)
-        result = result.withColumn(name, F.coalesce("_label", name)).drop("_label")
-    return result
+def _with_lowest(edges: DataFrame, end: str, by: Sequence[str]) -> DataFrame:
+    """Add the lowest of the lower neighbours of each edge's ``end``, or null if it has none."""
+    lowest = edges.groupBy(*by, F.col("dst").alias(end)).agg(F.min("src").alias("lowest"))
+    return lookup(edges, lowest, [*by, end], row_id=["src", "dst"])
+
+
+def _are_stars(edges: DataFrame, by: Sequence[str]) -> bool:
+    """Tell whether every node that has a lower neighbour has no other."""
+    ends = edges.select(*by, F.posexplode(F.array("src", "dst")).alias("is_higher", "node"))
+    degrees = ends.groupBy(*by, "node").agg(F.count("*").alias("degree"), F.max("is_higher").alias("is_higher"))
+    return degrees.where("degree > 1 AND is_higher = 1").isEmpty()

@@ -27,6 +27,7 @@ def lookup(
     how: str = "left",
     null_safe: bool = False,
     keys_like: DataFrame | None = None,
+    row_id: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key. ``how`` is left, inner, semi or anti.
 
@@ -34,14 +35,19 @@ def lookup(
     hot key are dealt out over all tasks, each of which gets a copy of that key's table rows. Finding the hot
     keys reads the key columns once more, from ``keys_like`` if that is cheaper than computing ``rows``.
 
+    Rows are dealt by ``row_id``, columns that tell most of them apart. Filters and projections of the result then
+    still reach the scan. Without it they are dealt by their values and their partition, which spreads copies of
+    one row too, but lets nothing pass. Either way a task that is run again deals its rows as before.
+
     With ``null_safe``, a null key matches a null key.
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), on, how, null_safe)
     is_hot = _hot_key_test(rows if keys_like is None else keys_like, on)
     salts = shuffle_width(rows.sparkSession)
-    # The partition number tells identical rows apart, and stays the same when a task is run again.
-    rows = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    flat_columns = [quoted(name) for name, kind in rows.dtypes if "<" not in kind]
+    lot = F.xxhash64(*(row_id or [F.spark_partition_id(), *flat_columns]))
+    rows = rows.withColumn("_salt", F.when(is_hot, F.pmod(lot, salts).cast("int")).otherwise(0))
     table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return _join(rows, table, [*on, "_salt"], how, null_safe).drop("_salt")
 

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from bonebed.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[files.TemporaryFolder] | None] = ContextVar("temporary_tables", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +48,16 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     if (scope := _scope.get()) is not None:
         scope.append(folder)
     df.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(df.schema).parquet(f"{folder.path}/rows")
+    table = spark.read.schema(df.schema).parquet(f"{folder.path}/rows")
+    _folder_of[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again. Other frames are passed over."""
+    for table in tables:
+        if (folder := _folder_of.pop(table, None)) is not None:
+            folder.remove()
 
 
 @contextmanager

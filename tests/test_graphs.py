@@ -17,3 +17,10 @@ def test_long_chains_end_and_rings_do_not(spark):
     followed = follow_chains(spark.createDataFrame(chain + ring_with_tail, ["name", "next_name"]), "name", "next_name")
     ended = [(name, 100, 100 - name, False) for name, _ in chain]
     assert_same_rows(followed, ended + [(name, None, None, True) for name, _ in ring_with_tail])
+
+
+def test_only_the_last_pass_stays_on_disk(spark, configure, tmp_path):
+    configure("spark.checkpoint.dir", str(tmp_path))
+    labels = connected_components(spark.range(40).selectExpr("id * 7 % 41 AS src", "(id + 1) * 7 % 41 AS dst"))
+    assert {row.component for row in labels.collect()} == {0}
+    assert len(list(tmp_path.iterdir())) == 1

@@ -38,3 +38,10 @@ def test_blocks_give_each_pair_once_and_share_out_a_hot_key(spark, as_if_large):
     joined = join_in_blocks(left, right, ["k"], F.expr("a < b"), block_rows=10)
     assert_same_rows(joined, left.join(right, "k").where("a < b"))
     assert largest_task_share(joined) < 0.3
+
+
+@pytest.mark.parametrize("row_id", [(), ["id"]])
+def test_a_hot_key_is_spread_although_its_rows_start_in_one_partition(spark, as_if_large, row_id):
+    rows = spark.range(8000).selectExpr("id", "if(id % 2 = 0, 7, id) AS k").repartition(16, "k")
+    table = spark.range(8000).selectExpr("id AS k", "id AS v")
+    assert largest_task_share(lookup(rows, table, ["k"], "inner", row_id=row_id)) < 0.2
