@@ -38,8 +38,8 @@ _CLEANS = re.compile(r"^-- cleans: (\w+)$", re.MULTILINE)
 
 def definition_of(job: Callable, suffix: str = "") -> str | None:
     """The complete SQL statement for a job's result, or for the part that ``suffix`` names. None if there is none."""
-    source = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}{suffix}.sql"
-    if not source.is_file():
+    package = job.__module__.rpartition(".")[0]
+    if not package or not (source := files(package) / "sql" / f"{job.__name__}{suffix}.sql").is_file():
         return None
     query = source.read_text(encoding="utf-8")
     steps: list[str] = []
