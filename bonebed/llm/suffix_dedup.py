@@ -102,10 +102,11 @@ def _extend_to_windows(cores: DataFrame, block: int, core: int, window: int) ->
         "after": F.substring("bytes", F.col("position") + core + 1, window - core),
     }
     flanked = stored(cores.withColumns(sides).where("least_shift <= most_shift").drop("bytes", "anchor_at"))
-    forks = flanked.select("rank", "before", "after").distinct().groupBy("rank").agg((F.count("*") > 1).alias("forks"))
-    told = stored(lookup(flanked, forks, ["rank"], row_id=["segment"]))
+    contexts = flanked.groupBy("rank", "before", "after").count().groupBy("rank")
+    forks = contexts.agg(F.expr("count(*) > 1 AS forks"), F.expr("sum(count) AS copies")).where("copies > 1")
+    told = stored(lookup(flanked, forks.drop("copies"), ["rank"], "inner", row_id=["segment"]))
 
-    # If all occurrences of a core have the same sides, every window around it repeats.
+    # If a core has several occurrences with room for a window, all with the same sides, those windows all repeat.
     settled = told.where("NOT forks").withColumn("shift", F.explode(F.array("least_shift", "most_shift")))
     flanks = F.substring(F.concat("before", "after"), F.expr("most_shift - shift + 1"), window - core).alias("flanks")
     shifted = told.where("forks").withColumn("shift", F.explode(F.sequence("least_shift", "most_shift")))
