@@ -44,16 +44,20 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def names_aside(rows: DataFrame) -> dict[str, str]:
+    """The names that ``set_aside`` gives to the frame's columns, each with the one that it stands for."""
+    return {f"_own_{index}": name for index, name in enumerate(rows.columns)}
+
+
 def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
     """Add working columns, and give the frame's own columns names that nothing can clash with."""
-    own = [f"_own_{index}" for index in range(len(rows.columns))]
-    return rows.select("*", *[value.alias(name) for name, value in working.items()]).toDF(*own, *working)
+    return rows.select("*", *[value.alias(name) for name, value in working.items()]).toDF(*names_aside(rows), *working)
 
 
 def restore(worked: DataFrame, rows: DataFrame, *names: str, **computed: Column) -> DataFrame:
     """Undo ``set_aside``: the columns of ``rows``, followed or replaced by the named and the computed ones."""
     results = {name: F.col(name) for name in names} | computed
-    own = [F.col(f"_own_{index}").alias(name) for index, name in enumerate(rows.columns) if name.lower() not in results]
+    own = [F.col(aside).alias(name) for aside, name in names_aside(rows).items() if name.lower() not in results]
     return worked.select(*own, *[value.alias(name) for name, value in results.items()])
 
 

@@ -25,7 +25,6 @@ from bonebed.llm.ranking import SharedRanks
 from bonebed.operators.graphs import connected_components
 from bonebed.operators.joins import lookup
 from bonebed.operators.ordering import first_per_key, top_rows
-from bonebed.schema import quoted
 from bonebed.sources.scratch import release
 
 _SIGNED = "row_key binary, doc_id long, n_shingles long, set_key binary, halves array<long>, bitmap binary"
@@ -50,9 +49,9 @@ def mark_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance(),
 def drop_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance(), block_rows: int = 1024) -> DataFrame:
     """Keep exactly one row of each component, with its smallest id. Ties and repeated rows are settled by content."""
     winners = _verdicts(docs, resemblance, block_rows).where("row_key = winner").select("row_key")
-    rest = F.struct(*[quoted(name) for name in docs.columns if name != "text"]).cast("string")
-    staying = frames.set_aside(docs, row_key=frames.row_key(), rest=rest).join(winners, "row_key", "semi")
-    return restore(top_rows(staying, ["rest"], 1, by=["row_key"]), docs)
+    staying = frames.set_aside(docs, row_key=frames.row_key()).join(winners, "row_key", "semi")
+    by_content = [F.col(own).cast("string") for own, name in frames.names_aside(docs).items() if name != "text"]
+    return restore(top_rows(staying, by_content, 1, by=["row_key"]), docs)
 
 
 def _verdicts(docs: DataFrame, resemblance: Resemblance, block_rows: int) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from bonebed.llm.frames import restore, set_aside, stored
 from bonebed.operators.joins import lookup
-from bonebed.schema import quoted
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -37,8 +36,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     # No rule can tell apart paths that differ only beyond the longest, so such URLs are looked up together.
     stem = F.left(path, F.lit(max(lengths, default=0)))
-    ids = [quoted(name) for name, kind in pages.dtypes if kind in ("int", "bigint")]
-    parsed = set_aside(pages, host=_lower_ascii(host), path=path, stem=stem, lot=F.xxhash64(url, *ids))
+    lot = F.xxhash64(url, *{"page_id"}.intersection(pages.columns))
+    parsed = set_aside(pages, host=_lower_ascii(host), path=path, stem=stem, lot=lot)
 
     places = stored(parsed.select("host", "stem").distinct())
     suffixes = F.array(*[F.substring_index("host", ".", -depth) for depth in depths or [0]])
