@@ -1,9 +1,10 @@
 """Near-duplicate detection by MinHash with tensored banding. Every link is confirmed on the full shingle sets.
 
 Documents with the same set are one node. Nodes that share a table key are candidates, but the pairs of a bucket are
-never listed. First each node is tried against a single, well-connected leader, which joins a family of any size in
-linear work. Then only buckets that still span several components are searched, in blocks and on bitmaps, for the
-links that would join those. So the components are the same as if every candidate pair had been confirmed.
+never listed. Each bucket has a well-connected leader, and the buckets of one leader are its circle. First each node
+is tried against a single leader, which joins a family of any size in linear work. Then only circles that still span
+several components are searched, in blocks and on bitmaps, for the links that would join those. So no candidate pair
+that is a link ends up in two components.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from bonebed.llm.ranking import SharedRanks
 from bonebed.operators.graphs import connected_components
 from bonebed.operators.joins import lookup
 from bonebed.operators.ordering import first_per_key, top_rows
+from bonebed.session import shuffle_width
 from bonebed.sources.scratch import release
 
 _SIGNED = "row_key binary, doc_id long, n_shingles long, set_key binary, halves array<long>, bitmap binary"
@@ -62,7 +64,7 @@ def _verdicts(docs: DataFrame, resemblance: Resemblance, block_rows: int) -> Dat
     first_of_set = first_per_key(signed.where("n_shingles > 0"), ["set_key"], ["doc_id", "row_key"])
     nodes = stored(first_of_set.withColumn("node", F.monotonically_increasing_id()))
 
-    members = _bucket_members(nodes, resemblance)
+    members = _circles(nodes, resemblance)
     wanted = nodes.select("node", "row_key").join(members.select("node").distinct(), "node")
     texts = stored(rows.join(wanted, "row_key").select("node", "text").distinct())
     labels = _components(members, nodes, texts, resemblance, block_rows)
@@ -90,10 +92,11 @@ def _sign(batches: Batches, resemblance: Resemblance) -> Batches:
         yield pa.record_batch([batch["row_key"], batch["doc_id"], *signatures], ["row_key", "doc_id", *_SIGNATURE.names])
 
 
-def _bucket_members(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The (bucket, node) of all buckets with several nodes. Buckets with the same nodes in many ``tables`` are one.
+def _circles(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each (leader, node) that share a bucket with several nodes, and in how many ``tables``. A leader follows itself.
 
-    A bucket's ``leader`` is its node with the most halves that others have too, as the original of a family has.
+    A bucket's leader is its node with the most halves that others have too, as the original of a family has. A family
+    fills much the same bucket in every table, and in its leader's circle it is listed once.
     """
     halves = nodes.select("node", F.posexplode("halves").alias("half_no", "half"))
     is_left = (F.col("half_no") < resemblance.halves_per_collection).alias("is_left")
@@ -109,11 +112,9 @@ def _bucket_members(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
 
     members = tabled.rows.withColumnRenamed("rank", "bucket")
     standing = F.shiftleft("shared_halves", 48) + F.shiftrightunsigned(F.xxhash64("node"), 16)
-    buckets = members.groupBy("bucket").agg(
-        F.max_by("node", standing).alias("leader"), F.bit_xor(F.xxhash64("node")).alias("content")
-    )
-    distinct = buckets.groupBy("leader", "content").agg(F.min("bucket").alias("bucket"), F.count("*").alias("tables"))
-    result = stored(lookup(members.select("bucket", "node"), distinct.drop("content"), ["bucket"], "inner"))
+    leaders = members.groupBy("bucket").agg(F.max_by("node", standing).alias("leader"))
+    led = lookup(members, leaders, ["bucket"], "inner", row_id=["node"])
+    result = stored(led.groupBy("leader", "node").agg(F.count("*").alias("tables")))
     shared.release()
     tabled.release()
     return result
@@ -123,8 +124,8 @@ def _components(
     members: DataFrame, nodes: DataFrame, texts: DataFrame, resemblance: Resemblance, block_rows: int
 ) -> DataFrame:
     """The (node, component) of all linked nodes."""
-    led = members.where("node <> leader").groupBy("node", "leader").agg(F.sum("tables").alias("tables"))
-    likeliest = led.groupBy(F.col("node").alias("src")).agg(F.max_by("leader", "tables").alias("dst"))
+    followers = members.where("node <> leader").groupBy(F.col("node").alias("src"))
+    likeliest = followers.agg(F.max_by("leader", "tables").alias("dst"))
     labels = connected_components(_confirmed(stored(likeliest), texts, resemblance))
 
     quota, exhausted = _FIRST_QUOTA, False
@@ -157,29 +158,32 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) ->
 def _proposals(
     members: DataFrame, labels: DataFrame, nodes: DataFrame, resemblance: Resemblance, block_rows: int, quota: int
 ) -> DataFrame:
-    """For each node, the ``quota`` bucket mates in other components whose bitmaps promise most, by ``rank_no``.
+    """For each node, the ``quota`` nodes of its circles in other components whose bitmaps promise most, ranked.
 
-    Any such pair has a node outside its bucket's largest component, so only those nodes search. A large bucket is
+    Any such pair has a node outside its circle's largest component, so only those nodes search. A large circle is
     cut into a grid, with a strip of searching nodes and a strip of all its nodes in each cell.
     """
-    placed = stored(_with_component(members.select("bucket", "node"), labels))
+    placed = stored(_with_component(members.select("leader", "node"), labels))
     grids = (
-        placed.groupBy("bucket", "component")
+        placed.groupBy("leader", "component")
         .count()
-        .groupBy("bucket")
+        .groupBy("leader")
         .agg(
             F.max(F.struct("count", "component"))["component"].alias("largest"),
             F.ceil((F.sum("count") - F.max("count")) / block_rows).alias("rows"),
             F.ceil(F.sum("count") / block_rows).alias("columns"),
         )
     )
-    contested = lookup(placed, grids.where("rows > 0"), ["bucket"], "inner", row_id=["node"])
+    contested = lookup(placed, grids.where("rows > 0"), ["leader"], "inner", row_id=["node"])
     described = contested.join(nodes.select("node", "n_shingles", "bitmap"), "node")
-    described = described.withColumn("searches", F.explode(F.expr("array_distinct(array(false, component <> largest))")))
+    roles = F.expr("array_distinct(array(false, component <> largest))")
+    described = described.withColumn("searches", F.explode(roles))
     for strip, count, in_one in (("row", "rows", "searches"), ("column", "columns", "NOT searches")):
         strips = F.expr(f"if({in_one}, array(pmod(xxhash64(node), {count})), sequence(0, {count} - 1))")
         described = described.withColumn(strip, F.explode(strips))
-    cells = described.drop("largest", "rows", "columns").groupBy("bucket", "row", "column")
+    # The work is in the comparisons, so adaptive execution must not merge partitions for their few input bytes.
+    place = ["leader", "row", "column"]
+    cells = described.repartition(shuffle_width(nodes.sparkSession), *place).groupBy(place)
     found = cells.applyInArrow(lambda cell: _search_cell(cell, resemblance, quota), "src long, dst long, bound double")
     proposals = stored(top_rows(found.distinct(), [F.desc("bound"), "dst"], quota, by=["src"]))
     release(placed)
