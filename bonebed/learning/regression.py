@@ -6,11 +6,11 @@ object in the tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, Normalizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,19 +36,19 @@ def fit_logistic(
     tolerance: float = 1e-14,
     tags: str | None = None,
     tag_count: int = 0,
-) -> Column:
-    """Learn an expression for the probability of a true outcome. It is null unless both outcomes occur.
+) -> Callable[[Sequence[Column]], Column]:
+    """Learn the probability of a true outcome, as an expression of the features or of others in their place.
 
     The fit minimises the summed log loss plus ``penalty / 2`` times the squared slopes, with features unscaled.
-    Rows with a null outcome are left out. ``tags`` names an array of different integers below ``tag_count``,
-    each of which is one more feature, present or absent.
+    Rows with a null outcome are left out, and the probability is null unless both outcomes occur. ``tags`` names an
+    array of different integers below ``tag_count``. Each has a slope, and a row gets the mean of those it has.
     """
     numbers = F.array(*[feature.cast("double") for feature in features]).alias("numbers")
     alike = [numbers, outcome.cast("double").alias("label"), *([tags] if tags else [])]
     cases = materialize(df.where(outcome.isNotNull()).groupBy(alike).count())
     rows, true_rows = cases.agg(total("count"), total("count", where=F.col("label") == 1)).first()
     if true_rows in (0, rows):
-        return F.lit(None).cast("double")
+        return lambda values: F.lit(None).cast("double")
 
     cases = cases.withColumn("features", array_to_vector("numbers"))
     learner = LogisticRegression(
@@ -57,11 +57,15 @@ def fit_logistic(
     model = learner.fit(_with_tag_features(cases, tags, tag_count) if tags else cases)
 
     slopes = model.coefficients.toArray().tolist()
-    log_odds = sum((feature * slope for feature, slope in zip(features, slopes)), F.lit(model.intercept))
-    if tags:
-        tag_slopes = F.expr(f"array({', '.join(f'{slope!r}D' for slope in slopes[len(features) :])})")
-        log_odds = F.aggregate(tags, log_odds, lambda so_far, tag: so_far + tag_slopes[tag])
-    return 1 / (1 + F.exp(-log_odds))
+
+    def probability(values: Sequence[Column]) -> Column:
+        log_odds = sum((value * slope for value, slope in zip(values, slopes)), F.lit(model.intercept))
+        if tags:
+            tag_slopes = F.expr(f"array({', '.join(f'{slope!r}D' for slope in slopes[len(features) :])})")
+            log_odds = F.aggregate(tags, log_odds, lambda so_far, tag: so_far + tag_slopes[tag] / F.size(tags))
+        return 1 / (1 + F.exp(-log_odds))
+
+    return probability
 
 
 def area_under_roc(df: DataFrame, score: str, outcome: Column) -> float | None:
@@ -76,5 +80,6 @@ def area_under_roc(df: DataFrame, score: str, outcome: Column) -> float | None:
 def _with_tag_features(cases: DataFrame, tags: str, tag_count: int) -> DataFrame:
     flags = CountVectorizerModel.from_vocabulary([str(tag) for tag in range(tag_count)], tags, "flags")
     flagged = flags.transform(cases.withColumn(tags, F.col(tags).cast("array<string>")))
-    assembler = VectorAssembler(inputCols=["measures", "flags"], outputCol="features")
-    return assembler.transform(flagged.withColumnRenamed("features", "measures"))
+    shared_out = Normalizer(p=1.0, inputCol="flags", outputCol="shares").transform(flagged)
+    assembler = VectorAssembler(inputCols=["measures", "shares"], outputCol="features")
+    return assembler.transform(shared_out.withColumnRenamed("features", "measures"))

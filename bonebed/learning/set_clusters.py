@@ -1,35 +1,56 @@
-"""Clustering sets by the members they share."""
+"""Communities of sets that share their members."""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bonebed.sources.scratch import materialize
+from bonebed.functions.aggregates import heaviest
+from bonebed.operators.joins import lookup
+from bonebed.sources.scratch import materialize, release
 
-# Members are hashed into this many slots, which bounds the size of a set's vector and of a centre.
-_SLOTS = 2**14
 
+def cluster_sets(
+    memberships: DataFrame, group: str, member: str, by: Sequence[str], resolution: float = 0.5, tolerance: float = 0.002
+) -> DataFrame:
+    """Give each group a ``cluster``, as a community of the graph that links groups to their members.
 
-def cluster_sets(memberships: DataFrame, group: str, member: str, most_clusters: int, seed: int = 0) -> DataFrame:
-    """Give each group a cluster, by k-means on the Ochiai (cosine) similarity of the groups' sets of members.
+    This is label propagation that raises bipartite modularity (Barber and Clark 2009). Each member starts with the
+    label of its largest group. Then groups and members take turns to adopt the label to which they have most links
+    beyond ``resolution`` times what chance would give them. That ends when a round gains less than ``tolerance`` per
+    link. The number of clusters follows from the links alone, and no two groups are ever compared.
 
-    Sets are compared with the centres only, never with each other. For n sets there are about sqrt(n / 2)
-    clusters, up to ``most_clusters``.
+    ``memberships`` is a stored table of different rows, with a graph of its own for each value of ``by``. A member of
+    a single group links nothing and has no say. A group with only such members is a cluster by itself.
     """
-    slots = memberships.groupBy(group).agg(F.collect_set(F.pmod(F.xxhash64(member), _SLOTS)).alias("slots"))
-    vectors = HashingTF(inputCol="slots", outputCol="features", numFeatures=_SLOTS, binary=True).transform(slots)
-    vectors = materialize(vectors.drop("slots"))
-    sets = vectors.count()
-    k = min(math.ceil(math.sqrt(sets / 2)), most_clusters)
-    if k < 2:
-        return vectors.select(group, F.lit(0).alias("cluster"))
-    # The first centres are drawn per partition, so the layout must follow from the data alone. Every task
-    # reports all centres in every step, so the tasks grow more slowly than the sets.
-    in_fixed_order = vectors.repartition(math.ceil(math.sqrt(sets) / 8), group).sortWithinPartitions(group)
-    model = KMeans(k=k, distanceMeasure="cosine", seed=seed, predictionCol="cluster").fit(in_fixed_order)
-    return model.transform(vectors).select(group, "cluster")
+    groups, members = [*by, group], [*by, member]
+    sizes = materialize(memberships.groupBy(groups).count())
+    starts = lookup(memberships, sizes, groups).groupBy(members)
+    starts = starts.agg(heaviest(group, "count").alias("cluster"), F.count("*").alias("links")).where("links > 1")
+    of_members = materialize(starts)
+    links = materialize(lookup(memberships, of_members, members, "semi"))
+
+    of_groups, reached, gain = _adopt(links, group, member, of_members, by, resolution), 0.0, 1.0
+    while gain > tolerance:
+        release(of_members)
+        of_members = _adopt(links, member, group, of_groups, by, resolution)
+        release(of_groups)
+        of_groups = _adopt(links, group, member, of_members, by, resolution)
+        modularity = of_groups.agg(F.sum("surplus") / F.sum("links")).first()[0] or 0.0
+        reached, gain = modularity, modularity - reached
+    release(of_members, links)
+    return sizes.join(of_groups, groups, "left").select(*groups, F.coalesce("cluster", group).alias("cluster"))
+
+
+def _adopt(links: DataFrame, node: str, other: str, labels: DataFrame, by: Sequence[str], resolution: float) -> DataFrame:
+    """Each node's best cluster, given the other side's ``labels``, with its links and their ``surplus`` there."""
+    clusters = labels.groupBy(*by, "cluster").agg(F.sum("links").alias("cluster_links"))
+    totals = labels.groupBy(*by).agg(F.sum("links").alias("all_links"))
+    votes = lookup(links, labels.select(*by, other, "cluster"), [*by, other]).groupBy(*by, node, "cluster").count()
+    degrees = links.groupBy(*by, node).agg(F.count("*").alias("links"))
+    options = votes.join(degrees, [*by, node]).join(clusters.join(totals, list(by)), [*by, "cluster"])
+    surplus = F.col("count") - resolution * F.col("links") * (F.col("cluster_links") / F.col("all_links"))
+    best = heaviest("cluster", surplus).alias("cluster"), F.max(surplus).alias("surplus")
+    return materialize(options.groupBy(*by, node, "links").agg(*best))

@@ -8,26 +8,22 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bonebed.fossils.columns import PERIODS
 from bonebed.fossils.inputs import clean_rows
 from bonebed.fossils.rules import GROUPS, genus_label
 from bonebed.functions.aggregates import heaviest
 from bonebed.functions.labels import is_known
 from bonebed.functions.numbers import percent
 from bonebed.learning.set_clusters import cluster_sets
-from bonebed.operators.cleaning import stack
 from bonebed.operators.itemsets import frequent_pairs_and_trios, pairs_across_sides
 from bonebed.operators.joins import lookup, reusable_lookup
-from bonebed.operators.ordering import top_rows
+from bonebed.operators.ordering import with_preceding
 from bonebed.operators.similarity import similar_groups
-from bonebed.session import side_by_side
 from bonebed.sources.scratch import materialize
 
 # A set of genera is typical when it recurs at this many dig sites, and at one in so many of all sites.
 TYPICAL_AT_SITES = 5
 TYPICAL_ONE_IN = 1000
 
-MOST_PROVINCES = 24
 _PROVINCE = ["period_group", "cluster"]
 
 
@@ -80,34 +76,39 @@ def similar_collections(spark: SparkSession, data_dir: str) -> DataFrame:
 def biotic_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each period's formations into provinces that share their genera, regardless of country borders.
 
-    One row per period and formation with known genera. Provinces are numbered from the largest. shared_pct is
-    the share of the formation's genera that another formation of its province has too. signature_genus is
+    One row per period and formation with known genera. Provinces are numbered from the largest. signature_genus is
     the province's best indicator: frequent inside it and rare outside (Dufrêne and Legendre 1997).
+
+    Three figures tell how well a formation belongs. shared_pct is the share of its genera that any other formation of
+    the province has, and affinity_pct the share that the average other one has, which falls if unrelated floras are
+    merged. endemic_pct is the share of its genera's formations that lie in the province, which falls if one is split.
     """
-    formation = ["period_group", "formation"]
+    formation, genus = ["period_group", "formation"], ["period_group", "genus"]
     rows = clean_rows(spark, data_dir).where(is_known("formation") & is_known("genus"))
     genera = materialize(rows.select(*formation, genus_label().alias("genus")).distinct())
-
-    def cluster(period: str) -> tuple[str, DataFrame]:
-        of_period = genera.where(F.col("period_group") == period)
-        return period, cluster_sets(of_period, "formation", "genus", MOST_PROVINCES)
-
-    members = materialize(stack(dict(side_by_side(spark, cluster, PERIODS)), "period_group"))
+    members = materialize(cluster_sets(genera, "formation", "genus", ["period_group"]))
     placed = reusable_lookup(genera, members, formation)
-    spread = materialize(placed.groupBy(*_PROVINCE, "genus").agg(F.count("*").alias("formations")))
+    spread = placed.groupBy(*_PROVINCE, "genus").agg(F.count("*").alias("formations"))
+    spread = materialize(spread.join(genera.groupBy(genus).agg(F.count("*").alias("anywhere")), genus))
 
-    shared_pct = percent(F.count_if(F.col("formations") > 1), F.count("*"))
     overlap = lookup(placed, spread, [*_PROVINCE, "genus"]).groupBy(*formation, "cluster")
-    overlap = overlap.agg(F.count("*").alias("genera"), shared_pct.alias("shared_pct"))
-    described = overlap.join(F.broadcast(_provinces(members, spread)), _PROVINCE)
-    return described.select(*formation, "province_no", "province_formations", "signature_genus", "genera", "shared_pct")
+    overlap = overlap.agg(
+        F.count("*").alias("genera"),
+        percent(F.count_if(F.col("formations") > 1), F.count("*")).alias("shared_pct"),
+        F.avg(F.col("formations") - 1).alias("sharers"),
+        percent(F.sum("formations"), F.sum("anywhere")).alias("endemic_pct"),
+    )
+    described = lookup(overlap, materialize(_provinces(members, spread)), _PROVINCE, keys_like=members)
+    affinity = percent("sharers", F.col("province_formations") - 1).alias("affinity_pct")
+    figures = "genera", "shared_pct", affinity, "endemic_pct"
+    return described.select(*formation, "province_no", "province_formations", "signature_genus", *figures)
 
 
 def _provinces(members: DataFrame, spread: DataFrame) -> DataFrame:
-    """Each province's number, size and signature genus. There are at most MOST_PROVINCES rows per period."""
+    """Each province's number, size and signature genus."""
     sizes = members.groupBy(_PROVINCE).agg(F.count("*").alias("province_formations"), F.min("formation").alias("first"))
-    largest_first = [F.desc("province_formations"), "first"]
-    numbered = top_rows(sizes, largest_first, MOST_PROVINCES, ["period_group"], rank="province_no")
-    indicator_value = F.expr("formations * formations / sum(formations) OVER (PARTITION BY period_group, genus)")
-    indicators = spread.withColumn("value", indicator_value).groupBy(_PROVINCE)
-    return numbered.join(indicators.agg(heaviest("genus", "value").alias("signature_genus")), _PROVINCE)
+    ranked = with_preceding(sizes, ["period_group"], [F.desc("province_formations"), "first"], sums={"larger": F.lit(1)})
+    signatures = spread.groupBy(_PROVINCE).agg(
+        heaviest("genus", F.expr("formations * formations / anywhere")).alias("signature_genus")
+    )
+    return ranked.withColumn("province_no", (F.col("larger") + 1).cast("int")).join(signatures, _PROVINCE)

@@ -15,15 +15,14 @@ from bonebed.functions.numbers import percent
 from bonebed.learning.kmeans import fit_centres, nearest_centre
 from bonebed.learning.naive_bayes import classify_sets
 from bonebed.learning.regression import area_under_roc, fit_lines, fit_logistic
+from bonebed.operators.joins import lookup
+from bonebed.operators.ordering import number_rows
 from bonebed.sources.outputs import write_report
 from bonebed.sources.scratch import materialize, output_folder
 
 HELD_OUT_ONE_IN = 5
 REGIONS = 12
 
-# Plant families are hashed into this many features, which bounds the size of a row and of the model.
-_FAMILY_SLOTS = 1024
-
 
 def richness_effort_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit how genera grow with dig sites, as a power law, to show the countries and times that are richer than that."""
@@ -91,46 +90,50 @@ def fossil_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def habitat_suitability(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Score how much each vegetated place and time resembles those where dinosaurs were found.
 
-    One row per five-degree cell and time bin that holds plants. A logistic regression learns dinosaur presence
-    from the plant families, their richness, the collecting effort, latitude and age. Rows without dinosaurs
-    and with a high suitability are the places to look. Absence only means that none was found, so the score
-    is a ranking rather than a probability of life there. It is null if training had only one outcome.
+    One row per five-degree cell and time bin that holds plants. A logistic regression learns dinosaur presence from
+    the mix of plant families, latitude and age, and from the collecting effort: the plant finds and genera. The
+    suitability is its prediction with the effort held at its mean, so that digging alone raises no score. Rows without
+    dinosaurs and with a high suitability are the places to look. Absence only means that none was found, so the
+    score is a ranking rather than a probability of life there. It is null if training had only one outcome.
 
-    Whole cells are held out, so that a place cannot vouch for itself from another bin. The area under the ROC
-    curve on those cells is written as a report.
+    Whole cells are held out, so that a place cannot vouch for itself from another bin. A report gives the areas under
+    the ROC curve on those cells: of the suitability, of the plant finds alone, and of the model with the true effort.
     """
-    habitats, inhabited = materialize(_habitats(clean_rows(spark, data_dir))), F.col("dino_occurrences") > 0
+    habitats, families = _habitats(clean_rows(spark, data_dir))
+    training, inhabited = habitats.where("NOT held_out"), F.col("dino_occurrences") > 0
+    effort = [F.log("plant_occurrences"), F.log1p("plant_genera")]
+    usual_effort = [F.lit(mean) for mean in training.agg(*map(F.avg, effort)).first()]
     # Latitude and age are scaled to vary about as much as the logarithms, so that the penalty weighs all alike.
-    latitude = F.abs(F.col("lat_cell") + REGION_CELL_DEGREES / 2)
-    features = [F.log("plant_occurrences"), F.log1p("plant_genera"), latitude / 30, F.col("bin_ma") / 50]
-    training = habitats.where("NOT held_out")
-    suitability = fit_logistic(
-        training, features, inhabited, penalty=20, tolerance=1e-4, tags="families", tag_count=_FAMILY_SLOTS
+    setting = [F.abs(F.col("lat_cell") + REGION_CELL_DEGREES / 2) / 30, F.col("bin_ma") / 50]
+    presence = fit_logistic(
+        training, [*effort, *setting], inhabited, tolerance=1e-4, tags="families", tag_count=max(families, 1)
     )
-    scored = habitats.withColumn("suitability", suitability).drop("families")
-
-    tested = scored.where("held_out")
-    area = F.lit(area_under_roc(tested, "suitability", inhabited)).cast("double")
-    quality = tested.agg(F.count("*").alias("held_out_rows"), area.alias("area_under_roc"))
+    scored = habitats.withColumn("suitability", presence([*usual_effort, *setting]))
+
+    rivals = {
+        "area_under_roc": F.col("suitability"),
+        "effort_only_area": effort[0],
+        "with_effort_area": presence([*effort, *setting]),
+    }
+    tested = scored.where("held_out").withColumns(rivals)
+    areas = [F.lit(area_under_roc(tested, name, inhabited)).cast("double").alias(name) for name in rivals]
+    quality = tested.agg(F.count("*").alias("held_out_rows"), *areas)
     write_report(quality, f"{target or output_folder(spark, 'models')}/habitat_quality")
-    return scored
+    return scored.drop("families")
 
 
-def _habitats(rows: DataFrame) -> DataFrame:
-    """The cells and time bins that hold plants, with their finds, plant genera and hashed plant families."""
+def _habitats(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The cells and time bins with plants, with their finds, plant genera and numbered families; and how many those are."""
     habitat, is_plant = ["lat_cell", "lng_cell", "bin_ma"], GROUPS.holds("plant")
-    family = without_placeholder(known("family"))
-    finds = in_time_bins(rows).where(on_map()).withColumns(map_cell())
-    finds = finds.groupBy(
-        *habitat,
-        "dataset_type",
-        F.when(is_plant, known("genus")).alias("genus"),
-        F.when(is_plant & F.isnotnull(family), F.pmod(F.hash(family), _FAMILY_SLOTS)).alias("family"),
-    ).count()
-    habitats = finds.groupBy(*habitat).agg(
+    taxa = F.when(is_plant, known("genus")).alias("genus"), F.when(is_plant, known("family")).alias("family")
+    finds = in_time_bins(rows).where(on_map()).withColumns(map_cell()).withColumn("family", without_placeholder("family"))
+    finds = materialize(finds.groupBy(*habitat, "dataset_type", *taxa).count())
+    families = number_rows(finds.select("family").dropna().distinct(), ["family"], "family_no", after=-1)
+    habitats = lookup(finds, families, ["family"]).groupBy(*habitat)
+    habitats = habitats.agg(
         *GROUPS.totals("count"),
         F.count_distinct("genus").alias("plant_genera"),
-        F.sort_array(F.collect_set("family")).alias("families"),
+        F.sort_array(F.collect_set(F.col("family_no").cast("int"))).alias("families"),
     )
     held_out = F.pmod(F.xxhash64("lat_cell", "lng_cell"), HELD_OUT_ONE_IN) == 0
-    return habitats.where("plant_occurrences > 0").withColumn("held_out", held_out)
+    return materialize(habitats.where("plant_occurrences > 0").withColumn("held_out", held_out)), families.count()

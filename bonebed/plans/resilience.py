@@ -76,4 +76,4 @@ def extinction_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each genus and bin with the chance, given its range, abundance and group, that it is never seen again."""
     cases = materialize(_genus_fates(spark, data_dir))
     features = [F.log("countries"), F.log("occurrences"), GROUPS.holds("plant").cast("double")]
-    return cases.withColumn("risk", fit_logistic(cases, features, F.col("vanished")))
+    return cases.withColumn("risk", fit_logistic(cases, features, F.col("vanished"))(features))

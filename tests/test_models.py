@@ -107,6 +107,34 @@ def test_provinces_never_mix_two_unrelated_floras(spark, data_folder):
     assert described == {("Plantae:north0", 4, 9, True), ("Plantae:south0", 4, 9, True), ("Plantae:Alpha", 1, 1, False)}
 
 
+@pytest.mark.parametrize("floras", [2, 6, 30])
+def test_each_flora_is_a_province_despite_a_genus_that_grows_everywhere(spark, data_folder, as_if_large, floras):
+    finds = [
+        find(0, formation=f"{flora}/{no}", genus=genus)
+        for flora in range(floras)
+        for no in range(3)
+        for genus in ["Everywhere", *[f"{flora}/{other}" for other in range(6) if other != no]]
+    ]
+    rows = communities.biotic_provinces(spark, data_folder(plants=finds)).collect()
+    planted = groups_of({row.formation: row.formation.partition("/")[0] for row in rows})
+    assert groups_of({row.formation: row.province_no for row in rows}) == planted and len(planted) == floras
+    assert all(row.affinity_pct > 80 and row.endemic_pct < 100 for row in rows)
+
+
+def test_digging_a_cell_ten_times_as_much_does_not_raise_its_suitability(spark, data_folder, as_if_large, tmp_path):
+    cells = [dict(lat=float(lat), lng=float(lng)) for lat in (-5, 0) for lng in range(-180, 180, 5)]
+    plants = [
+        find(no, family="Ferns", genus=f"Fern{copy}", **cell)
+        for no, cell in enumerate(cells)
+        for copy in range(10 if no % 2 else 1)
+    ]
+    dinos = [find(no, **cell) for no, cell in enumerate(cells) if no % 2]
+    scored = models.habitat_suitability(spark, data_folder(dinos=dinos, plants=plants), str(tmp_path))
+    assert scored.select("suitability").distinct().count() == 1
+    quality = spark.read.parquet(f"{tmp_path}/habitat_quality").first()
+    assert (quality.area_under_roc, quality.effort_only_area, quality.with_effort_area) == (0.5, 1, 1)
+
+
 def test_habitat_learns_which_plants_go_with_dinosaurs(spark, data_folder, tmp_path):
     cells = [dict(lat=float(lat), lng=float(lng)) for lat in range(-20, 20, 5) for lng in range(0, 150, 5)]
     plants = [find(no, family="Ferns" if no % 2 else "Pines", **cell) for no, cell in enumerate(cells)]
