@@ -68,7 +68,7 @@ def frequent_pairs_and_trios(memberships: DataFrame, min_support: int) -> DataFr
     in_twos = in_twos.selectExpr("group", "weight", "a", "b", "a_mask & b_mask AS mask")
     pairs = materialize(_frequent(in_twos, ["a", "b"], min_support))
 
-    stems = materialize(lookup(in_twos, pairs, ["a", "b"], "semi"))
+    stems = materialize(in_twos.join(pairs, ["a", "b"], "semi"))
     branches = stems.selectExpr("group", "a", "b AS c", "mask AS c_mask")
     in_threes = join_in_blocks(stems, branches, ["group", "a"], F.expr("b < c"))
     trios = _frequent(in_threes.withColumn("mask", F.expr("mask & c_mask")), ["a", "b", "c"], min_support)

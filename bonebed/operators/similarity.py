@@ -1,9 +1,12 @@
 """Finding all pairs of sets that are alike, without comparing all pairs of sets.
 
-The result is exact. With members ordered rarest first, similar sets must share one of their first few (prefix
-and position filters, Xiao et al. 2008), so common members bring up no candidates. A 64-bit parity signature,
-which differs in at most one bit per unshared member, then rules out most candidates before their members are
-counted. No set is ever gathered into one row.
+The result is exact. Identical sets are searched once. With members ordered rarest first, similar sets share several
+of their first few (prefix and position filters, Xiao et al. 2008). So candidates meet on two members at once, which
+chance brings about far less often than one. To keep those twos few, a large set's members are hashed into classes and
+paired within each: of one more shared member than there are classes, two must fall into the same.
+
+A 64-bit parity signature, which differs in at most one bit per unshared member, then rules out most candidates
+before their members are counted. No set is ever gathered into one row.
 """
 
 from __future__ import annotations
@@ -18,54 +21,87 @@ from bonebed.operators.ordering import with_preceding
 from bonebed.session import side_by_side
 from bonebed.sources.scratch import materialize
 
+_MEETING_PLACE = ["classes", "member", "rarer_member"]
+
 
 def similar_groups(memberships: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """Every pair of groups whose Jaccard similarity reaches the threshold: a < b, shared and jaccard.
 
     ``memberships`` is a stored table of different rows (group, member).
     """
-    prefixes = materialize(_prefixes(memberships, threshold, min_size))
-    candidates = materialize(_candidates(prefixes, threshold))
-    probes = join_in_blocks(candidates, memberships, ["group"])
-    hits = lookup(probes, memberships.withColumnRenamed("group", "other_group"), ["other_group", "member"], "semi")
+    sets, copies = distinct_sets(memberships, min_size)
+    meetings = meeting_sets(memberships, sets, threshold, min_size)
+    candidates = meetings.where(_is_promising(threshold)).selectExpr("group", "other_group", "size + other_size AS sizes")
+    probes = join_in_blocks(materialize(candidates.distinct()), memberships, ["group"])
+    hits = probes.join(memberships.withColumnRenamed("group", "other_group"), ["other_group", "member"], "semi")
     overlaps = hits.groupBy("group", "other_group", "sizes").agg(F.count("*").alias("shared"))
-    return overlaps.where(_reaches(threshold, F.col("shared"), F.col("sizes"))).selectExpr(
-        "least(group, other_group) AS a",
-        "greatest(group, other_group) AS b",
+    alike = overlaps.where(_reaches(threshold, F.col("shared"), F.col("sizes")))
+    identical = sets.where("copies > 1").selectExpr("group", "group AS other_group", "2 * size", "size")
+
+    pairs = materialize(join_in_blocks(materialize(alike.union(identical)), copies, ["group"]))
+    once = F.expr("group <> other_group OR copy < other_copy")
+    return join_in_blocks(pairs, copies.toDF("other_group", "other_copy"), ["other_group"], once).selectExpr(
+        "least(copy, other_copy) AS a",
+        "greatest(copy, other_copy) AS b",
         "shared",
         "shared / (sizes - shared) AS jaccard",
     )
 
 
-def _reaches(threshold: Fraction, shared: Column, sizes: Column) -> Column:
-    """Whether two sets with so many shared members, and this sum of sizes, are similar. Integers keep it exact."""
-    return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
+def distinct_sets(memberships: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
+    """One group for each different set, with its size, signature and copies; and every (group, copy) it stands for."""
+    bit = F.expr("shiftleft(1L, CAST(pmod(xxhash64(member), 64) AS int))")
+    content = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2)])
+    groups = memberships.groupBy(F.col("group").alias("copy")).agg(
+        F.count("*").alias("size"), F.bit_xor(bit).alias("signature"), content.alias("content")
+    )
+    groups, identity = materialize(groups.where(F.col("size") >= min_size)), ["content", "size", "signature"]
+    sets = materialize(groups.groupBy(identity).agg(F.min("copy").alias("group"), F.count("*").alias("copies")))
+    return sets.drop("content"), lookup(groups, sets, identity, row_id=["copy"]).select("group", "copy")
 
 
-def _prefixes(memberships: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """Each group's rarest members, for as long as they and the remaining ones could still make it similar."""
-    bit = F.expr("shiftleft(1L, CAST(pmod(xxhash64(member), 64) AS int))")
-    groups = memberships.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(bit).alias("signature"))
+def meeting_sets(memberships: DataFrame, sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """All that the search enumerates: a row for each two members on which a set, as the smaller, meets another."""
     frequencies = memberships.groupBy("member").agg(F.count("*").alias("frequency"))
-    groups, frequencies = side_by_side(
-        memberships.sparkSession, materialize, [groups.where(F.col("size") >= min_size), frequencies]
-    )
-    described = lookup(lookup(memberships, groups, ["group"], "inner"), frequencies, ["member"], keys_like=memberships)
-    ranked = with_preceding(described, ["group"], ["frequency", "member"], sums={"rarer": F.lit(1)})
-    ranked = ranked.selectExpr("member", "group", "size", "signature", "size - rarer AS remaining")
-    # At best, the other set consists of exactly the remaining members.
-    return ranked.where(_reaches(threshold, F.col("remaining"), F.col("size") + F.col("remaining")))
+    searched = lookup(memberships, sets, ["group"], "inner")
+    searched, frequencies = side_by_side(memberships.sparkSession, materialize, [searched, frequencies])
+    ranked = lookup(searched, frequencies, ["member"])
+    ranked = with_preceding(ranked, ["group"], ["frequency", "member"], sums={"rarer": F.lit(1)})
+
+    # The smaller set of a pair decides on the classes, so a set is listed for each choice that a partner may make.
+    least_partner = F.greatest(F.ceil(F.col("size") * threshold.numerator / threshold.denominator), F.lit(min_size))
+    levels = F.sequence(_level(threshold, least_partner), _level(threshold, F.col("size")))
+    listed = ranked.withColumn("level", F.explode(levels)).withColumn("classes", F.floor(F.pow(2, "level")))
+    # The most that can be shared if the sets meet at this member, with as many shared before it as there are classes.
+    listed = listed.withColumn("at_most", F.expr("size - rarer + classes"))
+    prefixes = listed.where(_reaches(threshold, F.col("at_most"), F.col("size") + F.col("at_most")))
+    prefixes = materialize(prefixes.withColumn("class", F.expr("if(classes = 0, rarer, pmod(hash(member), classes))")))
+
+    same_class = ["group", "classes", "class"]
+    rarer_ones = prefixes.selectExpr(*same_class, "member AS rarer_member", "rarer AS its_place")
+    twos = prefixes.join(rarer_ones, same_class).where("its_place < rarer OR classes = 0")
+    twos = materialize(twos.select(*_MEETING_PLACE, "group", "size", "signature", "level", "at_most"))
+    own_level = F.col("level") == _level(threshold, F.col("size"))
+    smaller = twos.where(own_level & _reaches(threshold, F.col("at_most"), 2 * F.col("size")))
+    larger = twos.withColumnsRenamed({name: f"other_{name}" for name in twos.columns if name not in _MEETING_PLACE})
+    return join_in_blocks(smaller, larger, _MEETING_PLACE)
+
+
+def _level(threshold: Fraction, size: Column) -> Column:
+    """A set of this size has 2 ** level classes. At -1, where one shared member may be enough, it has none."""
+    least_shared = F.ceil(2 * size * threshold.numerator / (threshold.numerator + threshold.denominator))
+    return F.when(least_shared < 2, -1).otherwise(F.greatest(F.floor(F.log2(least_shared / 8)), F.lit(0)))
+
+
+def _reaches(threshold: Fraction, shared: Column, sizes: Column) -> Column:
+    """Whether two sets with so many shared members, and this sum of sizes, are similar. Integers keep it exact."""
+    return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
 
 
-def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of groups, the smaller first, that share a prefix member and pass the filters."""
-    smaller = prefixes.where(_reaches(threshold, F.col("remaining"), 2 * F.col("size")))
-    larger = prefixes.withColumnsRenamed({name: f"other_{name}" for name in prefixes.columns if name != "member"})
+def _is_promising(threshold: Fraction) -> Column:
     sizes, unshared = F.expr("size + other_size"), F.expr("bit_count(signature ^ other_signature)")
-    promising = (
+    return (
         _reaches(threshold, sizes - unshared, 2 * sizes)
-        & _reaches(threshold, F.least("remaining", "other_remaining"), sizes)
+        & _reaches(threshold, F.least("at_most", "other_at_most"), sizes)
         & F.expr("size < other_size OR (size = other_size AND group < other_group)")
     )
-    pairs = join_in_blocks(smaller, larger, ["member"], promising)
-    return pairs.select("group", "other_group", sizes.alias("sizes")).distinct()

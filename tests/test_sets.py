@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from bonebed.operators.itemsets import frequent_pairs_and_trios, pairs_across_sides
-from bonebed.operators.similarity import similar_groups
+from bonebed.operators.similarity import distinct_sets, meeting_sets, similar_groups
 from bonebed.sources.scratch import materialize
 from tests.comparing import assert_same_rows
 
@@ -48,12 +48,24 @@ def test_copies_of_a_large_group_are_paired_up_once(spark):
     assert_same_rows(pairs.groupBy("support").count(), [(1000, 1000 * 1000)])
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
-def test_similar_sets(memberships, sets, threshold):
-    large = [(group, members) for group, members in enumerate(sets) if len(members) >= 3]
+@pytest.mark.parametrize(("threshold", "min_size"), [(Fraction(1, 2), 3), (Fraction(4, 5), 3), (Fraction(1, 3), 1)])
+def test_similar_sets(spark, sets, threshold, min_size):
+    chance = random.Random(10)
+    sets = [*sets, *[set(chance.sample(range(130), chance.randrange(20, 120))) for _ in range(60)]]
+    rows = [(group, member) for group, members in enumerate(sets) for member in members]
+    memberships = materialize(spark.createDataFrame(rows, ["group", "member"]))
+    large = [(group, members) for group, members in enumerate(sets) if len(members) >= min_size]
     expected = [
         (a, b, len(one & other), len(one & other) / len(one | other))
         for (a, one), (b, other) in combinations(large, 2)
         if Fraction(len(one & other), len(one | other)) >= threshold
     ]
-    assert_same_rows(similar_groups(memberships, threshold, min_size=3), expected)
+    assert_same_rows(similar_groups(memberships, threshold, min_size), expected)
+
+
+def test_sets_that_share_one_member_or_all_are_not_enumerated(spark):
+    # Lines in a plane over the integers modulo 31, each entered three times. Two of them meet in one point at most.
+    lines = spark.range(3 * 31 * 31 * 6).selectExpr("id DIV 6 AS group", "id % 6 AS x")
+    memberships = materialize(lines.selectExpr("group", "31 * x + (group DIV 31 * x + group) % 31 AS member"))
+    meetings = meeting_sets(memberships, distinct_sets(memberships, 5)[0], Fraction(1, 2), 5)
+    assert meetings.where("group <> other_group").isEmpty() and meetings.count() < memberships.count()
