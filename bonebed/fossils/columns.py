@@ -56,6 +56,9 @@ RAW_TYPES = {
     **dict.fromkeys(RANKS, "string"),
 }
 
+# What ingestion adds to the raw columns: where a record stood and, if it was refused, its text and why.
+PROVENANCE = ["file_no", "record_no", "dataset", "csv_text", "reason"]
+
 # The raw columns that cleaning keeps, in the order of the clean files.
 KEPT = [
     "occurrence_no",

@@ -3,7 +3,7 @@
 * A raw download may be ``dinos.csv`` or ``plants.csv``.
 * The export records may be CSV files in ``exports/dinos`` and ``exports/plants``.
 * For the stored star, the data folder may be a warehouse that a load or a stream wrote.
-* For clean rows, it may be such a warehouse too, or the output of the cleaning job.
+* For clean rows, it may be such a warehouse too, or the output of the cleaning job or of the cleaning stream.
 """
 
 from __future__ import annotations
@@ -19,18 +19,21 @@ from bonebed.fossils.columns import (
     CSV_NAMES,
     DATASETS,
     DINOSAURS,
+    KEPT,
+    PROVENANCE,
     RAW_TYPES,
     REVISION_TYPES,
     with_csv_names,
 )
 from bonebed.fossils.rules import TIME_BINS, cleaning_recipe
 from bonebed.fossils.star import COLLECTION, FACT, FACT_VERSIONS, LOCATION, STAR, TAXON, TIME, current_facts
-from bonebed.operators.cleaning import clean, stack
+from bonebed.operators.cleaning import clean, require_columns, stack
 from bonebed.operators.dimensions import flatten
 from bonebed.schema import Table, ddl
 from bonebed.sources import files
 from bonebed.sources.csv_files import read_csv, read_written_csv
 from bonebed.sources.csv_records import read_records
+from bonebed.sources.scratch import materialize
 from bonebed.sources.warehouse import Warehouse
 
 # The tables of a star that earlier loads left in the data folder.
@@ -56,18 +59,32 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TYPES[name])).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, needs: Sequence[str] | None = None) -> DataFrame:
+    """An input table in its declared types. Its files must have all declared columns, or those that the job ``needs``.
+
+    Any other column that they lack is left out, so that it cannot pass for a column of nulls.
+    """
+    path, declared = table_path(data_dir, name), INPUT_TYPES[name]
+    as_found = spark.read.parquet(path)
+    require_columns(as_found, list(declared) if needs is None else needs, path)
+    return spark.read.schema(ddl({c: kind for c, kind in declared.items() if c in as_found.columns})).parquet(path)
 
 
-def read_download(spark: SparkSession, data_dir: str, name: str, own_columns: bool = False) -> DataFrame:
-    """One raw download. With ``own_columns`` it has the columns of its files rather than the declared ones."""
+def read_download(
+    spark: SparkSession, data_dir: str, name: str, own_columns: bool = False, needs: Sequence[str] = ()
+) -> DataFrame:
+    """One raw download. With ``own_columns`` it has all columns of its files rather than the declared ones."""
     path, csv_path = table_path(data_dir, name), f"{data_dir}/{name}.csv"
     if not files.exists(spark, path) and files.exists(spark, csv_path):
         header_names = {header: column for column, header in CSV_NAMES.items()}
-        return read_csv(spark, csv_path, with_csv_names(RAW_TYPES)).withColumnsRenamed(header_names)
-    return spark.read.parquet(path) if own_columns else read_table(spark, data_dir, name)
+        rows = read_csv(spark, csv_path, with_csv_names(RAW_TYPES)).withColumnsRenamed(header_names)
+    elif own_columns:
+        rows = spark.read.parquet(path)
+        rows = rows.drop(*PROVENANCE) if set(PROVENANCE) <= set(rows.columns) else rows
+    else:
+        rows = read_table(spark, data_dir, name, needs=())
+    require_columns(rows, needs, f"the {DATASETS[name]} download")
+    return rows
 
 
 def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +93,7 @@ def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
         return read_table(spark, data_dir, "export_records")
     records = read_records(spark, [f"{data_dir}/exports/{{{','.join(DATASETS)}}}/*.csv"])
     folder_name = F.element_at(F.split("path", "/"), -2)
-    return records.withColumn("dataset", folder_name).select(*INPUT_TYPES["export_records"])
+    return materialize(records.withColumn("dataset", folder_name).select(*INPUT_TYPES["export_records"]))
 
 
 def downloads(spark: SparkSession, data_dir: str, own_columns: bool = False) -> dict[str, DataFrame]:
@@ -85,8 +102,10 @@ def downloads(spark: SparkSession, data_dir: str, own_columns: bool = False) ->
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of both downloads, told apart by dataset_type."""
-    return stack(downloads(spark, data_dir), "dataset_type")
+    """The rows of both downloads, told apart by dataset_type. A column that either lacks is left out."""
+    raw = downloads(spark, data_dir)
+    shared = [name for name in RAW_TYPES if all(name in rows.columns for rows in raw.values())]
+    return stack({label: rows.select(shared) for label, rows in raw.items()}, "dataset_type")
 
 
 def clean_file_paths(clean_dir: str) -> dict[str, str]:
@@ -110,9 +129,12 @@ def clean_rows(spark: SparkSession, data_dir: str, only: str | None = None) -> D
         is_wanted = F.col("dataset_type").isin(*wanted.values())
         if files.exists(spark, clean_file_paths(data_dir)[DINOSAURS]):
             return read_clean_files(spark, data_dir).where(is_wanted)
+        for streamed in (data_dir, f"{data_dir}/clean"):
+            if files.exists(spark, f"{streamed}/_spark_metadata"):
+                return spark.read.parquet(streamed).select(CLEAN).where(is_wanted)
         if Warehouse(spark, data_dir, STAR.tables).last_receipt().number:
             return flatten(stored_star(spark, data_dir), STAR, CLEAN).where(is_wanted)
-    raw = {label: read_download(spark, data_dir, name) for name, label in wanted.items()}
+    raw = {label: read_download(spark, data_dir, name, needs=KEPT) for name, label in wanted.items()}
     return clean(stack(raw, "dataset_type"), cleaning_recipe())
 
 

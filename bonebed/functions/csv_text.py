@@ -22,6 +22,20 @@ _ANY_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)" + _EXPONENT
 
 # Possessive quantifiers keep the match linear, and off the call stack, however long a field is.
 _FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_SOUND_FIELD = rf'(?:{_OPEN_FIELD}"|[^",]*+)'
+
+
+def ends_within_quotes(text: ColumnOrName) -> Column:
+    """Whether the start of a record breaks off in a quoted field. Only a quote at the start of a field opens one."""
+    text = as_column(text)
+    return text.contains('"') & _matches_whole(text, rf'(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}')
+
+
+def has_stray_quote(record: ColumnOrName) -> Column:
+    """Whether a quote of the record neither encloses a whole field nor is doubled within one."""
+    record = as_column(record)
+    return record.contains('"') & ~_matches_whole(record, f"(?:{_SOUND_FIELD},)*+{_SOUND_FIELD}")
 
 
 def split_record(record: ColumnOrName) -> Column:

@@ -12,7 +12,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bonebed.functions.csv_text import VALUE_KINDS, kind_index, parsed, split_record, unquoted, without_null_words
+from bonebed.functions.csv_text import (
+    VALUE_KINDS,
+    has_stray_quote,
+    kind_index,
+    parsed,
+    split_record,
+    unquoted,
+    without_null_words,
+)
 from bonebed.functions.predicates import how_many
 from bonebed.operators.joins import lookup
 from bonebed.operators.sizes import spread_if_small
@@ -26,18 +34,23 @@ def headers(records: DataFrame) -> DataFrame:
     return records.where("record_no = 0").withColumn("names", names).drop("record_no", "csv_text")
 
 
-def read_typed(records: DataFrame, types: Mapping[str, str], header_names: Mapping[str, str]) -> DataFrame:
+def read_typed(
+    records: DataFrame, types: Mapping[str, str], header_names: Mapping[str, str], required: Sequence[str]
+) -> DataFrame:
     """Every data record with the typed columns, and the reason why it cannot be read, or null if it can.
 
-    ``header_names`` lists the columns that may go by another name in the headers.
+    ``header_names`` lists the columns that may go by another name in the headers. A column that is not ``required``
+    is null where it is omitted or unreadable.
     """
     bound = _bind(records, list(types), header_names)
     values = {name: parsed(name, kind) for name, kind in types.items() if kind != "string"}
+    lacking = F.get(F.array_intersect(F.lit(list(required)), "_omitted"), 0)
     reason = F.when(F.isnull("_width"), "missing_header")
-    reason = reason.when(F.size("_omitted") > 0, F.concat(F.lit("missing_column_"), F.get("_omitted", 0)))
-    reason = reason.when(~_has_all_fields(), "field_count")
-    for name, value in values.items():
-        reason = reason.when(F.isnotnull(name) & F.isnull(value), f"unreadable_{name}")
+    reason = reason.when((F.size("_omitted") > 0) & F.isnotnull(lacking), F.concat(F.lit("missing_column_"), lacking))
+    reason = reason.when(has_stray_quote("csv_text"), "stray_quote").when(~_has_all_fields(), "field_count")
+    for name in required:
+        if name in values:
+            reason = reason.when(F.isnotnull(name) & F.isnull(values[name]), f"unreadable_{name}")
     return bound.withColumns({"reason": reason, **values}).select(*records.columns, *types, "reason")
 
 

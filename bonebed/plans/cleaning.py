@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from bonebed.fossils.columns import CLEAN, CSV_NAMES, KEPT, KEPT_TYPES, RANKS
+from bonebed.fossils.columns import CLEAN, CSV_NAMES, KEPT, KEPT_TYPES, RANKS, RAW_TYPES
 from bonebed.fossils.inputs import clean_file_paths, clean_rows, downloads, raw_rows, read_clean_files, read_table
 from bonebed.fossils.rules import PLACEHOLDER_RANKS, cleaning_recipe
 from bonebed.functions.labels import capitalized, trimmed, without_placeholder
@@ -103,7 +103,9 @@ def null_taxon_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each download's identical rows once, with their number of copies."""
-    return distinct_rows(raw_rows(spark, data_dir), near_key="occurrence_no")
+    raw = raw_rows(spark, data_dir)
+    require_columns(raw, list(RAW_TYPES), "a download")
+    return distinct_rows(raw, near_key="occurrence_no")
 
 
 def one_row_per_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:

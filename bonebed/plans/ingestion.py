@@ -7,19 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bonebed.fossils.columns import CSV_NAMES, DATASETS, KEPT, KEPT_TYPES
-from bonebed.fossils.inputs import export_records
+from bonebed.fossils.columns import CSV_NAMES, DATASETS, KEPT, PROVENANCE, RAW_TYPES
+from bonebed.fossils.inputs import export_records, table_path
 from bonebed.fossils.rules import ONLY_ONE_GROUP
 from bonebed.fossils.star import STAR
 from bonebed.operators import records
 from bonebed.operators.cleaning import stack
 from bonebed.operators.comparison import Sides
-from bonebed.operators.constraints import split_by_reason
 from bonebed.operators.profiling import row_counts
 from bonebed.operators.sizes import sized
-from bonebed.session import side_by_side
-from bonebed.sources.outputs import report_figures, write_table
-from bonebed.sources.scratch import materialize, output_folder, temporary_tables
+from bonebed.sources.outputs import report_figures, write_tables
+from bonebed.sources.scratch import output_folder, temporary_tables
 
 
 @dataclass(frozen=True)
@@ -32,20 +30,19 @@ class Ingestion:
 
 
 def run_ingestion(csv_records: DataFrame, target: str) -> Ingestion:
-    """Parse every record once, into its download's raw table or into the quarantine with its text and a reason.
+    """Parse and write every record once: to its download's raw table, or to the quarantine with its text and a reason.
 
-    ``target`` becomes a data folder that the cleaning job and the reports can read.
+    All raw columns are stored, but only those that cleaning keeps have to be there and readable. ``target`` becomes
+    a data folder that the cleaning job and the reports can read.
     """
+    is_refused = F.isnotnull("reason")
     with temporary_tables():
-        read = records.read_typed(csv_records, KEPT_TYPES, CSV_NAMES)
-        read = materialize(read.withColumn("csv_text", F.when(F.isnotnull("reason"), F.col("csv_text"))))
-        accepted, rejected = split_by_reason(read)
-        tables = {name: accepted.where(F.col("dataset") == name).drop("dataset", "csv_text") for name in DATASETS}
-        tables["quarantine"] = rejected.select("file_no", "record_no", "dataset", "csv_text", "reason")
-        *raw, quarantine = side_by_side(
-            read.sparkSession, lambda name: write_table(tables[name], f"{target}/{name}.parquet"), tables
-        )
-    result = Ingestion(dict(zip(DATASETS, raw)), quarantine, row_counts(dict(zip(tables, [*raw, quarantine]))))
+        read = records.read_typed(csv_records, RAW_TYPES, CSV_NAMES, required=KEPT)
+        read = read.withColumn("csv_text", F.when(is_refused, F.col("csv_text")))
+        destination = F.when(is_refused, "quarantine").otherwise(F.col("dataset"))
+        tables = write_tables(read, destination, {name: table_path(target, name) for name in (*DATASETS, "quarantine")})
+    raw = {name: tables[name].drop("dataset", "csv_text", "reason") for name in DATASETS}
+    result = Ingestion(raw, tables["quarantine"].select(PROVENANCE), row_counts(tables))
     report_figures(read.sparkSession, target, "row counts", result.counts)
     return result
 

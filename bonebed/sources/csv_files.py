@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonebed.functions import as_column
-from bonebed.functions.csv_text import NULL_WORDS, VALUE_KINDS, kind_index, parsed, without_null_words
+from bonebed.functions.csv_text import (
+    NULL_WORDS,
+    VALUE_KINDS,
+    kind_index,
+    parsed,
+    split_record,
+    unquoted,
+    without_null_words,
+)
 from bonebed.schema import ddl
+from bonebed.sources.csv_records import read_records
 from bonebed.sources.outputs import replace_output
+from bonebed.sources.scratch import materialize
 
 # RFC 4180: quotes are escaped by doubling and may enclose line breaks. Every file's header is verified.
 _READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
@@ -19,9 +30,6 @@ _WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": Fals
 # A file that may hold quoted line breaks is read by one task, so no file should grow large.
 _RECORDS_PER_FILE = 1_000_000
 
-# Spark reads a quoted empty field as null unless it is given another null marker. This is no character.
-_UNUSED_NULL_MARKER = "￿"
-
 _TYPE_OF_KIND = {"empty": "string", "integer": "bigint", "decimal": "double", "text": "string"}
 
 
@@ -40,10 +48,10 @@ def read_csv(
     ``null_words`` replaces the usual words for a missing value in single columns: ``{"cc": [""]}`` keeps
     Namibia's country code NA.
 
-    While fields may hold ``line_breaks``, each file is read by one task. For very large files of that kind,
-    use ``csv_records``, which splits them.
+    A large file is split over many tasks. While fields may hold ``line_breaks`` that takes two passes, so the parsed
+    rows are stored for whatever reads them.
     """
-    raw = spark.read.options(**_READ_OPTIONS).csv(path, multiLine=line_breaks)
+    raw = _split_files(spark, path) if line_breaks else spark.read.options(**_READ_OPTIONS).csv(path, multiLine=False)
     text = raw.select(
         [without_null_words(name, (null_words or {}).get(name, NULL_WORDS)).alias(name) for name in raw.columns]
     )
@@ -61,6 +69,21 @@ def read_csv(
     return text.select([typed(name) for name in text.columns])
 
 
+def _split_files(spark: SparkSession, path: str) -> DataFrame:
+    """The fields of all records as text. Another header than the first, or another number of fields, is an error."""
+    first_line = spark.read.text(path).where("value <> ''").limit(1)
+    header = first_line.select(F.transform(split_record("value"), lambda field: unquoted(field))).first()
+    if header is None:
+        raise ValueError(f"{path} has no header")
+    names, fields = header[0], F.transform(split_record("csv_text"), lambda field: unquoted(field))
+    records = read_records(spark, [path]).select("path", "record_no", F.explode(F.array(fields)).alias("fields"))
+    is_header = F.col("record_no") == 0
+    is_sound = F.when(is_header, F.col("fields") == F.lit(names)).otherwise(F.size("fields") == len(names))
+    complaint = F.raise_error(F.format_string("record %d of %s does not fit the header", "record_no", "path"))
+    data = records.where(F.when(is_sound, ~is_header).otherwise(complaint))
+    return materialize(data.select([F.get("fields", index).alias(name) for index, name in enumerate(names)]))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of header CSV files in place of earlier output. Null is an empty field."""
     writer = df.write.options(maxRecordsPerFile=_RECORDS_PER_FILE, **_WRITE_OPTIONS)
@@ -69,5 +92,6 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_written_csv(spark: SparkSession, paths: Sequence[str], types: dict[str, str]) -> DataFrame:
     """Read what ``write_csv`` wrote. Only an empty field is null, and other columns than ``types`` are an error."""
-    reader = spark.read.schema(ddl(types)).options(nullValue=_UNUSED_NULL_MARKER, **_READ_OPTIONS)
+    # Spark reads a quoted empty field as null unless it is given another null marker. No file can hold a fresh one.
+    reader = spark.read.schema(ddl(types)).options(nullValue=uuid.uuid4().hex, **_READ_OPTIONS)
     return reader.csv(list(paths))

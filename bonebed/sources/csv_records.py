@@ -1,42 +1,89 @@
-"""Reading CSV files of any header as whole, unparsed records: the input of ``operators.records``."""
+"""Reading CSV files of any header as whole, unparsed records, with a large file split over many tasks.
+
+Files are read as lines, in blocks. A block may begin within a quoted field, which nothing in it reveals. So a first
+pass works out how each block would end in either case, and from that, which case holds for each.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bonebed.operators.joins import lookup
-from bonebed.operators.ordering import number_rows, with_preceding
+from bonebed.functions.csv_text import ends_within_quotes
+from bonebed.operators.ordering import number_rows
 from bonebed.sources.scratch import materialize
 
+_BLOCK = ["path", "block"]
+
 
 def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row per record: path, file_no (by path), record_no (0 for the header) and csv_text.
 
-    Files are read as lines, so a large one is split over many tasks. A line goes on with the record before it
-    when an odd number of quotes precedes it in its file. Line breaks within fields come out as line feeds, and
-    blank lines between records are skipped. A file whose quotes do not pair up is an error.
+    A record ends with a line feed, with or without a carriage return. Within quotes both are kept as they are. Blank
+    lines between records are skipped. From a quote that is never closed onwards, each line is a record of its own,
+    and their numbers may leave a gap.
     """
-    order = ["block", "line_no"]
-    lines = materialize(
-        spark.read.text(list(paths)).selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS line_no",
-            "value AS line",
-            """length(value) - length(replace(value, '"', '')) AS quotes""",
-        )
+    lines = _lines(spark, paths)
+    placed = lines.join(_blocks(lines), _BLOCK)
+    along = Window.partitionBy(_BLOCK).orderBy("line_no")
+    placed = _with_state(placed, along, inside=F.col("starts_inside")).where("inside OR NOT blank")
+    ended = F.col("records_before") + _sum_before((~F.col("inside")).cast("int"), along)
+    unclosed = F.when(ended == F.col("records"), F.col("lines_before") + F.row_number().over(along) - 1)
+    text = F.when(F.col("inside") & F.isnull(unclosed), F.col("line")).otherwise(F.regexp_replace("line", r"\r\z", ""))
+    numbered = placed.withColumns({"record_no": ended + F.zeroifnull(unclosed), "line": text})
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
+    return numbered.groupBy("path", "file_no", "record_no").agg(F.array_join(in_order["line"], "\n").alias("csv_text"))
+
+
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line, and whether it ends inside quotes if it starts outside them, and if it starts inside."""
+    line = F.col("value")
+    return spark.read.text(list(paths), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        line.alias("line"),
+        line.isin("", "\r").alias("blank"),
+        ends_within_quotes(line).alias("from_outside"),
+        (~line.contains('"') | ends_within_quotes(F.concat(F.lit('"'), line))).alias("from_inside"),
+    )
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """For each block: file_no, the file's records, whether it starts inside quotes, and the records and lines before."""
+    either_way = {"if_outside": F.lit(False), "if_inside": F.lit(True)}
+    blocks = _with_state(lines, Window.partitionBy(_BLOCK).orderBy("line_no"), **either_way).groupBy(_BLOCK)
+    blocks = blocks.agg(
+        F.max_by("if_outside", "line_no").alias("from_outside"),
+        F.max_by("if_inside", "line_no").alias("from_inside"),
+        *[F.count_if(~F.col(case) & ~F.col("blank")).alias(f"records_{case}") for case in either_way],
+        F.count("*").alias("lines"),
     )
-    files = number_rows(lines.groupBy("path").agg(F.sum("quotes").alias("quotes")), ["path"], "file_no")
-    if unpaired := files.where("quotes % 2 = 1").first():
-        raise ValueError(f"{unpaired.path} has a quote that is never closed")
-
-    lines = with_preceding(lines, ["path"], order, sums={"quotes_before": "quotes"})
-    lines = lines.withColumn("starts", 1 - F.col("quotes_before") % 2).where("line <> '' OR starts = 0")
-    lines = with_preceding(lines, ["path"], order, sums={"started_before": "starts"})
-    in_order = F.sort_array(F.collect_list(F.struct(*order, "line")))
-    records = lines.groupBy("path", F.expr("started_before + starts - 1 AS record_no"))
-    records = records.agg(F.array_join(in_order["line"], "\n").alias("csv_text"))
-    return lookup(records, files.select("path", "file_no"), ["path"], keys_like=lines)
+    along = Window.partitionBy("path").orderBy("block")
+    blocks = _with_state(blocks, along, ends_inside=F.lit(False))
+    blocks = blocks.withColumn("starts_inside", F.lag("ends_inside", default=False).over(along))
+    records = F.expr("if(starts_inside, records_if_inside, records_if_outside)")
+    totals = {
+        "records": F.sum(records).over(Window.partitionBy("path")),
+        "records_before": _sum_before(records, along),
+        "lines_before": _sum_before(F.col("lines"), along),
+    }
+    blocks = materialize(blocks.withColumns(totals).select(*_BLOCK, "starts_inside", *totals))
+    return blocks.join(number_rows(blocks.select("path").distinct(), ["path"], "file_no"), "path")
+
+
+def _with_state(steps: DataFrame, along: WindowSpec, **starting_inside: Column) -> DataFrame:
+    """Add whether the text is inside quotes after each step, for each given state before the first step.
+
+    A step either settles the state whatever it was, or keeps it, or turns it over.
+    """
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = steps.withColumn("turned", F.count_if(F.expr("from_outside AND NOT from_inside")).over(so_far) % 2 == 1)
+    settled = F.last(F.expr("if(from_outside = from_inside, from_outside <> turned, NULL)"), True).over(so_far)
+    return steps.withColumns({name: F.coalesce(settled, at) != F.col("turned") for name, at in starting_inside.items()})
+
+
+def _sum_before(value: Column, along: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(value).over(along.rowsBetween(Window.unboundedPreceding, -1)))

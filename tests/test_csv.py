@@ -1,13 +1,16 @@
 """CSV in and out. All file contents are made up, some broken on purpose."""
 
 import csv
+import io
 import json
+import random
 
 import pytest
 from pyspark.errors import PySparkException
 
 from bonebed.fossils.inputs import downloads, export_records, read_clean_files
 from bonebed.operators.cleaning import MissingColumnsError
+from bonebed.plans import exploration
 from bonebed.plans.cleaning import CleaningReport, run_cleaning
 from bonebed.plans.end_to_end import csv_to_dashboard
 from bonebed.plans.ingestion import run_ingestion
@@ -32,7 +35,7 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
 
 
 def test_written_files_read_back_exactly(spark, tmp_path):
-    rows = [(text, 0.1 + no / 3, no % 2 == 0) for no, text in enumerate([*AWKWARD_TEXT, "", None, "\r", '"'])]
+    rows = [(text, 0.1 + no / 3, no % 2 == 0) for no, text in enumerate([*AWKWARD_TEXT, "", None, "\r", '"', "\uffff"])]
     write_csv(spark.createDataFrame(rows, "t string, d double, b boolean"), f"{tmp_path}/out")
     assert_same_rows(read_written_csv(spark, [f"{tmp_path}/out"], {"t": "string", "d": "double", "b": "boolean"}), rows)
 
@@ -46,10 +49,49 @@ def test_records_stay_whole_when_a_file_is_split(spark, tmp_path, as_if_large, c
     assert_same_rows(read_records(spark, [str(tmp_path)]).select("file_no", "record_no", "csv_text"), expected)
 
 
-def test_an_unclosed_quote_is_reported(spark, tmp_path):
-    (tmp_path / "cut.csv").write_text('a,b\n1,"cut sho')
-    with pytest.raises(ValueError, match="cut.csv"):
-        read_records(spark, [str(tmp_path)])
+@pytest.mark.parametrize("block_bytes", [23, 400])
+def test_records_end_where_a_sequential_parser_ends_them(spark, tmp_path, configure, block_bytes):
+    configure("spark.sql.files.maxPartitionBytes", block_bytes)
+    chance = random.Random(block_bytes)
+    fields = ["", "a", '5" bed', '"x\r\ny\rz"', '"\n\n,""\n"', '"\n"', '"' + "long\n" * 20 + '"', '""']
+    records = [",".join(chance.choices(fields, k=3)) for _ in range(40)]
+    text = "".join(record + chance.choice(["\n", "\r\n", "\n\r\n"]) for record in records)
+    assert sum(map(bool, csv.reader(io.StringIO(text, newline="")))) == len(records)
+    (tmp_path / "a.csv").write_text(text, newline="")
+    assert_same_rows(read_records(spark, [str(tmp_path)]).select("record_no", "csv_text"), enumerate(records))
+
+
+def test_one_large_download_is_parsed_by_many_tasks(spark, tmp_path, as_if_large, configure):
+    configure("spark.sql.files.maxPartitionBytes", 4000)
+    rows = [(no, f"line\r\nbreak {no}") for no in range(1000)]
+    (tmp_path / "t.csv").write_text("\n".join(map(csv_line, [("id", "note"), *rows])), newline="")
+    read = read_csv(spark, f"{tmp_path}/t.csv")
+    assert_same_rows(read, rows)
+    assert len(read.inputFiles()) > 4
+
+
+def test_a_record_that_does_not_fit_the_header_is_an_error(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("a,b\n1,2,3\n")
+    with pytest.raises(PySparkException, match="record 1 of .*t.csv"):
+        read_csv(spark, f"{tmp_path}/t.csv")
+
+
+def test_stray_and_unclosed_quotes_cost_only_their_own_records(spark, tmp_path):
+    states = ["a", "STRAY", "b", "UNCLOSED", "c"]
+    text = "\n".join(csv_lines([find(no, state=state) for no, state in enumerate(states)]))
+    (tmp_path / "exports" / "dinos").mkdir(parents=True)
+    (tmp_path / "exports" / "dinos" / "a.csv").write_text(text.replace("STRAY", '5" bed').replace("UNCLOSED", '"cut'))
+    ingestion = run_ingestion(export_records(spark, str(tmp_path)), f"{tmp_path}/raw")
+    assert_same_rows(ingestion.raw["dinos"].select("state"), ["a", "b", "c"])
+    assert_same_rows(ingestion.quarantine.select("reason"), [("stray_quote",)] * 2)
+
+
+def test_profiles_of_an_ingested_folder_see_its_repeats_and_all_its_columns(spark, data_folder, tmp_path):
+    lines = csv_lines([find(1, member="Upper"), find(1, member="Upper"), find(2), find(3)], [*HEADER, "member"])
+    run_ingestion(export_records(spark, data_folder(export_records=export_file(1, "dinos", lines))), str(tmp_path))
+    as_parquet = data_folder(dinos=[find(1, member="Upper"), find(1, member="Upper"), find(2), find(3)])
+    for report in (exploration.exploration_summary, exploration.missing_by_country, exploration.missing_value_audit):
+        assert_same_rows(report(spark, str(tmp_path)), report(spark, as_parquet))
 
 
 def test_every_record_is_accepted_or_quarantined_with_its_text(spark, data_folder, tmp_path):
