@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -90,8 +90,13 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
+def listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """The path, length and modificationTime of every data file under the paths."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).drop("content")
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short text that changes when a data file under the paths is added, removed or rewritten."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    described = listing(spark, *paths)
+    count, digest = described.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{count}-files-{(digest or 0) % 2**64:016x}"

@@ -8,5 +8,6 @@ return its tables as of the last batch.
 No watermark is set, because a record counts however late it comes. State therefore grows with the number of
 keys, and should be kept in RocksDB, as it is in a session from ``build_session``.
 
-Each ``stream_*`` function replays a data folder through such a job and returns the final table.
+A data folder is an inbox too. Each ``stream_*`` function lets such a job catch up with the files there, and returns
+the final table. Run again on the same target, it reads only the files that are new.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bonebed.fossils.columns import CLEAN_TYPES
+from bonebed.fossils.columns import CLEAN_TYPES, DATASETS
 from bonebed.fossils.inputs import in_time_bins
 from bonebed.fossils.rules import GROUPS
 from bonebed.functions.labels import known
@@ -16,7 +16,7 @@ from bonebed.operators.joins import not_in
 from bonebed.schema import Table, ddl
 from bonebed.sources.keyed_table import KeyedTable
 from bonebed.sources.warehouse import Load, Warehouse
-from bonebed.streaming.inbox import clean_stream, replay_downloads
+from bonebed.streaming.inbox import catch_up, clean_stream
 from bonebed.streaming.sinks import Trigger, add_to_totals, checkpointed, first_sightings, load_each_batch
 
 TIMELINE = Table.of(
@@ -85,14 +85,14 @@ def read_announcements(spark: SparkSession, target: str) -> DataFrame:
 
 def stream_clean_occurrences(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean the downloads as a stream, and return the clean table."""
-    return read_clean_table(spark, replay_downloads(spark, data_dir, start_cleaning, target))
+    return read_clean_table(spark, catch_up(spark, start_cleaning, data_dir, DATASETS, target))
 
 
 def stream_timeline_richness(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the timeline of different occurrences and genera as the downloads arrive, and return it."""
-    return read_timeline(spark, replay_downloads(spark, data_dir, start_timeline, target))
+    return read_timeline(spark, catch_up(spark, start_timeline, data_dir, DATASETS, target))
 
 
 def stream_co_presence(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Watch the arriving downloads for dig sites with both groups in one period, and return their final counts."""
-    return read_shared_sites(spark, replay_downloads(spark, data_dir, start_co_presence, target))
+    return read_shared_sites(spark, catch_up(spark, start_co_presence, data_dir, DATASETS, target))

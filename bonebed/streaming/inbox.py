@@ -1,76 +1,68 @@
-"""Reading an inbox as streams, and replaying stored tables through one."""
+"""Reading the Parquet files of an inbox as streams, where they lie. The checkpoint tracks which have been read."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import math
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bonebed.fossils.columns import DATASETS, KEPT, KEPT_TYPES, REVISION_TYPES
-from bonebed.fossils.inputs import read_download, read_table
-from bonebed.fossils.rules import cleaning_recipe
-from bonebed.functions.predicates import how_many
-from bonebed.operators.cleaning import clean, stack
+from bonebed.fossils.columns import DATASETS, KEPT_TYPES, REVISION_TYPES
+from bonebed.fossils.rules import cleaning_recipe, dataset_type_of
+from bonebed.operators.cleaning import clean, require_columns
 from bonebed.schema import ddl
-from bonebed.session import side_by_side
 from bonebed.sources import files
 from bonebed.sources.scratch import output_folder
 
 Job = Callable[[SparkSession, str, str], StreamingQuery]
 
-DELIVERIES = 3
-
-# By default Spark would ignore a file that is dated more than a week before the newest one.
-_SOURCE_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": 10_000, "recursiveFileLookup": True}
-
-
-def _stream(spark: SparkSession, folder: str, types: dict[str, str]) -> DataFrame:
-    return spark.readStream.schema(ddl(types)).options(**_SOURCE_OPTIONS).parquet(folder)
+# The files that wait at the start are taken in about so many batches, so that a failure costs only a part.
+_BATCHES = 4
+_MOST_FILES_PER_BATCH = 10_000
 
 
 def clean_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """The arriving records of both downloads, cleaned by the same recipe as in batch."""
-    raw = {label: _stream(spark, f"{inbox}/{name}", KEPT_TYPES) for name, label in DATASETS.items()}
-    return clean(stack(raw, "dataset_type"), cleaning_recipe())
+    download = F.regexp_extract("_metadata.file_path", rf".*/({'|'.join(DATASETS)})(?:\.parquet)?(?:/|$)", 1)
+    raw = _stream(spark, inbox, DATASETS, KEPT_TYPES).withColumn("dataset", download)
+    return clean(raw.withColumn("dataset_type", dataset_type_of("dataset")), cleaning_recipe())
 
 
 def revision_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    return _stream(spark, f"{inbox}/revisions", REVISION_TYPES)
+    return _stream(spark, inbox, ["revisions"], REVISION_TYPES)
+
 
+def catch_up(spark: SparkSession, job: Job, inbox: str, tables: Iterable[str], target: str | None) -> str:
+    """Run a job over the tables' files that it has not read yet, and return its target.
 
-def replay_downloads(spark: SparkSession, data_dir: str, job: Job, target: str | None) -> str:
-    """Run a job over both downloads, as if they had come in several deliveries. Returns its target."""
-    tables = {name: read_download(spark, data_dir, name).select(KEPT) for name in DATASETS}
-    return _replay(spark, tables, F.pmod(F.xxhash64(*KEPT), DELIVERIES), job, target)
+    A stream knows a file by its path, and would pass over one that was rewritten. Here that is an error instead.
+    """
+    target = target or output_folder(spark, "stream")
+    present, noted = files.listing(spark, f"{inbox}/{_entries(tables)}"), f"{target}/_checkpoint/files"
+    if files.exists(spark, noted):
+        known = spark.read.schema(present.schema).parquet(noted)
+        present = present.subtract(known)
+        if rewritten := present.join(known, "path", "semi").first():
+            raise FileExistsError(f"{rewritten.path} changed after it was streamed: deliver new rows as a new file")
+    present.write.parquet(noted, mode="append")
+    job(spark, inbox, target).awaitTermination()
+    return target
 
 
-def replay_revisions(spark: SparkSession, data_dir: str, job: Job, target: str | None) -> str:
-    """Run a job over the change feed, delivered in the order it was received. Returns its target."""
-    revisions, received = read_table(spark, data_dir, "revisions"), F.unix_micros("received_at")
-    first, last = revisions.agg(F.zeroifnull(F.min(received)), F.zeroifnull(F.max(received))).first()
-    delivery = how_many(received > first + (last - first) * part // DELIVERIES for part in range(1, DELIVERIES))
-    return _replay(spark, {"revisions": revisions}, delivery, job, target)
+def _stream(spark: SparkSession, inbox: str, tables: Iterable[str], types: dict[str, str]) -> DataFrame:
+    waiting = 0
+    for entry in files.names_matching(spark, inbox, _entries(tables)):
+        if count := files.listing(spark, path := f"{inbox}/{entry}").count():
+            require_columns(spark.read.parquet(path, recursiveFileLookup=True), list(types), path)
+            waiting += count
+    per_batch = min(math.ceil(waiting / _BATCHES), _MOST_FILES_PER_BATCH) or _MOST_FILES_PER_BATCH
+    # By default Spark would ignore a file that is dated more than a week before the newest one.
+    options = {"maxFileAge": "36500d", "maxFilesPerTrigger": per_batch, "recursiveFileLookup": True}
+    return spark.readStream.schema(ddl(types)).options(**options).parquet(f"{inbox}/{_entries(tables)}")
 
 
-def _replay(
-    spark: SparkSession, tables: Mapping[str, DataFrame], delivery: Column, job: Job, target: str | None
-) -> str:
-    """After each delivery the job is started, catches up and stops, so every batch resumes from the checkpoint."""
-    target = target or output_folder(spark, "stream")
-    staged = files.TemporaryFolder(spark, target)
-
-    def stage(name: str) -> None:
-        tables[name].withColumn("delivery", delivery).write.parquet(f"{staged.path}/{name}", partitionBy="delivery")
-        files.make_folder(spark, f"{target}/inbox/{name}")
-
-    side_by_side(spark, stage, tables)
-    for number in range(DELIVERIES):
-        for name in tables:
-            waiting, arrived = f"{staged.path}/{name}/delivery={number}", f"{target}/inbox/{name}/delivery-{number}"
-            if files.exists(spark, waiting) and not files.exists(spark, arrived):
-                files.move(spark, waiting, arrived)
-        job(spark, f"{target}/inbox", target).awaitTermination()
-    staged.remove()
-    return target
+def _entries(tables: Iterable[str]) -> str:
+    """A glob pattern for the tables' files or folders, whose names may end in .parquet."""
+    return "{" + ",".join(f"{name},{name}.parquet" for name in tables) + "}"

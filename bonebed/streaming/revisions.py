@@ -14,7 +14,7 @@ from bonebed.schema import Table
 from bonebed.session import side_by_side
 from bonebed.sources.keyed_table import KeyedTable
 from bonebed.sources.warehouse import Load, Warehouse
-from bonebed.streaming.inbox import replay_revisions, revision_stream
+from bonebed.streaming.inbox import catch_up, revision_stream
 from bonebed.streaming.sinks import Trigger, add_to_totals, first_sightings, load_each_batch
 
 _MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
@@ -92,16 +92,16 @@ def start_star_load(spark: SparkSession, inbox: str, target: str, trigger: Trigg
 
 def stream_latest_revisions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Follow the change feed, and return the latest state of every occurrence that it names."""
-    return read_latest_revisions(spark, replay_revisions(spark, data_dir, start_latest_revisions, target))
+    return read_latest_revisions(spark, catch_up(spark, start_latest_revisions, data_dir, ["revisions"], target))
 
 
 def stream_daily_revisions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Follow the change feed, and return its upserts, deletes and arrivals over a day late, per day of change."""
-    return read_daily_counts(spark, replay_revisions(spark, data_dir, start_daily_counts, target))
+    return read_daily_counts(spark, catch_up(spark, start_daily_counts, data_dir, ["revisions"], target))
 
 
 def stream_star_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Feed an empty star from the change feed, and return its facts with their taxon, location and time."""
-    star = read_streamed_star(spark, replay_revisions(spark, data_dir, start_star_load, target))
+    star = read_streamed_star(spark, catch_up(spark, start_star_load, data_dir, ["revisions"], target))
     attributes = [name for table in STAR.numbered_dimensions for name in table.attributes if name not in FACT.columns]
     return flatten(star, STAR, [*FACT.columns, *attributes], how="left")

@@ -109,3 +109,23 @@ def test_the_streamed_star_holds_the_latest_revisions(spark, odd_data, target):
     enforce(star, STAR.tables)
     for table in STAR.numbered_dimensions:
         assert star[table.name].drop(table.key).distinct().count() == star[table.name].count()
+
+
+def test_a_rerun_takes_new_files_once_and_refuses_rewritten_ones(spark, tmp_path, target):
+    def write(name: str, *ids: int) -> None:
+        pq.write_table(arrow_table("dinos", [find(no) for no in ids]), tmp_path / name)
+
+    def streamed_ids():
+        return downloads.stream_clean_occurrences(spark, str(tmp_path), target).select("occurrence_no", "dataset_type")
+
+    (tmp_path / "dinos.parquet").mkdir()
+    write("dinos.parquet/monday.parquet", 1)
+    write("plants.parquet", 2)
+    assert_same_rows(streamed_ids(), [(1, "Dinosauria"), (2, "Plantae")])
+    assert (tmp_path / "target" / "_checkpoint" / "commits" / "1").exists()
+    write("dinos.parquet/tuesday.parquet", 3)
+    for _ in range(2):
+        assert_same_rows(streamed_ids(), [(1, "Dinosauria"), (2, "Plantae"), (3, "Dinosauria")])
+    write("plants.parquet", 2, 4)
+    with pytest.raises(FileExistsError, match="plants.parquet changed"):
+        streamed_ids()
