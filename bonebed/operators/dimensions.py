@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from bonebed.operators.joins import lookup, narrowed_to, not_in
 from bonebed.operators.ordering import ascending, first_per_key, number_rows
-from bonebed.operators.sizes import size_in_bytes
+from bonebed.operators.sizes import fits_broadcast, size_in_bytes
 from bonebed.schema import Star, Table
 from bonebed.session import side_by_side
 from bonebed.sources.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
 
+_NARROW_COLUMNS = 4
+
 
 def build_dimension(
     rows: DataFrame, table: Table, position: Column, stored: DataFrame | None = None, after_key: int = 0
@@ -55,7 +57,8 @@ def with_keys(rows: DataFrame, star: Star, dimensions: Tables) -> DataFrame:
     keyed = rows
     # Small dimensions go first, so that the rows have shed most of their text if a large one needs a shuffle.
     for table in sorted(star.numbered_dimensions, key=lambda table: size_in_bytes(dimensions[table.name])):
-        keyed = lookup(keyed, dimensions[table.name], table.attributes, null_safe=True, keys_like=rows)
+        members = dimensions[table.name]
+        keyed = lookup(keyed, members, table.attributes, null_safe=True, keys_like=rows, row_id=[star.fact.key])
     return keyed
 
 
@@ -110,9 +113,41 @@ def flatten(tables: Tables, star: Star, columns: list[str], how: str = "inner")
     the fact's own. Dimensions are cut down to the named columns before their size is checked.
     """
     facts = view = tables[star.fact.name]
-    # Large dimensions go first, so that any shuffles move the facts before they have gained the others' text.
-    for table in sorted(star.dimensions, key=lambda table: -size_in_bytes(tables[table.name])):
-        wanted = [name for name in table.attributes if name in columns and name not in facts.columns]
-        if wanted or how == "inner":
-            view = lookup(view, tables[table.name].select(table.key, *wanted), [table.key], how, keys_like=facts)
+    dimensions = _cut_down(tables, star, columns)
+
+    # A small, narrow dimension goes first, so that a filter on it thins out the facts before any shuffle. The others
+    # follow from the largest, so that shuffles move the facts before they have gained much text.
+    def turn(key: str) -> tuple[bool, int]:
+        is_light = fits_broadcast(dimensions[key]) and len(dimensions[key].columns) <= _NARROW_COLUMNS
+        return not is_light, -size_in_bytes(dimensions[key])
+
+    for key in sorted(dimensions, key=turn):
+        view = lookup(view, dimensions[key], [key], how, keys_like=facts, row_id=[star.fact.key])
     return view.select(columns)
+
+
+def count_facts(tables: Tables, star: Star, columns: list[str], count_as: str = "facts") -> DataFrame:
+    """The number of rows that ``flatten`` gives for each combination of the columns. No fact is shuffled.
+
+    Dimensions that fit a broadcast are joined first. The facts are then counted per key of the others.
+    """
+    facts = view = tables[star.fact.name]
+    dimensions = _cut_down(tables, star, columns)
+    large = [key for key in dimensions if not fits_broadcast(dimensions[key])]
+    for key in dimensions:
+        if key not in large:
+            view = lookup(view, dimensions[key], [key], "inner")
+    grain = [name for name in view.columns if name in columns or name in large]
+    counts = view.groupBy(grain).agg(F.count("*").alias(count_as))
+    for key in large:
+        counts = lookup(counts, dimensions[key], [key], "inner", keys_like=facts, row_id=grain)
+    return counts.groupBy(columns).agg(F.sum(count_as).alias(count_as))
+
+
+def _cut_down(tables: Tables, star: Star, columns: list[str]) -> dict[str, DataFrame]:
+    """Each dimension by its key, with those of the columns that it has and the facts do not."""
+    wanted = set(columns) - set(tables[star.fact.name].columns)
+    return {
+        table.key: tables[table.name].select(table.key, *[name for name in table.attributes if name in wanted])
+        for table in star.dimensions
+    }

@@ -15,6 +15,7 @@ from bonebed.sources.scratch import materialize
 # Keys with at least this share of a sample of the rows are salted. Adaptive execution splits lighter ones.
 HOT_SHARE = 0.005
 HOT_SAMPLE_FRACTION = 0.1
+_DEALING_COLUMNS = 4
 
 # A many-to-many join compares at most about this many rows of one key with as many of the other side at a time.
 BLOCK_ROWS = 2_000
@@ -36,8 +37,8 @@ def lookup(
     keys reads the key columns once more, from ``keys_like`` if that is cheaper than computing ``rows``.
 
     Rows are dealt by ``row_id``, columns that tell most of them apart. Filters and projections of the result then
-    still reach the scan. Without it they are dealt by their values and their partition, which spreads copies of
-    one row too, but lets nothing pass. Either way a task that is run again deals its rows as before.
+    still reach the scan. Without it they are dealt by their first few columns and their partition, which spreads
+    copies of one row too, but lets no filter pass. Either way a task that is run again deals its rows as before.
 
     With ``null_safe``, a null key matches a null key.
     """
@@ -45,8 +46,8 @@ def lookup(
         return _join(rows, F.broadcast(table), on, how, null_safe)
     is_hot = _hot_key_test(rows if keys_like is None else keys_like, on)
     salts = shuffle_width(rows.sparkSession)
-    flat_columns = [quoted(name) for name, kind in rows.dtypes if "<" not in kind]
-    lot = F.xxhash64(*(row_id or [F.spark_partition_id(), *flat_columns]))
+    leading = [quoted(name) for name, kind in rows.dtypes if name not in on and "map<" not in kind][:_DEALING_COLUMNS]
+    lot = F.xxhash64(*(row_id or [F.spark_partition_id(), *leading]))
     rows = rows.withColumn("_salt", F.when(is_hot, F.pmod(lot, salts).cast("int")).otherwise(0))
     table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return _join(rows, table, [*on, "_salt"], how, null_safe).drop("_salt")

@@ -80,11 +80,11 @@ def _found_with_patches(spots: DataFrame, key: str, items: DataFrame, patches: D
     in_reach = F.expr(_OVERLAP) & (chord_between("at", "other_at") <= radius)
     fringe = join_in_blocks(spots.where(covered), around.where("NOT in_core"), ["patch"], in_reach)
     listed = fringe.select(key, "kind", "item").union(_listed(spots.where(~covered), key, items, metres)).distinct()
-    in_base = F.expr(
-        "core.patch = base.patch AND core.kind = listed.kind AND core.item = listed.item"
-        " AND base.low <= other_high AND other_low <= base.high"
-    )
-    beyond = lookup(listed, bases, [key], keys_like=spots).alias("listed").join(core.alias("core"), in_base, "anti")
+    listed = materialize(lookup(listed, bases, [key], keys_like=spots).withColumn("patch", F.col("base.patch")))
+    item = ["patch", "kind", "item"]
+    spans = core.groupBy(item).agg(F.collect_list(F.struct("other_low", "other_high")).alias("spans"))
+    in_base = F.expr("exists(spans, span -> base.low <= span.other_high AND span.other_low <= base.high)")
+    beyond = lookup(listed, spans, item, row_id=[key]).where(~in_base.eqNullSafe(True))
     taken_over = lookup(bases, materialize(_core_counts(bases, core)), ["base"], "inner")
     return beyond.select(key, "kind", F.lit(1).alias("n")).unionByName(taken_over.drop("base"))
 

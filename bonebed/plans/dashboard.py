@@ -2,44 +2,43 @@
 
 from __future__ import annotations
 
-import logging
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bonebed.fossils.columns import CLEAN, DATASET_TYPES, RANKS
+from bonebed.fossils.columns import CLEAN, DATASET_TYPES, PERIODS, RANKS
 from bonebed.fossils.inputs import clean_rows, read_table, stored_star
 from bonebed.fossils.rules import GROUPS
 from bonebed.fossils.star import STAR
 from bonebed.functions.aggregates import heaviest, total
+from bonebed.functions.geo import on_map
 from bonebed.functions.labels import UNKNOWN, known
 from bonebed.functions.numbers import percent
 from bonebed.operators.cleaning import stack
 from bonebed.operators.comparison import count_sides
-from bonebed.operators.dimensions import Tables, flatten
-from bonebed.operators.frequencies import melt, top_values
+from bonebed.operators.dimensions import Tables, count_facts, flatten
+from bonebed.operators.frequencies import melt
+from bonebed.operators.ordering import top_rows
 from bonebed.operators.rollups import all_slices, drill_down, match_selections, slice_by
 from bonebed.schema import Table
 from bonebed.session import side_by_side
 from bonebed.sources.catalog import create_tables, refresh_table
 from bonebed.sources.outputs import write_table
-from bonebed.sources.scratch import output_folder
-
-log = logging.getLogger(__name__)
+from bonebed.sources.scratch import materialize, output_folder
 
 # The columns that the dashboard is sliced by, and the list that a saved selection keeps for each.
 SLICERS = {"period_group": "periods", "dataset_type": "datasets", "cc": "countries"}
 
+BOARDS = ("cc", "genus", "family")
+BOARD_LENGTH = 10
+
 _COUNTS = ["occurrences", *GROUPS.names()]
 
 
 def _fact_counts(star: Tables, detail: str) -> DataFrame:
     """The facts counted per value of every slicer and of one more column. All later work is on these counts."""
-    facts = flatten(star, STAR, [*SLICERS, detail, "has_valid_coords"])
-    return facts.groupBy(*SLICERS, detail).agg(
-        F.count("*").alias("occurrences"), *GROUPS.counts(), F.count_if("has_valid_coords").alias("located")
-    )
+    counts = count_facts(star, STAR, [*SLICERS, detail, "has_valid_coords"])
+    located = total("facts", F.col("has_valid_coords")).alias("located")
+    return counts.groupBy(*SLICERS, detail).agg(total("facts").alias("occurrences"), *GROUPS.totals("facts"), located)
 
 
 def headline_figures(star: Tables) -> DataFrame:
@@ -66,13 +65,12 @@ def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_star_to_catalog(
-    spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, database: str = "bonebed"
 ) -> DataFrame:
-    """Copy the stored star into catalog tables that SQL and BI tools can query, and count their rows.
+    """Create or refresh the stored star as catalog tables that SQL and BI tools can query, and count their rows.
 
-    ``target`` is where a new database keeps its files. Without a name, the database gets an unused one.
+    ``target`` is where the database keeps its files, if it does not exist yet.
     """
-    database = database or f"bonebed_{uuid.uuid4().hex}"
     create_tables(spark, database, STAR.tables, f"{target or output_folder(spark, 'catalog')}/{database}")
 
     def publish(table: Table) -> tuple[str, DataFrame]:
@@ -80,8 +78,7 @@ def publish_star_to_catalog(
 
     star = stored_star(spark, data_dir)
     counts = [*side_by_side(spark, publish, STAR.dimensions), publish(STAR.fact)]
-    log.info("published the star as database %s", database)
-    return stack(dict(counts), "table_name")
+    return materialize(stack(dict(counts), "table_name").withColumn("database_name", F.lit(database)))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -106,10 +103,55 @@ def sliced_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each group's ten leading countries, genera and families in the stored star."""
-    boards = {name: known(name) for name in ("cc", "genus", "family")}
-    facts = slice_by(flatten(stored_star(spark, data_dir), STAR, ["dataset_type", *boards]), dataset_type=DATASET_TYPES)
-    leaders = top_values(facts, boards, 10, ["dataset_type"])
-    return leaders.selectExpr("dataset_type", "column_name AS board", "rank_no", "label", "n AS occurrences")
+    counts = _counts_of_both_groups(stored_star(spark, data_dir), *BOARDS)
+    return _leaders(_by_board(counts, ["dataset_type"]), "dataset_type").drop(*GROUPS.names())
+
+
+def sliced_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ten leading countries, genera and families, over both groups, under every saved selection."""
+    counts = _by_board(_counts_of_both_groups(stored_star(spark, data_dir), *SLICERS, *BOARDS), list(SLICERS))
+    return _leaders(match_selections(counts, read_table(spark, data_dir, "slicers"), "slicer_no", SLICERS), "slicer_no")
+
+
+def sliced_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every position that the map draws under each saved selection, with each group's finds and sites there."""
+    counts = _counts_of_both_groups(stored_star(spark, data_dir), *SLICERS, "lat", "lng", "collection_no")
+    selected = match_selections(counts.where(on_map()), read_table(spark, data_dir, "slicers"), "slicer_no", SLICERS)
+    return selected.groupBy("slicer_no", "dataset_type", "lat", "lng").agg(
+        total("facts").alias("occurrences"), F.count_distinct("collection_no").alias("collections")
+    )
+
+
+def sliced_biodiversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the three periods by the genera of both groups under every saved selection. Equals share a rank."""
+    selections = read_table(spark, data_dir, "slicers")
+    counts = slice_by(_counts_of_both_groups(stored_star(spark, data_dir), *SLICERS, "genus"), period_group=PERIODS)
+    panels = selections.select("slicer_no", F.explode(F.lit(list(PERIODS))).alias("period_group"))
+    selected = match_selections(counts, selections, "slicer_no", SLICERS).unionByName(panels, allowMissingColumns=True)
+    per_group = selected.groupBy("slicer_no", "period_group", "dataset_type").agg(
+        total("facts").alias("facts"), F.count_distinct(known("genus")).alias("genera")
+    )
+    periods = per_group.groupBy("slicer_no", "period_group").agg(
+        *GROUPS.totals("facts"), *GROUPS.totals("genera", "genera"), total("genera").alias("combined_genera")
+    )
+    richest_first = Window.partitionBy("slicer_no").orderBy(F.desc("combined_genera"))
+    return periods.withColumn("rank_no", F.rank().over(richest_first))
+
+
+def _counts_of_both_groups(star: Tables, *columns: str) -> DataFrame:
+    """The facts of dinosaurs and plants, counted per dataset_type and combination of the columns."""
+    return slice_by(count_facts(star, STAR, sorted({"dataset_type", *columns})), dataset_type=DATASET_TYPES)
+
+
+def _by_board(counts: DataFrame, keep: list[str]) -> DataFrame:
+    labelled = melt(counts, {name: known(name) for name in BOARDS}, [*keep, "facts"], "board").dropna(subset="label")
+    return labelled.groupBy(*keep, "board", "label").agg(F.sum("facts").alias("facts"))
+
+
+def _leaders(labelled: DataFrame, by: str) -> DataFrame:
+    totals = labelled.groupBy(by, "board", "label").agg(total("facts").alias("occurrences"), *GROUPS.totals("facts"))
+    leaders = top_rows(totals, [F.desc("occurrences"), "label"], BOARD_LENGTH, [by, "board"])
+    return leaders.select(by, "board", "rank_no", "label", *_COUNTS)
 
 
 def compare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

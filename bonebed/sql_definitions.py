@@ -30,6 +30,7 @@ _SHARED_STEPS = (
     "screened_rows",
     "loadable_rows",
     "matched_facts",
+    "selected_facts",
 )
 
 # A definition with such a line has the cleaning step applied to another relation than the raw downloads.
