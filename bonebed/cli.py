@@ -16,13 +16,13 @@ from bonebed.fossils.star import STAR
 from bonebed.jobs import batch_jobs, streaming_jobs
 from bonebed.operators.cleaning import MissingColumnsError
 from bonebed.operators.constraints import ConstraintError
-from bonebed.plans.loading import run_star_load
+from bonebed.plans.loading import open_warehouse, run_star_load
 from bonebed.plans.server import run_database_load, set_up_database
 from bonebed.session import build_session
 from bonebed.sources.catalog import register_views
 from bonebed.sources.csv_files import write_csv
 from bonebed.sources.database import URL_SETTING, Database, create_table_sql
-from bonebed.sources.outputs import write_table
+from bonebed.sources.outputs import superseded_outputs, write_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -44,9 +44,18 @@ def _list(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run a job or report on a data folder."""
     job = batch_jobs()[options.job]
-    if options.target and "target" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} writes no tables of its own; use --output to keep its result")
-    _deliver(job(_session(options), options.data, **({"target": options.target} if options.target else {})), options)
+    given = {name: value for name in ("target", "database", "url") if (value := getattr(options, name))}
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{options.job} takes no --{min(unknown)}; use --output to keep its result")
+    _deliver(job(_session(options), options.data, **given), options)
+
+
+def _expired(options: argparse.Namespace) -> None:
+    """List the earlier outputs and warehouse folders that are no longer needed. Nothing is deleted."""
+    spark = _session(options)
+    unused = open_warehouse(spark, options.folder).unused_folders(options.keep)
+    for path in (*superseded_outputs(spark, options.folder, options.keep), *unused):
+        print(path)
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -123,9 +132,13 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("list", _list)
-    run = command("run", _run, session, result)
+    run = command("run", _run, session, result, database)
     run.add_argument("job", choices=sorted(batch_jobs()), metavar="JOB")
     run.add_argument("--target", help="the folder for the tables that the job writes")
+    run.add_argument("--database", help="the catalog database to publish to")
+    expired = command("expired", _expired, session)
+    expired.add_argument("folder", help="a job's target, or a warehouse")
+    expired.add_argument("--keep", type=int, default=1, help="how many earlier versions to retain")
     command("load", _load, session, clean).add_argument("--warehouse", required=True)
     command("sql", _sql, session, result).add_argument("query")
     stream = command("stream", _stream, session)

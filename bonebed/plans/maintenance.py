@@ -25,8 +25,15 @@ from bonebed.sources.warehouse import Load, Warehouse
 def copy_of_stored_star(spark: SparkSession, data_dir: str, target: str | None) -> Warehouse:
     """The warehouse under ``target``. If it is new, it starts as a writable copy of the data folder's star."""
     warehouse = open_warehouse(spark, f"{target or output_folder(spark, 'maintenance')}/warehouse")
-    if not warehouse.last_receipt().number:
-        warehouse.adopt({name: table_path(data_dir, stored) for name, stored in STORED_NAMES.items()})
+    if warehouse.last_receipt().number:
+        return warehouse
+    original, star = open_warehouse(spark, data_dir), stored_star(spark, data_dir)
+    if listed := original.last_receipt().folders:
+        paths = {name: list(map(original.path_of, listed[name])) for name in warehouse.tables if name in listed}
+    else:
+        paths = {name: [table_path(data_dir, stored)] for name, stored in STORED_NAMES.items()}
+    # A streamed star keeps versions, from which its facts have to be computed.
+    warehouse.adopt(paths, {name: rows for name, rows in star.items() if name not in paths})
     return warehouse
 
 

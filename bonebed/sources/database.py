@@ -62,7 +62,8 @@ class Database:
         """Insert rows in batches. Each task commits on its own, so an error can leave a part of them behind.
 
         A task that is lost just after its commit is run again, and then trips over its own keys. So a failed
-        insert goes on with the rows that the table still lacks, for as long as they become fewer.
+        insert goes on with the rows that the table still lacks, for as long as they become fewer. A key that is
+        stored with other values stays an error.
         """
         missing, still_missing = rows, None
         while True:
@@ -70,7 +71,7 @@ class Database:
             try:
                 return writer.jdbc(self.url, table.name, mode="append", properties=self.properties)
             except (Py4JJavaError, PySparkException):
-                missing = materialize(rows.join(self.read(table).select(table.key), table.key, "anti"))
+                missing = materialize(rows.subtract(self.read(table).select(rows.columns)))
                 before, still_missing = still_missing, missing.count()
                 if still_missing == before:
                     raise
@@ -106,13 +107,13 @@ class Database:
                 yield statement
 
 
-def embedded_url(spark: SparkSession) -> str | None:
+def embedded_url(spark: SparkSession) -> str:
     """The URL of a new embedded Derby database, which comes with Spark and opens no port.
 
     Only its own process sees it, so there is none for a session with executors of their own.
     """
     if not is_single_process(spark):
-        return None
+        raise ValueError("executors cannot reach an embedded database: load one with a URL instead")
     scheme, _, folder = files.absolute(spark, output_folder(spark, "database")).partition(":")
     location = folder if scheme == "file" else f"memory:{folder.rpartition('/')[2]}"
     return f"jdbc:derby:{location};create=true"

@@ -56,7 +56,10 @@ class Warehouse:
         while not is_absent(beyond):
             beyond *= 2
         last = bisect_left(range(1, beyond), True, key=is_absent)
-        return Receipt(**json.loads(files.read_text(self.spark, self.marker(last, "json")))) if last else Receipt()
+        return self.receipt(last) if last else Receipt()
+
+    def receipt(self, number: int) -> Receipt:
+        return Receipt(**json.loads(files.read_text(self.spark, self.marker(number, "json"))))
 
     def has_unfinished_load(self) -> bool:
         """Tell whether a load has started and not ended, because it is running or has failed."""
@@ -94,20 +97,24 @@ class Warehouse:
             files.write_text(self.spark, started, load.source)
         return load
 
-    def adopt(self, paths: Mapping[str, str]) -> None:
-        """Become a writable copy of Parquet tables that lie elsewhere.
+    def adopt(self, paths: Mapping[str, Sequence[str]], computed: Mapping[str, DataFrame] | None = None) -> None:
+        """Become a writable copy of Parquet tables that lie elsewhere, and of any that have to be ``computed``.
 
-        No row is copied, since loads only ever write new folders here. The originals must stay in place.
+        No row of the former is copied, since loads only ever write new folders here. They must stay in place.
         """
-        if absent := [path for path in paths.values() if not files.exists(self.spark, path)]:
+        if absent := [path for folders in paths.values() for path in folders if not files.exists(self.spark, path)]:
             raise FileNotFoundError(", ".join(absent))
         load = self.start_load()
-        load.folders.update({name: [files.absolute(self.spark, path)] for name, path in paths.items()})
+        load.folders.update({name: [files.absolute(self.spark, path) for path in paths[name]] for name in paths})
+        for name, rows in (computed or {}).items():
+            load.replace(name, rows)
         load.finish()
 
-    def unused_folders(self) -> list[str]:
-        """The folders that the last receipt does not list. Their owner may archive them while no load runs."""
-        used = {folder for folders in self.last_receipt().folders.values() for folder in folders}
+    def unused_folders(self, keep: int = 0) -> list[str]:
+        """The folders that neither the last load nor the ``keep`` before it need. Archive them while no load runs."""
+        last = self.last_receipt().number
+        receipts = map(self.receipt, range(max(last - keep, 1), last + 1))
+        used = {folder for receipt in receipts for folders in receipt.folders.values() for folder in folders}
         written = [
             f"{name}/{folder}"
             for name in self.tables
@@ -143,8 +150,10 @@ class Load:
         folders = {name: self._attempts(name, "load")[0] for name in self.warehouse.tables}
         return {name: self.warehouse.read_folders(name, [folder]) for name, folder in folders.items() if folder}
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Give a table new rows, and return them as written."""
         self.folders[name] = [self._write(name, rows, "load")]
+        return self.warehouse.read_folders(name, self.folders[name])
 
     def append(self, name: str, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Add rows to a table. ``condense`` may drop outdated rows whenever folders are merged."""

@@ -10,7 +10,7 @@ from bonebed.schema import Table
 from bonebed.session import side_by_side
 from bonebed.sources import catalog, files, warehouse
 from bonebed.sources.keyed_table import KeyedTable
-from bonebed.sources.outputs import write_table
+from bonebed.sources.outputs import superseded_outputs, write_table
 from bonebed.sources.scratch import materialize, shared_folder, temporary_tables
 from tests.comparing import assert_same_rows
 
@@ -94,6 +94,16 @@ def test_only_earlier_output_is_replaced_and_only_by_a_complete_one(spark, tmp_p
     assert spark.read.parquet(str(superseded)).count() == 2
 
 
+def test_retention_lists_all_but_the_latest_earlier_versions(spark, store, tmp_path):
+    for rows in range(1, 5):
+        write_table(spark.range(rows), f"{tmp_path}/out/my-table")
+        load = store.start_load()
+        load.replace("numbers", spark.range(rows))
+        load.finish()
+    for expired in (superseded_outputs(spark, f"{tmp_path}/out", keep=1), store.unused_folders(keep=1)):
+        assert [spark.read.parquet(path).count() for path in expired] == [1, 2]
+
+
 def test_temporary_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     kept = materialize(spark.range(1))
     with temporary_tables():
