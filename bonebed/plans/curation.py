@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bonebed.fossils.columns import RANKS
-from bonebed.fossils.inputs import clean_rows, raw_rows
+from bonebed.fossils.columns import DATASETS, RANKS
+from bonebed.fossils.inputs import clean_rows, raw_rows, read_download, read_table
 from bonebed.fossils.rules import MESOZOIC, PERIOD_ENDS, has_age_span
 from bonebed.functions.aggregates import heaviest
 from bonebed.functions.geo import on_map, unit_vector
 from bonebed.functions.labels import known, without_placeholder
 from bonebed.functions.predicates import in_range
+from bonebed.operators.cleaning import stack
 from bonebed.operators.frequencies import disagreements, melt
 from bonebed.operators.graphs import follow_chains
 from bonebed.operators.joins import lookup
+from bonebed.operators.ordering import first_per_key
 from bonebed.operators.spatial import nearest
 from bonebed.session import side_by_side
 from bonebed.sources.scratch import materialize
@@ -39,6 +41,29 @@ def implausible_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_rows(spark, data_dir).select(shown).dropna(subset="problem")
 
 
+def stage_age_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the downloaded and revised records with an age outside the usual span of the stages that they name.
+
+    A stage's usual span is the commonest among the downloaded records that lie wholly in it; ties go to the wider.
+    excess_ma is how far the worse of the record's two ages overshoots.
+    """
+    dating, ages = ["early_interval", "late_interval", "max_ma", "min_ma"], ["max_ma", "min_ma"]
+    raw = {name: read_download(spark, data_dir, name).select("occurrence_no", *dating) for name in DATASETS}
+    downloaded, shown = stack(raw, "dataset"), ["dataset", "occurrence_no", "revision_no", *dating]
+    upserts = read_table(spark, data_dir, "revisions").where("change_type = 'upsert'").select(shown)
+    last_stage = F.coalesce(known("late_interval"), known("early_interval"))
+
+    within_one = downloaded.where((F.col("early_interval") == last_stage) & has_age_span())
+    votes = within_one.groupBy("early_interval", *ages).count()
+    usual = materialize(first_per_key(votes, ["early_interval"], [-F.col("count"), -F.col("max_ma"), "min_ma"]))
+    dated = records = upserts.unionByName(downloaded, allowMissingColumns=True).withColumn("last_stage", last_stage)
+    for stage, age in (("early_interval", "max_ma"), ("last_stage", "min_ma")):
+        bound = usual.select(F.col("early_interval").alias(stage), F.col(age).alias(f"stage_{age}"))
+        dated = lookup(dated, bound, [stage], keys_like=records, row_id=["occurrence_no"])
+    excess = F.greatest(F.greatest(*ages) - F.col("stage_max_ma"), F.col("stage_min_ma") - F.least(*ages))
+    return dated.select(*shown, "stage_max_ma", "stage_min_ma", excess.alias("excess_ma")).where("excess_ma > 0")
+
+
 def collection_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find dig sites whose records disagree on rock units or country, which one row per site would hide."""
     labels = {name: known(name) for name in ("formation", "geological_group", "cc")}

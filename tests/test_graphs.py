@@ -1,4 +1,6 @@
 from bonebed.operators.graphs import connected_components, follow_chains
+from bonebed.sources import files
+from bonebed.sources.scratch import shared_folder
 from tests.comparing import assert_same_rows, groups_of
 
 
@@ -19,8 +21,8 @@ def test_long_chains_end_and_rings_do_not(spark):
     assert_same_rows(followed, ended + [(name, None, None, True) for name, _ in ring_with_tail])
 
 
-def test_only_the_last_pass_stays_on_disk(spark, configure, tmp_path):
-    configure("spark.checkpoint.dir", str(tmp_path))
+def test_only_the_last_pass_stays_on_disk(spark):
+    before = files.names_matching(spark, shared_folder(spark), "*")
     labels = connected_components(spark.range(40).selectExpr("id * 7 % 41 AS src", "(id + 1) * 7 % 41 AS dst"))
     assert {row.component for row in labels.collect()} == {0}
-    assert len(list(tmp_path.iterdir())) == 1
+    assert len(files.names_matching(spark, shared_folder(spark), "*")) == len(before) + 1
