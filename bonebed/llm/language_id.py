@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from bonebed.llm import arrays
 from bonebed.llm.frames import Batches, batch_function, map_batches, restore, set_aside, stored, text_bytes
 from bonebed.llm.kneser_ney import KneserNey
-from bonebed.operators.joins import lookup
 from bonebed.operators.ordering import top_rows
 from bonebed.sources.scratch import release
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 1_000
 
 _SPACE = ord(" ")
 _CHARACTERS_AT_A_TIME = 2**21
@@ -27,6 +27,7 @@ _STRATA = 50
 _ONE_IN_CALIBRATION = 5
 # Below about this many characters, chance rather than style decides how far a text lies from its language's mean.
 _STEADY_LENGTH = 500
+_GRAM_COUNTS = "lang string, unseen boolean, gram binary, n long"
 _GUESS = "lang_pred string, score double, cross_entropy double, characters long, rejected boolean"
 
 
@@ -68,25 +69,29 @@ def fit_language_models(
     labelled: DataFrame,
     order: int = 4,
     max_docs_per_language: int = 2_000,
-    max_grams_per_language: int = 250_000,
+    max_grams: int = 1_000_000,
     false_rejection_rate: float = 0.01,
 ) -> LanguageModels:
     """Learn from the ``text`` and ``lang`` of the rows that have both. Copies of a text count once.
 
     Each language is fitted on whole texts, at most ``max_docs_per_language`` of them, drawn by their hash. Its model
-    keeps the ``max_grams_per_language`` most frequent n-grams, which bounds what is collected and broadcast.
+    keeps its most frequent n-grams up to an even share of ``max_grams``, which bounds what is collected and broadcast.
 
     Rejection is calibrated on a fifth of the sample, scored by models that have not seen it. The limit follows from
     Cantelli's inequality, so that at most ``false_rejection_rate`` of such texts exceed it, whatever their
     distribution. A language with few texts gets a wide limit.
     """
-    sample = stored(_sample(labelled, max_docs_per_language))
-    counted = map_batches(sample, partial(_count_grams, order=order), "lang string, unseen boolean, gram binary, n long")
+    rows = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), text_bytes().alias("text"))
+    sizes = stored(rows.groupBy("lang").count())
+    if (languages := sizes.count()) > MAX_LANGUAGES:
+        raise ValueError(f"lang has {languages} values; at most {MAX_LANGUAGES} can be learnt")
+    sample = stored(_sample(rows, sizes, max_docs_per_language))
+    counted = map_batches(sample, partial(_count_grams, order=order), _GRAM_COUNTS)
     totals = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.expr("sum(if(unseen, 0, n)) AS n_seen"))
-    counts = top_rows(totals, [F.desc("n"), "gram"], max_grams_per_language, by=["lang"]).toArrow()
+    counts = top_rows(totals, [F.desc("n"), "gram"], max_grams // max(languages, 1), by=["lang"]).toArrow()
     trial = LanguageModels(order, _estimate(counts, "n_seen", order))
     calibration = _calibrate(sample.where("unseen"), trial, false_rejection_rate)
-    release(sample)
+    release(sizes, sample)
     return LanguageModels(order, _estimate(counts, "n", order), calibration)
 
 
@@ -114,14 +119,12 @@ def _guess(spark: SparkSession, models: LanguageModels, text: Column) -> Column:
     return batch_function(spark, guess, _GUESS).asNondeterministic()(text)
 
 
-def _sample(labelled: DataFrame, limit: int) -> DataFrame:
+def _sample(rows: DataFrame, sizes: DataFrame, limit: int) -> DataFrame:
     """Thin each language out to about the limit before any text is shuffled, then cut it in parallel strata."""
-    rows = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), text_bytes().alias("text"))
-    sizes = stored(rows.groupBy("lang").count())
-    drawn = lookup(rows.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 11)), sizes, ["lang"], row_id=["lot"])
-    thinned = drawn.where(F.col("lot") / 2**53 * F.col("count") < limit).distinct()
+    drawn = rows.join(F.broadcast(sizes), "lang").withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 11))
     strata = min(_STRATA, limit)
-    chosen = top_rows(thinned.withColumn("stratum", F.col("lot") % strata), ["lot"], limit // strata, ["lang", "stratum"])
+    thinned = drawn.where(F.col("lot") / 2**53 * F.col("count") < limit).withColumn("stratum", F.col("lot") % strata)
+    chosen = top_rows(thinned.distinct(), ["lot"], limit // strata, ["lang", "stratum"])
     return chosen.select("lang", "text", (F.col("lot") % _ONE_IN_CALIBRATION == 0).alias("unseen"))
 
 

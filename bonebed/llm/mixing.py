@@ -29,7 +29,11 @@ Weights = Mapping[str | None, float]
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, total_characters: float | None = None, block_characters: int = 8192, seed: int = 0
+    docs: DataFrame,
+    weights: Weights,
+    total_characters: float | None = None,
+    block_characters: int = 8192,
+    seed: int = 0,
 ) -> DataFrame:
     """Add each document's place in a mix in which the sources have the given shares of the characters.
 
@@ -64,7 +68,8 @@ def mix_sources(
     placed = placed.withColumn("start", F.col("lane_start") + _preceding_size(["source_no", "lane"], "lot"))
 
     blocks = placed.withColumn("block_no", F.when(F.isnotnull("parts"), F.expr(f"start DIV {block_characters:d}")))
-    blocks = blocks.withColumn("turn", F.expr("block_no % parts")).join(F.broadcast(turns), ["source_no", "turn"], "left")
+    blocks = blocks.withColumn("turn", F.expr("block_no % parts"))
+    blocks = blocks.join(F.broadcast(turns), ["source_no", "turn"], "left")
     release = F.expr(f"block_no * {frame} DIV parts")
     slot = F.expr(f"block_no DIV parts * {frame} + slot_in_frame")
     results = {

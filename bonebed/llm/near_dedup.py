@@ -89,7 +89,8 @@ def _sign(batches: Batches, resemblance: Resemblance) -> Batches:
 
     for batch in batches:
         signatures = pa.array([signature(text.as_py()) for text in batch["text"]], _SIGNATURE).flatten()
-        yield pa.record_batch([batch["row_key"], batch["doc_id"], *signatures], ["row_key", "doc_id", *_SIGNATURE.names])
+        carried = batch.drop_columns("text")
+        yield pa.record_batch([*carried.columns, *signatures], [*carried.column_names, *_SIGNATURE.names])
 
 
 def _circles(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:

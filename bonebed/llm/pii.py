@@ -189,7 +189,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     """Running totals of a non-empty array, in passes at doubling distances. Appending would take quadratic time."""
 
     def widened(totals: Column, power: Column) -> Column:
-        distance = F.pow(2, power).cast("int")
-        return F.transform(totals, lambda own, n: F.when(n < distance, own).otherwise(combine(own, totals[n - distance])))
+        back = F.pow(2, power).cast("int")
+        return F.transform(totals, lambda own, n: F.when(n < back, own).otherwise(combine(own, totals[n - back])))
 
     return bind(values, lambda bound: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound)))), bound, widened))

@@ -42,7 +42,8 @@ FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
 
 URL_VERDICTS_SQL = f"""
 WITH rules(host, path, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}),
-parts AS (SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part FROM pages),
+parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part FROM pages),
 parsed AS (
     SELECT page_id, translate(part.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, part.path
     FROM parts)

@@ -81,7 +81,9 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _tree_paths(features: dict[str, np.ndarray], labels: np.ndarray, prior: float, trees: int, depth: int) -> Iterator[Rule]:
+def _tree_paths(
+    features: dict[str, np.ndarray], labels: np.ndarray, prior: float, trees: int, depth: int
+) -> Iterator[Rule]:
     """Grow gradient-boosted trees, and give the path to each of their nodes."""
     draw = np.random.default_rng(0)
     orders = {name: np.argsort(values, kind="stable") for name, values in features.items()}

@@ -24,7 +24,8 @@ from bonebed.sources import files
 
 _ID_BYTES = 4
 _SHARD = (
-    "slice_no long, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, planes binary, directory binary"
+    "slice_no long, offset long, n_tokens long, doc_ids array<long>, lengths array<long>,"
+    " planes binary, directory binary"
 )
 
 
@@ -132,7 +133,8 @@ def _opened(batches: Batches) -> Iterator[tuple[int, WaveletMatrix, pa.Array, np
 def _decode(batches: Batches) -> Batches:
     for start, matrix, doc_ids, bounds in _opened(batches):
         ids = [part.tobytes() for part in np.split(matrix.decode().astype("<u4"), bounds[1:-1])]
-        yield pa.record_batch({"doc_id": doc_ids, "start": start + bounds[:-1], "n_tokens": np.diff(bounds), "ids": ids})
+        starts, lengths = start + bounds[:-1], np.diff(bounds)
+        yield pa.record_batch({"doc_id": doc_ids, "start": starts, "n_tokens": lengths, "ids": ids})
 
 
 def _access(batches: Batches, start: int, end: int) -> Batches:

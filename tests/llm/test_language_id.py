@@ -22,7 +22,9 @@ def textbook_probability(counts: Counter, gram: str) -> float:
     following = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
     frequencies = Counter(counts.values())
     discount = (frequencies[1] + 1) / (frequencies[1] + 2 * frequencies[2] + 2)
-    return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following) if following else lower
+    if not following:
+        return lower
+    return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following)
 
 
 def test_the_model_follows_the_formula_and_adds_up_to_one():

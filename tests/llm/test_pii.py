@@ -38,7 +38,8 @@ def brute_force(text):
 
 def test_base_spans_equal_plain_patterns_on_random_and_odd_rows(spark):
     chance = random.Random(17)
-    pieces = [*"..@@+-_ (a𠁌\n٣", "0", "1.", "25", "255.", "256", "007.", "b.c", "@d.e", "1234", CARD, "+49 30 ", "example "]
+    pieces = [*"..@@+-_ (a𠁌\n٣", "0", "1.", "25", "255.", "256", "007.", "b.c", "@d.e", "1234"]
+    pieces += [CARD, "+49 30 ", "example "]
     rows = [*[(no, "".join(chance.choices(pieces, k=chance.randrange(40)))) for no in range(4000)], *odd_rows()]
     found = find_personal_data(with_clashing_columns(documents(spark, rows), "pii_spans"), BASE_DETECTORS).collect()
     assert len(found) == len(rows)

@@ -8,7 +8,8 @@ from tests.comparing import assert_same_rows
 
 
 @pytest.mark.parametrize(
-    ("query", "sql"), [(queries.exact_copies, queries.EXACT_COPIES_SQL), (queries.url_verdicts, queries.URL_VERDICTS_SQL)]
+    ("query", "sql"),
+    [(queries.exact_copies, queries.EXACT_COPIES_SQL), (queries.url_verdicts, queries.URL_VERDICTS_SQL)],
 )
 def test_a_query_equals_its_sql(spark, medium_data, query, sql):
     connection = duckdb.connect()

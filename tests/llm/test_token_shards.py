@@ -22,7 +22,11 @@ def definition_of(name: str = "word_bpe_49k.json") -> str:
 
 
 @settings(deadline=None, database=None, max_examples=60)
-@given(st.sampled_from([0, 1, 63, 64, 511, 512, 513, 9000]), st.sampled_from([1, 2, 256, 50_000, 2**32]), st.integers(0, 9))
+@given(
+    length=st.sampled_from([0, 1, 63, 64, 511, 512, 513, 9000]),
+    vocabulary=st.sampled_from([1, 2, 256, 50_000, 2**32]),
+    seed=st.integers(0, 9),
+)
 def test_a_wavelet_matrix_answers_like_the_plain_sequence(length, vocabulary, seed):
     ids = np.random.default_rng(seed).integers(0, vocabulary, length)
     built = WaveletMatrix.of(ids)
