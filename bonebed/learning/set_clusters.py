@@ -13,7 +13,12 @@ from bonebed.sources.scratch import materialize, release
 
 
 def cluster_sets(
-    memberships: DataFrame, group: str, member: str, by: Sequence[str], resolution: float = 0.5, tolerance: float = 0.002
+    memberships: DataFrame,
+    group: str,
+    member: str,
+    by: Sequence[str],
+    resolution: float = 0.5,
+    tolerance: float = 0.002,
 ) -> DataFrame:
     """Give each group a ``cluster``, as a community of the graph that links groups to their members.
 
@@ -44,7 +49,9 @@ def cluster_sets(
     return sizes.join(of_groups, groups, "left").select(*groups, F.coalesce("cluster", group).alias("cluster"))
 
 
-def _adopt(links: DataFrame, node: str, other: str, labels: DataFrame, by: Sequence[str], resolution: float) -> DataFrame:
+def _adopt(
+    links: DataFrame, node: str, other: str, labels: DataFrame, by: Sequence[str], resolution: float
+) -> DataFrame:
     """Each node's best cluster, given the other side's ``labels``, with its links and their ``surplus`` there."""
     clusters = labels.groupBy(*by, "cluster").agg(F.sum("links").alias("cluster_links"))
     totals = labels.groupBy(*by).agg(F.sum("links").alias("all_links"))

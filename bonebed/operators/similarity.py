@@ -30,8 +30,8 @@ def similar_groups(memberships: DataFrame, threshold: Fraction, min_size: int =
     ``memberships`` is a stored table of different rows (group, member).
     """
     sets, copies = distinct_sets(memberships, min_size)
-    meetings = meeting_sets(memberships, sets, threshold, min_size)
-    candidates = meetings.where(_is_promising(threshold)).selectExpr("group", "other_group", "size + other_size AS sizes")
+    meetings = meeting_sets(memberships, sets, threshold, min_size).where(_is_promising(threshold))
+    candidates = meetings.selectExpr("group", "other_group", "size + other_size AS sizes")
     probes = join_in_blocks(materialize(candidates.distinct()), memberships, ["group"])
     hits = probes.join(memberships.withColumnRenamed("group", "other_group"), ["other_group", "member"], "semi")
     overlaps = hits.groupBy("group", "other_group", "sizes").agg(F.count("*").alias("shared"))

@@ -107,7 +107,8 @@ def biotic_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
 def _provinces(members: DataFrame, spread: DataFrame) -> DataFrame:
     """Each province's number, size and signature genus."""
     sizes = members.groupBy(_PROVINCE).agg(F.count("*").alias("province_formations"), F.min("formation").alias("first"))
-    ranked = with_preceding(sizes, ["period_group"], [F.desc("province_formations"), "first"], sums={"larger": F.lit(1)})
+    largest_first = [F.desc("province_formations"), "first"]
+    ranked = with_preceding(sizes, ["period_group"], largest_first, sums={"larger": F.lit(1)})
     signatures = spread.groupBy(_PROVINCE).agg(
         heaviest("genus", F.expr("formations * formations / anywhere")).alias("signature_genus")
     )

@@ -123,10 +123,11 @@ def habitat_suitability(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def _habitats(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The cells and time bins with plants, with their finds, plant genera and numbered families; and how many those are."""
+    """Each vegetated cell and time bin with its finds, plant genera and numbered families; and the families in all."""
     habitat, is_plant = ["lat_cell", "lng_cell", "bin_ma"], GROUPS.holds("plant")
-    taxa = F.when(is_plant, known("genus")).alias("genus"), F.when(is_plant, known("family")).alias("family")
-    finds = in_time_bins(rows).where(on_map()).withColumns(map_cell()).withColumn("family", without_placeholder("family"))
+    family = without_placeholder(known("family"))
+    taxa = F.when(is_plant, known("genus")).alias("genus"), F.when(is_plant, family).alias("family")
+    finds = in_time_bins(rows).where(on_map()).withColumns(map_cell())
     finds = materialize(finds.groupBy(*habitat, "dataset_type", *taxa).count())
     families = number_rows(finds.select("family").dropna().distinct(), ["family"], "family_no", after=-1)
     habitats = lookup(finds, families, ["family"]).groupBy(*habitat)

@@ -24,7 +24,7 @@ from bonebed.sources.scratch import materialize, output_folder, temporary_tables
 from bonebed.sources.warehouse import Warehouse
 
 # Where a repair keeps the rows that it rejects from each table, with the reason.
-REJECTED = {table.name: Table.of(f"rejected_{table.name}", {**table.types, "reason": "string"}) for table in STAR.tables}
+REJECTED = {each.name: Table.of(f"rejected_{each.name}", {**each.types, "reason": "string"}) for each in STAR.tables}
 
 _COMPARED = sorted(set(CLEAN) - {FACT.key})
 
@@ -56,7 +56,8 @@ def reconcile(star: Tables, raw: DataFrame) -> DataFrame:
     )
     names = F.concat_ws(",", *[F.when(F.col("differences").bitwiseAND(bit) > 0, name) for name, bit in bits.items()])
     changed_columns = F.when(status == "changed", names).alias("changed_columns")
-    return ids.where("stored_rows + fresh_rows > 0").select(FACT.key, status.alias("status"), "stored_rows", changed_columns)
+    in_either_star = ids.where("stored_rows + fresh_rows > 0")
+    return in_either_star.select(FACT.key, status.alias("status"), "stored_rows", changed_columns)
 
 
 def run_repair(star: Tables, warehouse: Warehouse) -> None:
@@ -102,7 +103,8 @@ def reconcile_star_with_downloads(spark: SparkSession, data_dir: str) -> DataFra
 
 def repair_stored_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write a repaired copy of the stored star, and return its facts with the attributes that a repair may fill in."""
-    warehouse = Warehouse(spark, f"{target or output_folder(spark, 'repair')}/warehouse", [*STAR.tables, *REJECTED.values()])
+    target = target or output_folder(spark, "repair")
+    warehouse = Warehouse(spark, f"{target}/warehouse", [*STAR.tables, *REJECTED.values()])
     run_repair(stored_star(spark, data_dir), warehouse)
     shown = [*FACT.columns, "genus", "state", "has_valid_coords", "late_interval", "formation"]
     return flatten(warehouse.read_all(), STAR, shown)

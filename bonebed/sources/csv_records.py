@@ -52,7 +52,7 @@ def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
-    """For each block: file_no, the file's records, whether it starts inside quotes, and the records and lines before."""
+    """Per block: file_no, the file's records, whether it starts inside quotes, and the records and lines before."""
     either_way = {"if_outside": F.lit(False), "if_inside": F.lit(True)}
     blocks = _with_state(lines, Window.partitionBy(_BLOCK).orderBy("line_no"), **either_way).groupBy(_BLOCK)
     blocks = blocks.agg(
