@@ -35,7 +35,10 @@ def cluster_sets(
     starts = lookup(memberships, sizes, groups).groupBy(members)
     starts = starts.agg(heaviest(group, "count").alias("cluster"), F.count("*").alias("links")).where("links > 1")
     of_members = materialize(starts)
-    links = materialize(lookup(memberships, of_members, members, "semi"))
+    shared = of_members.select(*members, F.col("links").alias(f"{member}_links"))
+    linking = lookup(memberships, shared, members, "inner")
+    degrees = materialize(linking.groupBy(groups).agg(F.count("*").alias(f"{group}_links")))
+    links = materialize(lookup(linking, degrees, groups, keys_like=memberships))
 
     of_groups, reached, gain = _adopt(links, group, member, of_members, by, resolution), 0.0, 1.0
     while gain > tolerance:
@@ -45,7 +48,7 @@ def cluster_sets(
         of_groups = _adopt(links, group, member, of_members, by, resolution)
         modularity = of_groups.agg(F.sum("surplus") / F.sum("links")).first()[0] or 0.0
         reached, gain = modularity, modularity - reached
-    release(of_members, links)
+    release(of_members, degrees, links)
     return sizes.join(of_groups, groups, "left").select(*groups, F.coalesce("cluster", group).alias("cluster"))
 
 
@@ -55,9 +58,12 @@ def _adopt(
     """Each node's best cluster, given the other side's ``labels``, with its links and their ``surplus`` there."""
     clusters = labels.groupBy(*by, "cluster").agg(F.sum("links").alias("cluster_links"))
     totals = labels.groupBy(*by).agg(F.sum("links").alias("all_links"))
-    votes = lookup(links, labels.select(*by, other, "cluster"), [*by, other]).groupBy(*by, node, "cluster").count()
-    degrees = links.groupBy(*by, node).agg(F.count("*").alias("links"))
-    options = votes.join(degrees, [*by, node]).join(clusters.join(totals, list(by)), [*by, "cluster"])
-    surplus = F.col("count") - resolution * F.col("links") * (F.col("cluster_links") / F.col("all_links"))
+    offers = lookup(lookup(labels, clusters, [*by, "cluster"]), totals, by, keys_like=labels)
+    offers = materialize(offers.select(*by, other, "cluster", F.expr("cluster_links / all_links AS share")))
+    votes = lookup(links, offers, [*by, other]).withColumnRenamed(f"{node}_links", "links")
+    votes = votes.groupBy(*by, node, "links", "cluster", "share").count()
+    surplus = F.col("count") - resolution * F.col("links") * F.col("share")
     best = heaviest("cluster", surplus).alias("cluster"), F.max(surplus).alias("surplus")
-    return materialize(options.groupBy(*by, node, "links").agg(*best))
+    adopted = materialize(votes.groupBy(*by, node, "links").agg(*best))
+    release(offers)
+    return adopted

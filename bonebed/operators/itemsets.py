@@ -24,6 +24,8 @@ from bonebed.sources.scratch import materialize
 
 _MASK_BITS = 63
 
+_STAND_IN_ROWS = 20_000
+
 
 @dataclass(frozen=True)
 class _Encoded:
@@ -68,7 +70,10 @@ def frequent_pairs_and_trios(memberships: DataFrame, min_support: int) -> DataFr
     in_twos = in_twos.selectExpr("group", "weight", "a", "b", "a_mask & b_mask AS mask")
     pairs = materialize(_frequent(in_twos, ["a", "b"], min_support))
 
-    stems = materialize(in_twos.join(pairs, ["a", "b"], "semi"))
+    # The supports tell which pairs are hot, so the pairing need not be run once more to find out.
+    per_copy = (pairs.agg(F.sum("support")).first()[0] or 1) / _STAND_IN_ROWS
+    stand_in = pairs.withColumn("copy", F.explode(F.array_repeat(F.lit(0), (F.col("support") / per_copy).cast("int"))))
+    stems = materialize(lookup(in_twos, pairs, ["a", "b"], "semi", keys_like=stand_in, row_id=["group"]))
     branches = stems.selectExpr("group", "a", "b AS c", "mask AS c_mask")
     in_threes = join_in_blocks(stems, branches, ["group", "a"], F.expr("b < c"))
     trios = _frequent(in_threes.withColumn("mask", F.expr("mask & c_mask")), ["a", "b", "c"], min_support)
