@@ -69,8 +69,9 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents have identical texts, and which of each group stays: the one with the largest id."""
-    marked = mark_exact_copies(read_table(spark, data_dir, "documents"))
-    return marked.select("doc_id", "keep_id", "group_size", "kept", F.sha2(whole_text(), 256).alias("text_sha256"))
+    # The digest is taken first, so that the texts need not be shuffled to meet their verdicts.
+    docs = read_table(spark, data_dir, "documents").withColumn("text_sha256", F.sha2(whole_text(), 256))
+    return mark_exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
