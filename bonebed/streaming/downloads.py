@@ -16,7 +16,7 @@ from bonebed.operators.joins import not_in
 from bonebed.schema import Table, ddl
 from bonebed.sources.keyed_table import KeyedTable
 from bonebed.sources.warehouse import Load, Warehouse
-from bonebed.streaming.inbox import catch_up, clean_stream
+from bonebed.streaming.inbox import BATCH_FILES, catch_up, clean_stream
 from bonebed.streaming.sinks import Trigger, add_to_totals, checkpointed, first_sightings, load_each_batch
 
 TIMELINE = Table.of(
@@ -31,19 +31,25 @@ SHARED_SITES = KeyedTable(
 )
 
 
-def start_cleaning(spark: SparkSession, inbox: str, target: str, trigger: Trigger = None) -> StreamingQuery:
+def start_cleaning(
+    spark: SparkSession, inbox: str, target: str, trigger: Trigger = None, batch_files: int = BATCH_FILES
+) -> StreamingQuery:
     """Append each arriving record that passes cleaning to the Parquet table ``<target>/clean``, exactly once."""
-    return checkpointed(clean_stream(spark, inbox), target, trigger).format("parquet").start(f"{target}/clean")
+    arriving = clean_stream(spark, inbox, batch_files)
+    return checkpointed(arriving, target, trigger).format("parquet").start(f"{target}/clean")
 
 
 def read_clean_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(ddl(CLEAN_TYPES)).parquet(f"{target}/clean")
 
 
-def start_timeline(spark: SparkSession, inbox: str, target: str, trigger: Trigger = None) -> StreamingQuery:
+def start_timeline(
+    spark: SparkSession, inbox: str, target: str, trigger: Trigger = None, batch_files: int = BATCH_FILES
+) -> StreamingQuery:
     """Keep the table of different occurrences and genera per time bin. State is kept per id and genus, not per bin."""
     time_bin, counted = ["dataset_type", "bin_ma"], {"occurrences": F.col("occurrence_no"), "genera": known("genus")}
-    sightings = melt(in_time_bins(clean_stream(spark, inbox)), counted, time_bin, "counted").dropna(subset="label")
+    arriving = in_time_bins(clean_stream(spark, inbox, batch_files))
+    sightings = melt(arriving, counted, time_bin, "counted").dropna(subset="label")
 
     def apply(new: DataFrame, load: Load) -> None:
         ones = [(F.col("counted") == name).cast("bigint").alias(name) for name in counted]
@@ -60,7 +66,9 @@ def _co_presence_tables(spark: SparkSession, target: str) -> Warehouse:
     return Warehouse(spark, target, [ANNOUNCEMENTS, SHARED_SITES.table])
 
 
-def start_co_presence(spark: SparkSession, inbox: str, target: str, trigger: Trigger = None) -> StreamingQuery:
+def start_co_presence(
+    spark: SparkSession, inbox: str, target: str, trigger: Trigger = None, batch_files: int = BATCH_FILES
+) -> StreamingQuery:
     """Announce each dig site and period once, when both groups have been reported from it, and keep its counts.
 
     The state is two counters per site, where a join of the two streams would have to keep every record.
@@ -71,7 +79,7 @@ def start_co_presence(spark: SparkSession, inbox: str, target: str, trigger: Tri
         load.append(ANNOUNCEMENTS.name, unannounced.withColumn("load_no", F.lit(load.number)))
         SHARED_SITES.upsert(load, updated)
 
-    shared = co_presence(clean_stream(spark, inbox), GROUPS, list(_SITE))
+    shared = co_presence(clean_stream(spark, inbox, batch_files), GROUPS, list(_SITE))
     return load_each_batch(shared, _co_presence_tables(spark, target), apply, trigger)
 
 

@@ -16,22 +16,23 @@ from bonebed.schema import ddl
 from bonebed.sources import files
 from bonebed.sources.scratch import output_folder
 
-Job = Callable[[SparkSession, str, str], StreamingQuery]
+Job = Callable[..., StreamingQuery]
 
-# The files that wait at the start are taken in about so many batches, so that a failure costs only a part.
-_BATCHES = 4
-_MOST_FILES_PER_BATCH = 10_000
+BATCH_FILES = 10_000
 
+# A backlog is taken in about so many batches, if it has as many files, so that a failure costs only a part.
+_BACKLOG_BATCHES = 4
 
-def clean_stream(spark: SparkSession, inbox: str) -> DataFrame:
+
+def clean_stream(spark: SparkSession, inbox: str, batch_files: int = BATCH_FILES) -> DataFrame:
     """The arriving records of both downloads, cleaned by the same recipe as in batch."""
     download = F.regexp_extract("_metadata.file_path", rf".*/({'|'.join(DATASETS)})(?:\.parquet)?(?:/|$)", 1)
-    raw = _stream(spark, inbox, DATASETS, KEPT_TYPES).withColumn("dataset", download)
+    raw = _stream(spark, inbox, DATASETS, KEPT_TYPES, batch_files).withColumn("dataset", download)
     return clean(raw.withColumn("dataset_type", dataset_type_of("dataset")), cleaning_recipe())
 
 
-def revision_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    return _stream(spark, inbox, ["revisions"], REVISION_TYPES)
+def revision_stream(spark: SparkSession, inbox: str, batch_files: int = BATCH_FILES) -> DataFrame:
+    return _stream(spark, inbox, ["revisions"], REVISION_TYPES, batch_files)
 
 
 def catch_up(spark: SparkSession, job: Job, inbox: str, tables: Iterable[str], target: str | None) -> str:
@@ -46,20 +47,20 @@ def catch_up(spark: SparkSession, job: Job, inbox: str, tables: Iterable[str], t
         present = present.subtract(known)
         if rewritten := present.join(known, "path", "semi").first():
             raise FileExistsError(f"{rewritten.path} changed after it was streamed: deliver new rows as a new file")
+    batch_files = min(math.ceil(present.count() / _BACKLOG_BATCHES), BATCH_FILES) or BATCH_FILES
     present.write.parquet(noted, mode="append")
-    job(spark, inbox, target).awaitTermination()
+    job(spark, inbox, target, batch_files=batch_files).awaitTermination()
     return target
 
 
-def _stream(spark: SparkSession, inbox: str, tables: Iterable[str], types: dict[str, str]) -> DataFrame:
-    waiting = 0
+def _stream(
+    spark: SparkSession, inbox: str, tables: Iterable[str], types: dict[str, str], batch_files: int
+) -> DataFrame:
     for entry in files.names_matching(spark, inbox, _entries(tables)):
-        if count := files.listing(spark, path := f"{inbox}/{entry}").count():
+        if not files.listing(spark, path := f"{inbox}/{entry}").isEmpty():
             require_columns(spark.read.parquet(path, recursiveFileLookup=True), list(types), path)
-            waiting += count
-    per_batch = min(math.ceil(waiting / _BATCHES), _MOST_FILES_PER_BATCH) or _MOST_FILES_PER_BATCH
     # By default Spark would ignore a file that is dated more than a week before the newest one.
-    options = {"maxFileAge": "36500d", "maxFilesPerTrigger": per_batch, "recursiveFileLookup": True}
+    options = {"maxFileAge": "36500d", "maxFilesPerTrigger": batch_files, "recursiveFileLookup": True}
     return spark.readStream.schema(ddl(types)).options(**options).parquet(f"{inbox}/{_entries(tables)}")
 
 

@@ -14,7 +14,7 @@ from bonebed.schema import Table
 from bonebed.session import side_by_side
 from bonebed.sources.keyed_table import KeyedTable
 from bonebed.sources.warehouse import Load, Warehouse
-from bonebed.streaming.inbox import catch_up, revision_stream
+from bonebed.streaming.inbox import BATCH_FILES, catch_up, revision_stream
 from bonebed.streaming.sinks import Trigger, add_to_totals, first_sightings, load_each_batch
 
 _MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
@@ -29,13 +29,16 @@ QUARANTINED = KeyedTable(
 )
 
 
-def start_latest_revisions(spark: SparkSession, inbox: str, target: str, trigger: Trigger = None) -> StreamingQuery:
+def start_latest_revisions(
+    spark: SparkSession, inbox: str, target: str, trigger: Trigger = None, batch_files: int = BATCH_FILES
+) -> StreamingQuery:
     """Keep the table of each occurrence's latest revision, deletes included."""
 
     def apply(revisions: DataFrame, load: Load) -> None:
         LATEST.upsert(load, LATEST.latest(revisions))
 
-    return load_each_batch(revision_stream(spark, inbox), Warehouse(spark, target, [LATEST.table]), apply, trigger)
+    arriving = revision_stream(spark, inbox, batch_files)
+    return load_each_batch(arriving, Warehouse(spark, target, [LATEST.table]), apply, trigger)
 
 
 def read_latest_revisions(spark: SparkSession, target: str) -> DataFrame:
@@ -44,10 +47,12 @@ def read_latest_revisions(spark: SparkSession, target: str) -> DataFrame:
     return latest.selectExpr(*LATEST.key, "revision_no", "modified_at", "change_type = 'delete' AS deleted", *values)
 
 
-def start_daily_counts(spark: SparkSession, inbox: str, target: str, trigger: Trigger = None) -> StreamingQuery:
+def start_daily_counts(
+    spark: SparkSession, inbox: str, target: str, trigger: Trigger = None, batch_files: int = BATCH_FILES
+) -> StreamingQuery:
     """Keep the table of revisions per UTC day of change. A late revision corrects the day that it belongs to."""
     modified, received = F.unix_micros("modified_at"), F.unix_micros("received_at")
-    tallies = revision_stream(spark, inbox).select(
+    tallies = revision_stream(spark, inbox, batch_files).select(
         "revision_no",
         F.date_from_unix_date(F.floor(modified / _MICROS_PER_DAY).cast("int")).alias("change_day"),
         "dataset",
@@ -76,7 +81,9 @@ def read_streamed_star(spark: SparkSession, target: str) -> dict[str, DataFrame]
     return {**stored, FACT.name: current_facts(stored), QUARANTINE.name: QUARANTINED.current(stored)}
 
 
-def start_star_load(spark: SparkSession, inbox: str, target: str, trigger: Trigger = None) -> StreamingQuery:
+def start_star_load(
+    spark: SparkSession, inbox: str, target: str, trigger: Trigger = None, batch_files: int = BATCH_FILES
+) -> StreamingQuery:
     """Keep a star with one current fact per occurrence. Dimensions only grow, and their keys never change."""
 
     def apply(judged: DataFrame, load: Load) -> None:
@@ -87,7 +94,8 @@ def start_star_load(spark: SparkSession, inbox: str, target: str, trigger: Trigg
         FACT_VERSIONS.upsert(load, versions)
         QUARANTINED.upsert(load, judged.where("reason IS NOT NULL"))
 
-    return load_each_batch(judge_revisions(revision_stream(spark, inbox)), _star_tables(spark, target), apply, trigger)
+    arriving = judge_revisions(revision_stream(spark, inbox, batch_files))
+    return load_each_batch(arriving, _star_tables(spark, target), apply, trigger)
 
 
 def stream_latest_revisions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
