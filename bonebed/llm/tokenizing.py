@@ -9,7 +9,11 @@ from functools import lru_cache, partial
 
 from tokenizers import Tokenizer
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 500_000
+_LONGEST_REMEMBERED_BYTES = 32
+
+# The letters of the Latin alphabets. None of them changes under normalisation because of its neighbours.
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
 
 # A full stop and a comma straight after a letter, each with what sets it apart.
 _CLINGING_MARKS = ((re.compile(rb"\.(?<=[a-z]\.)"), b" ."), (re.compile(rb",(?<=[a-z],)"), b" ,"))
@@ -43,10 +47,12 @@ def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
 
 
 class _WordIds(dict):
-    """The packed ids of the words met so far. It starts afresh when it is full."""
+    """The packed ids of the first words met. It starts afresh after many times as many others, as texts may drift."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._split_word = tokenizer, tokenizer.model.tokenize
+        self._tokenizer, self._split_word, self._misses = tokenizer, tokenizer.model.tokenize, 0
+        self._spellings = _letter_spellings(tokenizer)
+        self._is_spelled = frozenset(map(chr, self._spellings)).issuperset
 
     def encode(self, text: bytes) -> bytes:
         for mark, set_apart in _CLINGING_MARKS:
@@ -54,14 +60,22 @@ class _WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        if not word.isalpha():
-            ids = _encode_whole(self._tokenizer, word)
-        elif word.islower():
-            ids = packed([token.id for token in self._split_word(word.decode())])
+        if self._is_spelled(letters := word.decode(errors="replace")):
+            ids = packed([token.id for token in self._split_word(letters.translate(self._spellings))])
         else:
-            ids = self[word.lower()]
-        if len(self) >= _REMEMBERED_WORDS:
+            ids = _encode_whole(self._tokenizer, word)
+        self._misses += 1
+        if self._misses % (20 * _REMEMBERED_WORDS) == 0:
             self.clear()
-        if len(word) <= 32:
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_BYTES:
             self[word] = ids
         return ids
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each letter reaches the tokenizer's model. A word of such letters alone can be handed to it directly."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    pieces = {ord(letter): split(normalize(letter)) for letter in _LATIN_LETTERS}
+    return {letter: parts[0][0] for letter, parts in pieces.items() if len(parts) == 1}

@@ -41,8 +41,8 @@ def test_a_wavelet_matrix_answers_like_the_plain_sequence(length, vocabulary, se
 def test_the_encoder_gives_the_ids_of_the_library(name):
     definition, chance = definition_of(name), random.Random(9)
     tokenizer, encode = Tokenizer.from_str(definition), encoder(definition)
-    for _ in range(5000):
-        text = "".join(chance.choices(AWKWARD, k=chance.randrange(12)))
+    for pieces in [AWKWARD, [chr(number) for number in range(0x200)]] * 5000:
+        text = "".join(chance.choices(pieces, k=chance.randrange(12)))
         assert encode(text.encode()) == packed(tokenizer.encode(text, add_special_tokens=False).ids), text
 
 
