@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,8 @@ Batches = Iterator[pa.RecordBatch]
 _ARCHIVE = "bonebed-library.zip"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_shipping = Lock()
+
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -90,12 +93,18 @@ def batch_function(spark: SparkSession, function: Callable[..., pa.Array], kind:
 
 def ship_library(spark: SparkSession) -> None:
     """Send the library to the executors, once per application, so that it need not be installed on them."""
-    if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
+    with _shipping:
+        # A library that is not a folder came as an archive with the application, and is there already.
+        is_folder = Path(bonebed.__file__).is_file()
+        if is_folder and not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            path = f"{files.TemporaryFolder(spark, shared_folder(spark)).path}/{_ARCHIVE}"
+            files.write_bytes(spark, path, _zipped_library())
+            spark.sparkContext.addPyFile(path)
+
+
+def _zipped_library() -> bytes:
     package, content = Path(bonebed.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{files.TemporaryFolder(spark, shared_folder(spark)).path}/{_ARCHIVE}"
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+            archive.writestr(f"{package.name}/{source.relative_to(package)}", source.read_bytes())
+    return content.getvalue()

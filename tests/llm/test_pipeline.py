@@ -50,6 +50,15 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder, conf
     assert len(mix_files) > 1 and [row.doc_id for row in written.collect()] == mix_order
 
 
+@pytest.mark.parametrize(
+    ("name", "least", "most"),
+    [("near_dedup", 10, 10), ("decontamination", 11, 11), ("mixing", 4, 11), ("token_ids", 11, 11)],
+)
+def test_a_later_stage_takes_odd_rows_that_the_first_would_drop(spark, folder, name, least, most):
+    docs = with_clashing_columns(documents(spark, odd_rows()), *RESULT_NAMES)
+    assert least <= len(dict(corpus_pipeline.STAGES)[name](spark, docs, str(folder)).collect()) <= most
+
+
 def test_an_empty_table_runs_through(spark, folder):
     pq.write_table(table([]), folder / "documents.parquet")
     assert corpus_pipeline.run(spark, str(folder)).count() == 0

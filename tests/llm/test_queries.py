@@ -1,10 +1,65 @@
-"""The queries on the shared tables: against their SQL, and by held-out accuracy."""
+"""The queries: against their SQL or brute force, and by held-out accuracy. Personal data here is made up."""
+
+import random
+from hashlib import sha256
+from zlib import crc32
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from bonebed.llm import queries
+from bonebed.llm.tokenizing import packed
 from tests.comparing import assert_same_rows
+from tests.llm import test_near_dedup, test_pii, test_suffix_dedup, test_token_shards
+from tests.llm.corpus import prose, table
+
+TEXT = prose(random.Random(21), 200, "cc")
+TEXTS = [TEXT, None, "", f"{TEXT} a@b.cd 10.0.0.1", f"token=abc123def456 {test_pii.CARD} +49 30 1234567", TEXT[:300]]
+ROWS = [(no, text, None, "ab"[no % 2]) for no, text in enumerate(TEXTS)]
+
+
+@pytest.fixture(scope="module")
+def few_rows(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("texts")
+    pq.write_table(table(ROWS[::-1]), folder / "documents.parquet")
+    return str(folder)
+
+
+def test_repeated_passages(spark, few_rows):
+    expected = []
+    for doc_id, spans, kept in test_suffix_dedup.brute_force(ROWS, 200):
+        removed = sum(end - start for start, end in spans)
+        expected.append((doc_id, len(kept) + removed, removed, len(spans), sha256(kept).hexdigest()))
+    assert_same_rows(queries.repeated_passages(spark, few_rows), expected)
+
+
+def test_near_copies(spark, few_rows):
+    assert_same_rows(queries.near_copies(spark, few_rows), test_near_dedup.brute_force(ROWS, 85))
+
+
+def test_token_stream(spark, few_rows):
+    tokenizer = Tokenizer.from_str(test_token_shards.definition_of())
+    encoded = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in TEXTS]
+    expected = [(no, sum(map(len, encoded[:no])), len(ids), crc32(packed(ids))) for no, ids in enumerate(encoded)]
+    assert_same_rows(queries.token_stream(spark, few_rows), expected)
+
+
+def test_personal_data(spark, few_rows):
+    expected = []
+    for doc_id, spans in enumerate(map(test_pii.brute_force, TEXTS)):
+        base = ",".join(":".join(map(str, span)) for span in spans)
+        counts = [sum(span[0] == kind for span in spans) for kind in test_pii.PLAIN_RULES]
+        added = "credential:6:18," if doc_id == 4 else ""
+        expected.append((doc_id, *counts, sha256(base.encode()).hexdigest(), added + base))
+    assert_same_rows(queries.personal_data(spark, few_rows), expected)
+
+
+def test_source_mix(spark, medium_data):
+    rows = queries.source_mix(spark, medium_data).collect()
+    assert len({row.mix_position for row in rows}) == queries.read_table(spark, medium_data, "documents").count()
+    assert all(abs(row.block_no - row.target_weight * row.slot) < 1 for row in rows)
 
 
 @pytest.mark.parametrize(
