@@ -65,9 +65,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, needs: Sequence[st
     Any other column that they lack is left out, so that it cannot pass for a column of nulls.
     """
     path, declared = table_path(data_dir, name), INPUT_TYPES[name]
-    as_found = spark.read.parquet(path)
-    require_columns(as_found, list(declared) if needs is None else needs, path)
-    return spark.read.schema(ddl({c: kind for c, kind in declared.items() if c in as_found.columns})).parquet(path)
+    table = spark.read.schema(ddl(declared)).parquet(path)
+    if absent := files.absent_columns(table):
+        table = spark.read.schema(table.drop(*absent).schema).parquet(path)
+    require_columns(table, list(declared) if needs is None else needs, path)
+    return table
 
 
 def read_download(

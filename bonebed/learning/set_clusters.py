@@ -24,7 +24,7 @@ def cluster_sets(
 
     This is label propagation that raises bipartite modularity (Barber and Clark 2009). Each member starts with the
     label of its largest group. Then groups and members take turns to adopt the label to which they have most links
-    beyond ``resolution`` times what chance would give them. That ends when a round gains less than ``tolerance`` per
+    beyond ``resolution`` times what chance would give them. That ends when a pass gains less than ``tolerance`` per
     link. The number of clusters follows from the links alone, and no two groups are ever compared.
 
     ``memberships`` is a stored table of different rows, with a graph of its own for each value of ``by``. A member of

@@ -13,7 +13,7 @@ from bonebed.functions.geo import chord_between, chord_for, metres_between
 from bonebed.operators.cubes import SLACK, cells, cube_of, gap_between, least_distance, with_cubes_in_reach
 from bonebed.operators.joins import join_in_blocks, lookup
 from bonebed.operators.measures import count_where
-from bonebed.sources.scratch import materialize
+from bonebed.sources.scratch import materialize, release
 
 # A cube with more points than this is split before its points are compared with others.
 LEAF_POINTS = 1_000
@@ -53,13 +53,14 @@ def nearest(
     while side > SLACK and not targets.groupBy(cube_of("at", side)).count().where(f"count > {leaf_points}").isEmpty():
         least = least_distance("at", "cell")
         best_seen = F.min(chord_between("at", "cell.sample")).over(Window.partitionBy(seekers.columns))
-        parents = candidates.withColumnRenamed("cube", "parent")
+        coarser, parts = candidates, _parts(targets, [], side)
         candidates = materialize(
-            join_in_blocks(parents, _parts(targets, [], side), ["parent"], least <= radius)
+            join_in_blocks(coarser.withColumnRenamed("cube", "parent"), parts, ["parent"], least <= radius)
             .withColumn("best_seen", best_seen)
             .where(least <= F.col("best_seen") + chord_for(1) + SLACK)
             .select(*seekers.columns, "cube")
         )
+        release(coarser, parts)
         side /= _SPLIT
 
     others = targets.select(cube_of("at", side).alias("cube"), F.col("at").alias("other_at"), label)

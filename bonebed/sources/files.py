@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +92,18 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
+def absent_columns(table: DataFrame) -> list[str]:
+    """The columns that a Parquet table was read with but that its first file lacks. It takes no Spark job."""
+    spark, paths = table.sparkSession, table._jdf.inputFiles()
+    if len(paths) == 0:
+        return []
+    source = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    file = source.fromPath(_locate(spark, unquote(paths[0]))[1], spark._jsc.hadoopConfiguration())
+    with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+        schema = reader.getFileMetaData().getSchema()
+        return [name for name in table.columns if not schema.containsField(name)]
+
+
 def listing(spark: SparkSession, *paths: str) -> DataFrame:
     """The path, length and modificationTime of every data file under the paths."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).drop("content")
