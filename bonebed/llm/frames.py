@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
 from threading import Lock
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,9 @@ Batches = Iterator[pa.RecordBatch]
 _ARCHIVE = "bonebed-library.zip"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_shipping = Lock()
+_lock = Lock()
+# One stack per session, so that whichever thread finishes last restores the user's own setting.
+_earlier_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 
 def whole_text() -> Column:
@@ -71,13 +74,15 @@ def beside_results(docs: DataFrame, results: DataFrame, **working: Column) -> Da
 
 def stored(df: DataFrame) -> DataFrame:
     """Materialize a step, and free its shuffle files at once rather than at some later garbage collection."""
-    settings = df.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
+    spark = df.sparkSession
+    with _lock:
+        _earlier_settings.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLE_FILES))
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
         return materialize(df)
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        with _lock:
+            spark.conf.set(_FREE_SHUFFLE_FILES, _earlier_settings[spark].pop())
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -93,7 +98,7 @@ def batch_function(spark: SparkSession, function: Callable[..., pa.Array], kind:
 
 def ship_library(spark: SparkSession) -> None:
     """Send the library to the executors, once per application, so that it need not be installed on them."""
-    with _shipping:
+    with _lock:
         # A library that is not a folder came as an archive with the application, and is there already.
         is_folder = Path(bonebed.__file__).is_file()
         if is_folder and not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
