@@ -9,12 +9,15 @@ from functools import lru_cache, partial
 
 from tokenizers import Tokenizer
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED_BYTES = 32
 
 # The letters of the Latin alphabets. None of them changes under normalisation because of its neighbours.
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
 
+# The bytes of UTF-8 text below the combining marks. Such text normalises alike before and after lower-casing.
+_LATIN_BYTES = bytes(range(0xCC))
+
 # A full stop and a comma straight after a letter, each with what sets it apart.
 _CLINGING_MARKS = ((re.compile(rb"\.(?<=[a-z]\.)"), b" ."), (re.compile(rb",(?<=[a-z],)"), b" ,"))
 
@@ -53,8 +56,12 @@ class _WordIds(dict):
         self._tokenizer, self._split_word, self._misses = tokenizer, tokenizer.model.tokenize, 0
         self._spellings = _letter_spellings(tokenizer)
         self._is_spelled = frozenset(map(chr, self._spellings)).issuperset
+        self._added = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, text: bytes) -> bytes:
+        lowered = text.lower()
+        if not text.translate(None, _LATIN_BYTES) and not any(token in lowered for token in self._added):
+            text = lowered
         for mark, set_apart in _CLINGING_MARKS:
             text = mark.sub(set_apart, text)
         return b"".join(map(self.__getitem__, text.split()))
