@@ -6,6 +6,7 @@ Documents are rows with an integer ``doc_id`` and a string ``text``. These rules
   its own is replaced. Any other extra column passes through, whatever it is called.
 - A null text counts as empty. A text is always read whole, and a task needs memory for its longest text.
 - ``doc_id`` may be null or repeated. Rows that agree in the columns an operator reads get the same result.
+  However often a row is repeated, no task has to take all its copies.
 - An empty table gives an empty result.
 - Intermediate tables go to the folder in ``spark.checkpoint.dir``, so the loss of an executor loses nothing.
 """

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bonebed.llm.arrays import in_portions, window_hashes
-from bonebed.llm.frames import Batches, beside_results, map_batches, restore, row_key, stored, text_bytes
+from bonebed.llm.frames import Batches, beside_results, keyed_texts, map_batches, restore, stored, text_bytes
 from bonebed.llm.templates import NAME, WORD, Tokens, tokens_of
 from bonebed.operators.joins import lookup
 from bonebed.sources.scratch import release
@@ -49,7 +49,7 @@ def mark_contamination(
     widths, count = wanted.agg(F.collect_set(F.size("kinds")), F.count("*")).first()
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(wanted, count))
 
-    texts = docs.select(row_key().alias("row_key"), text_bytes().alias("text"))
+    texts = keyed_texts(docs).drop("doc_id")
     seen = map_batches(texts, partial(_sifted_windows, widths=widths, sieve=sieve), f"row_key binary, {_WINDOW}")
     seen = stored(seen.selectExpr("row_key", "as_template", "hash", "position AS found_at", "values AS found"))
     hits = lookup(seen, wanted, ["as_template", "hash"], "inner", row_id=["row_key"])

@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import bonebed
+from bonebed.operators.joins import lookup
+from bonebed.operators.ordering import top_rows
+from bonebed.operators.sizes import fits_broadcast
 from bonebed.sources import files
 from bonebed.sources.scratch import materialize, shared_folder
 
@@ -22,6 +25,11 @@ Batches = Iterator[pa.RecordBatch]
 _ARCHIVE = "bonebed-library.zip"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A row that is repeated about a thousand times or more is a crowd. Only the largest crowds can hold up a task.
+_CROWD_SAMPLE_FRACTION = 0.01
+_CROWD_ROWS_IN_SAMPLE = 10
+_LARGEST_CROWDS = 1_000
+
 _lock = Lock()
 # One stack per session, so that whichever thread finishes last restores the user's own setting.
 _earlier_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
@@ -67,9 +75,39 @@ def restore(worked: DataFrame, rows: DataFrame, *names: str, **computed: Column)
     return worked.select(*own, *[value.alias(name) for name, value in results.items()])
 
 
-def beside_results(docs: DataFrame, results: DataFrame, **working: Column) -> DataFrame:
-    """The documents, set aside, each with its row of ``results`` by ``row_key`` if there is one."""
-    return set_aside(docs, row_key=row_key(), **working).join(results, "row_key", "left")
+def crowded_keys(docs: DataFrame, key: Column) -> list:
+    """The values of a key made of id and text that crowds of repeated rows share. They guide plans, never results.
+
+    Such rows share their id too, so where no id is frequent no text is read.
+    """
+
+    def frequent(value: Column) -> list:
+        counts = docs.sample(_CROWD_SAMPLE_FRACTION, seed=0).groupBy(value.alias("value")).count()
+        crowds = counts.where(F.col("count") >= _CROWD_ROWS_IN_SAMPLE).orderBy(F.desc("count"))
+        return [row.value for row in crowds.take(_LARGEST_CROWDS)]
+
+    return frequent(key) if frequent(F.col("doc_id")) else []
+
+
+def keyed_texts(docs: DataFrame, copies_needed: int = 1) -> DataFrame:
+    """The (row_key, doc_id, text as bytes) from which to work out one result per row_key.
+
+    A crowd is represented by ``copies_needed`` rows, the number from which on more repeats cannot change a result.
+    """
+    texts = docs.select(row_key().alias("row_key"), F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    if not (crowds := crowded_keys(docs, row_key())):
+        return texts
+    in_crowd = F.col("row_key").isin(crowds)
+    representatives = top_rows(texts.where(in_crowd), ["doc_id"], copies_needed, by=["row_key"])
+    return texts.where(~in_crowd).union(stored(representatives.select(texts.columns)))
+
+
+def beside_results(docs: DataFrame, results: DataFrame, how: str = "left", **working: Column) -> DataFrame:
+    """The documents, set aside, joined to their row of ``results`` by ``row_key``. Crowds are dealt over all tasks."""
+    rows = set_aside(docs, row_key=row_key(), **working)
+    if fits_broadcast(results) or crowded_keys(docs, row_key()):
+        return lookup(rows, results, ["row_key"], how)
+    return rows.join(results, "row_key", how)
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bonebed.llm.frames import restore, set_aside, stored, whole_text
+from bonebed.llm.frames import crowded_keys, restore, set_aside, stored, whole_text
 from bonebed.session import shuffle_width
 
 # The most slots in a frame, and so the most sources. It bounds all that is collected or broadcast.
@@ -56,9 +56,7 @@ def mix_sources(
     sources, turns = _frame_tables(docs, parts)
     rows = rows.join(F.broadcast(sources), F.expr("source <=> name"), "left").fillna(-1, ["source_no"])
 
-    # A lane is a range of lots. Sums run within the lanes in parallel, however large a source is.
-    lane_bits = (_LANES_PER_TASK * shuffle_width(docs.sparkSession)).bit_length()
-    rows = rows.withColumn("lane", F.shiftright("lot", 63 - lane_bits))
+    rows = _in_lanes(rows, crowded_keys(docs, lot))
     lanes = rows.groupBy("source_no", "parts", "lane").agg(F.sum("size").alias("size"))
     lanes = stored(lanes.withColumn("lane_start", _preceding_size(["source_no"], "lane")))
     if total_characters is None:
@@ -140,6 +138,26 @@ def _frame_tables(docs: DataFrame, parts: Mapping[str | None, int]) -> tuple[Dat
     return docs.sparkSession.createDataFrame(pa.table(sources)), docs.sparkSession.createDataFrame(pa.table(turns))
 
 
+def _in_lanes(rows: DataFrame, crowded_lots: list[int]) -> DataFrame:
+    """Add a ``lane`` that rises with the lot. Sums run within the lanes in parallel, however large a source is.
+
+    A lane is a range of lots. A crowded lot cuts its range in two, and between these has a lane for each partition.
+    """
+    low_bits = 63 - (_LANES_PER_TASK * shuffle_width(rows.sparkSession)).bit_length()
+    range_start = F.shiftleft(F.shiftright("lot", low_bits), low_bits)
+    if not crowded_lots:
+        return rows.withColumn("lane", range_start)
+    last_cut = F.array_max(F.filter(F.lit(crowded_lots), lambda cut: cut <= F.col("lot")))
+    in_crowd = F.col("lot").isin(crowded_lots)
+    lane = F.struct(
+        F.greatest(range_start, last_cut).alias("first_lot"),
+        (~in_crowd).alias("after_crowd"),
+        F.when(in_crowd, F.spark_partition_id()).otherwise(0).alias("partition"),
+    )
+    # Stored, because the rows are read twice and must lie in the same lanes both times.
+    return stored(rows.withColumn("lane", lane))
+
+
 def _preceding_size(by: Sequence[str], order: str) -> Column:
     before = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.zeroifnull(F.sum("size").over(before))

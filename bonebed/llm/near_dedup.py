@@ -51,15 +51,14 @@ def mark_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance(),
 def drop_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance(), block_rows: int = 1024) -> DataFrame:
     """Keep exactly one row of each component, with its smallest id. Ties and repeated rows are settled by content."""
     winners = _verdicts(docs, resemblance, block_rows).where("row_key = winner").select("row_key")
-    staying = frames.set_aside(docs, row_key=frames.row_key()).join(winners, "row_key", "semi")
+    staying = beside_results(docs, winners, "semi")
     by_content = [F.col(own).cast("string") for own, name in frames.names_aside(docs).items() if name != "text"]
     return restore(top_rows(staying, by_content, 1, by=["row_key"]), docs)
 
 
 def _verdicts(docs: DataFrame, resemblance: Resemblance, block_rows: int) -> DataFrame:
     """Per row_key: n_shingles, component_id, and the row_key of the component's ``winner``."""
-    rows = docs.select(frames.row_key(), F.col("doc_id").cast("long"), frames.text_bytes())
-    rows = rows.toDF("row_key", "doc_id", "text")
+    rows = frames.keyed_texts(docs)
     signed = stored(frames.map_batches(rows, partial(_sign, resemblance=resemblance), _SIGNED))
     first_of_set = first_per_key(signed.where("n_shingles > 0"), ["set_key"], ["doc_id", "row_key"])
     nodes = stored(first_of_set.withColumn("node", F.monotonically_increasing_id()))

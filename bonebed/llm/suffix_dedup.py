@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bonebed.llm.anchors import suspect_segments
 from bonebed.llm.arrays import doubling_offsets
-from bonebed.llm.frames import batch_function, beside_results, restore, row_key, short_digest, stored, text_bytes
+from bonebed.llm.frames import batch_function, beside_results, keyed_texts, restore, short_digest, stored, text_bytes
 from bonebed.llm.ranking import SharedRanks
 from bonebed.operators.joins import lookup
 from bonebed.sources.scratch import release
@@ -36,7 +36,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200) -> DataFrame
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    texts = docs.select(row_key().alias("row_key"), text_bytes().alias("bytes"))
+    texts = keyed_texts(docs, copies_needed=2).selectExpr("row_key", "text AS bytes")
     cut = batch_function(docs.sparkSession, _cut_out, _CUT)
     marked = beside_results(docs, _repeats_by_row(texts, min_bytes), bytes=text_bytes())
     marked = marked.withColumn("cut", cut("bytes", "starts", "ends"))
