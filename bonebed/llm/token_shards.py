@@ -107,6 +107,8 @@ def _build_shards(batches: Batches, definition: Broadcast, end_id: int, shard_to
 
 
 def _encoded_groups(batches: Batches, definition: str, end_id: int, tokens: int) -> Iterator[tuple[list, list[bytes]]]:
+    # Arrow holds on to the buffers of this worker's earlier tasks, and the encoder cannot reuse those.
+    pa.default_memory_pool().release_unused()
     encode, end = encoder(definition), packed([end_id])
     doc_ids, encoded, size = [], [], 0
     for batch in batches:
@@ -123,6 +125,8 @@ def _encoded_groups(batches: Batches, definition: str, end_id: int, tokens: int)
 
 def _opened(batches: Batches) -> Iterator[tuple[int, WaveletMatrix, pa.Array, np.ndarray]]:
     """Each shard's start, matrix, document ids, and the bounds of those documents within it."""
+    # Spark reuses its workers. One that has turned to reading needs the room more than the words it remembers.
+    encoder.cache_clear()
     for batch in batches:
         for row in batch.to_struct_array():
             matrix = WaveletMatrix.from_bytes(*(row[name].as_py() for name in ("n_tokens", "planes", "directory")))

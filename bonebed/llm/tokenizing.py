@@ -9,8 +9,11 @@ from functools import lru_cache, partial
 
 from tokenizers import Tokenizer
 
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED_BYTES = 32
+# A slot holds a length, a word, a space and the word's ids. As Python objects they take about three times the room.
+_SLOT = struct.Struct("40p")
+_SLOTS = 2**20
+_COMMON_WORDS = 80_000
+_MISSES_PER_RENEWAL = 100 * _COMMON_WORDS
 
 # The letters of the Latin alphabets. None of them changes under normalisation because of its neighbours.
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
@@ -29,16 +32,17 @@ def packed(ids: Sequence[int]) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def encoder(definition: str) -> Callable[[bytes], bytes]:
+def encoder(definition: str, slots: int = _SLOTS) -> Callable[[bytes], bytes]:
     """A function from UTF-8 text to packed ids, without added special tokens, truncation or padding.
 
     A tokenizer that drops spacing and case encodes each word by itself, so the ids of words can be remembered, which
     is many times faster. A probe tells whether this is such a tokenizer. Any other is given whole texts.
+    ``slots`` bounds the words remembered, and does not change the ids.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole, by_word = partial(_encode_whole, tokenizer), _WordIds(tokenizer).encode
+    whole, by_word = partial(_encode_whole, tokenizer), _WordIds(tokenizer, slots).encode
     plain_added_tokens = any(
         re.search(r"^[A-Za-z]+$|[\s.,]", token.content) for token in tokenizer.get_added_tokens_decoder().values()
     )
@@ -50,10 +54,15 @@ def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
 
 
 class _WordIds(dict):
-    """The packed ids of the first words met. It starts afresh after many times as many others, as texts may drift."""
+    """The packed ids of words, remembered in a fixed amount of memory.
 
-    def __init__(self, tokenizer: Tokenizer):
+    Each word that fits takes a slot of one buffer, in place of the last word with that hash. Words that are met again
+    also enter the dictionary, which is faster, until it is full. It starts afresh now and then, as texts may drift.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, slots: int):
         self._tokenizer, self._split_word, self._misses = tokenizer, tokenizer.model.tokenize, 0
+        self._slots, self._buffer = slots, bytearray(slots * _SLOT.size)
         self._spellings = _letter_spellings(tokenizer)
         self._is_spelled = frozenset(map(chr, self._spellings)).issuperset
         self._added = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
@@ -67,17 +76,24 @@ class _WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        if self._is_spelled(letters := word.decode(errors="replace")):
-            ids = packed([token.id for token in self._split_word(letters.translate(self._spellings))])
-        else:
-            ids = _encode_whole(self._tokenizer, word)
         self._misses += 1
-        if self._misses % (20 * _REMEMBERED_WORDS) == 0:
+        if self._misses % _MISSES_PER_RENEWAL == 0:
             self.clear()
-        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_BYTES:
+        place = hash(word) % self._slots * _SLOT.size
+        holder, _, ids = _SLOT.unpack_from(self._buffer, place)[0].partition(b" ")
+        if holder != word:
+            ids = self._encode_word(word)
+            if len(entry := word + b" " + ids) < _SLOT.size:
+                _SLOT.pack_into(self._buffer, place, entry)
+        elif len(self) < _COMMON_WORDS:
             self[word] = ids
         return ids
 
+    def _encode_word(self, word: bytes) -> bytes:
+        if self._is_spelled(letters := word.decode(errors="replace")):
+            return packed([token.id for token in self._split_word(letters.translate(self._spellings))])
+        return _encode_whole(self._tokenizer, word)
+
 
 def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
     """How each letter reaches the tokenizer's model. A word of such letters alone can be handed to it directly."""
