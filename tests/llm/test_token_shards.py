@@ -1,5 +1,4 @@
 import random
-import sys
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from bonebed.llm.queries import tokenizer_file
-from bonebed.llm.token_shards import TokenShards, write_token_shards
+from bonebed.llm.token_shards import TokenShards, _opened, write_token_shards
 from bonebed.llm.tokenizing import encoder, packed
 from bonebed.llm.wavelet import WaveletMatrix
 from tests.comparing import assert_same_rows
@@ -47,21 +46,10 @@ def test_the_encoder_gives_the_ids_of_the_library(name):
         assert encode(text.encode()) == packed(tokenizer.encode(text, add_special_tokens=False).ids), text
 
 
-@pytest.mark.parametrize("slots", [1, 7, 1000])
-def test_words_that_share_or_overflow_a_slot_keep_their_own_ids(slots):
-    definition, chance = definition_of(), random.Random(11)
-    tokenizer, encode = Tokenizer.from_str(definition), encoder(definition, slots)
-    words = ["".join(chance.choices("aeéqxz7", k=length)) for length in range(1, 45) for _ in range(8)]
-    text = " ".join(word for word in chance.choices(words, k=2000) for _ in range(2))
-    assert encode(text.encode()) == packed(tokenizer.encode(text, add_special_tokens=False).ids)
-
-
-def test_new_words_take_no_further_memory():
-    encode, chance = encoder(definition_of()), random.Random(12)
-    text = " ".join("".join(chance.choices("aeiklmnorst", k=7)) for _ in range(50_000)).encode()
-    before = sys.getallocatedblocks()
-    encode(text)
-    assert sys.getallocatedblocks() - before < 5_000
+def test_a_worker_that_reads_shards_gives_up_its_remembered_words():
+    encoder(definition_of())
+    assert list(_opened(iter([]))) == []
+    assert encoder.cache_info().currsize == 0
 
 
 def test_shards_read_back_in_order_and_can_be_searched(spark, as_if_large, tmp_path):
