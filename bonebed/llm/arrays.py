@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +36,16 @@ def decoded(texts: pa.Array) -> Iterator[str]:
 
 def in_portions(texts: pa.Array, characters: int) -> Iterator[list[str]]:
     """The decoded texts in lists of about so many characters, which bounds the arrays that are made of them."""
+    return grouped(decoded(texts), characters)
+
+
+def grouped(texts: Iterable[AnyStr], length: int) -> Iterator[list[AnyStr]]:
+    """The texts in lists, each closed once it reaches the length in all."""
     portion, size = [], 0
-    for text in decoded(texts):
+    for text in texts:
         portion.append(text)
         size += len(text)
-        if size >= characters:
+        if size >= length:
             yield portion
             portion, size = [], 0
     if portion:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bonebed.functions import ColumnOrName, as_column
+from bonebed.llm.arrays import grouped
 from bonebed.llm.frames import Batches, map_batches, text_bytes
 from bonebed.llm.tokenizing import encoder, packed
 from bonebed.llm.wavelet import WaveletMatrix
 from bonebed.sources import files
 
 _ID_BYTES = 4
+_BYTES_AT_A_TIME = 2**18
 _SHARD = (
     "slice_no long, offset long, n_tokens long, doc_ids array<long>, lengths array<long>,"
     " planes binary, directory binary"
@@ -112,9 +115,10 @@ def _encoded_groups(batches: Batches, definition: str, end_id: int, tokens: int)
     encode, end = encoder(definition), packed([end_id])
     doc_ids, encoded, size = [], [], 0
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+        portions = grouped((text.as_py() for text in batch["text"]), _BYTES_AT_A_TIME)
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), chain.from_iterable(map(encode, portions))):
             doc_ids.append(doc_id)
-            encoded.append(encode(text.as_py()) + end)
+            encoded.append(ids + end)
             size += len(encoded[-1])
             if size >= tokens * _ID_BYTES:
                 yield doc_ids, encoded

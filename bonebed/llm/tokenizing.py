@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import re
+import string
 import struct
-from collections.abc import Callable, Sequence
+from array import array
+from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache, partial
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED_BYTES = 32
+from bonebed.llm.word_table import LONGEST_WORD_BYTES, WordTable, word_keys
 
 # The letters of the Latin alphabets. None of them changes under normalisation because of its neighbours.
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
@@ -18,10 +23,13 @@ _LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha(
 # The bytes of UTF-8 text below the combining marks. Such text normalises alike before and after lower-casing.
 _LATIN_BYTES = bytes(range(0xCC))
 
-# A full stop and a comma straight after a letter, each with what sets it apart.
-_CLINGING_MARKS = ((re.compile(rb"\.(?<=[a-z]\.)"), b" ."), (re.compile(rb",(?<=[a-z],)"), b" ,"))
+_PROBES = [
+    " It's  a Test,\tisn't it?\nOf e.g. SPACING, naïve Words... 12.5 and\r\nunbelievableness.\n\n".encode(),
+    " ".join(f"word{mark}s café{mark}{mark}" for mark in string.punctuation).encode(),
+]
 
-_PROBE = " It's  a Test,\tisn't it?\nOf e.g. SPACING, naïve Words... 12.5 and\r\nunbelievableness.\n\n".encode()
+_REMEMBERED_BYTES_PER_WORD = 32
+_MISSES_PER_REMEMBERED_WORD = 20
 
 
 def packed(ids: Sequence[int]) -> bytes:
@@ -29,8 +37,8 @@ def packed(ids: Sequence[int]) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to packed ids, without added special tokens, truncation or padding.
+def encoder(definition: str, remembered_words: int = 1_000_000) -> Callable[[Sequence[bytes]], list[bytes]]:
+    """A function from UTF-8 texts to their packed ids, without added special tokens, truncation or padding.
 
     A tokenizer that drops spacing and case encodes each word by itself, so the ids of words can be remembered, which
     is many times faster. A probe tells whether this is such a tokenizer. Any other is given whole texts.
@@ -38,45 +46,107 @@ def encoder(definition: str) -> Callable[[bytes], bytes]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole, by_word = partial(_encode_whole, tokenizer), _WordIds(tokenizer).encode
-    plain_added_tokens = any(
-        re.search(r"^[A-Za-z]+$|[\s.,]", token.content) for token in tokenizer.get_added_tokens_decoder().values()
-    )
-    return by_word if not plain_added_tokens and by_word(_PROBE) == whole(_PROBE) else whole
+    whole, by_word = partial(_encode_whole, tokenizer), _WordEncoder(tokenizer, remembered_words).encode
+    plain_added_tokens = any(re.search(rb"^[a-z]+$|\s", token) for token in _added_tokens(tokenizer))
+    return by_word if not plain_added_tokens and by_word(_PROBES) == whole(_PROBES) else whole
 
 
-def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+def _encode_whole(tokenizer: Tokenizer, texts: Sequence[bytes]) -> list[bytes]:
+    return [packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids) for text in texts]
 
 
-class _WordIds(dict):
-    """The packed ids of the first words met. It starts afresh after many times as many others, as texts may drift."""
+class _WordEncoder:
+    """Keeps the ids of the first words met. It starts afresh after many times as many others, as texts may drift."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._split_word, self._misses = tokenizer, tokenizer.model.tokenize, 0
+    def __init__(self, tokenizer: Tokenizer, capacity: int):
+        self._tokenizer, self._split_word, self._capacity = tokenizer, tokenizer.model.tokenize, capacity
         self._spellings = _letter_spellings(tokenizer)
         self._is_spelled = frozenset(map(chr, self._spellings)).issuperset
-        self._added = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
+        self._added = _added_tokens(tokenizer)
+        self._spaces = _byte_flags(string.whitespace.encode())
+        self._marks = _byte_flags(string.punctuation.encode().translate(None, b"".join(self._added)))
+        self._ends_letter = _letter_endings(map(chr, self._spellings))
+        self._forget()
+
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        joined = b" ".join([b" ", *map(self._lowered, texts), b""])
+        starts, lengths = self._words(joined)
+        keys = word_keys(joined, starts, lengths)
+        numbers, first_new = self._table.find(keys), len(self._bounds) - 1
+        missing = np.flatnonzero(numbers == 0)
+        numbers[missing] = self._learn(joined, starts[missing], lengths[missing])
+
+        first_words = np.searchsorted(starts, np.cumsum([2, *[len(text) + 1 for text in texts]]))
+        by_text = pa.LargeListArray.from_arrays(first_words, self._ids_of(numbers))
+        encoded = pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+        if len(self._bounds) <= self._capacity and len(self._ids) <= self._capacity * _REMEMBERED_BYTES_PER_WORD:
+            short = missing[lengths[missing] <= LONGEST_WORD_BYTES]
+            new_numbers, found_at = np.unique(numbers[short], return_index=True)
+            self._table.add(keys[:, short[found_at]], new_numbers)
+        elif self._misses < self._capacity * _MISSES_PER_REMEMBERED_WORD:
+            del self._ids[self._bounds[first_new] :], self._bounds[first_new + 1 :]
+        else:
+            self._forget()
+        return encoded
 
-    def encode(self, text: bytes) -> bytes:
-        lowered = text.lower()
-        if not text.translate(None, _LATIN_BYTES) and not any(token in lowered for token in self._added):
-            text = lowered
-        for mark, set_apart in _CLINGING_MARKS:
-            text = mark.sub(set_apart, text)
-        return b"".join(map(self.__getitem__, text.split()))
+    def _forget(self) -> None:
+        # Word number n has the packed ids from bounds[n] up to bounds[n + 1]. Number 0 stands for no word.
+        self._table, self._ids, self._bounds = WordTable(self._capacity), bytearray(), array("q", [0, 0])
+        self._misses = 0
 
-    def __missing__(self, word: bytes) -> bytes:
+    def _lowered(self, text: bytes) -> bytes:
+        """The text with A-Z in lower case, where that cannot change its ids."""
+        lowered = text.lower()
+        is_latin = text.isascii() or not text.translate(None, _LATIN_BYTES)
+        return lowered if is_latin and not any(token in lowered for token in self._added) else text
+
+    def _words(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and lengths in a text with spaces around it. Words end at spaces, and at marks after a letter."""
+        data = np.frombuffer(text, np.uint8)
+        is_space = np.frombuffer(text.translate(self._spaces), bool)
+        marks = np.flatnonzero(np.frombuffer(text.translate(self._marks), bool))
+        is_edge = np.diff(is_space, prepend=True)
+        is_edge[marks[self._ends_letter[data[marks - 2], data[marks - 1]]]] = True
+        edges = np.flatnonzero(is_edge)
+        opening = np.flatnonzero(~is_space.take(edges))
+        return edges.take(opening), np.diff(edges).take(opening)
+
+    def _learn(self, text: bytes, starts: np.ndarray, lengths: np.ndarray) -> list[int]:
+        """Encode each distinct word once, append its ids, and return the number of every word."""
+        first_new, new = len(self._bounds) - 1, {}
+        spans = zip(starts.tolist(), (starts + lengths).tolist())
+        numbers = [new.setdefault(text[start:end], first_new + len(new)) for start, end in spans]
+        ids = list(map(self._encode_word, new))
+        self._bounds.extend(accumulate(map(len, ids), initial=self._bounds.pop()))
+        self._ids += b"".join(ids)
+        self._misses += len(new)
+        return numbers
+
+    def _encode_word(self, word: bytes) -> bytes:
         if self._is_spelled(letters := word.decode(errors="replace")):
-            ids = packed([token.id for token in self._split_word(letters.translate(self._spellings))])
-        else:
-            ids = _encode_whole(self._tokenizer, word)
-        self._misses += 1
-        if self._misses % (20 * _REMEMBERED_WORDS) == 0:
-            self.clear()
-        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_BYTES:
-            self[word] = ids
-        return ids
+            return packed([token.id for token in self._split_word(letters.translate(self._spellings))])
+        return _encode_whole(self._tokenizer, [word])[0]
+
+    def _ids_of(self, numbers: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self._bounds) - 1, buffers).take(numbers)
+
+
+def _added_tokens(tokenizer: Tokenizer) -> list[bytes]:
+    return [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
+
+
+def _byte_flags(chosen: bytes) -> bytes:
+    return bytes(byte in chosen for byte in range(256))
+
+
+def _letter_endings(letters: Iterable[str]) -> np.ndarray:
+    """For each two bytes of UTF-8 text, whether one of these Latin letters ends with them."""
+    endings = np.zeros((256, 256), bool)
+    for *lead, last in map(str.encode, letters):
+        endings[lead or slice(None), last] = True
+    return endings
 
 
 def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:

@@ -43,7 +43,19 @@ def test_the_encoder_gives_the_ids_of_the_library(name):
     tokenizer, encode = Tokenizer.from_str(definition), encoder(definition)
     for pieces in [AWKWARD, [chr(number) for number in range(0x200)]] * 5000:
         text = "".join(chance.choices(pieces, k=chance.randrange(12)))
-        assert encode(text.encode()) == packed(tokenizer.encode(text, add_special_tokens=False).ids), text
+        assert encode([text.encode()]) == [packed(tokenizer.encode(text, add_special_tokens=False).ids)], text
+
+
+@pytest.mark.parametrize("remembered_words", [1, 300, 100_000])
+def test_ids_do_not_depend_on_how_many_words_are_remembered(remembered_words):
+    definition, chance = definition_of(), random.Random(11)
+    tokenizer, encode = Tokenizer.from_str(definition), encoder(definition, remembered_words)
+    alike_at_first = [f" {'w' * length}{last} " for length in (7, 8, 15, 16, 22, 23, 24, 40) for last in ("", *"a\0")]
+    pieces = [*AWKWARD, *alike_at_first, *"é×#$%  "]
+    for size in [0, 1, 60] * 100:
+        texts = ["".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(size)]
+        expected = [packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+        assert encode([text.encode() for text in texts]) == expected
 
 
 def test_a_worker_that_reads_shards_gives_up_its_remembered_words():
