@@ -62,11 +62,11 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, needs: Sequence[str] | None = None) -> DataFrame:
     """An input table in its declared types. Its files must have all declared columns, or those that the job ``needs``.
 
-    Any other column that they lack is left out, so that it cannot pass for a column of nulls.
+    Any other column that one of them lacks is left out, so that it cannot pass for a column of nulls.
     """
     path, declared = table_path(data_dir, name), INPUT_TYPES[name]
     table = spark.read.schema(ddl(declared)).parquet(path)
-    if absent := files.absent_columns(table):
+    if absent := files.absent_columns(table, path):
         table = spark.read.schema(table.drop(*absent).schema).parquet(path)
     require_columns(table, list(declared) if needs is None else needs, path)
     return table

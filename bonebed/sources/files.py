@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# For each type, a value at the far end of its range, which no real data holds.
+_ABSENCE_MARKS = {
+    "bigint": "9223372036854775783L",
+    "double": "1.7976931348623E308D",
+    "string": "'\U0010ffff absent'",
+    "timestamp": "TIMESTAMP '9999-12-30 01:02:03.456789Z'",
+}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -92,18 +103,39 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
-def absent_columns(table: DataFrame) -> list[str]:
-    """The columns that a Parquet table was read with but that its first file lacks. It takes no Spark job."""
-    spark, paths = table.sparkSession, table._jdf.inputFiles()
-    if len(paths) == 0:
-        return []
+def absent_columns(table: DataFrame, path: str, recursive: bool = False) -> list[str]:
+    """The columns that the Parquet table at ``path`` was read with but that some file of it lacks.
+
+    Columns of other types than bigint, double, string and timestamp are looked for in the first file only.
+    """
+    paths = table._jdf.inputFiles()
+    absent = _absent_from_file(table, unquote(paths[0])) if len(paths) else []
+    return absent + _absent_from_any_file(table.drop(*absent), path, recursive) if len(paths) > 1 else absent
+
+
+def _absent_from_file(table: DataFrame, path: str) -> list[str]:
+    spark = table.sparkSession
     source = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
-    file = source.fromPath(_locate(spark, unquote(paths[0]))[1], spark._jsc.hadoopConfiguration())
+    file = source.fromPath(_locate(spark, path)[1], spark._jsc.hadoopConfiguration())
     with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
         schema = reader.getFileMetaData().getSchema()
         return [name for name in table.columns if not schema.containsField(name)]
 
 
+def _absent_from_any_file(table: DataFrame, path: str, recursive: bool) -> list[str]:
+    """Have Spark fill absent columns with marks, and search for those. Statistics rule out complete files unread."""
+    schema, is_marked = StructType(), {}
+    for field in table.schema:
+        if mark := _ABSENCE_MARKS.get(field.dataType.simpleString()):
+            schema.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": mark})
+            is_marked[field.name] = F.col(field.name) == F.expr(mark)
+    if not is_marked:
+        return []
+    marked = table.sparkSession.read.schema(schema).parquet(path, recursiveFileLookup=recursive)
+    found = marked.where(reduce(or_, is_marked.values())).agg(*map(F.bool_or, is_marked.values())).first()
+    return [name for name, is_absent in zip(is_marked, found) if is_absent]
+
+
 def listing(spark: SparkSession, *paths: str) -> DataFrame:
     """The path, length and modificationTime of every data file under the paths."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).drop("content")

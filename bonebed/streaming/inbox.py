@@ -58,7 +58,8 @@ def _stream(
 ) -> DataFrame:
     for entry in files.names_matching(spark, inbox, _entries(tables)):
         if not files.listing(spark, path := f"{inbox}/{entry}").isEmpty():
-            require_columns(spark.read.parquet(path, recursiveFileLookup=True), list(types), path)
+            present = spark.read.schema(ddl(types)).parquet(path, recursiveFileLookup=True)
+            require_columns(present.drop(*files.absent_columns(present, path, recursive=True)), list(types), path)
     # By default Spark would ignore a file that is dated more than a week before the newest one.
     options = {"maxFileAge": "36500d", "maxFilesPerTrigger": batch_files, "recursiveFileLookup": True}
     return spark.readStream.schema(ddl(types)).options(**options).parquet(f"{inbox}/{_entries(tables)}")
