@@ -8,15 +8,19 @@ windows are cut at the same places. A clash of hashes only lets a segment throug
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
+from functools import cache, partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bonebed.llm.arrays import doubling_offsets, window_hashes
+from bonebed.llm.arrays import doubling_offsets, odd_constant, window_hashes
 from bonebed.llm.frames import Batches, map_batches
 
 _WINDOWS_AT_A_TIME = 2**15
@@ -34,44 +38,69 @@ class _Segments(NamedTuple):
 
 
 def suspect_segments(texts: DataFrame, window: int) -> DataFrame:
-    """The segments of the texts (row_key, bytes) whose anchor occurs more than once.
+    """The segments of the texts (row_key, doc_id, bytes) whose anchor occurs more than once.
 
     Each has its text's row_key, its ``start`` there, its ``bytes``, and the hash ``anchor`` found at ``anchor_at``
-    within them.
+    within them. Periodic text has a segment for every period. So equal segments that follow each other without a gap
+    are one row, and ``reach`` tells how far after the first the last one starts.
     """
-    texts = texts.withColumn("route", F.xxhash64("row_key"))
+    texts = texts.select("row_key", "bytes", F.xxhash64("doc_id", "bytes").alias("route"))
     anchors = map_batches(texts.drop("row_key"), partial(_list_anchors, window=window), "route long, anchor long")
     counted = anchors.groupBy("anchor").agg(F.count("*").alias("copies"), F.min("route").alias("route"))
     lone = counted.where("copies = 1").drop("copies").repartition("route")
     told = texts.join(lone.groupBy("route").agg(F.collect_list("anchor").alias("lone_anchors")), "route", "left")
-    schema = "row_key binary, start int, anchor long, anchor_at int, bytes binary"
+    schema = "row_key binary, start int, reach int, anchor long, anchor_at int, bytes binary"
     return map_batches(told, partial(_cut_suspects, window=window), schema)
 
 
 def _list_anchors(batches: Batches, window: int) -> Batches:
     for batch in batches:
         found = _segments(batch["bytes"].to_pylist(), window)
-        yield pa.record_batch({"route": batch["route"].take(found.text_no), "anchor": found.anchor})
+        # Two of a run of equal anchors are enough to show that it repeats.
+        needed = np.ones(len(found.anchor), bool)
+        needed[2:] = (found.anchor[2:] != found.anchor[1:-1]) | (found.anchor[2:] != found.anchor[:-2])
+        yield pa.record_batch({"route": batch["route"].take(found.text_no[needed]), "anchor": found.anchor[needed]})
 
 
 def _cut_suspects(batches: Batches, window: int) -> Batches:
     for batch in batches:
         texts = batch["bytes"].to_pylist()
         found = _segments(texts, window)
-        suspects = np.flatnonzero(~np.isin(found.anchor, batch["lone_anchors"].flatten().to_numpy()))
-        for first in range(0, len(suspects), _SEGMENTS_PER_BATCH):
-            part = _Segments(*(values[suspects[first : first + _SEGMENTS_PER_BATCH]] for values in found))
-            places = zip(part.text_no.tolist(), part.start.tolist(), part.end.tolist())
+        is_lone = pc.is_in(pa.array(found.anchor), batch["lone_anchors"].flatten())
+        suspects = np.flatnonzero(~is_lone.to_numpy(zero_copy_only=False))
+        runs = _runs_of_equals(texts, found, suspects)
+        while portion := list(islice(runs, _SEGMENTS_PER_BATCH)):
+            firsts, reaches, contents = map(list, zip(*portion))
+            part = _Segments(*(values[firsts] for values in found))
             columns = {
                 "row_key": batch["row_key"].take(part.text_no),
                 "start": part.start.astype(np.int32),
+                "reach": np.array(reaches, np.int32),
                 "anchor": part.anchor,
                 "anchor_at": (part.anchor_at - part.start).astype(np.int32),
-                "bytes": [texts[text_no][start:end] for text_no, start, end in places],
+                "bytes": contents,
             }
             yield pa.record_batch(columns)
 
 
+def _runs_of_equals(texts: list[bytes], found: _Segments, chosen: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+    """For each gapless run of equal segments among the chosen: the index of the first, the reach and the bytes."""
+    first, run_text_no, run_start, reach, run_bytes = None, None, 0, 0, b""
+    for offset in range(0, len(chosen), _SEGMENTS_PER_BATCH):
+        part = chosen[offset : offset + _SEGMENTS_PER_BATCH]
+        places = part, found.text_no[part], found.start[part], found.end[part]
+        for index, text_no, start, end in zip(*(values.tolist() for values in places)):
+            content = texts[text_no][start:end]
+            if text_no == run_text_no and content == run_bytes and start <= run_start + reach + len(content):
+                reach = start - run_start
+                continue
+            if first is not None:
+                yield first, reach, run_bytes
+            first, run_text_no, run_start, reach, run_bytes = index, text_no, start, 0, content
+    if first is not None:
+        yield first, reach, run_bytes
+
+
 def _segments(texts: list[bytes], window: int) -> _Segments:
     """Find the segments of the joined texts, then trim each to the windows that lie within its anchor's text."""
     joined = np.frombuffer(b"".join(texts).ljust(window), np.uint8)
@@ -93,12 +122,20 @@ def _segments(texts: list[bytes], window: int) -> _Segments:
 def _anchor_changes(data: np.ndarray, first: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Within a stretch of windows, those that choose another anchor than the one before, with its place and hash."""
     anchor_bytes = max(1, window // 4)
-    hashes = window_hashes(data[first : first + _WINDOWS_AT_A_TIME + window - 1], anchor_bytes)
+    stretch = data[first : first + _WINDOWS_AT_A_TIME + window - 1]
+    # Sixteen bits are enough to choose among a window's substrings. Only the chosen ones get a hash of full width.
+    hashes = window_hashes(stretch, anchor_bytes, np.uint16)
     # With the position in the low bits, the minimum tells where it was found, and ties go to the left.
-    position_mask = np.uint64(2 ** (_WINDOWS_AT_A_TIME + window).bit_length() - 1)
-    lowest = hashes & ~position_mask | np.arange(len(hashes), dtype=np.uint64)
+    kind, position_bits = (np.uint32, 16) if len(hashes) <= 2**16 else (np.uint64, 32)
+    lowest = hashes.astype(kind) << position_bits | np.arange(len(hashes), dtype=kind)
     for offset in doubling_offsets(window - anchor_bytes + 1):
         lowest = np.minimum(lowest[:-offset], lowest[offset:])
     changes = np.append(0, np.flatnonzero(lowest[1:] != lowest[:-1]) + 1)
-    anchor_at = (lowest[changes] & position_mask).astype(np.int64)
-    return first + changes, first + anchor_at, hashes[anchor_at]
+    anchor_at = (lowest[changes] & (2**position_bits - 1)).astype(np.int64)
+    anchors = sliding_window_view(stretch, anchor_bytes)[anchor_at] @ _byte_weights(anchor_bytes)
+    return first + changes, first + anchor_at, anchors
+
+
+@cache
+def _byte_weights(count: int) -> np.ndarray:
+    return np.array([odd_constant(place) for place in range(count)])

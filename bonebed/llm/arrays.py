@@ -78,12 +78,12 @@ def odd_constant(number: int) -> np.uint64:
     return np.uint64(xxhash.xxh64_intdigest(b"", number) | 1)
 
 
-def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``width`` consecutive values. Its high bits are the best mixed."""
-    hashes = values.astype(np.uint64) * odd_constant(0)
+def window_hashes(values: np.ndarray, width: int, kind: type = np.uint64) -> np.ndarray:
+    """A hash of every run of ``width`` consecutive values, as an unsigned ``kind``. Its high bits are best mixed."""
+    hashes = values.astype(kind) * odd_constant(0).astype(kind)
     for step, offset in enumerate(doubling_offsets(width), 1):
         later = hashes[offset:]
-        hashes = hashes[:-offset] * odd_constant(step)
+        hashes = hashes[:-offset] * odd_constant(step).astype(kind)
         hashes += later
     return hashes
 

@@ -1,6 +1,6 @@
 """Removing repeated passages with a sparse suffix array, built by distributed prefix doubling.
 
-Suffixes are first ranked by their opening block of bytes. Then Spark sorts the pairs (rank here, rank some blocks on)
+Suffixes are first ranked by their two opening blocks. Then Spark sorts the pairs (rank here, rank some blocks on)
 at doubling offsets and ranks them anew. A suffix leaves as soon as its rank is unique, and the last pass takes the
 rest to the threshold exactly. Ranks come from comparing bytes, not hashes.
 
@@ -22,6 +22,8 @@ from bonebed.operators.joins import lookup
 from bonebed.sources.scratch import release
 
 _BLOCKS_PER_WINDOW = 8
+# Up to this many occurrences of a core, pairing them makes fewer rows than listing their windows.
+_FEW_COPIES = 8
 _CUT = "spans array<struct<start: int, end: int>>, kept_bytes binary"
 _CUT_TYPE = pa.struct({"spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})), "kept_bytes": "binary"})
 
@@ -36,26 +38,29 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200) -> DataFrame
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    texts = keyed_texts(docs, copies_needed=2).selectExpr("row_key", "text AS bytes")
+    texts = keyed_texts(docs, copies_needed=2).selectExpr("row_key", "doc_id", "text AS bytes")
     cut = batch_function(docs.sparkSession, _cut_out, _CUT)
     marked = beside_results(docs, _repeats_by_row(texts, min_bytes), bytes=text_bytes())
-    marked = marked.withColumn("cut", cut("bytes", "starts", "ends"))
-    return restore(marked, docs, removed_spans=F.col("cut.spans"), kept_bytes=F.col("cut.kept_bytes"))
+    # Texts without repeats need not travel to Python and back.
+    marked = marked.withColumn("cut", cut(F.expr("if(starts IS NULL, X'', bytes)"), "starts", "ends"))
+    kept_bytes = F.expr("if(starts IS NULL, bytes, cut.kept_bytes)")
+    return restore(marked, docs, removed_spans=F.col("cut.spans"), kept_bytes=kept_bytes)
 
 
 def _repeats_by_row(texts: DataFrame, window: int) -> DataFrame:
     """For each row_key with repeats, the sorted ``starts`` and their ``ends`` of stretches that cover them."""
     occurrences = stored(suspect_segments(texts, window).withColumn("digest", short_digest(F.col("bytes"))))
-    distinct = occurrences.groupBy("digest", "anchor", "anchor_at", "bytes").agg(F.count("*").alias("copies"))
+    has_copy = F.expr("count(*) > 1 OR max(reach) > 0 AS has_copy")
+    distinct = occurrences.groupBy("digest", "anchor", "anchor_at", "bytes").agg(has_copy)
     segments = stored(distinct.withColumns({"segment": F.monotonically_increasing_id(), "size": F.length("bytes")}))
 
     rivals = SharedRanks(segments.select("anchor", "segment", "anchor_at", "bytes"), ["anchor"], "segment")
     in_part = _repeated_stretches(rivals.rows.drop("rank"), window)
-    in_whole = segments.where("copies > 1").select("digest", F.lit(0).alias("first"), F.col("size").alias("last"))
-    repeated = in_whole.union(segments.where("copies = 1").join(in_part, "segment").select("digest", "first", "last"))
+    in_whole = segments.where("has_copy").select("digest", F.lit(0).alias("first"), F.col("size").alias("last"))
+    repeated = in_whole.union(segments.where("NOT has_copy").join(in_part, "segment").select(in_whole.columns))
 
-    placed = lookup(occurrences.select("row_key", "start", "digest"), repeated, ["digest"], "inner")
-    stretch = F.struct(F.expr("start + first AS start"), F.expr("start + last AS end"))
+    placed = lookup(occurrences.select("row_key", "start", "reach", "digest"), repeated, ["digest"], "inner")
+    stretch = F.struct(F.expr("start + first AS start"), F.expr("start + reach + last AS end"))
     listed = placed.repartition("row_key").groupBy("row_key").agg(F.sort_array(F.collect_set(stretch)).alias("all"))
     result = stored(listed.select("row_key", F.col("all.start").alias("starts"), F.col("all.end").alias("ends")))
     release(occurrences, segments, in_part)
@@ -76,13 +81,14 @@ def _repeated_stretches(segments: DataFrame, window: int) -> DataFrame:
 
 def _double_prefixes(segments: DataFrame, block: int, blocks: int) -> SharedRanks:
     """The suffixes (segment, position) on the grid that share their first ``blocks`` blocks with another."""
-    grid = F.sequence(F.col("anchor_at") % block, F.length("bytes") - block, F.lit(block))
-    opening = F.substring("bytes", F.col("position") + 1, block).alias("opening")
+    opening_bytes = min(2, blocks) * block
+    grid = F.sequence(F.col("anchor_at") % block, F.length("bytes") - opening_bytes, F.lit(block))
+    opening = F.substring("bytes", F.col("position") + 1, opening_bytes).alias("opening")
     suffixes = segments.withColumn("position", F.explode(grid)).select("segment", "position", opening)
     ranked = SharedRanks(suffixes, ["opening"], "segment")
 
     along = Window.partitionBy("segment").orderBy("position")
-    for offset in doubling_offsets(blocks):
+    for offset in list(doubling_offsets(blocks))[1:]:
         onward = {f"next_{name}": F.lead(name, offset).over(along) for name in ("position", "rank")}
         # Where a suffix is missing on the way, some part of the longer prefix is unique, and so is the whole.
         pairs = ranked.rows.withColumns(onward).where(F.col("next_position") == F.col("position") + offset * block)
@@ -104,23 +110,45 @@ def _extend_to_windows(cores: DataFrame, block: int, core: int, window: int) ->
     flanked = stored(cores.withColumns(sides).where("least_shift <= most_shift").drop("bytes", "anchor_at"))
     contexts = flanked.groupBy("rank", "before", "after").count().groupBy("rank")
     forks = contexts.agg(F.expr("count(*) > 1 AS forks"), F.expr("sum(count) AS copies")).where("copies > 1")
-    told = stored(lookup(flanked, forks.drop("copies"), ["rank"], "inner", row_id=["segment"]))
+    told = stored(lookup(flanked, forks, ["rank"], "inner", row_id=["segment"]))
 
     # If a core has several occurrences with room for a window, all with the same sides, those windows all repeat.
     settled = told.where("NOT forks").withColumn("shift", F.explode(F.array("least_shift", "most_shift")))
     flanks = F.substring(F.concat("before", "after"), F.expr("most_shift - shift + 1"), window - core).alias("flanks")
-    shifted = told.where("forks").withColumn("shift", F.explode(F.sequence("least_shift", "most_shift")))
+    forked, are_few = told.where("forks"), F.col("copies") <= _FEW_COPIES
+    paired = _shifts_shared_in_pairs(forked.where(are_few), window - core)
+    shifted = forked.where(~are_few).withColumn("shift", F.explode(F.sequence("least_shift", "most_shift")))
     start = F.expr("position - shift AS start")
     key = ["rank", "shift", "flanks"]
     ranked = SharedRanks(shifted.select("segment", start, "rank", "shift", flanks), key, "segment")
 
-    starts = settled.select("segment", start).union(ranked.rows.drop("rank")).groupBy("segment")
+    outermost = settled.select("segment", start).union(paired.select("segment", start))
+    starts = outermost.union(ranked.rows.drop("rank")).groupBy("segment")
     result = stored(starts.agg(F.min("start").alias("first"), (F.max("start") + window).alias("last")))
     release(flanked, told)
     ranked.release()
     return result
 
 
+def _shifts_shared_in_pairs(cores: DataFrame, flank_bytes: int) -> DataFrame:
+    """For each two occurrences of a core, the least and the most ``shift`` at which their windows are equal, if any."""
+    own = cores.select("rank", "segment", "position", "before", "after")
+    others = own.toDF("rank", "other_segment", "other_position", "other_before", "other_after")
+    pairs = own.join(others, "rank").where("segment <> other_segment OR position <> other_position")
+    pairs = pairs.withColumns({"equal_before": F.lit(0), "equal_after": F.lit(0)})
+    # Bisection finds how many bytes agree on each side, counted from the core.
+    for power in reversed(range(flank_bytes.bit_length())):
+        longer = {}
+        for side in ("before", "after"):
+            length = F.col(f"equal_{side}") + 2**power
+            first = -length if side == "before" else F.lit(1)
+            agree = F.substring(side, first, length) == F.substring(f"other_{side}", first, length)
+            longer[f"equal_{side}"] = F.when((length <= F.length(side)) & agree, length).otherwise(length - 2**power)
+        pairs = pairs.withColumns(longer)
+    least, most = flank_bytes - F.col("equal_after"), F.col("equal_before")
+    return pairs.select("segment", "position", F.explode(F.when(least <= most, F.array(least, most))).alias("shift"))
+
+
 def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     results = []
     for text, own_starts, own_ends in zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist()):

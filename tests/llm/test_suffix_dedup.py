@@ -4,6 +4,8 @@ from collections import Counter
 
 import pytest
 
+from bonebed.llm.anchors import suspect_segments
+from bonebed.llm.frames import keyed_texts
 from bonebed.llm.suffix_dedup import remove_repeated_passages
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import assert_clashing_columns_kept, documents, odd_rows, prose, with_clashing_columns
@@ -51,3 +53,21 @@ def test_random_texts_with_many_chance_repeats(spark, as_if_large, length, alpha
 
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
+
+
+def test_periodic_text_is_not_cut_out_once_per_period(spark):
+    texts = keyed_texts(documents(spark, [(1, "=" * 50_000), (2, "tick tock " * 5_000)]))
+    segments = suspect_segments(texts.withColumnRenamed("text", "bytes"), 200).collect()
+    assert len(segments) <= 6
+    assert max(row.start + row.reach + len(row.bytes) for row in segments) == 50_000
+
+
+def test_a_passage_in_few_or_many_surroundings_and_interrupted_periods(spark):
+    chance = random.Random(5)
+    texts = ["=" * 400 + "gap" + "=" * 400, "=" * 200, "ab" * 150 + "." + "ab" * 99]
+    for copies in (2, 3, 8, 9, 30):
+        passage = prose(chance, 200)[:195]
+        sides = ["".join(chance.choices("aaab", k=chance.randrange(30))) for _ in range(2 * copies)]
+        texts += [before + passage + after for before, after in zip(sides[::2], sides[1::2])]
+    rows = list(enumerate(texts))
+    assert_equals_brute_force(remove_repeated_passages(documents(spark, rows)).collect(), rows, 200)
