@@ -13,7 +13,7 @@ from bonebed.operators.changes import latest_per_key, replace_by_key
 from bonebed.operators.cleaning import stack
 from bonebed.operators.constraints import audit
 from bonebed.operators.dimensions import Tables, flatten, key_by_attributes, star_additions, with_keys
-from bonebed.operators.joins import lookup, narrowed_to, not_in
+from bonebed.operators.joins import lookup, narrowed_to, not_in, shared_keys, sift
 from bonebed.operators.sizes import sized
 from bonebed.plans.loading import loadable_and_rejected, open_warehouse
 from bonebed.session import side_by_side
@@ -50,7 +50,9 @@ def run_append(clean: DataFrame, warehouse: Warehouse) -> DataFrame:
     with temporary_tables():
         loadable, rejected = loadable_and_rejected(clean)
         stored_ids = narrowed_to(stored[FACT.name].select(FACT.key), clean, [FACT.key])
-        new_rows = materialize(not_in(loadable, stored_ids, [FACT.key]))
+        loaded_ids = shared_keys(loadable, stored_ids, FACT.key)
+        unseen, doubtful = sift(loadable, loaded_ids, FACT.key)
+        new_rows = materialize(unseen.union(not_in(doubtful, loaded_ids, [FACT.key])))
         added = star_additions(new_rows, STAR, load_position(), stored)
         _add_members_and_rejects(load, added, rejected)
         load.append(FACT.name, added[FACT.name])
