@@ -5,8 +5,9 @@ of their first few (prefix and position filters, Xiao et al. 2008). So candidate
 chance brings about far less often than one. To keep those twos few, a large set's members are hashed into classes and
 paired within each: of one more shared member than there are classes, two must fall into the same.
 
-A 64-bit parity signature, which differs in at most one bit per unshared member, then rules out most candidates
-before their members are counted. No set is ever gathered into one row.
+A 256-bit parity signature, which differs in at most one bit per unshared member, then rules out most candidates
+in the task that finds them, so that little more than the result is shuffled and has its members counted.
+No set is ever gathered into one row.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from bonebed.session import side_by_side
 from bonebed.sources.scratch import materialize
 
 _MEETING_PLACE = ["classes", "member", "rarer_member"]
+_SIGNATURE = [f"signature_{word}" for word in range(4)]
 
 
 def similar_groups(memberships: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
@@ -51,11 +53,13 @@ def similar_groups(memberships: DataFrame, threshold: Fraction, min_size: int =
 def distinct_sets(memberships: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
     """One group for each different set, with its size, signature and copies; and every (group, copy) it stands for."""
     bit = F.expr("shiftleft(1L, CAST(pmod(xxhash64(member), 64) AS int))")
+    word = F.pmod(F.shiftright(F.xxhash64("member"), 6), len(_SIGNATURE))
+    signature = [F.bit_xor(F.when(word == no, bit).otherwise(0)).alias(name) for no, name in enumerate(_SIGNATURE)]
     content = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2)])
     groups = memberships.groupBy(F.col("group").alias("copy")).agg(
-        F.count("*").alias("size"), F.bit_xor(bit).alias("signature"), content.alias("content")
+        F.count("*").alias("size"), *signature, content.alias("content")
     )
-    groups, identity = materialize(groups.where(F.col("size") >= min_size)), ["content", "size", "signature"]
+    groups, identity = materialize(groups.where(F.col("size") >= min_size)), ["content", "size", *_SIGNATURE]
     sets = materialize(groups.groupBy(identity).agg(F.min("copy").alias("group"), F.count("*").alias("copies")))
     return sets.drop("content"), lookup(groups, sets, identity, row_id=["copy"]).select("group", "copy")
 
@@ -63,7 +67,7 @@ def distinct_sets(memberships: DataFrame, min_size: int) -> tuple[DataFrame, Dat
 def meeting_sets(memberships: DataFrame, sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     """All that the search enumerates: a row for each two members on which a set, as the smaller, meets another."""
     frequencies = memberships.groupBy("member").agg(F.count("*").alias("frequency"))
-    searched = lookup(memberships, sets, ["group"], "inner")
+    searched = lookup(memberships, sets.select("group", "size"), ["group"], "inner")
     searched, frequencies = side_by_side(memberships.sparkSession, materialize, [searched, frequencies])
     ranked = lookup(searched, frequencies, ["member"])
     ranked = with_preceding(ranked, ["group"], ["frequency", "member"], sums={"rarer": F.lit(1)})
@@ -79,12 +83,15 @@ def meeting_sets(memberships: DataFrame, sets: DataFrame, threshold: Fraction, m
 
     same_class = ["group", "classes", "class"]
     rarer_ones = prefixes.selectExpr(*same_class, "member AS rarer_member", "rarer AS its_place")
-    twos = prefixes.join(rarer_ones, same_class).where("its_place < rarer OR classes = 0")
-    twos = materialize(twos.select(*_MEETING_PLACE, "group", "size", "signature", "level", "at_most"))
+    signed = lookup(prefixes, sets.select("group", *_SIGNATURE), ["group"], "inner", row_id=["member"])
+    twos = signed.join(rarer_ones, same_class).where("its_place < rarer OR classes = 0")
+    # A clash of hashes only makes two sets meet in vain.
+    place = F.xxhash64(*_MEETING_PLACE).alias("place")
+    twos = materialize(twos.select(place, "group", "size", *_SIGNATURE, "level", "at_most"))
     own_level = F.col("level") == _level(threshold, F.col("size"))
     smaller = twos.where(own_level & _reaches(threshold, F.col("at_most"), 2 * F.col("size")))
-    larger = twos.withColumnsRenamed({name: f"other_{name}" for name in twos.columns if name not in _MEETING_PLACE})
-    return join_in_blocks(smaller, larger, _MEETING_PLACE)
+    larger = twos.withColumnsRenamed({name: f"other_{name}" for name in twos.columns if name != "place"})
+    return join_in_blocks(smaller, larger, ["place"])
 
 
 def _level(threshold: Fraction, size: Column) -> Column:
@@ -99,7 +106,8 @@ def _reaches(threshold: Fraction, shared: Column, sizes: Column) -> Column:
 
 
 def _is_promising(threshold: Fraction) -> Column:
-    sizes, unshared = F.expr("size + other_size"), F.expr("bit_count(signature ^ other_signature)")
+    sizes = F.expr("size + other_size")
+    unshared = F.expr(" + ".join(f"bit_count({name} ^ other_{name})" for name in _SIGNATURE))
     return (
         _reaches(threshold, sizes - unshared, 2 * sizes)
         & _reaches(threshold, F.least("at_most", "other_at_most"), sizes)

@@ -6,9 +6,10 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from bonebed.operators.itemsets import frequent_pairs_and_trios, pairs_across_sides
-from bonebed.operators.similarity import distinct_sets, meeting_sets, similar_groups
+from bonebed.operators.similarity import _is_promising, distinct_sets, meeting_sets, similar_groups
 from bonebed.sources.scratch import materialize
 from tests.comparing import assert_same_rows
 
@@ -69,3 +70,12 @@ def test_sets_that_share_one_member_or_all_are_not_enumerated(spark):
     memberships = materialize(lines.selectExpr("group", "31 * x + (group DIV 31 * x + group) % 31 AS member"))
     meetings = meeting_sets(memberships, distinct_sets(memberships, 5)[0], Fraction(1, 2), 5)
     assert meetings.where("group <> other_group").isEmpty() and meetings.count() < memberships.count()
+
+
+def test_unlike_sets_of_common_members_are_ruled_out_where_they_meet(spark):
+    chance, half = random.Random(11), Fraction(1, 2)
+    rows = [(group, member) for group in range(150) for member in chance.sample(range(200), 50)]
+    memberships = materialize(spark.createDataFrame(rows, ["group", "member"]))
+    meetings = meeting_sets(memberships, distinct_sets(memberships, 5)[0], half, 5).where("group < other_group")
+    met, promising = meetings.agg(F.count("*"), F.count_if(_is_promising(half))).first()
+    assert met > 10_000 and promising < met / 100
