@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bonebed.fossils.inputs import clean_rows
 from bonebed.fossils.star import FACT, STAR, load_position
 from bonebed.operators import dimensions, joins
-from bonebed.plans import maintenance
+from bonebed.plans import loading, maintenance
 from tests.comparing import assert_same_rows
 from tests.samples import find
 
@@ -67,3 +67,9 @@ def test_members_with_the_same_hash_keep_their_own_keys(spark, data_folder, as_i
     data = data_folder(dinos=[find(1, lat=None, lng=1.0), find(2, lat=1.0, lng=None), find(3, lat=None, lng=1.0)])
     facts = dimensions.build_star(clean_rows(spark, data), STAR, load_position())[FACT.name]
     assert_same_rows(facts.select("occurrence_no", "location_key"), [(1, 1), (2, 2), (3, 1)])
+
+
+def test_a_full_refresh_shuffles_text_only_for_members_and_doubtful_rows(spark, data, shuffled):
+    facts = loading.load_star_full_refresh(spark, data)
+    assert_same_rows(facts.select("occurrence_no", "taxon_key"), [(no, 1) for no in (0, *range(2, FINDS))])
+    assert 0 < max(shuffled["formation"], shuffled["accepted_name"], shuffled["state"]) < FINDS / 10
