@@ -14,7 +14,7 @@ from bonebed.functions.predicates import all_present
 from bonebed.operators.cleaning import clean, stack
 from bonebed.operators.constraints import Rule, enforce, first_broken, screen, split_by_reason, value_rules
 from bonebed.operators.dimensions import Tables, build_dimension, flatten, key_by_attributes
-from bonebed.operators.joins import lookup
+from bonebed.operators.joins import lookup, shared_keys, sift
 from bonebed.operators.profiling import row_counts
 from bonebed.plans.loading import loadable_and_rejected
 from bonebed.schema import Table
@@ -33,18 +33,23 @@ def reconcile(star: Tables, raw: DataFrame) -> DataFrame:
     """For each id in the star, or in the one that a full refresh would build from ``raw``, what would become of it.
 
     Its status is new, same or changed; rejected if the downloads have it but the load would not take it; or gone.
-    Surrogate keys are not compared, so the fresh star is never numbered.
+    Surrogate keys are not compared, so the fresh star is never numbered. Only ids on both sides have columns to
+    compare, so the other rows are counted without being joined.
     """
     loadable, _ = loadable_and_rejected(clean(raw, cleaning_recipe()))
     sites = materialize(build_dimension(loadable, COLLECTION, load_position()))
-    fresh = lookup(loadable.drop(*COLLECTION.attributes), sites, [COLLECTION.key], row_id=[FACT.key])
+    in_both = shared_keys(loadable, star[FACT.name], FACT.key)
+    _, fresh = sift(loadable, in_both, FACT.key)
+    only_stored, facts = sift(star[FACT.name], in_both, FACT.key)
+    fresh = lookup(fresh.drop(*COLLECTION.attributes), sites, [COLLECTION.key], row_id=[FACT.key])
     fresh = fresh.select(FACT.key, F.struct(*_COMPARED).alias("fresh"))
-    compared = lookup(flatten(star, STAR, CLEAN, how="left"), fresh, [FACT.key], keys_like=star[FACT.name])
+    compared = lookup(flatten({**star, FACT.name: facts}, STAR, CLEAN, how="left"), fresh, [FACT.key], keys_like=facts)
 
     bits = {name: 1 << place for place, name in enumerate(_COMPARED)}
     differences = sum(F.when(F.col(name).eqNullSafe(F.col("fresh")[name]), 0).otherwise(bits[name]) for name in bits)
+    uncompared = only_stored.select(FACT.key, F.lit(0))
     sightings = {
-        "stored": compared.select(FACT.key, differences.alias("differences")),
+        "stored": compared.select(FACT.key, differences.alias("differences")).union(uncompared),
         "fresh": loadable.select(FACT.key),
         "raw": raw.select(FACT.key),
     }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bonebed.fossils.inputs import clean_rows
 from bonebed.fossils.star import FACT, STAR, load_position
 from bonebed.operators import dimensions, joins
-from bonebed.plans import loading, maintenance
+from bonebed.plans import loading, maintenance, recovery
 from tests.comparing import assert_same_rows
 from tests.samples import find
 
@@ -73,3 +73,10 @@ def test_a_full_refresh_shuffles_text_only_for_members_and_doubtful_rows(spark,
     facts = loading.load_star_full_refresh(spark, data)
     assert_same_rows(facts.select("occurrence_no", "taxon_key"), [(no, 1) for no in (0, *range(2, FINDS))])
     assert 0 < max(shuffled["formation"], shuffled["accepted_name"], shuffled["state"]) < FINDS / 10
+
+
+def test_a_reconciliation_joins_only_the_ids_on_both_sides(spark, data, shuffled, tmp_path):
+    recovery.reconcile_star_with_downloads(spark, data).write.parquet(f"{tmp_path}/report")
+    statuses = spark.read.parquet(f"{tmp_path}/report").groupBy("status").count()
+    assert_same_rows(statuses, [("new", FINDS - 2), ("changed", 1), ("gone", 1)])
+    assert 0 < max(shuffled["accepted_name"], shuffled["fresh"]) < FINDS / 10
