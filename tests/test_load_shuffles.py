@@ -62,6 +62,12 @@ def test_a_full_bloom_filter_lets_rows_through_in_vain_but_misses_none(spark, as
     assert absent.where("k IS NULL OR k < 200").isEmpty() and 0 < absent.count() < 800
 
 
+def test_a_resumed_load_finds_its_keys_without_shuffling_text(spark, data, shuffled):
+    tables = loading.resume_star_load(spark, data).select("table_name", "n_rows")
+    assert_same_rows(tables, [(FACT.name, FINDS - 1), *[(table.name, 1) for table in STAR.dimensions]])
+    assert 0 < max(shuffled["accepted_name"], shuffled["state"], shuffled["early_interval"]) < FINDS / 10
+
+
 def test_members_with_the_same_hash_keep_their_own_keys(spark, data_folder, as_if_large, monkeypatch):
     monkeypatch.setattr(dimensions, "_tuple_hash", lambda table: F.xxhash64(*table.attributes) % 1)
     data = data_folder(dinos=[find(1, lat=None, lng=1.0), find(2, lat=1.0, lng=None), find(3, lat=None, lng=1.0)])
