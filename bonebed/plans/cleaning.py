@@ -43,10 +43,11 @@ class CleaningReport:
     remaining_nulls: dict[str, int]
 
 
-def run_cleaning(raw: Mapping[str, DataFrame], clean_dir: str) -> dict[str, CleaningReport]:
+def run_cleaning(raw: Mapping[str, DataFrame], clean_dir: str, compressed: bool = False) -> dict[str, CleaningReport]:
     """Clean each dataset_type's raw rows into its CSV output, replacing earlier output.
 
     The figures of the report are taken on the way, so each download is scanned once and nothing is shuffled.
+    As plain text the output outweighs all else that a load writes, so a job that goes on from it has it ``compressed``.
     """
     for label, frame in raw.items():
         require_columns(frame, KEPT, f"the {label} download")
@@ -57,7 +58,7 @@ def run_cleaning(raw: Mapping[str, DataFrame], clean_dir: str) -> dict[str, Clea
         before, after = Observation(), Observation()
         kept = spread_if_small(raw[label], "occurrence_no").selectExpr(*casts(KEPT_TYPES))
         cleaned = clean(stack({label: kept.observe(before, rows)}, "dataset_type"), recipe)
-        write_csv(cleaned.observe(after, rows, *present).withColumnsRenamed(CSV_NAMES), paths[label])
+        write_csv(cleaned.observe(after, rows, *present).withColumnsRenamed(CSV_NAMES), paths[label], compressed)
         counts = after.get
         nulls = {name: counts["rows"] - counts[name] for name in CLEAN if counts[name] < counts["rows"]}
         return CleaningReport(before.get["rows"], counts["rows"], nulls)
@@ -68,9 +69,9 @@ def run_cleaning(raw: Mapping[str, DataFrame], clean_dir: str) -> dict[str, Clea
     return reports
 
 
-def cleaned_downloads(spark: SparkSession, data_dir: str, target: str) -> str:
+def cleaned_downloads(spark: SparkSession, data_dir: str, target: str, compressed: bool = False) -> str:
     """Run the cleaning job as the first stage of another job, and return the folder of the clean files."""
-    run_cleaning(downloads(spark, data_dir, own_columns=True), f"{target}/clean")
+    run_cleaning(downloads(spark, data_dir, own_columns=True), f"{target}/clean", compressed)
     return f"{target}/clean"
 
 

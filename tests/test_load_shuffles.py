@@ -86,3 +86,12 @@ def test_a_reconciliation_joins_only_the_ids_on_both_sides(spark, data, shuffled
     statuses = spark.read.parquet(f"{tmp_path}/report").groupBy("status").count()
     assert_same_rows(statuses, [("new", FINDS - 2), ("changed", 1), ("gone", 1)])
     assert 0 < max(shuffled["accepted_name"], shuffled["fresh"]) < FINDS / 10
+
+
+def test_a_resumed_load_describes_its_keys_from_one_count_per_key(spark, data, shuffled, tmp_path):
+    description = loading.resume_star_load(spark, data)
+    shuffled.clear()
+    description.write.parquet(f"{tmp_path}/keys")
+    facts = spark.read.parquet(f"{tmp_path}/keys").where(F.col("table_name") == FACT.name)
+    assert_same_rows(facts, [(FACT.name, FINDS - 1, FINDS - 1, 0, FINDS - 1)])
+    assert {name for name, rows in shuffled.items() if rows > FINDS / 10} == {FACT.key, "count"}

@@ -1,10 +1,11 @@
 """What the load jobs leave behind: after stops, reruns, refusals, appends and merges."""
 
+import gzip
 from pathlib import Path
 
 import pytest
 
-from bonebed.fossils.inputs import clean_rows, read_table, stored_star
+from bonebed.fossils.inputs import clean_rows, read_clean_files, read_table, stored_star
 from bonebed.fossils.star import COLLECTION, FACT, LOCATION, STAR
 from bonebed.operators.constraints import ConstraintError, apply_defaults, enforce
 from bonebed.operators.profiling import row_counts
@@ -18,6 +19,20 @@ def contents(tables) -> dict[str, list]:
     return {name: sorted(table.collect(), key=repr) for name, table in tables.items()}
 
 
+def assert_small_and_whole(spark, clean_dir: Path, data_dir: str) -> None:
+    """The clean files take less than a third of the space of their text, and hold exactly the clean rows."""
+    parts = list(clean_dir.glob("*_clean.csv/part-*"))
+    assert {part.suffix for part in parts} == {".gz"}
+    stored = [part.read_bytes() for part in parts]
+    assert 3 * sum(map(len, stored)) < sum(len(gzip.decompress(content)) for content in stored)
+    assert_same_rows(read_clean_files(spark, str(clean_dir)), clean_rows(spark, data_dir), tolerance=0)
+
+
+def test_a_resumed_load_compresses_its_clean_files_without_loss(spark, odd_data, tmp_path):
+    loading.resume_star_load(spark, odd_data, str(tmp_path))
+    assert_small_and_whole(spark, tmp_path / "clean", odd_data)
+
+
 def test_a_stopped_load_hides_nothing_and_ends_like_an_unbroken_one(spark, data_folder, odd_data, tmp_path):
     warehouse = loading.open_warehouse(spark, f"{tmp_path}/warehouse")
     loading.load_star_full_refresh(spark, data_folder(dinos=[find(1)]), str(tmp_path))
