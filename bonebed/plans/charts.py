@@ -57,7 +57,7 @@ def run_chart_export(spark: SparkSession, clean_dir: str, chart_dir: str) -> Dat
 def chart_data_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The chart job: clean the downloads, then deliver the data of all charts from the clean files."""
     target = target or output_folder(spark, "charts")
-    return run_chart_export(spark, cleaned_downloads(spark, data_dir, target), f"{target}/charts")
+    return run_chart_export(spark, cleaned_downloads(spark, data_dir, target, compressed=True), f"{target}/charts")
 
 
 def period_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def csv_to_dashboard(spark: SparkSession, data_dir: str, target: str | None = No
     """
     target = target or output_folder(spark, "end-to-end")
     ingestion = run_ingestion(export_records(spark, data_dir), f"{target}/raw")
-    run_cleaning({DATASETS[name]: rows for name, rows in ingestion.raw.items()}, f"{target}/clean")
+    run_cleaning({DATASETS[name]: rows for name, rows in ingestion.raw.items()}, f"{target}/clean", compressed=True)
     run_star_load(spark, f"{target}/clean", f"{target}/warehouse")
     star = open_warehouse(spark, f"{target}/warehouse").read_all()
     return write_table(country_comparison(star), f"{target}/country_comparison")

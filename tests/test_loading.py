@@ -9,10 +9,10 @@ from bonebed.fossils.inputs import clean_rows, read_clean_files, read_table, sto
 from bonebed.fossils.star import COLLECTION, FACT, LOCATION, STAR
 from bonebed.operators.constraints import ConstraintError, apply_defaults, enforce
 from bonebed.operators.profiling import row_counts
-from bonebed.plans import loading, maintenance
+from bonebed.plans import charts, end_to_end, loading, maintenance
 from bonebed.plans.cleaning import cleaned_downloads
 from tests.comparing import assert_same_rows
-from tests.samples import find, revision
+from tests.samples import AWKWARD_TEXT, csv_lines, find, revision
 
 
 def contents(tables) -> dict[str, list]:
@@ -33,6 +33,22 @@ def test_a_resumed_load_compresses_its_clean_files_without_loss(spark, odd_data,
     assert_small_and_whole(spark, tmp_path / "clean", odd_data)
 
 
+@pytest.mark.parametrize("job", [loading.load_star_full_refresh, charts.chart_data_export])
+def test_a_job_goes_on_from_compressed_clean_files(spark, data_folder, tmp_path, job):
+    finds = [find(no, state=AWKWARD_TEXT[no % len(AWKWARD_TEXT)]) for no in range(500)]
+    data = data_folder(dinos=finds[:200], plants=finds[200:])
+    job(spark, data, str(tmp_path))
+    assert_small_and_whole(spark, tmp_path / "clean", data)
+
+
+def test_the_whole_process_compresses_its_clean_files_without_loss(spark, tmp_path):
+    for name, ids in {"dinos": range(200), "plants": range(200, 500)}.items():
+        (tmp_path / "exports" / name).mkdir(parents=True)
+        (tmp_path / "exports" / name / "monday.csv").write_text("\n".join(csv_lines(list(map(find, ids)))))
+    end_to_end.csv_to_dashboard(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_small_and_whole(spark, tmp_path / "out" / "clean", f"{tmp_path}/out/raw")
+
+
 def test_a_stopped_load_hides_nothing_and_ends_like_an_unbroken_one(spark, data_folder, odd_data, tmp_path):
     warehouse = loading.open_warehouse(spark, f"{tmp_path}/warehouse")
     loading.load_star_full_refresh(spark, data_folder(dinos=[find(1)]), str(tmp_path))
